@@ -1,0 +1,102 @@
+"""Reducing every feature to one byte, so that trees can be grown from histograms."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loanlens.operators.lookups import collect_bounded
+from loanlens.operators.model_input import ModelInput
+from loanlens.operators.ordering import with_running_totals
+from loanlens.session import in_parallel
+
+MAX_BINS = 255  # bins 1 to 255 hold values; bin 0 holds missing numbers and unknown levels
+
+
+@dataclass(frozen=True)
+class Binning:
+    """The highest value in each bin of a numeric feature, and the level in each categorical bin."""
+
+    upper_edges: list[list[float]]
+    levels: list[list[str]]
+
+    @property
+    def widths(self) -> np.ndarray:
+        """The number of bins of each feature, bin 0 included; numeric features come first."""
+        return np.array([max(len(bins), 1) + 1 for bins in self.upper_edges + self.levels])
+
+    def encode(self, numeric: pa.Array, categorical: pa.Array) -> np.ndarray:
+        """The bins of a batch of model input rows, as a (features, rows) array."""
+        rows, first_categorical = len(numeric), len(self.upper_edges)
+        bins = np.empty((first_categorical + len(self.levels), rows), np.uint8)
+        numbers = numeric.flatten().to_numpy(zero_copy_only=False).reshape(rows, first_categorical)
+        for index, (values, edges) in enumerate(zip(numbers.T, self.upper_edges)):
+            bins[index] = np.where(np.isnan(values), 0, 1 + np.searchsorted(edges[:-1], values))
+        for index, levels in enumerate(self.levels):
+            found = pc.index_in(pc.list_element(categorical, index), pa.array(levels, pa.string()))
+            bins[first_categorical + index] = found.fill_null(-1).to_numpy() + 1
+        return bins
+
+
+def _counts_per_set(values: DataFrame, column: str, sets: int) -> DataFrame:
+    counts = [F.expr(f"count_if(in_set_{i}) AS rows_{i}") for i in range(sets)]
+    return values.where(F.col(column).isNotNull()).groupBy("feature_index", column).agg(*counts)
+
+
+def _numeric_bins(numbers: DataFrame, sets: int) -> DataFrame:
+    """Each value gets its own bin if there are few enough, else bins are exact quantiles."""
+    counts = _counts_per_set(numbers, "value", sets)
+    counts = counts.selectExpr("*", *[f"int(rows_{i} > 0) AS seen_{i}" for i in range(sets)])
+    running = with_running_totals(counts, counts.columns[2:], ["value"], by=["feature_index"])
+    places = [
+        f"""CASE WHEN rows_{i} = 0 THEN NULL
+                 WHEN total_seen_{i} <= {MAX_BINS} THEN running_seen_{i}
+                 ELSE (2 * running_rows_{i} - rows_{i}) * {MAX_BINS} DIV (2 * total_rows_{i}) END"""
+        for i in range(sets)
+    ]
+    return (
+        running.selectExpr("*", f"posexplode(array({', '.join(places)})) AS (set_index, place)")
+        .where("place IS NOT NULL")
+        .groupBy("set_index", "feature_index", "place")
+        .agg(F.max("value").cast("double").alias("bin"))
+    )
+
+
+def _categorical_bins(levels: DataFrame, sets: int) -> DataFrame:
+    """Each level gets its own bin if there are few enough, else the rarest ones share bin 0."""
+    in_each_set = F.posexplode(F.array(*[f"rows_{i}" for i in range(sets)]))
+    commonest = Window.partitionBy("set_index", "feature_index").orderBy(F.desc("rows"), "bin")
+    return (
+        _counts_per_set(levels, "level", sets)
+        .select("feature_index", F.col("level").alias("bin"), in_each_set.alias("set_index", "rows"))
+        .where("rows > 0")
+        .withColumn("place", F.row_number().over(commonest))
+        .where(F.col("place") <= MAX_BINS)  # Spark applies this limit before the shuffle too
+    )
+
+
+def fit_binnings(data: ModelInput, sets: Sequence[Column]) -> list[Binning]:
+    """One binning for the rows that meet each condition, all from the same two shuffles.
+
+    No sample or sketch is involved, so the bins do not depend on how the rows are partitioned.
+    """
+    flags = [condition.alias(f"in_set_{index}") for index, condition in enumerate(sets)]
+
+    def gather(bins: DataFrame, features: int) -> list[list[list]]:
+        lists = bins.groupBy("set_index", "feature_index").agg(F.sort_array(F.collect_list("bin")))
+        found = {row[:2]: row[2] for row in collect_bounded(lists, len(sets) * features, "features")}
+        return [[found.get((s, f), []) for f in range(features)] for s in range(len(sets))]
+
+    numbers, levels, roles = data.numbers(*flags), data.levels(*flags), data.roles
+    edges, known_levels = in_parallel(
+        data.rows.sparkSession,
+        lambda: gather(_numeric_bins(numbers, len(sets)), len(roles.numeric)),
+        lambda: gather(_categorical_bins(levels, len(sets)), len(roles.categorical)),
+    )
+    return [Binning(*parts) for parts in zip(edges, known_levels, strict=True)]

@@ -1,0 +1,221 @@
+"""Gradient-boosted trees as a series of Spark jobs, for any number of models at once.
+
+MLlib's ``GBTClassifier`` has no leaf penalties, rejects missing values, cannot stop on AUC and
+cannot resume, and it runs one job per tree level and model. Here rows are binned once and stay
+partitioned on the executors. In each pass they emit histograms, a shuffle adds those up by model
+and feature group, and only the best splits come back. All models of a search or of a set of folds
+share the same passes.
+
+The passes use the RDD API because they carry NumPy blocks from one job to the next, and because
+planning a query for each of several hundred passes would take longer than the passes do.
+"""
+
+from __future__ import annotations
+
+import math
+import operator
+import pickle
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from loanlens.columns import APPLICANT, LABEL
+from loanlens.models.binning import Binning, fit_binnings
+from loanlens.models.growth import GrowingModel, PassRequest
+from loanlens.models.row_blocks import FIT, UNUSED, VALIDATION, RowBlock
+from loanlens.models.settings import BoostingSettings
+from loanlens.models.trees import BoostedModel
+from loanlens.operators.model_input import CATEGORICAL, NUMERIC, ModelInput
+from loanlens.session import shared_folder, ship_package
+
+# A partition must hold enough rows to be worth its histograms, and few enough to be cached.
+MIN_PARTITION_ROWS = 40_000
+MAX_PARTITION_ROWS = 2_000_000
+_BATCHES_PER_BLOCK = 8
+PASSES_PER_REFRESH = 16
+REFRESHES_PER_CHECKPOINT = 8
+_PRIOR_CLIP = 1e-6
+
+
+@dataclass(frozen=True, eq=False)
+class TrainingSet:
+    """Which rows a model learns bins and trees from, and which rows tell it when to stop."""
+
+    fit: Column
+    validation: Column | None = None
+
+    def use(self) -> Column:
+        """What each row is to this set."""
+        validation = F.lit(False) if self.validation is None else self.validation
+        return F.when(self.fit, FIT).when(validation, VALIDATION).otherwise(UNUSED).cast("byte")
+
+
+@dataclass(frozen=True)
+class BoostingTask:
+    """One model to fit and, optionally, a twin on other rows with the same number of trees."""
+
+    settings: BoostingSettings
+    rows: TrainingSet
+    refit_rows: TrainingSet | None = None
+
+
+@dataclass(frozen=True)
+class BoostingResult:
+    """A task's model, the validation AUC after each tree that was tried, and the twin if any."""
+
+    model: BoostedModel
+    validation_auc: list[float | None]
+    best_round: int
+    refit: BoostedModel | None
+
+    @property
+    def best_auc(self) -> float | None:
+        """The validation AUC at ``best_round``."""
+        return self.validation_auc[self.best_round - 1]
+
+
+class _BinnedRows:
+    """The training rows on the executors, with the log odds that each model gives them so far."""
+
+    def __init__(
+        self, data: ModelInput, sets: Sequence[TrainingSet], binnings: Sequence[Binning], rows: int
+    ):
+        self._context = data.rows.sparkSession.sparkContext
+        cores = self._context.defaultParallelism
+        self._partitions = max(
+            1, min(rows // MIN_PARTITION_ROWS, cores), math.ceil(rows / MAX_PARTITION_ROWS)
+        )
+        # Cores that the rows alone would leave idle read the same partitions for other features.
+        self._lanes = max(1, cores // self._partitions)
+        self._passes = 0
+        self._replaced = []
+
+        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            while chunk := list(islice(batches, _BATCHES_PER_BLOCK)):
+                labels, hashes, numeric, categorical, *uses = pa.concat_batches(chunk).columns
+                block = RowBlock(
+                    labels=labels.to_numpy(),
+                    hashes=hashes.to_numpy().view(np.uint64),
+                    bins=np.stack([binning.encode(numeric, categorical) for binning in binnings]),
+                    uses=np.stack([use.to_numpy() for use in uses]),
+                )
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+        columns = [F.col(LABEL).cast("byte"), F.xxhash64(APPLICANT).alias("hash")]
+        uses = [training_set.use().alias(f"use_{i}") for i, training_set in enumerate(sets)]
+        spread = data.rows.select(*columns, NUMERIC, CATEGORICAL, *uses)
+        packed = spread.repartition(self._partitions, "hash").mapInArrow(to_blocks, "block binary")
+        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self._blocks.count()
+
+    def run_pass(self, models: Sequence[GrowingModel]) -> None:
+        """Advance every model by one pass over the rows."""
+        self._passes += 1
+        if self._passes % PASSES_PER_REFRESH == 0:
+            self._store_log_odds(models)
+        work, partitions = self._share_out([m.next_request() for m in models]), self._partitions
+
+        def summarise(task: int, blocks: Iterator[RowBlock]):
+            summaries = {}
+            for block in blocks:
+                for request, groups in work[task // partitions]:
+                    for key, summary in block.summarise(request, groups):
+                        summaries[key] = summaries[key] + summary if key in summaries else summary
+            return summaries.items()
+
+        summaries = self._context.union([self._blocks] * len(work)).mapPartitionsWithIndex(summarise)
+        if partitions > 1:
+            summaries = summaries.reduceByKey(operator.add, summaries.getNumPartitions())
+        findings = defaultdict(lambda: defaultdict(list))
+        for (model, subject, _), found in summaries.mapValues(lambda s: s.conclude()).collect():
+            findings[model][subject].append(found)
+        for model in models:
+            model.absorb(findings[model.index])
+        while self._replaced:
+            self._replaced.pop().unpersist()
+
+    def _share_out(self, requests: Sequence[PassRequest]) -> list[list[tuple[PassRequest, range]]]:
+        """For each lane, its models and their feature groups.
+
+        There are about as many (model, feature group) pairs as tasks, so that what one reducer
+        receives stays the size of one partition's histograms however many partitions there are.
+        """
+        lanes_each = max(1, self._lanes // len(requests))
+        groups = lanes_each * math.ceil(self._partitions / len(requests))
+        units = [(r, range(i, groups, lanes_each)) for r in requests for i in range(lanes_each)]
+        return [units[lane :: self._lanes] for lane in range(min(self._lanes, len(units)))]
+
+    def _store_log_odds(self, models: Sequence[GrowingModel]) -> None:
+        """Fold recent trees into the cached rows, and now and then cut the growing lineage."""
+        recent = {model.index: (model.training_set, model.take_recent_trees()) for model in models}
+        self._replaced.append(self._blocks)
+        self._blocks = self._blocks.map(lambda block: block.with_trees(recent))
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        if self._passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
+            self._blocks.checkpoint()
+
+    def release(self) -> None:
+        """Free the cached rows."""
+        for blocks in (*self._replaced, self._blocks):
+            blocks.unpersist()
+
+
+def _prior_log_odds(bad_rate: float | None) -> float:
+    rate = min(max(0.5 if bad_rate is None else bad_rate, _PRIOR_CLIP), 1 - _PRIOR_CLIP)
+    return math.log(rate / (1 - rate))
+
+
+def boost(data: ModelInput, tasks: Sequence[BoostingTask]) -> Iterator[tuple[int, BoostingResult]]:
+    """Fit all tasks together by log loss, yielding each one's position and result as it stops.
+
+    ``data`` is read a few times, so it should be stored or checkpointed. A twin grows alongside
+    its model and is cut to the same size, which equals refitting afterwards.
+    """
+    if not tasks:
+        return
+    spark = data.rows.sparkSession
+    shared_folder(spark)
+    ship_package(spark)
+    sets = list(dict.fromkeys(s for task in tasks for s in (task.rows, task.refit_rows) if s))
+    data = data.where(F.array_max(F.array(*[s.use() for s in sets])) != UNUSED)
+    rates = [F.avg(F.when(training_set.fit, F.col(LABEL))) for training_set in sets]
+    row_count, *bad_rates = data.rows.agg(F.count("*"), *rates).first()
+    binnings = fit_binnings(data, [training_set.fit for training_set in sets])
+
+    def start(index: int, settings: BoostingSettings, rows: TrainingSet) -> GrowingModel:
+        place, validates = sets.index(rows), rows.validation is not None
+        prior = _prior_log_odds(bad_rates[place])
+        return GrowingModel(index, place, settings, binnings[place], prior, validates)
+
+    def cut(model: GrowingModel, size: int) -> BoostedModel:
+        return BoostedModel(data.roles, model.binning, model.prior_log_odds, model.trees[:size])
+
+    leaders = {i: start(i, task.settings, task.rows) for i, task in enumerate(tasks)}
+    twins = {
+        i: start(len(tasks) + i, task.settings, task.refit_rows)
+        for i, task in enumerate(tasks)
+        if task.refit_rows
+    }
+    rows = _BinnedRows(data, sets, binnings, row_count)
+    try:
+        while leaders:
+            rows.run_pass([*leaders.values(), *twins.values()])
+            for position in [i for i, model in leaders.items() if model.final_size]:
+                model, twin = leaders.pop(position), twins.pop(position, None)
+                fitted, refit = cut(model, model.final_size), twin and cut(twin, model.final_size)
+                yield position, BoostingResult(fitted, model.validation_auc, model.best_round, refit)
+    finally:
+        rows.release()
+
+
+def boost_one(data: ModelInput, task: BoostingTask) -> BoostingResult:
+    """Fit a single task."""
+    return dict(boost(data, [task]))[0]

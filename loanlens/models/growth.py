@@ -1,0 +1,158 @@
+"""The state of a model between two passes over the data: its trees, and what they need next."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from loanlens.models.binning import Binning
+from loanlens.models.settings import BoostingSettings
+from loanlens.models.tree_statistics import Split
+from loanlens.models.trees import NODE
+
+
+@dataclass(frozen=True)
+class TreeRequest:
+    """An unfinished tree, as tasks see it."""
+
+    nodes: np.ndarray
+    new_leaves: list[int]
+    features: np.ndarray
+    row_salt: np.uint64
+
+
+@dataclass(frozen=True)
+class PassRequest:
+    """What one model needs from a pass."""
+
+    model: int
+    training_set: int
+    settings: BoostingSettings
+    widths: np.ndarray
+    numeric_features: int
+    prior_log_odds: float
+    recent_trees: list[np.ndarray]  # finished, but not yet part of the rows' stored log odds
+    to_split: dict[int, TreeRequest]
+    to_finish: TreeRequest | None
+    validate: bool
+
+
+class GrowingTree:
+    """A tree that gains one generation of leaves per pass."""
+
+    def __init__(self, settings: BoostingSettings, number: int, feature_count: int):
+        self.settings = settings
+        self.number = number
+        self.steps_left = settings.max_depth
+        random = np.random.default_rng([settings.seed, number])
+        drawn = max(1, int(feature_count * settings.column_share))
+        self._features = np.sort(random.choice(feature_count, drawn, replace=False))
+        self._row_salt = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        self.nodes = np.zeros(1, NODE)
+        self.new_leaves = [0]
+        self._options: dict[int, Split] = {}
+
+    def request(self) -> TreeRequest:
+        """The tree as it stands."""
+        return TreeRequest(self.nodes, self.new_leaves, self._features, self._row_salt)
+
+    def grow(self, findings: Sequence[Sequence[Split]]) -> None:
+        """Take each feature group's best split of the new leaves, and make the best splits.
+
+        With a leaf limit, the splits left are spread over the steps left and go to the greatest
+        gains among all leaves, old or new. Without one, every leaf that gains is split.
+        """
+        for leaf, candidates in zip(self.new_leaves, zip(*findings)):
+            best = max(candidates, key=lambda split: (split.gain, -split.feature))
+            if best.gain > self.settings.min_split_gain:
+                self._options[leaf] = best
+        chosen = sorted(self._options, key=lambda leaf: -self._options[leaf].gain)
+        if self.settings.max_leaves:
+            splits_left = self.settings.max_leaves - (len(self.nodes) + 1) // 2
+            chosen = chosen[: math.ceil(splits_left / self.steps_left)]
+
+        self.new_leaves = list(range(len(self.nodes), len(self.nodes) + 2 * len(chosen)))
+        self.nodes = np.concatenate([self.nodes, np.zeros(len(self.new_leaves), NODE)])
+        self.nodes["left"][self.new_leaves] = self.new_leaves
+        for leaf, left in zip(chosen, self.new_leaves[::2]):
+            split, depth = self._options.pop(leaf), self.nodes["depth"][leaf]
+            self.nodes[leaf] = (split.feature, left, depth, 0.0, split.right_bins)
+            self.nodes["depth"][left : left + 2] = depth + 1
+        self.steps_left -= 1
+
+
+class GrowingModel:
+    """Finished trees, trees under way, and the validation AUC after each finished tree."""
+
+    def __init__(
+        self,
+        index: int,
+        training_set: int,
+        settings: BoostingSettings,
+        binning: Binning,
+        prior_log_odds: float,
+        validates: bool,
+    ):
+        self.index = index
+        self.training_set = training_set
+        self.settings = settings
+        self.binning = binning
+        self.prior_log_odds = prior_log_odds
+        self.trees: list[np.ndarray] = []
+        self.validation_auc: list[float | None] = []
+        self.best_round = 1
+        self._validates = validates
+        self._widths = binning.widths
+        self._under_way: list[GrowingTree] = []
+        self._stored = 0
+
+    def take_recent_trees(self) -> list[np.ndarray]:
+        """The trees finished since the last call, for adding to the rows' stored log odds."""
+        recent, self._stored = self.trees[self._stored :], len(self.trees)
+        return recent
+
+    def next_request(self) -> PassRequest:
+        """Start a tree if one is due, and say what the coming pass should measure."""
+        number = len(self.trees) + len(self._under_way) + 1
+        is_due = self.settings.overlap_trees or not self._under_way
+        if is_due and number <= self.settings.max_rounds:
+            self._under_way.append(GrowingTree(self.settings, number, len(self._widths)))
+        splitting = [tree for tree in self._under_way if tree.steps_left and tree.new_leaves]
+        return PassRequest(
+            model=self.index,
+            training_set=self.training_set,
+            settings=self.settings,
+            widths=self._widths,
+            numeric_features=len(self.binning.upper_edges),
+            prior_log_odds=self.prior_log_odds,
+            recent_trees=self.trees[self._stored :],
+            to_split={tree.number: tree.request() for tree in splitting},
+            to_finish=next((t.request() for t in self._under_way if not t.steps_left), None),
+            validate=self._validates and len(self.validation_auc) < len(self.trees),
+        )
+
+    def absorb(self, findings: dict) -> None:
+        """Take what a pass concluded, listed under 'auc', 'leaves' or a tree's number."""
+        for auc in findings.get("auc", ()):
+            self.validation_auc.append(auc)
+            best = self.validation_auc[self.best_round - 1]
+            if auc is not None and auc > best + self.settings.min_auc_gain:
+                self.best_round = len(self.validation_auc)
+        for values in findings.get("leaves", ()):
+            nodes = self._under_way.pop(0).nodes
+            nodes["value"] = values
+            self.trees.append(nodes)
+        for tree in self._under_way:
+            tree.grow(findings.get(tree.number, ()))
+
+    @property
+    def final_size(self) -> int | None:
+        """How many trees the model keeps, or None while boosting should go on."""
+        judged = len(self.validation_auc if self._validates else self.trees)
+        out_of_patience = self._validates and judged - self.best_round >= self.settings.patience
+        if not out_of_patience and judged < self.settings.max_rounds:
+            return None
+        return self.best_round if self._validates and self.settings.cut_at_best else judged

@@ -1,0 +1,100 @@
+"""The map side of a boosting pass: a block of binned rows and its share of each summary."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
+
+import numpy as np
+
+from loanlens.models.growth import PassRequest, TreeRequest
+from loanlens.models.tree_statistics import (
+    GRADIENT_STEP,
+    Histogram,
+    LeafTotals,
+    ValidationCounts,
+    on_grid,
+)
+from loanlens.models.trees import add_trees, leaves_of, to_probability
+
+UNUSED, FIT, VALIDATION = 0, 1, 2
+
+
+@dataclass(frozen=True)
+class RowBlock:
+    """A bounded number of rows. ``bins`` and ``uses`` have one entry for each training set."""
+
+    labels: np.ndarray
+    hashes: np.ndarray
+    bins: np.ndarray
+    uses: np.ndarray
+    log_odds: Mapping[int, np.ndarray] = field(default_factory=dict)
+
+    def with_trees(self, trees: Mapping[int, tuple[int, list[np.ndarray]]]) -> RowBlock:
+        """Add each model's (training set, trees) to its stored log odds; forget other models."""
+        log_odds = {
+            model: add_trees(self.log_odds.get(model, 0.0), recent, self.bins[training_set])
+            for model, (training_set, recent) in trees.items()
+        }
+        return replace(self, log_odds=log_odds)
+
+    def summarise(self, request: PassRequest, groups: range) -> Iterator[tuple[tuple, object]]:
+        """Yield ((model, subject, feature group), summary) for the given feature groups.
+
+        Features are dealt into ``groups.stop`` groups; group 0 also reports leaves and AUC.
+        """
+        bins, uses = self.bins[request.training_set], self.uses[request.training_set]
+        log_odds = add_trees(self.log_odds.get(request.model, 0.0), request.recent_trees, bins)
+        chance = to_probability(request.prior_log_odds + log_odds)
+        # Gradient and weight travel as one complex number, so that one scatter adds up both.
+        pulls = on_grid(chance - self.labels, GRADIENT_STEP).astype(complex)
+        pulls.imag = on_grid(chance * (1 - chance), GRADIENT_STEP)
+        highest_sampled = np.uint64(int(request.settings.row_share * 2**64) - 1)
+
+        def sample_of(tree: TreeRequest) -> np.ndarray:
+            return (uses == FIT) & (self.hashes * tree.row_salt <= highest_sampled)
+
+        for number, tree in request.to_split.items():
+            place_of_node = np.full(len(tree.nodes), -1)
+            place_of_node[tree.new_leaves] = np.arange(len(tree.new_leaves))
+            places = place_of_node.take(leaves_of(tree.nodes, bins))
+            rows = np.flatnonzero(sample_of(tree) & (places >= 0))
+            for group in groups:
+                if len(features := tree.features[group :: groups.stop]):
+                    counted = _histogram(request, tree, features, bins, rows, places, pulls)
+                    yield (request.model, number, group), counted
+
+        if 0 in groups and (tree := request.to_finish):
+            rows = np.flatnonzero(sample_of(tree))
+            sums = np.zeros(len(tree.nodes), complex)
+            np.add.at(sums, leaves_of(tree.nodes, bins)[rows], pulls[rows])
+            totals = LeafTotals(request.settings, np.stack([sums.real, sums.imag]))
+            yield (request.model, "leaves", 0), totals
+        if 0 in groups and request.validate:
+            rows = np.flatnonzero(uses == VALIDATION)
+            bads = self.labels[rows]
+            yield (request.model, "auc", 0), ValidationCounts.of(log_odds[rows], bads, 1 - bads)
+
+
+def _histogram(
+    request: PassRequest,
+    tree: TreeRequest,
+    features: np.ndarray,
+    bins: np.ndarray,
+    rows: np.ndarray,
+    places: np.ndarray,
+    pulls: np.ndarray,
+) -> Histogram:
+    widths = request.widths[features]
+    leaves, width = len(tree.new_leaves), int(widths.sum())
+    leaf_start, pulls = places.take(rows) * width, pulls.take(rows)
+    sums = np.zeros(leaves * width, complex)
+    counts = [np.zeros(leaves * width)] if request.settings.min_leaf_rows else []
+    for feature, start in zip(features.tolist(), (np.cumsum(widths) - widths).tolist()):
+        cells = leaf_start + bins[feature].take(rows)
+        np.add.at(sums[start:], cells, pulls)
+        for count in counts:
+            np.add.at(count[start:], cells, 1.0)
+    channels = np.stack([sums.real, sums.imag, *counts]).reshape(-1, leaves, width)
+    numeric_bins = int(widths[features < request.numeric_features].sum())
+    return Histogram(request.settings, features, widths, numeric_bins, channels)

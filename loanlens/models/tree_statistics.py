@@ -1,0 +1,142 @@
+"""The three summaries that boosting tasks emit, which Spark adds up across partitions.
+
+Each has a size that does not depend on the number of rows, supports ``+``, and can ``conclude``
+what it means once all partitions are in.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+
+from loanlens.models.settings import BoostingSettings
+from loanlens.models.trees import BIN_VALUES
+
+# Gradients and leaf values are kept on binary grids. Their sums are then exact in any order, so
+# a model does not depend on partitioning, and log odds take a bounded number of distinct values.
+GRADIENT_STEP = 2.0**-20
+LEAF_STEP = 2.0**-16
+
+
+def on_grid(values: np.ndarray, step: float) -> np.ndarray:
+    """The nearest multiples of ``step``."""
+    return np.rint(values * (1 / step)) * step
+
+
+def _shrunk(gradient: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    return gradient - np.clip(gradient, -settings.l1_penalty, settings.l1_penalty)
+
+
+def _damped(weight: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    return weight + max(settings.l2_penalty, GRADIENT_STEP)
+
+
+class Split(NamedTuple):
+    """A way to divide a leaf."""
+
+    gain: float
+    feature: int
+    right_bins: np.ndarray
+
+
+@dataclass(frozen=True)
+class Histogram:
+    """Sums by leaf and bin for some of a tree's features, whose bins lie side by side.
+
+    ``sums`` is (channel, leaf, bin); the channels are gradient, weight and, if needed, rows.
+    """
+
+    settings: BoostingSettings
+    features: np.ndarray
+    widths: np.ndarray
+    numeric_bins: int
+    sums: np.ndarray
+
+    def __add__(self, other: Histogram) -> Histogram:
+        return replace(self, sums=self.sums + other.sums)
+
+    def _merit(self, side: np.ndarray) -> np.ndarray:
+        """Twice the loss saved by the best value for a side; minus infinity if it is too small."""
+        merit = np.square(_shrunk(side[0], self.settings)) / _damped(side[1], self.settings)
+        too_small = side[1] < self.settings.min_child_weight
+        if self.settings.min_leaf_rows:
+            too_small |= side[2] < self.settings.min_leaf_rows
+        merit[too_small] = -np.inf
+        return merit
+
+    def conclude(self) -> list[Split]:
+        """Each leaf's best split. Bin 0 may go either way; levels are lined up by their risk."""
+        starts = np.cumsum(self.widths) - self.widths
+        owner = np.repeat(np.arange(len(starts)), self.widths)
+        whole = self.sums[:, :, : self.widths[0]].sum(axis=2, keepdims=True)
+
+        lined_up = self.sums.copy()
+        levels = lined_up[:, :, self.numeric_bins :]
+        risk = levels[0] / _damped(levels[1], self.settings)
+        order = np.lexsort((risk, np.broadcast_to(owner[self.numeric_bins :], risk.shape)))
+        levels[:] = np.take_along_axis(levels, order[None], axis=2)
+
+        first_bins = np.repeat(lined_up[:, :, starts], self.widths, axis=2)
+        lined_up[:, :, starts[1:]] -= whole  # restarts the running sum at each feature
+        left = np.cumsum(lined_up, axis=2)
+        first_left = self._merit(left) + self._merit(whole - left)
+        left -= first_bins
+        first_right = self._merit(left) + self._merit(whole - left)
+        merit = np.maximum(first_left, first_right)
+        unsplit = np.maximum(self._merit(whole)[:, 0], 0)
+
+        splits = []
+        for leaf, cut in enumerate(merit.argmax(axis=1)):
+            start, width = starts[owner[cut]], self.widths[owner[cut]]
+            bins = np.arange(width)
+            if start >= self.numeric_bins:
+                offset = start - self.numeric_bins
+                bins = order[leaf, offset : offset + width] - offset
+            right = np.zeros(BIN_VALUES, bool)
+            right[bins[cut - start + 1 :]] = True
+            right[bins[0]] = first_right[leaf, cut] > first_left[leaf, cut]
+            gain = float(merit[leaf, cut] - unsplit[leaf])
+            splits.append(Split(gain, int(self.features[owner[cut]]), np.packbits(right)))
+        return splits
+
+
+@dataclass(frozen=True)
+class LeafTotals:
+    """Gradient and weight in each node of a fully grown tree."""
+
+    settings: BoostingSettings
+    sums: np.ndarray
+
+    def __add__(self, other: LeafTotals) -> LeafTotals:
+        return replace(self, sums=self.sums + other.sums)
+
+    def conclude(self) -> np.ndarray:
+        """Each node's value: a penalised Newton step, scaled by the learning rate."""
+        step = -_shrunk(self.sums[0], self.settings) / _damped(self.sums[1], self.settings)
+        return on_grid(self.settings.learning_rate * step, LEAF_STEP)
+
+
+@dataclass(frozen=True)
+class ValidationCounts:
+    """Bads and goods among the validation rows at each distinct log odds, ascending."""
+
+    log_odds: np.ndarray
+    bads: np.ndarray
+    goods: np.ndarray
+
+    @classmethod
+    def of(cls, log_odds: np.ndarray, bads: np.ndarray, goods: np.ndarray) -> ValidationCounts:
+        """Pool equal log odds."""
+        distinct, place = np.unique(log_odds, return_inverse=True)
+        return cls(distinct, np.bincount(place, bads), np.bincount(place, goods))
+
+    def __add__(self, other: ValidationCounts) -> ValidationCounts:
+        return self.of(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
+
+    def conclude(self) -> float | None:
+        """The exact ROC AUC, ties counting half; None with a single class."""
+        pairs = self.bads.sum() * self.goods.sum()
+        goods_below = np.cumsum(self.goods) - self.goods / 2
+        return float((self.bads * goods_below).sum() / pairs) if pairs else None
