@@ -14,7 +14,9 @@ SEVERE_LEVEL = 3
 
 def status_level(status: str = "status") -> Column:
     """A monthly status as a level of arrears. Codes such as C (closed) and X (unknown) are 0."""
-    return or_zero(F.col(status).try_cast("int"))
+    # A failed cast costs a JVM exception; text that sorts after the digits need not be tried.
+    could_be_number = F.col(status) < ":"
+    return or_zero(F.when(could_be_number, F.col(status).try_cast("int")))
 
 
 def shortfall(scheduled: str = "amt_instalment", paid: str = "amt_payment") -> Column:

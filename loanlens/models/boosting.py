@@ -18,7 +18,6 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +28,16 @@ from pyspark.sql import functions as F
 from loanlens.columns import APPLICANT, LABEL
 from loanlens.models.binning import Binning, fit_binnings
 from loanlens.models.growth import GrowingModel, PassRequest
-from loanlens.models.row_blocks import FIT, UNUSED, VALIDATION, RowBlock
+from loanlens.models.row_blocks import BLOCK_ROWS, FIT, UNUSED, VALIDATION, RowBlock
 from loanlens.models.settings import BoostingSettings
 from loanlens.models.trees import BoostedModel
 from loanlens.operators.model_input import CATEGORICAL, NUMERIC, ModelInput
 from loanlens.session import shared_folder, ship_package
 
-# A partition must hold enough rows to be worth its histograms, and few enough to be cached.
-MIN_PARTITION_ROWS = 40_000
+# A partition should hold enough rows to be worth its histograms, and few enough to be cached.
+PREFERRED_PARTITION_ROWS = 125_000
 MAX_PARTITION_ROWS = 2_000_000
-_BATCHES_PER_BLOCK = 8
+_WORK_PER_LANE = 20_000  # rows times trees under way that make one more task worth starting
 PASSES_PER_REFRESH = 16
 REFRESHES_PER_CHECKPOINT = 8
 _PRIOR_CLIP = 1e-6
@@ -81,6 +80,19 @@ class BoostingResult:
         return self.validation_auc[self.best_round - 1]
 
 
+def _resized(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``, but for the last."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) > size:
+            joined = pa.concat_batches(waiting)
+            waiting = [joined.slice(size)]
+            yield joined.slice(0, size)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 class _BinnedRows:
     """The training rows on the executors, with the log odds that each model gives them so far."""
 
@@ -89,17 +101,17 @@ class _BinnedRows:
     ):
         self._context = data.rows.sparkSession.sparkContext
         cores = self._context.defaultParallelism
-        self._partitions = max(
-            1, min(rows // MIN_PARTITION_ROWS, cores), math.ceil(rows / MAX_PARTITION_ROWS)
-        )
-        # Cores that the rows alone would leave idle read the same partitions for other features.
-        self._lanes = max(1, cores // self._partitions)
+        # Cores that the partitions would leave idle read the same rows for other features or models.
+        self._max_lanes = max(1, cores // math.ceil(max(rows, 1) / PREFERRED_PARTITION_ROWS))
+        self._partitions = max(cores // self._max_lanes, math.ceil(rows / MAX_PARTITION_ROWS))
+        self._rows_each = rows / self._partitions
         self._passes = 0
         self._replaced = []
+        self._lanes = {}
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            while chunk := list(islice(batches, _BATCHES_PER_BLOCK)):
-                labels, hashes, numeric, categorical, *uses = pa.concat_batches(chunk).columns
+            for batch in _resized(batches, BLOCK_ROWS):
+                labels, hashes, numeric, categorical, *uses = batch.columns
                 block = RowBlock(
                     labels=labels.to_numpy(),
                     hashes=hashes.to_numpy().view(np.uint64),
@@ -131,7 +143,9 @@ class _BinnedRows:
                         summaries[key] = summaries[key] + summary if key in summaries else summary
             return summaries.items()
 
-        summaries = self._context.union([self._blocks] * len(work)).mapPartitionsWithIndex(summarise)
+        if len(work) not in self._lanes:
+            self._lanes[len(work)] = self._context.union([self._blocks] * len(work))
+        summaries = self._lanes[len(work)].mapPartitionsWithIndex(summarise)
         if partitions > 1:
             summaries = summaries.reduceByKey(operator.add, summaries.getNumPartitions())
         findings = defaultdict(lambda: defaultdict(list))
@@ -148,15 +162,18 @@ class _BinnedRows:
         There are about as many (model, feature group) pairs as tasks, so that what one reducer
         receives stays the size of one partition's histograms however many partitions there are.
         """
-        lanes_each = max(1, self._lanes // len(requests))
+        work = self._rows_each * sum(request.settings.max_depth for request in requests)
+        lanes = min(self._max_lanes, int(work / _WORK_PER_LANE) + 1)
+        lanes_each = max(1, lanes // len(requests))
         groups = lanes_each * math.ceil(self._partitions / len(requests))
         units = [(r, range(i, groups, lanes_each)) for r in requests for i in range(lanes_each)]
-        return [units[lane :: self._lanes] for lane in range(min(self._lanes, len(units)))]
+        return [units[lane::lanes] for lane in range(min(lanes, len(units)))]
 
     def _store_log_odds(self, models: Sequence[GrowingModel]) -> None:
         """Fold recent trees into the cached rows, and now and then cut the growing lineage."""
         recent = {model.index: (model.training_set, model.take_recent_trees()) for model in models}
         self._replaced.append(self._blocks)
+        self._lanes.clear()
         self._blocks = self._blocks.map(lambda block: block.with_trees(recent))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if self._passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:

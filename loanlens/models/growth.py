@@ -10,16 +10,18 @@ import numpy as np
 
 from loanlens.models.binning import Binning
 from loanlens.models.settings import BoostingSettings
-from loanlens.models.tree_statistics import Split
+from loanlens.models.tree_statistics import Split, leaf_values, too_small
 from loanlens.models.trees import NODE
 
 
 @dataclass(frozen=True)
 class TreeRequest:
-    """An unfinished tree, as tasks see it."""
+    """An unfinished tree. Its ``measured`` nodes need histograms or, once it is grown, totals."""
 
+    number: int
     nodes: np.ndarray
-    new_leaves: list[int]
+    is_grown: bool
+    measured: list[int]
     features: np.ndarray
     row_salt: np.uint64
 
@@ -35,8 +37,7 @@ class PassRequest:
     numeric_features: int
     prior_log_odds: float
     recent_trees: list[np.ndarray]  # finished, but not yet part of the rows' stored log odds
-    to_split: dict[int, TreeRequest]
-    to_finish: TreeRequest | None
+    under_way: list[TreeRequest]
     validate: bool
 
 
@@ -52,12 +53,14 @@ class GrowingTree:
         self._features = np.sort(random.choice(feature_count, drawn, replace=False))
         self._row_salt = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
         self.nodes = np.zeros(1, NODE)
-        self.new_leaves = [0]
+        self._new_leaves = [0]
         self._options: dict[int, Split] = {}
 
     def request(self) -> TreeRequest:
         """The tree as it stands."""
-        return TreeRequest(self.nodes, self.new_leaves, self._features, self._row_salt)
+        grown = not self.steps_left
+        measured = list(range(len(self.nodes))) if grown else self._new_leaves
+        return TreeRequest(self.number, self.nodes, grown, measured, self._features, self._row_salt)
 
     def grow(self, findings: Sequence[Sequence[Split]]) -> None:
         """Take each feature group's best split of the new leaves, and make the best splits.
@@ -65,7 +68,7 @@ class GrowingTree:
         With a leaf limit, the splits left are spread over the steps left and go to the greatest
         gains among all leaves, old or new. Without one, every leaf that gains is split.
         """
-        for leaf, candidates in zip(self.new_leaves, zip(*findings)):
+        for leaf, candidates in zip(self._new_leaves, zip(*findings)):
             best = max(candidates, key=lambda split: (split.gain, -split.feature))
             if best.gain > self.settings.min_split_gain:
                 self._options[leaf] = best
@@ -73,16 +76,18 @@ class GrowingTree:
         if self.settings.max_leaves:
             splits_left = self.settings.max_leaves - (len(self.nodes) + 1) // 2
             chosen = chosen[: math.ceil(splits_left / self.steps_left)]
-
-        self.new_leaves = list(range(len(self.nodes), len(self.nodes) + 2 * len(chosen)))
-        self.nodes = np.concatenate([self.nodes, np.zeros(len(self.new_leaves), NODE)])
-        self.nodes["left"][self.new_leaves] = self.new_leaves
-        for leaf, left in zip(chosen, self.new_leaves[::2]):
-            split, depth = self._options.pop(leaf), self.nodes["depth"][leaf]
-            self.nodes[leaf] = (split.feature, left, depth, 0.0, split.right_bins)
-            self.nodes["depth"][left : left + 2] = depth + 1
+        self._new_leaves = [child for leaf in chosen for child in self._split(leaf)]
         self.steps_left -= 1
 
+    def _split(self, leaf: int) -> list[int]:
+        """Give a leaf two children with provisional values; returns those that could split too."""
+        split, depth, left = self._options.pop(leaf), self.nodes["depth"][leaf], len(self.nodes)
+        values = leaf_values(split.sides, self.settings)
+        children = [(0, left + side, depth + 1, values[side], 0) for side in (0, 1)]
+        self.nodes = np.concatenate([self.nodes, np.array(children, NODE)], dtype=NODE)
+        self.nodes[leaf] = (split.feature, left, depth, 0.0, split.right_bins)
+        return (left + np.flatnonzero(~too_small(split.sides / 2, self.settings))).tolist()
+
 
 class GrowingModel:
     """Finished trees, trees under way, and the validation AUC after each finished tree."""
@@ -120,7 +125,6 @@ class GrowingModel:
         is_due = self.settings.overlap_trees or not self._under_way
         if is_due and number <= self.settings.max_rounds:
             self._under_way.append(GrowingTree(self.settings, number, len(self._widths)))
-        splitting = [tree for tree in self._under_way if tree.steps_left and tree.new_leaves]
         return PassRequest(
             model=self.index,
             training_set=self.training_set,
@@ -129,8 +133,7 @@ class GrowingModel:
             numeric_features=len(self.binning.upper_edges),
             prior_log_odds=self.prior_log_odds,
             recent_trees=self.trees[self._stored :],
-            to_split={tree.number: tree.request() for tree in splitting},
-            to_finish=next((t.request() for t in self._under_way if not t.steps_left), None),
+            under_way=[tree.request() for tree in self._under_way],
             validate=self._validates and len(self.validation_auc) < len(self.trees),
         )
 

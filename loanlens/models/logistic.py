@@ -1,89 +1,158 @@
-"""The interpretable baseline: a penalised logistic regression, fitted by MLlib."""
+"""The interpretable baseline: a penalised logistic regression."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.columns import LABEL, SCORE
-from loanlens.functions.literals import array_of
+from loanlens.errors import TooLargeError
+from loanlens.functions.literals import array_literal
+from loanlens.functions.numeric import clipped_logit, sigmoid
+from loanlens.models.newton import NewtonSearch
+from loanlens.operators.encoding import Vocabulary
 from loanlens.operators.lookups import collect_bounded, small_frame
-from loanlens.operators.model_input import CATEGORICAL, NUMERIC, FeatureRoles, ModelInput
+from loanlens.operators.model_input import NUMERIC, FeatureRoles, ModelInput
 from loanlens.operators.numeric_preparation import NumericPreparation
-from loanlens.session import in_parallel
+from loanlens.session import in_parallel, ship_package
 from loanlens.sources import filesystem
 
-MAX_LEVELS = 1_000_000  # every level is a coefficient, and MLlib broadcasts those at each step
-_MAX_ITERATIONS = 500
+MAX_INPUTS = 1_000_000  # every input has a coefficient, and all of those go to every task
+# Up to this many inputs, tasks can afford to sum the curvature matrix. The fit then takes about
+# six passes, where L-BFGS needs hundreds because credit features are so strongly correlated.
+MAX_NEWTON_INPUTS = 1_500
+_NEWTON_TOLERANCE = 1e-5
+_DENSE_ROWS = 1_000
+_LBFGS_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
 class LogisticDesign:
-    """Turns model input into vectors: standardised numbers, then one 0/1 entry per seen level."""
+    """The model's inputs: standardised numbers, then one 0/1 input for each level seen."""
 
     roles: FeatureRoles
     numeric: NumericPreparation
-    levels: list[tuple[int, str]]
+    vocabulary: Vocabulary
 
     @classmethod
     def fit(cls, train: ModelInput) -> LogisticDesign:
         """Learn medians, scales and levels from the training rows alone."""
-        numeric, levels = in_parallel(
+        numeric, vocabulary = in_parallel(
             train.rows.sparkSession,
             lambda: NumericPreparation.fit(train),
-            lambda: collect_bounded(train.levels().distinct(), MAX_LEVELS, "category levels"),
+            lambda: Vocabulary.fit(train),
         )
-        return cls(train.roles, numeric, sorted(map(tuple, levels)))
+        design = cls(train.roles, numeric, vocabulary)
+        if design.width > MAX_INPUTS:
+            raise TooLargeError(f"the categories need more than {MAX_INPUTS:,} coefficients")
+        return design
 
     @property
+    def width(self) -> int:
+        """The number of inputs."""
+        return len(self.numeric.columns) + self.vocabulary.slot_count
+
     def names(self) -> list[str]:
-        """What each vector entry stands for."""
-        levels = [f"{self.roles.categorical[index]}_{level}" for index, level in self.levels]
-        return self.numeric.names + levels
+        """What each input stands for; a level is named by its feature, '_' and its text."""
+        slots = self.vocabulary.slots().select("slot", F.concat_ws("_", "feature", "level"))
+        levels = sorted(collect_bounded(slots, MAX_INPUTS, "levels"))
+        return self.numeric.names + [name for _, name in levels]
 
-    def with_vectors(self, data: ModelInput) -> DataFrame:
-        """The rows with ``features`` in place of their values. An unseen level sets no entry."""
+    def with_slots(self, data: ModelInput) -> DataFrame:
+        """The rows with the ``slots`` of their levels in place of their categories."""
         data.require_roles(self.roles)
-        width = {"ml_attr": {"num_attrs": len(self.numeric.columns)}}
-        numbers = array_to_vector(self.numeric.scaled_values()).alias("_numbers", metadata=width)
-        tagged = [f"concat('{i}:', {CATEGORICAL}[{i}])" for i in range(len(self.roles.categorical))]
-        rows = data.rows.select("*", numbers, array_of(tagged, "string").alias("_tags"))
-        blocks = ["_numbers"]
-        if self.levels:
-            tags = [f"{index}:{level}" for index, level in self.levels]
-            rows = CountVectorizerModel.from_vocabulary(tags, "_tags", "_levels").transform(rows)
-            blocks.append("_levels")
-        rows = VectorAssembler(inputCols=blocks, outputCol="features").transform(rows)
-        return rows.drop(NUMERIC, CATEGORICAL, "_tags", *blocks)
+        slots = self.vocabulary.active_slots().alias("slots")
+        return self.vocabulary.with_codes(data).select(*data.other_columns, NUMERIC, slots)
+
+
+def _batch_sums(batch: pa.RecordBatch, numeric: NumericPreparation, weights: np.ndarray):
+    """A batch's log loss (line 0), gradient (line 1) and curvature (the other lines)."""
+    values = batch[NUMERIC].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+    slots, first_slot, labels = batch["slots"], len(numeric.columns), batch[LABEL].to_numpy()
+    inputs = np.zeros((len(batch), len(weights)))
+    inputs[:, :first_slot] = numeric.scale(values)
+    inputs[slots.value_parent_indices(), first_slot + slots.flatten().to_numpy()] = 1
+    inputs[:, -1] = 1
+    log_odds = inputs @ weights
+    softplus = np.logaddexp(0, log_odds)
+    chance = np.exp(log_odds - softplus)
+    loss, gradient = (softplus - labels * log_odds).sum(), (chance - labels) @ inputs
+    inputs *= np.sqrt(chance * (1 - chance))[:, None]
+    return np.vstack([np.full(len(weights), loss), gradient, inputs.T @ inputs])
+
+
+def _newton_sums(rows: DataFrame, numeric: NumericPreparation, weights: np.ndarray) -> tuple:
+    """Loss, gradient and curvature of all rows. The shuffle adds them up line by line."""
+    lines = np.arange(len(weights) + 2)
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(lines), len(weights)))
+        for batch in batches:
+            for start in range(0, len(batch), _DENSE_ROWS):
+                sums += _batch_sums(batch.slice(start, _DENSE_ROWS), numeric, weights)
+        yield pa.record_batch({"line": lines, "sums": list(sums)})
+
+    parts = rows.mapInArrow(sum_partition, "line bigint, sums array<double>")
+    added = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
+    totals = parts.groupBy("line").agg(added).toArrow().sort_by("line")
+    loss, gradient, *curvature = totals["sums"].to_numpy()
+    return loss[0], gradient, np.array(curvature)
+
+
+def _fit_by_newton(rows: DataFrame, design: LogisticDesign, penalty: float) -> np.ndarray:
+    ship_package(rows.sparkSession)
+    start = np.r_[np.zeros(design.width), rows.agg(clipped_logit(F.avg(LABEL))).first()[0]]
+    search = NewtonSearch(start, np.r_[np.full(design.width, penalty), 0], _NEWTON_TOLERANCE)
+    while not search.done:
+        search.update(*_newton_sums(rows, design.numeric, search.weights))
+    return search.weights
+
+
+def _fit_by_lbfgs(rows: DataFrame, design: LogisticDesign, penalty: float) -> np.ndarray:
+    slot_names = [str(slot) for slot in range(design.vocabulary.slot_count)]
+    numbers = array_to_vector(design.numeric.scaled_values()).alias("numbers")
+    vectors = rows.select(LABEL, numbers, F.col("slots").cast("array<string>"))
+    if slot_names:
+        vectors = CountVectorizerModel.from_vocabulary(slot_names, "slots", "hot").transform(vectors)
+    parts = ["numbers", "hot"] if slot_names else ["numbers"]
+    classifier = LogisticRegression(
+        labelCol=LABEL,
+        regParam=penalty / rows.count(),  # MLlib averages the loss
+        standardization=False,
+        maxIter=_LBFGS_ITERATIONS,
+    ).fit(VectorAssembler(inputCols=parts, outputCol="features").transform(vectors))
+    return np.r_[classifier.coefficients.toArray(), classifier.intercept]
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted classifier together with the preparation of its inputs."""
+    """Fitted weights together with the preparation of their inputs."""
 
     design: LogisticDesign
-    classifier: LogisticRegressionModel
+    weights: list[float]
+    intercept: float
 
     @classmethod
     def fit(cls, train: ModelInput, penalty: float = 1.0) -> LogisticModel:
         """Minimise the summed log loss plus ``penalty`` times half the squared coefficients.
 
-        Classes are not weighted, so that scores can be read as probabilities.
+        Classes are not weighted, so that scores can be read as probabilities. ``train`` is read a
+        few times, so it should be stored or checkpointed.
         """
         design = LogisticDesign.fit(train)
-        estimator = LogisticRegression(
-            labelCol=LABEL,
-            family="binomial",
-            regParam=penalty / max(train.rows.count(), 1),  # MLlib averages the loss
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        )
-        return cls(design, estimator.fit(design.with_vectors(train)))
+        rows = design.with_slots(train).select(LABEL, NUMERIC, "slots")
+        minimise = _fit_by_newton if design.width <= MAX_NEWTON_INPUTS else _fit_by_lbfgs
+        *weights, intercept = minimise(rows, design, penalty).tolist()
+        return cls(design, weights, intercept)
 
     @property
     def roles(self) -> FeatureRoles:
@@ -92,13 +161,16 @@ class LogisticModel:
 
     def score(self, data: ModelInput) -> DataFrame:
         """The rows with ``predicted_probability`` in place of their features."""
-        vectors = self.design.with_vectors(data)
-        chance = vector_to_array(F.col("probability"))[1].alias(SCORE)
-        return self.classifier.transform(vectors).select(*vectors.drop("features").columns, chance)
+        first_slot = len(self.design.numeric.columns)
+        of_numbers = self.design.numeric.weighted_sum(self.weights[:first_slot]) + self.intercept
+        of_slots = array_literal(self.weights[first_slot:], "double")
+        log_odds = F.aggregate("slots", of_numbers, lambda so_far, slot: so_far + of_slots[slot])
+        rows = self.design.with_slots(data)
+        return rows.select(*data.other_columns, sigmoid(log_odds).alias(SCORE))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per input, ranked by the size of its coefficient; the intercept has none."""
-        pairs = zip(self.design.names, self.classifier.coefficients.toArray().tolist(), strict=True)
+        pairs = zip(self.design.names(), self.weights, strict=True)
         ranked = sorted(pairs, key=lambda pair: (-abs(pair[1]), pair[0]))
         return small_frame(
             spark,
@@ -107,19 +179,16 @@ class LogisticModel:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store preparation and classifier in one folder."""
-        inputs = {"roles": asdict(self.roles), "levels": self.design.levels}
-        filesystem.write_json(spark, f"{folder}/inputs.json", inputs)
+        """Store preparation and weights in one folder."""
         self.design.numeric.save(spark, folder)
-        self.classifier.save(f"{folder}/classifier")
+        self.design.vocabulary.save(folder)
+        fitted = {"roles": asdict(self.roles), "weights": self.weights, "intercept": self.intercept}
+        filesystem.write_json(spark, f"{folder}/logistic.json", fitted)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
         """Read what :meth:`save` stored; no training rows are needed."""
-        inputs = filesystem.read_json(spark, f"{folder}/inputs.json")
-        design = LogisticDesign(
-            FeatureRoles(**inputs["roles"]),
-            NumericPreparation.load(spark, folder),
-            [tuple(level) for level in inputs["levels"]],
-        )
-        return cls(design, LogisticRegressionModel.load(f"{folder}/classifier"))
+        fitted = filesystem.read_json(spark, f"{folder}/logistic.json")
+        preparation = NumericPreparation.load(spark, folder), Vocabulary.load(spark, folder)
+        design = LogisticDesign(FeatureRoles(**fitted["roles"]), *preparation)
+        return cls(design, fitted["weights"], fitted["intercept"])

@@ -17,12 +17,13 @@ from loanlens.models.tree_statistics import (
 )
 from loanlens.models.trees import add_trees, leaves_of, to_probability
 
+BLOCK_ROWS = 2**16
 UNUSED, FIT, VALIDATION = 0, 1, 2
 
 
 @dataclass(frozen=True)
 class RowBlock:
-    """A bounded number of rows. ``bins`` and ``uses`` have one entry for each training set."""
+    """Up to ``BLOCK_ROWS`` rows. ``bins`` and ``uses`` have one entry for each training set."""
 
     labels: np.ndarray
     hashes: np.ndarray
@@ -41,60 +42,72 @@ class RowBlock:
     def summarise(self, request: PassRequest, groups: range) -> Iterator[tuple[tuple, object]]:
         """Yield ((model, subject, feature group), summary) for the given feature groups.
 
-        Features are dealt into ``groups.stop`` groups; group 0 also reports leaves and AUC.
+        Features are dealt into ``groups.stop`` groups; group 0 also reports leaves and AUC. Each
+        tree sees the errors that all older trees leave, the unfinished ones as they stand.
         """
         bins, uses = self.bins[request.training_set], self.uses[request.training_set]
         log_odds = add_trees(self.log_odds.get(request.model, 0.0), request.recent_trees, bins)
-        chance = to_probability(request.prior_log_odds + log_odds)
-        # Gradient and weight travel as one complex number, so that one scatter adds up both.
-        pulls = on_grid(chance - self.labels, GRADIENT_STEP).astype(complex)
-        pulls.imag = on_grid(chance * (1 - chance), GRADIENT_STEP)
-        highest_sampled = np.uint64(int(request.settings.row_share * 2**64) - 1)
-
-        def sample_of(tree: TreeRequest) -> np.ndarray:
-            return (uses == FIT) & (self.hashes * tree.row_salt <= highest_sampled)
-
-        for number, tree in request.to_split.items():
-            place_of_node = np.full(len(tree.nodes), -1)
-            place_of_node[tree.new_leaves] = np.arange(len(tree.new_leaves))
-            places = place_of_node.take(leaves_of(tree.nodes, bins))
-            rows = np.flatnonzero(sample_of(tree) & (places >= 0))
-            for group in groups:
-                if len(features := tree.features[group :: groups.stop]):
-                    counted = _histogram(request, tree, features, bins, rows, places, pulls)
-                    yield (request.model, number, group), counted
-
-        if 0 in groups and (tree := request.to_finish):
-            rows = np.flatnonzero(sample_of(tree))
-            sums = np.zeros(len(tree.nodes), complex)
-            np.add.at(sums, leaves_of(tree.nodes, bins)[rows], pulls[rows])
-            totals = LeafTotals(request.settings, np.stack([sums.real, sums.imag]))
-            yield (request.model, "leaves", 0), totals
-        if 0 in groups and request.validate:
+        if request.validate and 0 in groups:
             rows = np.flatnonzero(uses == VALIDATION)
             bads = self.labels[rows]
             yield (request.model, "auc", 0), ValidationCounts.of(log_odds[rows], bads, 1 - bads)
 
+        highest_sampled = np.uint64(int(request.settings.row_share * 2**64) - 1)
+        for tree in request.under_way:
+            leaves = leaves_of(tree.nodes, bins)
+            place_of_node = np.full(len(tree.nodes), -1)
+            place_of_node[tree.measured] = np.arange(len(tree.measured))
+            places = place_of_node.take(leaves)
+            sampled = (uses == FIT) & (self.hashes * tree.row_salt <= highest_sampled)
+            rows = np.flatnonzero(sampled & (places >= 0))
+            pulls = _pulls(request.prior_log_odds + log_odds.take(rows), self.labels.take(rows))
+            places = places.take(rows)
+            for group in groups:
+                features = tree.features[group :: groups.stop]
+                if tree.is_grown and group == 0:
+                    yield (request.model, "leaves", 0), _leaf_totals(request, tree, places, pulls)
+                elif not tree.is_grown and len(tree.measured) and len(features):
+                    columns = (bins[feature].take(rows) for feature in features.tolist())
+                    histogram = _histogram(request, tree, features, columns, places, pulls)
+                    yield (request.model, tree.number, group), histogram
+            log_odds += tree.nodes["value"].take(leaves)
+
+
+def _pulls(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The log loss's gradient and weight as one complex number, so one scatter adds up both."""
+    chance = to_probability(log_odds)
+    pulls = on_grid(chance - labels, GRADIENT_STEP).astype(complex)
+    pulls.imag = on_grid(chance * (1 - chance), GRADIENT_STEP)
+    return pulls
+
+
+def _leaf_totals(
+    request: PassRequest, tree: TreeRequest, places: np.ndarray, pulls: np.ndarray
+) -> LeafTotals:
+    sums = np.zeros(len(tree.measured), complex)
+    np.add.at(sums, places, pulls)
+    return LeafTotals(request.settings, np.stack([sums.real, sums.imag]))
+
 
 def _histogram(
     request: PassRequest,
     tree: TreeRequest,
     features: np.ndarray,
-    bins: np.ndarray,
-    rows: np.ndarray,
+    columns: Iterator[np.ndarray],
     places: np.ndarray,
     pulls: np.ndarray,
 ) -> Histogram:
     widths = request.widths[features]
-    leaves, width = len(tree.new_leaves), int(widths.sum())
-    leaf_start, pulls = places.take(rows) * width, pulls.take(rows)
-    sums = np.zeros(leaves * width, complex)
-    counts = [np.zeros(leaves * width)] if request.settings.min_leaf_rows else []
-    for feature, start in zip(features.tolist(), (np.cumsum(widths) - widths).tolist()):
-        cells = leaf_start + bins[feature].take(rows)
-        np.add.at(sums[start:], cells, pulls)
-        for count in counts:
-            np.add.at(count[start:], cells, 1.0)
-    channels = np.stack([sums.real, sums.imag, *counts]).reshape(-1, leaves, width)
+    sums = np.zeros((len(tree.measured), widths.sum()), complex)
+    cells, leaf_start = sums.reshape(-1), places * sums.shape[1]
+    counts_rows = request.settings.min_leaf_rows > 0
+    if counts_rows:  # a block's weights add up to less than its size, so multiples of it are free
+        pulls = pulls + 1j * BLOCK_ROWS
+    for column, start in zip(columns, (np.cumsum(widths) - widths).tolist()):
+        np.add.at(cells[start:], leaf_start + column, pulls)
+    channels = [sums.real, sums.imag]
+    if counts_rows:
+        channels.append(np.floor(sums.imag * (1 / BLOCK_ROWS)))
+        channels[1] -= channels[2] * BLOCK_ROWS
     numeric_bins = int(widths[features < request.numeric_features].sum())
-    return Histogram(request.settings, features, widths, numeric_bins, channels)
+    return Histogram(request.settings, features, widths, numeric_bins, np.stack(channels))

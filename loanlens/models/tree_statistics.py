@@ -33,12 +33,25 @@ def _damped(weight: np.ndarray, settings: BoostingSettings) -> np.ndarray:
     return weight + max(settings.l2_penalty, GRADIENT_STEP)
 
 
+def leaf_values(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """A penalised Newton step for each (gradient, weight), scaled by the learning rate."""
+    step = -_shrunk(sums[0], settings) / _damped(sums[1], settings)
+    return on_grid(settings.learning_rate * step, LEAF_STEP)
+
+
+def too_small(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """Whether a leaf with these (gradient, weight[, rows]) would be below the allowed size."""
+    light = sums[1] < settings.min_child_weight
+    return light | (sums[2] < settings.min_leaf_rows) if settings.min_leaf_rows else light
+
+
 class Split(NamedTuple):
-    """A way to divide a leaf."""
+    """A way to divide a leaf. ``sides`` holds each channel's sum on the left and on the right."""
 
     gain: float
     feature: int
     right_bins: np.ndarray
+    sides: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -57,49 +70,41 @@ class Histogram:
     def __add__(self, other: Histogram) -> Histogram:
         return replace(self, sums=self.sums + other.sums)
 
+    def conclude(self) -> list[Split]:
+        """Each leaf's best split."""
+        owner = np.repeat(np.arange(len(self.widths)), self.widths)
+        return [self._best_split(leaf, owner) for leaf in self.sums.swapaxes(0, 1)]
+
     def _merit(self, side: np.ndarray) -> np.ndarray:
         """Twice the loss saved by the best value for a side; minus infinity if it is too small."""
         merit = np.square(_shrunk(side[0], self.settings)) / _damped(side[1], self.settings)
-        too_small = side[1] < self.settings.min_child_weight
-        if self.settings.min_leaf_rows:
-            too_small |= side[2] < self.settings.min_leaf_rows
-        merit[too_small] = -np.inf
+        merit[too_small(side, self.settings)] = -np.inf
         return merit
 
-    def conclude(self) -> list[Split]:
-        """Each leaf's best split. Bin 0 may go either way; levels are lined up by their risk."""
-        starts = np.cumsum(self.widths) - self.widths
-        owner = np.repeat(np.arange(len(starts)), self.widths)
-        whole = self.sums[:, :, : self.widths[0]].sum(axis=2, keepdims=True)
-
-        lined_up = self.sums.copy()
-        levels = lined_up[:, :, self.numeric_bins :]
-        risk = levels[0] / _damped(levels[1], self.settings)
-        order = np.lexsort((risk, np.broadcast_to(owner[self.numeric_bins :], risk.shape)))
-        levels[:] = np.take_along_axis(levels, order[None], axis=2)
-
-        first_bins = np.repeat(lined_up[:, :, starts], self.widths, axis=2)
-        lined_up[:, :, starts[1:]] -= whole  # restarts the running sum at each feature
-        left = np.cumsum(lined_up, axis=2)
+    def _best_split(self, sums: np.ndarray, owner: np.ndarray) -> Split:
+        """Try a cut after every bin, with the first bin on either side. Levels line up by risk."""
+        starts, levels = np.cumsum(self.widths) - self.widths, slice(self.numeric_bins, None)
+        whole = sums[:, : self.widths[0]].sum(axis=1, keepdims=True)
+        order = np.arange(len(owner))
+        risk = sums[0, levels] / _damped(sums[1, levels], self.settings)
+        order[levels] = self.numeric_bins + np.lexsort((risk, owner[levels]))
+
+        left = np.concatenate([sums[:, : self.numeric_bins], sums[:, order[levels]]], axis=1)
+        first_bins = np.repeat(left.take(starts, axis=1), self.widths, axis=1)
+        left[:, starts[1:]] -= whole  # restarts the running sum at each feature
+        np.cumsum(left, axis=1, out=left)
         first_left = self._merit(left) + self._merit(whole - left)
         left -= first_bins
         first_right = self._merit(left) + self._merit(whole - left)
-        merit = np.maximum(first_left, first_right)
-        unsplit = np.maximum(self._merit(whole)[:, 0], 0)
-
-        splits = []
-        for leaf, cut in enumerate(merit.argmax(axis=1)):
-            start, width = starts[owner[cut]], self.widths[owner[cut]]
-            bins = np.arange(width)
-            if start >= self.numeric_bins:
-                offset = start - self.numeric_bins
-                bins = order[leaf, offset : offset + width] - offset
-            right = np.zeros(BIN_VALUES, bool)
-            right[bins[cut - start + 1 :]] = True
-            right[bins[0]] = first_right[leaf, cut] > first_left[leaf, cut]
-            gain = float(merit[leaf, cut] - unsplit[leaf])
-            splits.append(Split(gain, int(self.features[owner[cut]]), np.packbits(right)))
-        return splits
+
+        cut = np.maximum(first_left, first_right).argmax()
+        start, width = starts[owner[cut]], self.widths[owner[cut]]
+        right = np.zeros(BIN_VALUES, bool)
+        right[order[cut + 1 : start + width] - start] = True
+        right[order[start] - start] = first_right[cut] > first_left[cut]
+        gain = max(first_left[cut], first_right[cut]) - max(self._merit(whole)[0], 0)
+        sides = sums[:, start : start + width] @ np.stack([~right, right], axis=1)[:width]
+        return Split(float(gain), int(self.features[owner[cut]]), np.packbits(right), sides)
 
 
 @dataclass(frozen=True)
@@ -113,9 +118,8 @@ class LeafTotals:
         return replace(self, sums=self.sums + other.sums)
 
     def conclude(self) -> np.ndarray:
-        """Each node's value: a penalised Newton step, scaled by the learning rate."""
-        step = -_shrunk(self.sums[0], self.settings) / _damped(self.sums[1], self.settings)
-        return on_grid(self.settings.learning_rate * step, LEAF_STEP)
+        """Each node's final value."""
+        return leaf_values(self.sums, self.settings)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loanlens.columns import APPLICANT, LABEL, SPLIT
 from loanlens.errors import DataCheckError
 from loanlens.functions.literals import array_literal, array_of, quoted
+from loanlens.functions.numeric import clip, is_finite
 from loanlens.session import checkpoint
 
 NUMERIC = "numeric_values"
@@ -64,6 +65,11 @@ class ModelInput:
     rows: DataFrame
     roles: FeatureRoles
 
+    @property
+    def other_columns(self) -> list[str]:
+        """The columns besides the features, such as the id and the label."""
+        return [name for name in self.rows.columns if name not in (NUMERIC, CATEGORICAL)]
+
     def with_rows(self, rows: DataFrame) -> ModelInput:
         """Other rows with the same features."""
         return replace(self, rows=rows)
@@ -72,6 +78,14 @@ class ModelInput:
         """The rows that meet a condition."""
         return self.with_rows(self.rows.where(condition))
 
+    def joined(self, facts: DataFrame, how: str = "inner") -> ModelInput:
+        """The rows with the columns of a narrow table that has one row per applicant.
+
+        The optimizer takes an array for a single value and might broadcast the features, so the
+        join strategy is fixed.
+        """
+        return self.with_rows(self.rows.join(facts.hint("merge"), APPLICANT, how))
+
     def checkpointed(self) -> ModelInput:
         """The rows computed once and spread evenly, for steps that do much work on each."""
         partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -79,11 +93,16 @@ class ModelInput:
 
     def numbers(self, *keep: Column | str) -> DataFrame:
         """One row per applicant and numeric feature: ``feature_index`` and ``value``."""
-        return self.rows.select(*keep, F.posexplode(NUMERIC).alias("feature_index", "value"))
+        return self._unpacked(NUMERIC, "value", keep)
 
     def levels(self, *keep: Column | str) -> DataFrame:
         """One row per applicant and categorical feature: ``feature_index`` and ``level``."""
-        return self.rows.select(*keep, F.posexplode(CATEGORICAL).alias("feature_index", "level"))
+        return self._unpacked(CATEGORICAL, "level", keep)
+
+    def _unpacked(self, array: str, name: str, keep: Sequence[Column | str]) -> DataFrame:
+        # A plain posexplode would have the optimizer build each array twice, once to test its size.
+        rows = self.rows.select(*keep, F.posexplode_outer(array).alias("feature_index", name))
+        return rows.where("feature_index IS NOT NULL")
 
     def require_roles(self, roles: FeatureRoles) -> None:
         """Fail unless the rows have exactly the features that a model was fitted on."""
@@ -97,17 +116,14 @@ def feature_name(names: list[str]) -> Column:
     return array_literal(names, "string")[F.col("feature_index")].alias("feature")
 
 
-def usable_number(name: str, kind: str, sentinels: Mapping[str, float] = SENTINELS) -> str:
-    """SQL for the nearest 32-bit float, or null for sentinels, non-finite values and junk text."""
-    value = quoted(name)
-    if kind in _CATEGORICAL_TYPES:
-        value, kind = f"try_cast({value} AS double)", "double"
-    if name in sentinels:
-        value = f"if({value} = {sentinels[name]}, NULL, {value})"
-    if kind not in ("double", "float"):
-        return f"float({value})"
-    in_range = f"greatest(least({value}, {_LARGEST_FLOAT}D), -{_LARGEST_FLOAT}D)"
-    return f"if(abs({value}) < double('inf'), float({in_range}), NULL)"
+def as_number(name: str, kind: str, sentinels: Mapping[str, float] = SENTINELS) -> str:
+    """SQL for a feature as a double, which is null for its sentinel and for junk text."""
+    value = f"{'try_cast' if kind == 'string' else 'cast'}({quoted(name)} AS double)"
+    return f"if({value} = {sentinels[name]}, NULL, {value})" if name in sentinels else value
+
+
+def _nearest_float(number: Column) -> Column:
+    return F.when(is_finite(number), clip(number, -_LARGEST_FLOAT, _LARGEST_FLOAT).cast("float"))
 
 
 def category_text(name: str, kind: str) -> str:
@@ -129,11 +145,11 @@ def clean_features(
     types = dict(matrix.dtypes)
     if absent := [name for name in roles.names if name not in types]:
         raise DataCheckError(f"the rows lack these feature columns: {absent}")
-    numbers = [usable_number(name, types[name], sentinels) for name in roles.numeric]
+    numbers = [as_number(name, types[name], sentinels) for name in roles.numeric]
     levels = [category_text(name, types[name]) for name in roles.categorical]
     rows = matrix.select(
         *[name for name in NOT_FEATURES if name in types],
-        array_of(numbers, "float").alias(NUMERIC),
+        F.transform(array_of(numbers, "double"), _nearest_float).alias(NUMERIC),
         array_of(levels, "string").alias(CATEGORICAL),
     )
     return ModelInput(rows, roles)

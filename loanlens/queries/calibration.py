@@ -8,7 +8,7 @@ from loanlens.columns import MODEL, SCORE
 from loanlens.models import calibration
 from loanlens.models.calibration import Calibration, Calibrators
 from loanlens.models.isotonic import apply_isotonic, fit_isotonic
-from loanlens.models.platt import fit_platt
+from loanlens.models.platt import describe_platt, fit_platt
 from loanlens.operators import metrics
 from loanlens.operators.lookups import attach
 from loanlens.plans import calibration_run
@@ -33,8 +33,9 @@ def _holdout_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store each model's sigmoid calibrator on its out-of-fold scores."""
-    counts = metrics.class_counts(_development(spark, data_dir), [MODEL])
-    return write_table(fit_platt(counts, [MODEL]), scratch_folder(spark, "platt"))
+    counts = checkpoint(metrics.class_counts(_development(spark, data_dir), [MODEL]))
+    fitted = describe_platt(counts, fit_platt(counts, [MODEL]), [MODEL])
+    return write_table(fitted, scratch_folder(spark, "platt"))
 
 
 def isotonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,5 +34,4 @@ def labelled_input(spark: SparkSession, data_dir: str) -> ModelInput:
 def split_input(spark: SparkSession, data_dir: str) -> ModelInput:
     """:func:`labelled_input` with the roles 'fit', 'early_stopping' and 'holdout'."""
     roles = splits.early_stopping_split(read_table(spark, data_dir, "application_train"))
-    data = labelled_input(spark, data_dir)
-    return data.with_rows(data.rows.join(roles.drop(LABEL), APPLICANT)).checkpointed()
+    return labelled_input(spark, data_dir).joined(roles.drop(LABEL)).checkpointed()
