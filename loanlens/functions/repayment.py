@@ -27,3 +27,13 @@ def shortfall(scheduled: str = "amt_instalment", paid: str = "amt_payment") -> C
 def days_late(due: str = "days_instalment", paid: str = "days_entry_payment") -> Column:
     """Days from the due day to the payment: negative when early, null when unpaid."""
     return F.col(paid) - F.col(due)
+
+
+def is_late(due: str = "days_instalment", paid: str = "days_entry_payment") -> Column:
+    """Whether a payment came after its due day; false for an instalment that was never paid."""
+    return (F.col(paid) > F.col(due)).eqNullSafe(True)
+
+
+def is_short(scheduled: str = "amt_instalment", paid: str = "amt_payment") -> Column:
+    """Whether a payment was below the scheduled amount; false if there was no payment."""
+    return (F.col(paid) < F.col(scheduled)).eqNullSafe(True)

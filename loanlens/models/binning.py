@@ -74,7 +74,8 @@ def _categorical_bins(levels: DataFrame, sets: int) -> DataFrame:
     commonest = Window.partitionBy("set_index", "feature_index").orderBy(F.desc("rows"), "bin")
     return (
         _counts_per_set(levels, "level", sets)
-        .select("feature_index", F.col("level").alias("bin"), in_each_set.alias("set_index", "rows"))
+        .withColumnRenamed("level", "bin")
+        .select("feature_index", "bin", in_each_set.alias("set_index", "rows"))
         .where("rows > 0")
         .withColumn("place", F.row_number().over(commonest))
         .where(F.col("place") <= MAX_BINS)  # Spark applies this limit before the shuffle too
@@ -90,7 +91,8 @@ def fit_binnings(data: ModelInput, sets: Sequence[Column]) -> list[Binning]:
 
     def gather(bins: DataFrame, features: int) -> list[list[list]]:
         lists = bins.groupBy("set_index", "feature_index").agg(F.sort_array(F.collect_list("bin")))
-        found = {row[:2]: row[2] for row in collect_bounded(lists, len(sets) * features, "features")}
+        rows = collect_bounded(lists, len(sets) * features, "features")
+        found = {row[:2]: row[2] for row in rows}
         return [[found.get((s, f), []) for f in range(features)] for s in range(len(sets))]
 
     numbers, levels, roles = data.numbers(*flags), data.levels(*flags), data.roles

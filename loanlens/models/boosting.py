@@ -101,7 +101,7 @@ class _BinnedRows:
     ):
         self._context = data.rows.sparkSession.sparkContext
         cores = self._context.defaultParallelism
-        # Cores that the partitions would leave idle read the same rows for other features or models.
+        # Cores that the partitions leave idle read the same rows for other features or models.
         self._max_lanes = max(1, cores // math.ceil(max(rows, 1) / PREFERRED_PARTITION_ROWS))
         self._partitions = max(cores // self._max_lanes, math.ceil(rows / MAX_PARTITION_ROWS))
         self._rows_each = rows / self._partitions
@@ -228,7 +228,8 @@ def boost(data: ModelInput, tasks: Sequence[BoostingTask]) -> Iterator[tuple[int
             for position in [i for i, model in leaders.items() if model.final_size]:
                 model, twin = leaders.pop(position), twins.pop(position, None)
                 fitted, refit = cut(model, model.final_size), twin and cut(twin, model.final_size)
-                yield position, BoostingResult(fitted, model.validation_auc, model.best_round, refit)
+                curve = model.validation_auc
+                yield position, BoostingResult(fitted, curve, model.best_round, refit)
     finally:
         rows.release()
 

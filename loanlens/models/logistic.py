@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.columns import LABEL, SCORE
-from loanlens.errors import TooLargeError
+from loanlens.errors import DataCheckError, TooLargeError
 from loanlens.functions.literals import array_literal
 from loanlens.functions.numeric import clipped_logit, sigmoid
 from loanlens.models.newton import NewtonSearch
@@ -122,7 +122,8 @@ def _fit_by_lbfgs(rows: DataFrame, design: LogisticDesign, penalty: float) -> np
     numbers = array_to_vector(design.numeric.scaled_values()).alias("numbers")
     vectors = rows.select(LABEL, numbers, F.col("slots").cast("array<string>"))
     if slot_names:
-        vectors = CountVectorizerModel.from_vocabulary(slot_names, "slots", "hot").transform(vectors)
+        one_hot = CountVectorizerModel.from_vocabulary(slot_names, "slots", "hot")
+        vectors = one_hot.transform(vectors)
     parts = ["numbers", "hot"] if slot_names else ["numbers"]
     classifier = LogisticRegression(
         labelCol=LABEL,
@@ -148,6 +149,8 @@ class LogisticModel:
         Classes are not weighted, so that scores can be read as probabilities. ``train`` is read a
         few times, so it should be stored or checkpointed.
         """
+        if train.rows.isEmpty():
+            raise DataCheckError("there are no labelled rows to fit on")
         design = LogisticDesign.fit(train)
         rows = design.with_slots(train).select(LABEL, NUMERIC, "slots")
         minimise = _fit_by_newton if design.width <= MAX_NEWTON_INPUTS else _fit_by_lbfgs

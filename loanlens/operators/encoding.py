@@ -80,7 +80,7 @@ class Vocabulary:
         return rows.withColumns(codes)
 
     def active_slots(self) -> Column:
-        """On the result of :meth:`with_codes`: the row's slots, ascending; unseen levels have none."""
+        """After :meth:`with_codes`: the row's slots, ascending. An unseen level has none."""
         slots = [
             f"if({quoted(name)} = {UNSEEN}, NULL, {quoted(name)} + {first})"
             for name, first in zip(self.features, self._first_slots)

@@ -145,14 +145,24 @@ def credit_card_features(months: DataFrame) -> DataFrame:
     return months.groupBy(APPLICANT).agg(*features)
 
 
+def payment_gaps(payments: DataFrame) -> DataFrame:
+    """The payment records that were late or left a shortfall, and by how much."""
+    gaps = named(
+        shortfall=repayment.shortfall(),
+        days_late=repayment.days_late(),
+        is_late=repayment.is_late(),
+        is_short=repayment.is_short(),
+    )
+    judged = payments.select(APPLICANT, LOAN, "num_instalment_number", *gaps)
+    return judged.where("is_late OR shortfall > 0")
+
+
 def installment_measures(records: Column, contracts: Column, numbers: Column) -> list[Column]:
     """The instalment features, given aggregates that count records, loans and instalment numbers.
 
     The batch job and the stream count distinct values differently and share everything else. An
     unpaid instalment adds to the shortfall but is neither late nor short.
     """
-    paid_late = F.col("days_entry_payment") > F.col("days_instalment")
-    paid_short = F.col("amt_payment") < F.col("amt_instalment")
     return named(
         "installment_",
         record_count=records,
@@ -163,13 +173,13 @@ def installment_measures(records: Column, contracts: Column, numbers: Column) ->
         total_shortfall=total(repayment.shortfall()),
         payment_ratio=safe_ratio(total("amt_payment"), total("amt_instalment")),
         **_mean_and_peak(days_late=repayment.days_late()),
-        late_payment_share=safe_ratio(F.count_if(paid_late), records),
-        short_payment_share=safe_ratio(F.count_if(paid_short), records),
+        late_payment_share=safe_ratio(F.count_if(repayment.is_late()), records),
+        short_payment_share=safe_ratio(F.count_if(repayment.is_short()), records),
     )
 
 
 def _distinct_integers(rows: DataFrame, column: str) -> DataFrame:
-    """Each applicant's exact ``distinct_count`` of an integer column, 64 values to a shuffled row."""
+    """Each applicant's exact ``distinct_count`` of an integer column, through 64-bit bitmaps."""
     return (
         rows.groupBy(APPLICANT, F.shiftright(column, 6))
         .agg(F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS seen"))

@@ -22,6 +22,15 @@ APPLICANT_HISTORIES = (
 )
 HISTORY_TABLES = (*APPLICANT_HISTORIES, "bureau_balance")
 
+# Each mart with its operator and source tables, in the order in which the marts join the matrix.
+HISTORY_MARTS = {
+    "bureau_features": (marts.bureau_features, "bureau", "bureau_balance"),
+    "previous_application_features": (marts.previous_application_features, "previous_application"),
+    "pos_cash_features": (marts.pos_cash_features, "pos_cash_balance"),
+    "credit_card_features": (marts.credit_card_features, "credit_card_balance"),
+    "installment_features": (marts.installment_features, "installments_payments"),
+}
+
 # The features by which previews and summaries describe an applicant.
 HEADLINE_FEATURES = (
     "amt_income_total",
@@ -40,14 +49,10 @@ def stack_applications(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def history_marts(tables: Tables) -> dict[str, DataFrame]:
-    """The five applicant-level marts by name, in the order in which they join the matrix."""
-    earlier = tables["previous_application"]
+    """The five applicant-level marts by name."""
     return {
-        "bureau_features": marts.bureau_features(tables["bureau"], tables["bureau_balance"]),
-        "previous_application_features": marts.previous_application_features(earlier),
-        "pos_cash_features": marts.pos_cash_features(tables["pos_cash_balance"]),
-        "credit_card_features": marts.credit_card_features(tables["credit_card_balance"]),
-        "installment_features": marts.installment_features(tables["installments_payments"]),
+        name: build(*[tables[source] for source in sources])
+        for name, (build, *sources) in HISTORY_MARTS.items()
     }
 
 

@@ -63,7 +63,7 @@ class NumericPreparation:
         """The prepared columns of a model input row, as an array of doubles without nulls."""
         steps = array_literal(
             [asdict(column) for column in self.columns],
-            "struct<source_index: int, fill_value: double, mean_value: double, scale_value: double>",
+            "struct<source_index int, fill_value double, mean_value double, scale_value double>",
         )
 
         def scale(step: Column) -> Column:

@@ -36,7 +36,8 @@ def _in_earlier_blocks(name: str, by: Sequence[str]) -> Column:
 
 def _in_all_blocks(name: str, by: Sequence[str]) -> Column:
     blocks = Window.partitionBy(*by).orderBy("_block")
-    return F.sum(name).over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_group = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(name).over(whole_group)
 
 
 def with_rank(

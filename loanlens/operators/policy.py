@@ -131,7 +131,7 @@ def threshold_policy(
     economics: Economics = Economics(),
     add_ks_threshold: bool = True,
 ) -> DataFrame:
-    """Back-test rejecting scores from each threshold up, by default also at the group's KS point."""
+    """Back-test rejecting scores from each threshold up, and by default from the KS threshold."""
     grid, keys = array_literal(thresholds, "double"), list(by)
     if add_ks_threshold:
         scores = attach(scores, score_metrics(scores, by).select(*by, "ks_threshold"), by)

@@ -9,7 +9,7 @@ from loanlens.models import calibration
 from loanlens.models.calibration import Calibration, Calibrators
 from loanlens.models.isotonic import apply_isotonic, fit_isotonic
 from loanlens.models.platt import describe_platt, fit_platt
-from loanlens.operators import metrics
+from loanlens.operators import metrics, policy
 from loanlens.operators.lookups import attach
 from loanlens.plans import calibration_run
 from loanlens.queries.inputs import all_scores
@@ -74,6 +74,19 @@ def reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return deciles.select(*_PER_METHOD, "risk_decile", "applicant_count", "bad_count", *rates)
 
 
+def capacity_curve_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout policy measures from 0 to 50% rejection in steps of 1%, by model and method."""
+    shares = [percent / 100 for percent in range(51)]
+    return policy.capacity_policy(_holdout_by_method(spark, data_dir), _PER_METHOD, shares)
+
+
+def threshold_curve_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the same cut-offs, 0.01 to 0.50, do on the holdout before and after calibration."""
+    thresholds = [percent / 100 for percent in range(1, 51)]
+    scores = _holdout_by_method(spark, data_dir)
+    return policy.threshold_policy(scores, _PER_METHOD, thresholds, add_ks_threshold=False)
+
+
 def calibrated_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each model's selected calibration, and store the test scores that the copy gives."""
     folder = scratch_folder(spark, "calibration")

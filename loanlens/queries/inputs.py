@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.columns import APPLICANT, LABEL
+from loanlens.columns import LABEL
 from loanlens.operators import matrix, splits
 from loanlens.operators.model_input import ModelInput, clean_features
 from loanlens.operators.scores import labelled_scores

@@ -64,6 +64,11 @@ def installment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.installment_features(read_table(spark, data_dir, "installments_payments"))
 
 
+def payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late, short and unpaid instalments behind the instalment features."""
+    return marts.payment_gaps(read_table(spark, data_dir, "installments_payments"))
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the modelling table, with train and test views; returns it packed by type."""
     stored = store_matrix(built_matrix(spark, data_dir), scratch_folder(spark, "matrix"))

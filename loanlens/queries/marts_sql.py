@@ -116,7 +116,9 @@ _FEATURES = {
         **_LOAN_MONTHS,
         **_mean_and_peak("balance", "amt_balance", "double"),
         **_mean_and_peak("credit_limit", "amt_credit_limit_actual", "bigint"),
-        **_mean_and_peak("utilization", "amt_balance / nullif(amt_credit_limit_actual, 0)", "double"),
+        **_mean_and_peak(
+            "utilization", "amt_balance / nullif(amt_credit_limit_actual, 0)", "double"
+        ),
         "total_drawings": _total("amt_drawings_current"),
         "total_payments": _total("amt_payment_total_current"),
         **_mean_and_peak("total_receivable", "amt_total_receivable", "double"),
@@ -164,6 +166,15 @@ INSTALLMENT_FEATURES = _mart(
     "installment",
 )
 
+PAYMENT_GAPS = """
+SELECT sk_id_curr, sk_id_prev, num_instalment_number, if(unpaid > 0, unpaid, 0) AS shortfall,
+       days_entry_payment - days_instalment AS days_late,
+       (days_entry_payment > days_instalment) IS TRUE AS is_late,
+       (amt_payment < amt_instalment) IS TRUE AS is_short
+FROM (SELECT *, ifnull(amt_instalment, 0) - ifnull(amt_payment, 0) AS unpaid
+      FROM installments_payments)
+WHERE is_late OR unpaid > 0"""
+
 APPLICATIONS = """
 SELECT *, 'train' AS dataset_split FROM application_train
 UNION ALL BY NAME SELECT *, 'test' AS dataset_split FROM application_test"""
@@ -182,7 +193,9 @@ WIDE_MATRIX = f"SELECT * FROM ({APPLICATIONS})" + "".join(
 # The type of each model input, in matrix order.
 APPLICATION_FEATURES = {f.name: f.dataType.simpleString() for f in APPLICATION_TRAIN.fields[2:]}
 MATRIX_FEATURES = APPLICATION_FEATURES | {
-    f"{prefix}_{name}": kind for prefix in _FEATURES for name, (_, kind) in _FEATURES[prefix].items()
+    f"{prefix}_{name}": kind
+    for prefix, measures in _FEATURES.items()
+    for name, (_, kind) in measures.items()
 }
 
 

@@ -12,6 +12,7 @@ from loanlens.models.logistic import LogisticModel
 from loanlens.models.settings import LEAFWISE, OUT_OF_FOLD, SUBSAMPLED
 from loanlens.operators.lookups import small_frame
 from loanlens.operators.model_input import clean_features
+from loanlens.operators.reshape import stack, top_rows
 from loanlens.plans import model_search, training
 from loanlens.plans.full_run import FullRun
 from loanlens.plans.warehouse import Sources
@@ -59,18 +60,7 @@ def raw_to_policy_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the raw tables on; returns the tuned model's capacity table."""
     run = FullRun(_new_workspace(spark), Sources(data_dir))
     run.run_all()
-    return run.capacity_table().select(
-        "target_rejection_share",
-        "selected_method",
-        "applicant_count",
-        "rejection_count",
-        "approval_rate",
-        "threshold",
-        "approved_bad_rate",
-        "bad_capture_rate",
-        "good_rejection_count",
-        "normalized_value_per_applicant",
-    )
+    return run.capacity_table()
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +70,17 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report(model.coefficients(spark), folder, ["importance_rank"])
 
 
+def strongest_coefficients(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The inputs that raise the logistic model's risk most, and those that lower it most."""
+    model = LogisticModel.fit(labelled_input(spark, data_dir).checkpointed())
+    table = model.coefficients(spark).select("feature", "coefficient")
+    ends = {"raises risk": F.desc("coefficient"), "lowers risk": F.asc("coefficient")}
+    return stack(
+        top_rows(table, [order, "feature"], count, "place").withColumn("direction", F.lit(end))
+        for end, order in ends.items()
+    )
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the logistic model, load it afresh, and store both copies' scores of the unlabelled."""
     workspace = _new_workspace(spark)

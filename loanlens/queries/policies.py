@@ -38,7 +38,8 @@ def best_capacity(
     table = policy.capacity_policy(usable_scores(spark, data_dir), SCORE_SET, economics=economics)
     best = policy.best_capacity(table, SCORE_SET, economics)
     outcome = ("approved_bad_rate", "bad_capture_rate", "normalized_value_per_applicant")
-    return best.select(*SCORE_SET, SHARE, "threshold", "applicant_count", "rejection_count", *outcome)
+    counts = ("applicant_count", "rejection_count")
+    return best.select(*SCORE_SET, SHARE, "threshold", *counts, *outcome)
 
 
 def approx_capacity_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.operators import checks, matrix, profiling, sketches
+from loanlens.operators.reshape import top_rows
 from loanlens.plans.audit import audit_sources
 from loanlens.plans.warehouse import store_matrix
 from loanlens.queries.inputs import all_scores, built_matrix
@@ -24,6 +26,18 @@ def raw_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_sources(spark, data_dir, scratch_folder(spark, "audit")).findings()
 
 
+def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many labelled applicants there are, and how many had repayment difficulties."""
+    return profiling.label_balance(read_table(spark, data_dir, "application_train"))
+
+
+def most_missing_columns(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
+    """The application columns with the most nulls; ties are in column order."""
+    gaps = profiling.missingness(read_table(spark, data_dir, "application_train"))
+    emptiest = top_rows(gaps, [F.desc("missing_count"), "column_index"], count, "place")
+    return emptiest.drop("column_index").withColumnRenamed("column", "column_name")
+
+
 def key_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the twelve advisory rules on duplicates, train-test overlap and orphans."""
     return checks.key_integrity_checks(TableFolder(spark, data_dir))

@@ -78,7 +78,8 @@ _GATES = {
 }
 
 BUILD_GATE_CHECKS = f"""
-SELECT check_name, violations AS violation_rows, violations = 0 AS passed FROM ({_listed(_GATES)})"""
+SELECT check_name, violations AS violation_rows, violations = 0 AS passed
+FROM ({_listed(_GATES)})"""
 
 _TABLE_SIZES = " UNION ALL ".join(
     f"""SELECT '{table}' AS item, count(*) AS "rows",
@@ -87,12 +88,24 @@ _TABLE_SIZES = " UNION ALL ".join(
 )
 _NULL_COUNTS = ", ".join(f"count(*) - count({name})" for name in APPLICATION_TRAIN.names)
 
+_APPLICATION_GAPS = f"""
+SELECT n, generate_subscripts(nulls, 1) AS column_index, unnest({APPLICATION_TRAIN.names}) AS item,
+       unnest(nulls) AS missing
+FROM (SELECT count(*) AS n, [{_NULL_COUNTS}] AS nulls FROM application_train)"""
+
+MOST_MISSING_COLUMNS = f"""
+SELECT row_number() OVER (ORDER BY missing DESC, column_index)::INT AS place, item AS column_name,
+       missing AS missing_count, {_percent("missing", "n")} AS missing_pct
+FROM ({_APPLICATION_GAPS}) QUALIFY place <= 15"""
+
+LABEL_BALANCE = """
+SELECT count(*) AS total, count(*) FILTER (target = 1) AS difficulties,
+       avg(target) AS difficulty_rate
+FROM application_train"""
+
 RAW_DATA_AUDIT = f"""
-WITH gaps AS (
-    SELECT n, unnest({APPLICATION_TRAIN.names}) AS item, unnest(nulls) AS missing
-    FROM (SELECT count(*) AS n, [{_NULL_COUNTS}] AS nulls FROM application_train)),
-labels AS (
-    SELECT [count(*), count(*) FILTER (target = 1), avg(target)] AS found FROM application_train)
+WITH gaps AS ({_APPLICATION_GAPS}),
+labels AS (SELECT [total, difficulties, difficulty_rate] AS found FROM ({LABEL_BALANCE}))
 SELECT 'table' AS section, item, unnest(['rows', 'columns']) AS measure,
        unnest(["rows", "columns"])::DOUBLE AS value
 FROM ({_TABLE_SIZES})

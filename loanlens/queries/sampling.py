@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.columns import APPLICANT, ROLE
+from loanlens.models import importance
 from loanlens.operators import splits
 from loanlens.session import scratch_folder
 from loanlens.sources.exports import write_table
@@ -28,3 +29,9 @@ def tuning_sample_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = splits.holdout_split(read_table(spark, data_dir, "application_train"))
     folds = splits.tuning_folds(roles.where(F.col(ROLE) == "development"))
     return roles.join(folds, APPLICANT, "left")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5,000 holdout applicants, or all if fewer, on which feature importance is measured."""
+    roles = splits.holdout_split(read_table(spark, data_dir, "application_train"))
+    return importance.importance_sample(roles.where(F.col(ROLE) == "holdout")).drop(ROLE)

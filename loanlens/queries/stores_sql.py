@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-_IS_VALID = "coalesce(isfinite(predicted_probability) AND predicted_probability BETWEEN 0 AND 1, false)"
+_IS_VALID = "(isfinite(predicted_probability) AND predicted_probability BETWEEN 0 AND 1) IS TRUE"
 
 PREDICTION_STORE = f"""
 SELECT model_name, cohort, count(*) AS row_count, count(target) AS labelled_count,

@@ -8,6 +8,7 @@ from loanlens.models.logistic import LogisticModel
 from loanlens.operators import matrix
 from loanlens.operators.model_input import clean_features
 from loanlens.plans.ingest import store_tables
+from loanlens.plans.scoring import Scorer
 from loanlens.session import scratch_folder
 from loanlens.sources import schemas
 from loanlens.sources.tables import TableFolder, read_table
@@ -58,7 +59,7 @@ def stream_application_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = matrix.with_history_features(tables["application_train"], marts)
     LogisticModel.fit(clean_features(labelled).checkpointed()).save(spark, f"{folder}/model")
 
-    model = LogisticModel.load(spark, f"{folder}/model")
-    job = ApplicationScoringStream(spark, f"{folder}/decisions", model, marts)
+    scorer = Scorer(LogisticModel.load(spark, f"{folder}/model"), marts)
+    job = ApplicationScoringStream(spark, f"{folder}/decisions", scorer)
     job.start(replay(tables["application_test"], schemas.APPLICATION_TEST)).awaitTermination()
     return job.result()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import uuid
 from typing import Any
 
@@ -29,10 +30,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    files, location = _locate(spark, pattern)
-    return len(files.globStatus(location) or ())
+def count_files(spark: SparkSession, folder: str, suffix: str) -> int:
+    """How many names in a folder have the suffix; 0 if there is no such folder."""
+    literal = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
+    files, pattern = _locate(spark, f"{literal}/*{suffix}")
+    return len(files.globStatus(pattern) or ())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

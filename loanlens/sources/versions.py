@@ -11,7 +11,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -47,7 +47,7 @@ class VersionedFolder:
 
     def count(self) -> int:
         """How many versions have been published; also the number of the current one."""
-        return filesystem.count_matches(self.spark, f"{self.root}/_published/*.json")
+        return filesystem.count_files(self.spark, f"{self.root}/_published", ".json")
 
     def version(self, number: int) -> Version:
         """A published version, current or replaced."""
@@ -88,6 +88,11 @@ class VersionedFolder:
         }
         filesystem.write_json(self.spark, self._pointer(draft.number), pointer)
 
+    def confirm(self) -> None:
+        """Publish the current data once more, to record that it was found to be still valid."""
+        current = self.require()
+        self.publish(replace(current, number=current.number + 1))
+
     @contextmanager
     def publishing(self, overwrite: bool = False) -> Iterator[Version]:
         """Yield a draft, and publish it unless the block raises."""

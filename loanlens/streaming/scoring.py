@@ -2,57 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlens.columns import APPLICANT, SCORE
-from loanlens.models.logistic import LogisticModel
-from loanlens.models.trees import BoostedModel
-from loanlens.operators.matrix import with_history_features
-from loanlens.operators.model_input import clean_features
-from loanlens.operators.policy import DECISION_THRESHOLD, decision
-from loanlens.operators.scores import is_probability
+from loanlens.plans.scoring import Scorer
 from loanlens.sources.exports import write_table
 from loanlens.sources.versions import VersionedFolder
 from loanlens.streaming.batches import appended_table, publish_batches
 
 
 class ApplicationScoringStream:
-    """Joins stored history features to new applications and scores them with a fixed model."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        model: LogisticModel | BoostedModel,
-        marts: Sequence[DataFrame],
-        threshold: float = DECISION_THRESHOLD,
-    ):
+    """Appends the decisions of a fixed scorer, the same as it would give in batch, to a table."""
+
+    def __init__(self, spark: SparkSession, root: str, scorer: Scorer):
         self._versions = VersionedFolder(spark, root)
-        self._model = model
-        self._marts = marts
-        self._threshold = threshold
+        self._scorer = scorer
 
     def start(self, applications: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. A score outside [0, 1] stops it before the batch is stored."""
+        """Start or resume the job. A batch with a score outside [0, 1] stops it, unpublished."""
         return publish_batches(applications, self._versions, self._decide, every=every)
 
     def _decide(self, applications: DataFrame) -> None:
-        # An outer join would shuffle each whole mart; a semi join lets a small batch filter it.
-        relevant = [mart.join(applications, APPLICANT, "left_semi") for mart in self._marts]
-        features = with_history_features(applications, relevant)
-        scores = self._model.score(clean_features(features, self._model.roles))
-        checked = F.when(is_probability(), F.col(SCORE)).otherwise(F.raise_error("invalid score"))
-        decided = scores.select(
-            APPLICANT,
-            checked.alias(SCORE),
-            decision(F.col(SCORE) >= self._threshold).alias("decision"),
-        )
         with self._versions.publishing(overwrite=True) as draft:
-            write_table(decided, f"{draft.path}/decisions.parquet")
+            write_table(self._scorer.decide(applications), f"{draft.path}/decisions.parquet")
 
     def result(self) -> DataFrame:
         """All scores and decisions so far."""

@@ -26,6 +26,8 @@ from tests.helpers import assert_same_table, run_sql
 
 STATED_RESULTS = {
     quality.raw_data_audit: quality_sql.RAW_DATA_AUDIT,
+    quality.label_balance: quality_sql.LABEL_BALANCE,
+    quality.most_missing_columns: quality_sql.MOST_MISSING_COLUMNS,
     quality.key_integrity_checks: quality_sql.KEY_INTEGRITY_CHECKS,
     quality.build_gate_checks: quality_sql.BUILD_GATE_CHECKS,
     quality.orphan_history_keys: quality_sql.ORPHAN_HISTORY_KEYS,
@@ -50,6 +52,7 @@ STATED_RESULTS = {
     marts.pos_cash_features: marts_sql.POS_CASH_FEATURES,
     marts.credit_card_features: marts_sql.CREDIT_CARD_FEATURES,
     marts.installment_features: marts_sql.INSTALLMENT_FEATURES,
+    marts.payment_gaps: marts_sql.PAYMENT_GAPS,
     marts.feature_matrix: marts_sql.FEATURE_MATRIX,
     features.clean_features: features_sql.CLEAN_FEATURES,
     features.numeric_preparation_fit: features_sql.NUMERIC_PREPARATION_FIT,
