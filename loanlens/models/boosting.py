@@ -38,6 +38,7 @@ from loanlens.session import shared_folder, ship_package
 PREFERRED_PARTITION_ROWS = 125_000
 MAX_PARTITION_ROWS = 2_000_000
 _WORK_PER_LANE = 20_000  # rows times trees under way that make one more task worth starting
+_FEATURE_GROUPS, _REDUCERS = 200, 1_000  # at most; enough to give each feature its own reducer
 PASSES_PER_REFRESH = 16
 REFRESHES_PER_CHECKPOINT = 8
 _PRIOR_CLIP = 1e-6
@@ -147,7 +148,7 @@ class _BinnedRows:
             self._lanes[len(work)] = self._context.union([self._blocks] * len(work))
         summaries = self._lanes[len(work)].mapPartitionsWithIndex(summarise)
         if partitions > 1:
-            summaries = summaries.reduceByKey(operator.add, summaries.getNumPartitions())
+            summaries = summaries.reduceByKey(operator.add, min(partitions * len(work), _REDUCERS))
         findings = defaultdict(lambda: defaultdict(list))
         for (model, subject, _), found in summaries.mapValues(lambda s: s.conclude()).collect():
             findings[model][subject].append(found)
@@ -159,13 +160,13 @@ class _BinnedRows:
     def _share_out(self, requests: Sequence[PassRequest]) -> list[list[tuple[PassRequest, range]]]:
         """For each lane, its models and their feature groups.
 
-        There are about as many (model, feature group) pairs as tasks, so that what one reducer
-        receives stays the size of one partition's histograms however many partitions there are.
+        There are about as many (model, feature group) pairs as tasks, so that the work of adding
+        up histograms is spread as widely as that of making them.
         """
         work = self._rows_each * sum(request.settings.max_depth for request in requests)
         lanes = min(self._max_lanes, int(work / _WORK_PER_LANE) + 1)
         lanes_each = max(1, lanes // len(requests))
-        groups = lanes_each * math.ceil(self._partitions / len(requests))
+        groups = lanes_each * min(math.ceil(self._partitions / len(requests)), _FEATURE_GROUPS)
         units = [(r, range(i, groups, lanes_each)) for r in requests for i in range(lanes_each)]
         return [units[lane::lanes] for lane in range(min(lanes, len(units)))]
 

@@ -10,7 +10,7 @@ import numpy as np
 
 from loanlens.models.binning import Binning
 from loanlens.models.settings import BoostingSettings
-from loanlens.models.tree_statistics import Split, leaf_values, too_small
+from loanlens.models.tree_statistics import Split, leaf_values, roc_auc_of, too_small
 from loanlens.models.trees import NODE
 
 
@@ -114,6 +114,10 @@ class GrowingModel:
         self._under_way: list[GrowingTree] = []
         self._stored = 0
 
+    @property
+    def _awaits_validation(self) -> bool:
+        return self._validates and len(self.validation_auc) < len(self.trees)
+
     def take_recent_trees(self) -> list[np.ndarray]:
         """The trees finished since the last call, for adding to the rows' stored log odds."""
         recent, self._stored = self.trees[self._stored :], len(self.trees)
@@ -134,12 +138,13 @@ class GrowingModel:
             prior_log_odds=self.prior_log_odds,
             recent_trees=self.trees[self._stored :],
             under_way=[tree.request() for tree in self._under_way],
-            validate=self._validates and len(self.validation_auc) < len(self.trees),
+            validate=self._awaits_validation,
         )
 
     def absorb(self, findings: dict) -> None:
         """Take what a pass concluded, listed under 'auc', 'leaves' or a tree's number."""
-        for auc in findings.get("auc", ()):
+        if self._awaits_validation:
+            auc = roc_auc_of(findings.get("auc", ()))
             self.validation_auc.append(auc)
             best = self.validation_auc[self.best_round - 1]
             if auc is not None and auc > best + self.settings.min_auc_gain:

@@ -19,6 +19,7 @@ from loanlens.models.trees import add_trees, leaves_of, to_probability
 
 BLOCK_ROWS = 2**16
 UNUSED, FIT, VALIDATION = 0, 1, 2
+_USUAL_LOG_ODDS_RANGE = 16
 
 
 @dataclass(frozen=True)
@@ -40,17 +41,22 @@ class RowBlock:
         return replace(self, log_odds=log_odds)
 
     def summarise(self, request: PassRequest, groups: range) -> Iterator[tuple[tuple, object]]:
-        """Yield ((model, subject, feature group), summary) for the given feature groups.
+        """Yield ((model, subject, part), summary) for the given feature groups.
 
-        Features are dealt into ``groups.stop`` groups; group 0 also reports leaves and AUC. Each
-        tree sees the errors that all older trees leave, the unfinished ones as they stand.
+        Features are dealt into ``groups.stop`` groups. Group 0 also reports leaf totals, and the
+        validation counts in about as many parts. Each tree sees the errors that all older trees
+        leave, the unfinished ones as they stand.
         """
         bins, uses = self.bins[request.training_set], self.uses[request.training_set]
         log_odds = add_trees(self.log_odds.get(request.model, 0.0), request.recent_trees, bins)
         if request.validate and 0 in groups:
             rows = np.flatnonzero(uses == VALIDATION)
-            bads = self.labels[rows]
-            yield (request.model, "auc", 0), ValidationCounts.of(log_odds[rows], bads, 1 - bads)
+            stretches = np.rint(log_odds[rows] * (groups.stop / _USUAL_LOG_ODDS_RANGE)).astype(int)
+            for stretch in np.unique(stretches).tolist():
+                part = rows[stretches == stretch]
+                bads = self.labels[part]
+                counts = ValidationCounts.of(log_odds[part], bads, 1 - bads)
+                yield (request.model, "auc", stretch), counts
 
         highest_sampled = np.uint64(int(request.settings.row_share * 2**64) - 1)
         for tree in request.under_way:

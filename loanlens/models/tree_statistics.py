@@ -6,6 +6,7 @@ what it means once all partitions are in.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -124,7 +125,7 @@ class LeafTotals:
 
 @dataclass(frozen=True)
 class ValidationCounts:
-    """Bads and goods among the validation rows at each distinct log odds, ascending."""
+    """Bads and goods among the validation rows at each distinct log odds in a range."""
 
     log_odds: np.ndarray
     bads: np.ndarray
@@ -139,8 +140,25 @@ class ValidationCounts:
     def __add__(self, other: ValidationCounts) -> ValidationCounts:
         return self.of(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
 
-    def conclude(self) -> float | None:
-        """The exact ROC AUC, ties counting half; None with a single class."""
-        pairs = self.bads.sum() * self.goods.sum()
+    def conclude(self) -> Stretch:
+        """What these log odds contribute to the AUC."""
         goods_below = np.cumsum(self.goods) - self.goods / 2
-        return float((self.bads * goods_below).sum() / pairs) if pairs else None
+        return Stretch(self.log_odds[0], self.bads.sum(), self.goods.sum(), self.bads @ goods_below)
+
+
+class Stretch(NamedTuple):
+    """A range of log odds, and its bad-good pairs that are in the right order, ties as half."""
+
+    lowest: float
+    bads: float
+    goods: float
+    ordered_pairs: float
+
+
+def roc_auc_of(stretches: Iterable[Stretch]) -> float | None:
+    """The exact ROC AUC over ranges that do not overlap; None without both classes."""
+    bads = goods = ordered_pairs = 0.0
+    for stretch in sorted(stretches):
+        ordered_pairs += stretch.ordered_pairs + stretch.bads * goods
+        bads, goods = bads + stretch.bads, goods + stretch.goods
+    return float(ordered_pairs / (bads * goods)) if bads and goods else None

@@ -1,4 +1,4 @@
-"""Small tables: every fetch and every broadcast in the library passes a size check here."""
+"""Fetches and broadcasts behind a size check, and joins that hold up under hot keys."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from loanlens.errors import TooLargeError
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 64
+HOT_KEY_ROWS = 100_000
+_HOT_SIGHTINGS = 50
+_MAX_HOT_KEYS = 1_000  # a key that is not among these has under a thousandth of the rows
 
 
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
@@ -34,22 +37,55 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _broadcast_if_small(frame: DataFrame) -> DataFrame | None:
+    """The table, marked for broadcast, if it proves to be within the limits."""
+    fetched = frame.limit(BROADCAST_ROWS + 1).toArrow()
+    if fetched.num_rows > BROADCAST_ROWS or fetched.nbytes > BROADCAST_BYTES:
+        return None
+    return F.broadcast(frame.sparkSession.createDataFrame(fetched, frame.schema))
+
+
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``lookup`` to ``rows`` on keys that may be hot, such as a model name or a category.
+    """Join ``lookup`` to ``rows`` on keys that may all be hot, such as model names or categories.
 
     A lookup that proves small is broadcast. A larger one is joined on a salted key, which spreads
     the rows of any one key over many tasks. Null keys match each other. ``how`` is ``inner`` or
     ``left``.
     """
-    fetched = lookup.limit(BROADCAST_ROWS + 1).toArrow()
-    small = fetched.num_rows <= BROADCAST_ROWS and fetched.nbytes <= BROADCAST_BYTES
-    if small:
-        lookup = F.broadcast(rows.sparkSession.createDataFrame(fetched, lookup.schema))
+    if (small := _broadcast_if_small(lookup)) is not None:
+        lookup = small
     else:
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+        rows = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         on = [*on, "_salt"]
     twins = {key: f"_lookup_{key}" for key in on}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     joined = rows.join(lookup.withColumnsRenamed(twins), matches or F.lit(True), how)
     return joined.drop("_salt", *twins.values())
+
+
+def narrow_to(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each table cut down to the rows with one of the ``keys``, if those are few; else as it is.
+
+    This only saves work ahead of a join that would ignore the other rows anyway.
+    """
+    few = _broadcast_if_small(keys)
+    return [rows if few is None else rows.join(few, keys.columns, "left_semi") for rows in tables]
+
+
+def skew_join(rows: DataFrame, unique: DataFrame, key: str, how: str) -> DataFrame:
+    """Join a large table with one row per key to ``rows``, in which a few keys may be hot.
+
+    A sample names the hot keys. Their rows stay where they are and meet their partners, at most
+    one per key, by broadcast. All other rows take the usual join, so the result is exact whatever
+    the sample says. ``how`` is ``inner``, ``left`` or ``left_semi``.
+    """
+    sampled = rows.select(key).dropna().sample(_HOT_SIGHTINGS / HOT_KEY_ROWS, seed=0)
+    frequent = sampled.groupBy(key).count().where(F.col("count") >= _HOT_SIGHTINGS)
+    hot_keys = [row[key] for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    if not hot_keys:
+        return rows.join(unique, key, how)
+    is_hot = F.col(key).isin(hot_keys)
+    ordinary = rows.where(~is_hot | F.isnull(key)).join(unique, key, how)
+    hot = rows.where(is_hot).join(F.broadcast(unique.where(is_hot)), key, how)
+    return ordinary.unionByName(hot)

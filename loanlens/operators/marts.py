@@ -15,6 +15,8 @@ from loanlens.columns import ACCOUNT, APPLICANT, LOAN
 from loanlens.functions import repayment
 from loanlens.functions.aggregates import named, or_zero, share, total
 from loanlens.functions.numeric import safe_ratio
+from loanlens.operators.key_rules import distinct_keys
+from loanlens.operators.lookups import skew_join
 
 
 def _rows_with(column: str, value: str) -> Column:
@@ -62,7 +64,24 @@ def bureau_balance_rollup(months: DataFrame) -> DataFrame:
 
 def bureau_accounts_enriched(accounts: DataFrame, months: DataFrame) -> DataFrame:
     """Accounts with their monthly summary. Rolling up first keeps amounts from multiplying."""
-    return accounts.join(bureau_balance_rollup(months), ACCOUNT, "left")
+    return skew_join(accounts, bureau_balance_rollup(months), ACCOUNT, "left")
+
+
+def _monthly_arrears(accounts: DataFrame, months: DataFrame) -> DataFrame:
+    """The account summaries per applicant. Copies of an account meet its summary as one row."""
+    counts = ("balance_month_count", "delinquent_month_count", "severe_delinquent_month_count")
+    features = named(
+        "bureau_",
+        **{name: total(F.col(f"bureau_{name}") * F.col("copies")) for name in counts},
+        max_monthly_status=F.max(or_zero("bureau_max_monthly_status")),
+    )
+    return (
+        accounts.groupBy(ACCOUNT, APPLICANT)
+        .agg(F.count("*").alias("copies"))
+        .join(bureau_balance_rollup(months), ACCOUNT, "left")
+        .groupBy(APPLICANT)
+        .agg(*features)
+    )
 
 
 def bureau_features(accounts: DataFrame, months: DataFrame) -> DataFrame:
@@ -83,12 +102,9 @@ def bureau_features(accounts: DataFrame, months: DataFrame) -> DataFrame:
         total_overdue_amount=total("amt_credit_sum_overdue"),
         max_overdue_amount=F.max(or_zero("amt_credit_sum_overdue")),
         total_annuity=total("amt_annuity"),
-        balance_month_count=total("bureau_balance_month_count"),
-        delinquent_month_count=total("bureau_delinquent_month_count"),
-        severe_delinquent_month_count=total("bureau_severe_delinquent_month_count"),
-        max_monthly_status=F.max(or_zero("bureau_max_monthly_status")),
     )
-    return bureau_accounts_enriched(accounts, months).groupBy(APPLICANT).agg(*features)
+    exposure = accounts.groupBy(APPLICANT).agg(*features)
+    return exposure.join(_monthly_arrears(accounts, months), APPLICANT, "left")
 
 
 def previous_application_features(applications: DataFrame) -> DataFrame:
@@ -178,16 +194,6 @@ def installment_measures(records: Column, contracts: Column, numbers: Column) ->
     )
 
 
-def _distinct_integers(rows: DataFrame, column: str) -> DataFrame:
-    """Each applicant's exact ``distinct_count`` of an integer column, through 64-bit bitmaps."""
-    return (
-        rows.groupBy(APPLICANT, F.shiftright(column, 6))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS seen"))
-        .groupBy(APPLICANT)
-        .agg(total(F.bit_count("seen")).alias("distinct_count"))
-    )
-
-
 def installment_features(payments: DataFrame) -> DataFrame:
     """Scheduled against actual payments: shortfall, payment ratio and lateness.
 
@@ -198,7 +204,7 @@ def installment_features(payments: DataFrame) -> DataFrame:
     return (
         payments.groupBy(APPLICANT)
         .agg(*measures)
-        .join(_distinct_integers(payments, "num_instalment_number"), APPLICANT, "left")
-        .withColumn("installment_number_count", F.col("distinct_count"))
-        .drop("distinct_count")
+        .join(distinct_keys(payments, ["num_instalment_number"], [APPLICANT]), APPLICANT, "left")
+        .withColumn("installment_number_count", F.col("distinct_keys"))
+        .drop("distinct_keys")
     )

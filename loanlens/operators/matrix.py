@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.columns import ACCOUNT, APPLICANT, LABEL, SPLIT
+from loanlens.functions.literals import quoted
 from loanlens.operators import marts
+from loanlens.operators.lookups import narrow_to
 
 Tables = Mapping[str, DataFrame]
 
@@ -60,10 +62,15 @@ def with_history_features(applications: DataFrame, features: Iterable[DataFrame]
     """Left-join applicant-level tables. Without a history all its features are null, counts too.
 
     All joins use the key on which the marts were grouped, so only the applications are shuffled.
+    Their many columns cross the joins as one struct, which is copied as a block and not field by
+    field; the optimizer still prunes the fields that are not used.
     """
+    fields = ", ".join(quoted(column) for column in applications.columns if column != APPLICANT)
+    rows = applications.selectExpr(APPLICANT, f"struct({fields}) AS application")
+    rows = rows.repartition(APPLICANT)
     for mart in features:
-        applications = applications.join(mart, APPLICANT, "left")
-    return applications
+        rows = rows.join(mart, APPLICANT, "left")
+    return rows.selectExpr(APPLICANT, "application.*", *map(quoted, rows.columns[2:]))
 
 
 def feature_matrix(tables: Tables) -> DataFrame:
@@ -101,5 +108,5 @@ def tables_of(tables: Tables, applicants: Column) -> dict[str, DataFrame]:
     """
     names = ("application_train", *APPLICANT_HISTORIES)
     kept = {name: tables[name].where(applicants) for name in names}
-    months = tables["bureau_balance"].join(kept["bureau"], ACCOUNT, "left_semi")
+    (months,) = narrow_to(kept["bureau"].select(ACCOUNT), tables["bureau_balance"])
     return {**kept, "bureau_balance": months}

@@ -13,6 +13,7 @@ from loanlens.columns import APPLICANT, LABEL, SPLIT
 from loanlens.errors import DataCheckError
 from loanlens.functions.literals import array_literal, array_of, quoted
 from loanlens.functions.numeric import clip, is_finite
+from loanlens.operators.lookups import small_frame
 from loanlens.session import checkpoint
 
 NUMERIC = "numeric_values"
@@ -87,9 +88,8 @@ class ModelInput:
         return self.with_rows(self.rows.join(facts.hint("merge"), APPLICANT, how))
 
     def checkpointed(self) -> ModelInput:
-        """The rows computed once and spread evenly, for steps that do much work on each."""
-        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return self.with_rows(checkpoint(self.rows.repartition(partitions, APPLICANT)))
+        """The rows computed once, for steps that read them several times."""
+        return self.with_rows(checkpoint(self.rows))
 
     def numbers(self, *keep: Column | str) -> DataFrame:
         """One row per applicant and numeric feature: ``feature_index`` and ``value``."""
@@ -116,10 +116,19 @@ def feature_name(names: list[str]) -> Column:
     return array_literal(names, "string")[F.col("feature_index")].alias("feature")
 
 
+def for_every_feature(measures: DataFrame, names: list[str]) -> DataFrame:
+    """Add the ``feature`` name to rows keyed by ``feature_index``, and null rows for the others."""
+    schema = "feature_index int, feature string"
+    features = small_frame(measures.sparkSession, enumerate(names), schema)
+    return features.join(measures, "feature_index", "left")
+
+
 def as_number(name: str, kind: str, sentinels: Mapping[str, float] = SENTINELS) -> str:
-    """SQL for a feature as a double, which is null for its sentinel and for junk text."""
+    """SQL for a feature as a double, which is NaN for its sentinel and null for junk text."""
     value = f"{'try_cast' if kind == 'string' else 'cast'}({quoted(name)} AS double)"
-    return f"if({value} = {sentinels[name]}, NULL, {value})" if name in sentinels else value
+    if name in sentinels:
+        return f"if({value} = {sentinels[name]}, double('nan'), {value})"
+    return value
 
 
 def _nearest_float(number: Column) -> Column:

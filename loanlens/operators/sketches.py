@@ -12,28 +12,39 @@ from loanlens.functions.aggregates import named
 from loanlens.functions.literals import array_literal, array_of
 from loanlens.operators.lookups import attach
 from loanlens.operators.metrics import area_under_roc, class_counts, widest_gap
-from loanlens.operators.model_input import NUMERIC, ModelInput
+from loanlens.operators.model_input import NUMERIC, ModelInput, feature_name
 from loanlens.operators.policy import REJECTION_SHARES, SHARE
 from loanlens.operators.reshape import stack
 
 QUANTILE_ACCURACY = 5_000  # a quantile's rank is off by at most 1 / 5,000 of the rows
 _QUANTILES_PER_CLASS = 1_000
+_MEDIAN_SKETCH_SIZE = 8_000  # with 99% confidence, no rank is off by more than 0.04%
 _DISTINCT_SKETCH_BITS = 14  # a standard error of 0.8%
 
 
-def approx_medians(data: ModelInput, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Each numeric feature's counts and an actual value near its median, or 0 if it has none."""
-    values = [f"{NUMERIC}[{index}]" for index in range(len(data.roles.numeric))]
-    medians = [f"coalesce(percentile_approx({value}, 0.5, {accuracy}), 0)" for value in values]
-    sketched = data.rows.agg(
-        F.count("*").alias("rows"),
-        array_of([f"count({value})" for value in values], "bigint").alias("value_count"),
-        array_of(medians, "double").alias("approx_median"),
+def approx_medians(data: ModelInput, sketch_size: int = _MEDIAN_SKETCH_SIZE) -> DataFrame:
+    """Each numeric feature's counts and an actual value near its median, or 0 if it has none.
+
+    KLL sketches are merged first among neighbouring partitions and then by feature, so no task
+    has to merge them all.
+    """
+    names = data.roles.numeric
+    sketches = [f"kll_sketch_agg_float({NUMERIC}[{i}], {sketch_size})" for i in range(len(names))]
+    merged = (
+        data.rows.withColumn("neighbours", F.expr("spark_partition_id() DIV 16"))
+        .groupBy("neighbours")
+        .agg(*named(rows=F.count("*"), sketches=array_of(sketches, "binary")))
+        .select("rows", F.posexplode("sketches").alias("feature_index", "sketch"))
+        .groupBy("feature_index")
+        .agg(*named(rows=F.sum("rows"), sketch=F.kll_merge_agg_float("sketch", sketch_size)))
+    )
+    present = F.kll_sketch_get_n_float("sketch")
+    median = F.when(present > 0, F.kll_sketch_get_quantile_float("sketch", F.lit(0.5)))
+    return merged.select(
+        feature_name(names),
+        *named(value_count=present, missing_count=F.col("rows") - present),
+        median.otherwise(0).cast("double").alias("approx_median"),
     )
-    features = array_literal(data.roles.numeric, "string").alias("feature")
-    return sketched.select(
-        "rows", F.inline(F.arrays_zip(features, "value_count", "approx_median"))
-    ).selectExpr("feature", "value_count", "rows - value_count AS missing_count", "approx_median")
 
 
 def approx_key_profile(

@@ -54,8 +54,8 @@ def stratified_split(
     a part of a row counting as one, or a fixed number (all, if there are fewer). Adding a later
     part never changes an earlier one. Rows left at the end get the role ``rest``.
     """
-    labels = labelled.select(APPLICANT, LABEL)
-    counts = collect_bounded(labels.groupBy(LABEL).count(), _MAX_CLASSES, "label values")
+    shuffled = with_rank(labelled.select(APPLICANT, LABEL), random_order(seed, purpose), by=[LABEL])
+    counts = collect_bounded(shuffled.groupBy(LABEL).count(), _MAX_CLASSES, "label values")
     class_sizes = dict(sorted(counts, key=str))
     left = dict(class_sizes)
     role = F.when(F.lit(False), rest)
@@ -66,7 +66,6 @@ def stratified_split(
             left[label] -= quota
             drawn = class_sizes[label] - left[label]
             role = role.when(F.col(LABEL).eqNullSafe(label) & (F.col("rank") <= drawn), name)
-    shuffled = with_rank(labels, random_order(seed, purpose), by=[LABEL])
     return shuffled.select(APPLICANT, LABEL, role.otherwise(rest).alias(ROLE))
 
 
@@ -79,8 +78,14 @@ def stratified_folds(
 
 
 def random_sample(rows: DataFrame, size: int, purpose: str, seed: int = SEED) -> DataFrame:
-    """Exactly ``size`` applicants, or all if there are fewer, regardless of their labels."""
-    return rows.orderBy(*random_order(seed, purpose)).limit(size)
+    """Exactly ``size`` applicants, or all if there are fewer, regardless of their labels.
+
+    Hashes are uniform, so the lowest ones lie below a known bound and only about twice ``size``
+    rows need to be sorted. The chance that too few pass the bound is under e^-50.
+    """
+    order = random_order(seed, purpose)
+    share = min(Fraction(2 * size + 100, rows.count() or 1), 1)
+    return rows.where(order[0] <= int(share * 2**64) - 2**63 - 1).orderBy(*order).limit(size)
 
 
 def holdout_split(labelled: DataFrame, seed: int = SEED) -> DataFrame:

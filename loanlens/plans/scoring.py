@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loanlens.columns import APPLICANT, SCORE
 from loanlens.models.logistic import LogisticModel
 from loanlens.models.trees import BoostedModel
+from loanlens.operators.lookups import narrow_to
 from loanlens.operators.matrix import HISTORY_MARTS, with_history_features
 from loanlens.operators.model_input import clean_features
 from loanlens.operators.policy import DECISION_THRESHOLD, decision
@@ -36,8 +37,7 @@ class Scorer:
 
     def decide(self, applications: DataFrame) -> DataFrame:
         """Each application's score and ``decision``. A score outside [0, 1] fails the job."""
-        # An outer join would shuffle each whole mart; a semi join lets a small batch filter it.
-        relevant = [mart.join(applications, APPLICANT, "left_semi") for mart in self.marts]
+        relevant = narrow_to(applications.select(APPLICANT), *self.marts)
         features = with_history_features(applications, relevant)
         checked = F.when(is_probability(), F.col(SCORE)).otherwise(F.raise_error("invalid score"))
         return self.model.score(clean_features(features, self.model.roles)).select(

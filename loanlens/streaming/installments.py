@@ -15,14 +15,16 @@ from loanlens.sources.keyed_table import VERSION, KeyedTable
 from loanlens.streaming.batches import publish_batches
 
 _NUMBER = "num_instalment_number"
+_BITMAPS = 2  # of 64 instalment numbers each, counted from 0
 
 
 def running_installment_features(payments: DataFrame) -> DataFrame:
     """The instalment features of a stream, equal to those of all its rows taken as a batch.
 
     Streams cannot count distinct values, and a set per applicant would grow without bound for a
-    large one. So each (applicant, value) is a state row of its own, and only its first sighting
-    reaches the aggregation. Payments may be years late, so no watermark expires anything.
+    large one. So the usual instalment numbers are bits of fixed bitmaps, while each loan and each
+    other number is a state row of its own, of which only the first sighting is counted. Payments
+    may be years late, so no watermark expires anything.
     """
 
     def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,13 +33,17 @@ def running_installment_features(payments: DataFrame) -> DataFrame:
             yield from groups.aggregate([]).to_batches()
 
     values = payments.unpivot(APPLICANT, [LOAN, _NUMBER], "kind", "value").dropna(subset="value")
+    values = values.where(f"kind = '{LOAN}' OR value NOT BETWEEN 0 AND {64 * _BITMAPS - 1}")
     # Deduplication has no map-side step of its own; this one keeps repeats out of its shuffle.
     first_sightings = values.mapInArrow(distinct_in_batch, values.schema).dropDuplicates()
     events = payments.withColumn("kind", F.lit("record")).unionByName(
         first_sightings.drop("value"), allowMissingColumns=True
     )
-    counts = [F.count_if(F.col("kind") == kind) for kind in ("record", LOAN, _NUMBER)]
-    return events.groupBy(APPLICANT).agg(*installment_measures(*counts))
+    records, loans, numbers = (F.count_if(F.col("kind") == k) for k in ("record", LOAN, _NUMBER))
+    for word in range(_BITMAPS):
+        bit = f"if(shiftright({_NUMBER}, 6) = {word}, shiftleft(1L, int({_NUMBER} & 63)), 0)"
+        numbers += F.expr(f"bit_count(bit_or({bit}))")
+    return events.groupBy(APPLICANT).agg(*installment_measures(records, loans, numbers))
 
 
 class InstallmentFeatureStream:

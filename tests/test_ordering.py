@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlens.errors import TooLargeError
 from loanlens.operators import lookups, ordering
-from loanlens.operators.lookups import attach, collect_bounded, small_frame
+from loanlens.operators.lookups import attach, collect_bounded, narrow_to, skew_join, small_frame
 
 
 @pytest.fixture
@@ -61,6 +61,21 @@ def test_attach_equals_a_null_safe_join(spark, rows, how):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_hot_keys_are_joined_in_place_with_the_same_result(spark, rows, monkeypatch, how):
+    monkeypatch.setattr(lookups, "HOT_KEY_ROWS", 300)
+    partners = small_frame(spark, [("hot", 1), (None, 2), ("a", 3)], "g string, found int")
+    joined = skew_join(rows, partners.hint("merge"), "g", how)
+    assert set(joined.collect()) == set(rows.join(partners, "g", how).collect())
+    assert joined.where("g = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_tables_are_narrowed_only_by_few_keys(rows, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 3)
+    few, many = (rows.where(f"id < {limit}").select("id") for limit in (2, 3))
+    assert [narrow_to(keys, rows)[0].count() for keys in (few, many)] == [3, rows.count()]
+
+
 def test_a_bounded_collect_fails_instead_of_truncating(spark):
     assert len(collect_bounded(spark.range(5), 5, "ids")) == 5
     with pytest.raises(TooLargeError, match="more than 4 ids"):

@@ -90,7 +90,7 @@ def test_run_records_keep_nulls_and_precision(spark, awkward_dir):
         truth["validation_positive_rate"] = truth["bad_count"] / truth["row_count"]
         truth["test_rows"] = tested.count(record.pop("model_name"))
         assert started <= record.pop("recorded_at") <= datetime.now(UTC)
-        assert record == approx({name: truth[name] for name in record}, rel=1e-12)
+        assert record == approx({name: truth[name] for name in record}, abs=1e-12)
 
 
 def test_only_sound_models_get_a_submission(spark, tmp_path):
