@@ -26,6 +26,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loanlens.columns import APPLICANT, LABEL
+from loanlens.errors import DataCheckError
 from loanlens.models.binning import Binning, fit_binnings
 from loanlens.models.growth import GrowingModel, PassRequest
 from loanlens.models.row_blocks import BLOCK_ROWS, FIT, UNUSED, VALIDATION, RowBlock
@@ -186,8 +187,8 @@ class _BinnedRows:
             blocks.unpersist()
 
 
-def _prior_log_odds(bad_rate: float | None) -> float:
-    rate = min(max(0.5 if bad_rate is None else bad_rate, _PRIOR_CLIP), 1 - _PRIOR_CLIP)
+def _prior_log_odds(bad_rate: float) -> float:
+    rate = min(max(bad_rate, _PRIOR_CLIP), 1 - _PRIOR_CLIP)
     return math.log(rate / (1 - rate))
 
 
@@ -206,6 +207,8 @@ def boost(data: ModelInput, tasks: Sequence[BoostingTask]) -> Iterator[tuple[int
     data = data.where(F.array_max(F.array(*[s.use() for s in sets])) != UNUSED)
     rates = [F.avg(F.when(training_set.fit, F.col(LABEL))) for training_set in sets]
     row_count, *bad_rates = data.rows.agg(F.count("*"), *rates).first()
+    if None in bad_rates:
+        raise DataCheckError("there are no labelled rows to fit on")
     binnings = fit_binnings(data, [training_set.fit for training_set in sets])
 
     def start(index: int, settings: BoostingSettings, rows: TrainingSet) -> GrowingModel:

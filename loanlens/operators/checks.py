@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +10,17 @@ from loanlens.errors import DataCheckError
 from loanlens.functions.aggregates import named
 from loanlens.functions.numeric import is_finite
 from loanlens.operators.key_rules import (
+    KeyRule,
     count_violations,
     disjoint,
     has_parent,
     unique,
     violating_keys,
 )
-from loanlens.operators.matrix import APPLICANT_HISTORIES, APPLICATION_TABLES
+from loanlens.operators.matrix import APPLICANT_HISTORIES, APPLICATION_TABLES, Tables
 from loanlens.operators.model_input import FeatureRoles, feature_names
 from loanlens.operators.scores import is_binary_label, is_probability
 
-Tables = Mapping[str, DataFrame]
-
 # The loan histories, and what they are called in the names of checks.
 _LOAN_HISTORIES = {
     "pos_cash_balance": "POS_CASH",
@@ -33,16 +30,16 @@ _LOAN_HISTORIES = {
 _FAILURES_SHOWN = 20
 
 
-def _no_repeated_applicant(title: str, *tables: str):
+def _no_repeated_applicant(title: str, *tables: str) -> KeyRule:
     return unique(f"{title} duplicate SK_ID_CURR", APPLICANT, *(tables or [title]))
 
 
-def _has_application(table: str, wording: str = "rows without application parent"):
+def _has_application(table: str, wording: str = "rows without application parent") -> KeyRule:
     name = f"{_LOAN_HISTORIES.get(table, table)} {wording}"
     return has_parent(name, APPLICANT, table, *APPLICATION_TABLES)
 
 
-def _has_record(child: str, key: str, parent: str):
+def _has_record(child: str, key: str, parent: str) -> KeyRule:
     name = f"{_LOAN_HISTORIES.get(child, child)} rows without {parent} parent"
     return has_parent(name, key, child, parent)
 
@@ -81,9 +78,10 @@ def orphan_history_keys(tables: Tables) -> DataFrame:
     return violating_keys(tables, rules).toDF("child_table", "parent_key", "orphan_rows")
 
 
-def repeated_applicants(rows: DataFrame) -> int:
-    """How many rows repeat an applicant id or have none."""
-    return count_violations({"rows": rows}, [_no_repeated_applicant("rows")]).first().violations
+def repeated_applicants(rows: DataFrame) -> list[int | None]:
+    """The first few ids that occur more than once, for an error or a log message."""
+    repeated = violating_keys({"rows": rows}, [_no_repeated_applicant("rows")])
+    return [row.key_value for row in repeated.orderBy("key_value").take(_FAILURES_SHOWN)]
 
 
 def build_gate_checks(

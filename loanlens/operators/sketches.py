@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.columns import ACCOUNT, APPLICANT, LABEL, LOAN, SCORE
-from loanlens.functions.aggregates import named
+from loanlens.functions.aggregates import named, or_zero
 from loanlens.functions.literals import array_literal, array_of
 from loanlens.operators.lookups import attach
 from loanlens.operators.metrics import area_under_roc, class_counts, widest_gap
-from loanlens.operators.model_input import NUMERIC, ModelInput, feature_name
+from loanlens.operators.model_input import NUMERIC, ModelInput, for_every_feature
 from loanlens.operators.policy import REJECTION_SHARES, SHARE
 from loanlens.operators.reshape import stack
 
@@ -38,11 +38,11 @@ def approx_medians(data: ModelInput, sketch_size: int = _MEDIAN_SKETCH_SIZE) ->
         .groupBy("feature_index")
         .agg(*named(rows=F.sum("rows"), sketch=F.kll_merge_agg_float("sketch", sketch_size)))
     )
-    present = F.kll_sketch_get_n_float("sketch")
+    present = or_zero(F.kll_sketch_get_n_float("sketch"))
     median = F.when(present > 0, F.kll_sketch_get_quantile_float("sketch", F.lit(0.5)))
-    return merged.select(
-        feature_name(names),
-        *named(value_count=present, missing_count=F.col("rows") - present),
+    return for_every_feature(merged, names).select(
+        "feature",
+        *named(value_count=present, missing_count=or_zero("rows") - present),
         median.otherwise(0).cast("double").alias("approx_median"),
     )
 

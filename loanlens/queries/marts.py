@@ -74,5 +74,5 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = store_matrix(built_matrix(spark, data_dir), scratch_folder(spark, "matrix"))
     matrix.register_views(stored)
     if repeats := checks.repeated_applicants(stored):
-        log.warning("%d rows of the feature matrix repeat an applicant", repeats)
+        log.warning("the feature matrix repeats applicants, such as %s", repeats)
     return pack_by_type(stored, _UNPACKED)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +31,22 @@ def replay(table: DataFrame, schema: StructType, batches: int = 3) -> DataFrame:
     return watch_folder(spark, folder, schema, max(1, round(files / batches)))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a query that first starts inside this block so many partitions of state, for good.
+
+    Each partition writes files on every batch, and adaptive execution cannot merge them, so the
+    session's setting for large batch shuffles is rarely right.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def publish_batches(
     stream: DataFrame,
     versions: VersionedFolder,

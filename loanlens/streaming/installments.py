@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlens.columns import APPLICANT, LOAN
 from loanlens.operators.marts import installment_measures
 from loanlens.sources.keyed_table import VERSION, KeyedTable
-from loanlens.streaming.batches import publish_batches
+from loanlens.streaming.batches import publish_batches, state_partitions
 
 _NUMBER = "num_instalment_number"
 _BITMAPS = 2  # of 64 instalment numbers each, counted from 0
@@ -47,15 +47,21 @@ def running_installment_features(payments: DataFrame) -> DataFrame:
 
 
 class InstallmentFeatureStream:
-    """Upserts the applicants whose features a batch changed into a stored table."""
+    """Upserts the applicants whose features a batch changed into a stored table.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The state grows with the number of loans, so large deployments should keep it in RocksDB. It is
+    cut into ``partitions`` at the first start, by default one for each core.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partitions: int | None = None):
         self._table = KeyedTable(spark, root, APPLICANT)
+        self._partitions = partitions or spark.sparkContext.defaultParallelism
 
     def start(self, payments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        features = running_installment_features(payments)
-        return publish_batches(features, self._table.versions, self._table.upsert, "update", every)
+        features, table = running_installment_features(payments), self._table
+        with state_partitions(payments.sparkSession, self._partitions):
+            return publish_batches(features, table.versions, table.upsert, "update", every)
 
     def result(self) -> DataFrame:
         """The features as of the latest batch."""

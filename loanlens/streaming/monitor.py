@@ -14,7 +14,9 @@ from loanlens.operators.scores import labelled_scores
 from loanlens.sources.exports import write_table
 from loanlens.sources.tables import read_table
 from loanlens.sources.versions import VersionedFolder
-from loanlens.streaming.batches import publish_batches
+from loanlens.streaming.batches import publish_batches, state_partitions
+
+_STATE_PARTITIONS = 4
 
 
 class ThresholdMonitor:
@@ -38,7 +40,8 @@ class ThresholdMonitor:
     def start(self, scores: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
         pools = threshold_pools(labelled_scores(scores), SCORE_SET, self._thresholds)
-        return publish_batches(pools, self._versions, self._publish, "complete", every)
+        with state_partitions(scores.sparkSession, _STATE_PARTITIONS):
+            return publish_batches(pools, self._versions, self._publish, "complete", every)
 
     def _publish(self, pools: DataFrame) -> None:
         grid = array_literal(self._thresholds, "double")

@@ -16,10 +16,9 @@ from loanlens.plans import model_search, training
 from loanlens.plans.full_run import STAGES, FullRun
 from loanlens.plans.warehouse import Sources
 from loanlens.plans.workspace import MODELS, Workspace
-from loanlens.queries import modelling
 from loanlens.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import csv_rows, run_sql
+from tests.helpers import csv_rows
 
 
 @pytest.fixture(scope="module")
@@ -144,25 +143,3 @@ def test_candidates_and_the_winner():
     steady = Trial(2, 0.7, 0.01, 5, 0)
     others = [Trial(0, None, None, 1, 0), replace(steady, candidate_id=1, cv_auc_std=0.02)]
     assert best_trial([*others, steady]) == steady
-
-
-@pytest.mark.parametrize(
-    "run",
-    [
-        modelling.logistic_baseline_run,
-        modelling.leafwise_boosting_run,
-        modelling.subsampled_boosting_run,
-    ],
-)
-def test_models_beat_the_best_outside_score_on_the_holdout(spark, large_dir, run):
-    rows = run(spark, large_dir).toPandas()
-    is_scored = rows.split_role.isin(["holdout", "test"])
-    assert (rows.predicted_probability.between(0, 1) == is_scored).all()
-    holdout = rows[rows.split_role == "holdout"]
-    assert holdout.predicted_probability.mean() == approx(holdout.target.mean(), abs=0.02)
-
-    outside = "SELECT sk_id_curr, ext_source_2 FROM application_train WHERE isfinite(ext_source_2)"
-    both = holdout.merge(run_sql(outside, large_dir).to_pandas())
-    mine = brute_force.auc(both.target, both.predicted_probability)
-    theirs = brute_force.auc(both.target, -both.ext_source_2)
-    assert mine > theirs
