@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from loanlens.models.binning import Binning
-from loanlens.models.settings import BoostingSettings
-from loanlens.models.tree_statistics import Split, leaf_values, roc_auc_of, too_small
-from loanlens.models.trees import NODE
+from loanlens.models.boosting.binning import Binning
+from loanlens.models.boosting.settings import BoostingSettings
+from loanlens.models.boosting.summaries import Split, leaf_values, roc_auc_of, too_small
+from loanlens.models.boosting.trees import NODE
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,176 @@
+"""The Spark job behind each boosting pass.
+
+Passes use the RDD API because they carry NumPy blocks from one job to the next, and because
+planning a query for each of several hundred passes would take longer than the passes do.
+"""
+
+from __future__ import annotations
+
+import math
+import operator
+import pickle
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from loanlens.columns import APPLICANT, LABEL
+from loanlens.models.boosting.binning import Binning
+from loanlens.models.boosting.growth import GrowingModel, PassRequest
+from loanlens.models.boosting.row_blocks import BLOCK_ROWS, RowBlock
+from loanlens.operators.model_input import CATEGORICAL, NUMERIC, ModelInput
+from loanlens.session import shared_folder, ship_package
+
+MAX_PARTITION_ROWS = 2_000_000
+PASSES_PER_REFRESH = 16
+REFRESHES_PER_CHECKPOINT = 8
+_WORK_PER_LANE = 30_000  # the rows times trees under way that make one more task worth starting
+_MAX_FEATURE_GROUPS = 200
+_MAX_REDUCERS = 1_000
+
+# What one task does with its partition: for each of some models, which of their feature groups.
+Lane = list[tuple[PassRequest, range]]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a pass is cut into tasks: one for each partition of the rows and lane.
+
+    Histograms are as large for a few rows as for many, so partitions are about a block or more.
+    Cores that this leaves idle read the same partitions in further lanes, each of which takes other
+    models or features.
+    """
+
+    rows: int
+    partitions: int
+    max_lanes: int
+
+    @classmethod
+    def of(cls, rows: int, cores: int) -> Layout:
+        """The layout for so many rows on so many cores."""
+        max_lanes = max(1, cores // math.ceil(rows / BLOCK_ROWS))
+        return cls(rows, max(cores // max_lanes, math.ceil(rows / MAX_PARTITION_ROWS)), max_lanes)
+
+    def lanes(self, requests: Sequence[PassRequest]) -> list[Lane]:
+        """Deal models and feature groups to lanes.
+
+        There are about as many (model, feature group) pairs as tasks, so that the work of adding
+        up histograms is spread as widely as that of making them.
+        """
+        work = self.rows / self.partitions * sum(request.settings.max_depth for request in requests)
+        count = min(self.max_lanes, int(work / _WORK_PER_LANE) + 1)
+        per_model = max(1, count // len(requests))
+        groups = per_model * min(math.ceil(self.partitions / len(requests)), _MAX_FEATURE_GROUPS)
+        shares = [(r, range(i, groups, per_model)) for r in requests for i in range(per_model)]
+        return [shares[lane::count] for lane in range(min(count, len(shares)))]
+
+
+def _resized(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``, but for the last."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) > size:
+            joined = pa.concat_batches(waiting)
+            waiting = [joined.slice(size)]
+            yield joined.slice(0, size)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _row_blocks(
+    data: ModelInput, uses: Sequence[Column], binnings: Sequence[Binning], partitions: int
+) -> RDD:
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _resized(batches, BLOCK_ROWS):
+            labels, hashes, numeric, categorical, *row_uses = batch.columns
+            block = RowBlock(
+                labels=labels.to_numpy(),
+                hashes=hashes.to_numpy().view(np.uint64),
+                bins=np.stack([binning.encode(numeric, categorical) for binning in binnings]),
+                uses=np.stack([use.to_numpy() for use in row_uses]),
+            )
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+    rows = data.rows.select(
+        F.col(LABEL).cast("byte"),
+        F.xxhash64(APPLICANT).alias("hash"),
+        NUMERIC,
+        CATEGORICAL,
+        *[use.alias(f"use_{index}") for index, use in enumerate(uses)],
+    )
+    blocks = rows.repartition(partitions, "hash").mapInArrow(to_blocks, "block binary")
+    return blocks.rdd.map(lambda row: pickle.loads(row.block))
+
+
+class BinnedRows:
+    """The training rows on the executors, with the log odds that each model gives them so far.
+
+    They are cached for speed and checkpointed for safety: a lost partition is rebuilt from the
+    last checkpoint and the trees since.
+    """
+
+    def __init__(
+        self, data: ModelInput, uses: Sequence[Column], binnings: Sequence[Binning], rows: int
+    ):
+        spark = data.rows.sparkSession
+        shared_folder(spark)
+        ship_package(spark)
+        self._layout = Layout.of(rows, spark.sparkContext.defaultParallelism)
+        self._passes = 0
+        self._repeated: dict[int, RDD] = {}
+        self._blocks = _row_blocks(data, uses, binnings, self._layout.partitions)
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self._blocks.count()
+
+    def run_pass(self, models: Sequence[GrowingModel]) -> None:
+        """Advance every model by one pass over the rows."""
+        self._passes += 1
+        cached = self._blocks
+        if self._passes % PASSES_PER_REFRESH == 0:
+            self._store_log_odds(models)
+        summaries = self._summaries([model.next_request() for model in models])
+        findings = defaultdict(lambda: defaultdict(list))
+        for (model, subject, _), found in summaries.mapValues(lambda s: s.conclude()).collect():
+            findings[model][subject].append(found)
+        for model in models:
+            model.absorb(findings[model.index])
+        if cached is not self._blocks:
+            cached.unpersist()
+
+    def release(self) -> None:
+        """Free the cached rows."""
+        self._blocks.unpersist()
+
+    def _summaries(self, requests: Sequence[PassRequest]) -> RDD:
+        """Everything that the requests ask for, summed over all rows."""
+        lanes, partitions = self._layout.lanes(requests), self._layout.partitions
+
+        def summarise(task: int, blocks: Iterator[RowBlock]):
+            summaries = {}
+            for block in blocks:
+                for request, groups in lanes[task // partitions]:
+                    for key, summary in block.summarise(request, groups):
+                        summaries[key] = summaries[key] + summary if key in summaries else summary
+            return summaries.items()
+
+        if len(lanes) not in self._repeated:
+            self._repeated[len(lanes)] = self._blocks.context.union([self._blocks] * len(lanes))
+        per_partition = self._repeated[len(lanes)].mapPartitionsWithIndex(summarise)
+        if partitions == 1:
+            return per_partition
+        return per_partition.reduceByKey(operator.add, min(partitions * len(lanes), _MAX_REDUCERS))
+
+    def _store_log_odds(self, models: Sequence[GrowingModel]) -> None:
+        """Fold recent trees into the cached rows, and now and then cut the growing lineage."""
+        recent = {model.index: (model.training_set, model.take_recent_trees()) for model in models}
+        self._blocks = self._blocks.map(lambda block: block.with_trees(recent))
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._repeated.clear()
+        if self._passes % (PASSES_PER_REFRESH * REFRESHES_PER_CHECKPOINT) == 0:
+            self._blocks.checkpoint()

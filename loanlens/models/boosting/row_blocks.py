@@ -7,15 +7,15 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 
-from loanlens.models.growth import PassRequest, TreeRequest
-from loanlens.models.tree_statistics import (
+from loanlens.models.boosting.growth import PassRequest, TreeRequest
+from loanlens.models.boosting.summaries import (
     GRADIENT_STEP,
     Histogram,
     LeafTotals,
     ValidationCounts,
     on_grid,
 )
-from loanlens.models.trees import add_trees, leaves_of, to_probability
+from loanlens.models.boosting.trees import add_trees, leaves_of, to_probability
 
 BLOCK_ROWS = 2**16
 UNUSED, FIT, VALIDATION = 0, 1, 2

@@ -12,8 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from loanlens.models.settings import BoostingSettings
-from loanlens.models.trees import BIN_VALUES
+from loanlens.models.boosting.settings import BoostingSettings
+from loanlens.models.boosting.trees import BIN_VALUES
 
 # Gradients and leaf values are kept on binary grids. Their sums are then exact in any order, so
 # a model does not depend on partitioning, and log odds take a bounded number of distinct values.

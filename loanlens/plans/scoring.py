@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.columns import APPLICANT, SCORE
+from loanlens.models.boosting.trees import BoostedModel
 from loanlens.models.logistic import LogisticModel
-from loanlens.models.trees import BoostedModel
 from loanlens.operators.lookups import narrow_to
 from loanlens.operators.matrix import HISTORY_MARTS, with_history_features
 from loanlens.operators.model_input import clean_features

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from loanlens.columns import APPLICANT, FOLD, LABEL, ROLE, SCORE, SPLIT
 from loanlens.models import importance
-from loanlens.models.boosting import BoostingTask, boost_one
+from loanlens.models.boosting.fitting import BoostingTask, boost_one
+from loanlens.models.boosting.settings import LEAFWISE, OUT_OF_FOLD, SUBSAMPLED
 from loanlens.models.logistic import LogisticModel
-from loanlens.models.settings import LEAFWISE, OUT_OF_FOLD, SUBSAMPLED
 from loanlens.operators.lookups import small_frame
 from loanlens.operators.model_input import clean_features
 from loanlens.operators.reshape import stack, top_rows

@@ -10,7 +10,7 @@ from pytest import approx
 
 from loanlens import cli
 from loanlens.errors import DataCheckError
-from loanlens.models.settings import SUBSAMPLED
+from loanlens.models.boosting.settings import SUBSAMPLED
 from loanlens.models.tuning import SEARCH_SPACE, Search, Trial, best_trial
 from loanlens.plans import model_search, training
 from loanlens.plans.full_run import STAGES, FullRun
