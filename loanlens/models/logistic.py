@@ -28,9 +28,9 @@ from loanlens.sources import filesystem
 
 MAX_INPUTS = 1_000_000  # every input has a coefficient, and all of those go to every task
 # Up to this many inputs, tasks can afford to sum the curvature matrix. The fit then takes about
-# six passes, where L-BFGS needs hundreds because credit features are so strongly correlated.
+# seven passes, where L-BFGS needs hundreds because credit features are so strongly correlated.
 MAX_NEWTON_INPUTS = 1_500
-_NEWTON_TOLERANCE = 1e-5
+_NEWTON_TOLERANCE = 1e-6
 _DENSE_ROWS = 1_000
 _LBFGS_ITERATIONS = 500
 

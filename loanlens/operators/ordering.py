@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loanlens.operators.lookups import attach
 from loanlens.session import checkpoint
 
-BLOCK_BITS = 20  # a block holds at most 2 ** BLOCK_BITS rows
+BLOCK_BITS = 18  # a block holds at most 2 ** BLOCK_BITS rows
 
 
 def _sorted_blocks(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.columns import APPLICANT, LABEL
 from loanlens.operators import marts, matrix
 from loanlens.operators.lookups import attach
+from loanlens.operators.ordering import with_rank
 from loanlens.operators.reshape import fields_as_rows, top_rows
 from loanlens.sources.tables import TableFolder, read_table
 
@@ -51,6 +52,6 @@ def applicant_pos_history(
 ) -> DataFrame:
     """One applicant's raw loan months, oldest first, to cross-check their features."""
     rows = read_table(spark, data_dir, "pos_cash_balance").where(F.col(APPLICANT) == applicant)
-    month_rank = F.row_number().over(Window.orderBy("months_balance"))
-    months = rows.select("months_balance").distinct().withColumn("month_rank", month_rank)
+    months = with_rank(rows.select("months_balance").distinct(), ["months_balance"])
+    months = months.selectExpr("months_balance", "int(rank) AS month_rank")
     return attach(rows, months, ["months_balance"]).orderBy("month_rank", *rows.columns)

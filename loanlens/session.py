@@ -7,8 +7,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -68,6 +69,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for the length of a block. Lost parts are recomputed."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from loanlens.functions.literals import quoted
 from loanlens.session import checkpoint
 
 _CSV_DIALECT = {
@@ -18,11 +17,10 @@ _CSV_DIALECT = {
 }
 
 
-def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write Parquet and return the table as stored, so that it is not computed a second time."""
-    table.write.partitionBy(*partition_by).parquet(path)
-    stored = table.sparkSession.read.schema(table.schema).parquet(path)
-    return stored.selectExpr(*map(quoted, table.columns)) if partition_by else stored
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

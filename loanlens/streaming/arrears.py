@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.columns import ACCOUNT, APPLICANT
+from loanlens.operators.lookups import narrow_to
 from loanlens.operators.marts import bureau_balance_rollup
 from loanlens.sources.keyed_table import VERSION, KeyedTable
 from loanlens.streaming.batches import publish_batches
@@ -25,22 +26,25 @@ class BureauArrearsStream:
     """Adds each batch to the stored counts of the applicants that it concerns.
 
     The stored table is the job's only state. That lets a batch be rolled up by account before it
-    meets the owners, so the months of one very busy account never pile up in a join.
+    meets the owners, so the months of one very busy account never pile up in a join. For a small
+    batch, the accounts and the stored counts are only scanned, not shuffled.
     """
 
     def __init__(self, spark: SparkSession, root: str, bureau: DataFrame):
         self._table = KeyedTable(spark, root, APPLICANT)
-        self._owners = bureau.select(ACCOUNT, APPLICANT).distinct()
+        self._owners = bureau.select(ACCOUNT, APPLICANT)
 
     def start(self, months: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. Months of an unknown account count for nobody."""
         return publish_batches(months, self._table.versions, self._add, every=every)
 
     def _add(self, months: DataFrame) -> None:
-        accounts = bureau_balance_rollup(months).join(self._owners, ACCOUNT)
+        (owners,) = narrow_to(months.select(ACCOUNT).distinct(), self._owners)
+        accounts = bureau_balance_rollup(months).join(owners.distinct(), ACCOUNT)
         parts = accounts.select(APPLICANT, *[F.col(s).alias(m) for m, (s, _) in _MEASURES.items()])
         if self._table.versions.count():
-            parts = parts.unionByName(self.result().join(parts, APPLICANT, "left_semi"))
+            (stored,) = narrow_to(owners.select(APPLICANT), self.result())
+            parts = parts.unionByName(stored.join(parts, APPLICANT, "left_semi"))
         combined = [combine(name).alias(name) for name, (_, combine) in _MEASURES.items()]
         self._table.upsert(parts.groupBy(APPLICANT).agg(*combined))
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.functions.aggregates import named
 from loanlens.plans.ingest import store_judged_lines
-from loanlens.session import in_parallel
+from loanlens.session import cached, in_parallel
 from loanlens.sources.deliveries import REJECT_REASONS, judge_lines
 from loanlens.sources.exports import write_table
 from loanlens.sources.tables import read_table
@@ -46,16 +46,12 @@ class DeliveryStream:
             counts = counts.unionByName(self.result().drop("reject_rate"))
         totals = counts.groupBy("sent_day").agg(*[F.sum(c).alias(c) for c in counts.columns[1:]])
         totals = totals.selectExpr("*", "(line_count - accepted_count) / line_count AS reject_rate")
-        judged.persist()
-        try:
-            with self._versions.publishing(overwrite=True) as draft:
-                in_parallel(
-                    judged.sparkSession,
-                    lambda: store_judged_lines(judged, draft.path),
-                    lambda: write_table(totals, f"{draft.path}/daily_statistics.parquet"),
-                )
-        finally:
-            judged.unpersist()
+        with cached(judged), self._versions.publishing(overwrite=True) as draft:
+            in_parallel(
+                judged.sparkSession,
+                lambda: store_judged_lines(judged, draft.path),
+                lambda: write_table(totals, f"{draft.path}/daily_statistics.parquet"),
+            )
 
     def result(self) -> DataFrame:
         """The daily statistics as of the latest batch."""

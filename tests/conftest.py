@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # Keep small shuffles in several partitions, so that tests meet the partition boundaries.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives that result, on ordinary and on awkward tables."""
+"""Every job whose result SQL can state gives that result, on tables with odd rows mixed in."""
 
 import pytest
 
@@ -89,10 +89,8 @@ STATED_RESULTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize("job", STATED_RESULTS)
-def test_job_gives_the_stated_result(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(STATED_RESULTS[job], data_dir)
+def test_job_gives_the_stated_result(spark, awkward_dir, job):
+    expected = run_sql(STATED_RESULTS[job], awkward_dir)
     assert expected.num_rows
-    assert_same_table(job(spark, data_dir).toArrow(), expected)
+    assert_same_table(job(spark, awkward_dir).toArrow(), expected)
