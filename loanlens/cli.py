@@ -85,8 +85,13 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all stages from the source files to the policy tables, or a single stage."""
-    expected_rows = dict(options.expected_rows)
-    sources = Sources(options.sources, options.dictionary, expected_rows, options.expected_bads)
+    sources = Sources(
+        folder=options.sources,
+        dictionary=options.dictionary,
+        expected_rows=dict(options.expected_rows),
+        expected_bads=options.expected_bads,
+        multi_line=options.multi_line,
+    )
     economics = Economics(options.margin, options.loss_given_default)
     run = FullRun(Workspace(spark, options.workspace), sources, economics)
     if options.stage:
@@ -186,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--dictionary", help="the column dictionary, as CSV or as a table of lines")
     run.add_argument("--expected-rows", type=_table_count, nargs="+", default=[], metavar="TABLE=N")
     run.add_argument("--expected-bads", type=int, metavar="N")
+    run.add_argument("--multi-line", action="store_true", help="CSV fields may hold line ends")
 
     for sub in (run, command("calibrate", _calibrate, "scores", "output")):
         sub.add_argument("--overwrite", action="store_true", help="replace what is published")

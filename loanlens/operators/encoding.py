@@ -74,9 +74,9 @@ class Vocabulary:
                 codes[name] = (position - 1).cast("int")
             else:
                 known = self.levels.where(F.col("feature_index") == index)
-                known = known.select("level", F.col("code").alias(name))
-                rows = attach(rows.withColumn("level", level), known, ["level"], "left")
-                rows, codes[name] = rows.drop("level"), F.coalesce(quoted(name), F.lit(UNSEEN))
+                known = known.select("level", "code").toDF("_level", name)
+                rows = attach(rows.withColumn("_level", level), known, ["_level"], "left")
+                rows, codes[name] = rows.drop("_level"), F.coalesce(quoted(name), F.lit(UNSEEN))
         return rows.withColumns(codes)
 
     def active_slots(self) -> Column:

@@ -37,14 +37,6 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _broadcast_if_small(frame: DataFrame) -> DataFrame | None:
-    """The table, marked for broadcast, if it proves to be within the limits."""
-    fetched = frame.limit(BROADCAST_ROWS + 1).toArrow()
-    if fetched.num_rows > BROADCAST_ROWS or fetched.nbytes > BROADCAST_BYTES:
-        return None
-    return F.broadcast(frame.sparkSession.createDataFrame(fetched, frame.schema))
-
-
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` to ``rows`` on keys that may all be hot, such as model names or categories.
 
@@ -52,8 +44,9 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
     the rows of any one key over many tasks. Null keys match each other. ``how`` is ``inner`` or
     ``left``.
     """
-    if (small := _broadcast_if_small(lookup)) is not None:
-        lookup = small
+    fetched = lookup.limit(BROADCAST_ROWS + 1).toArrow()
+    if fetched.num_rows <= BROADCAST_ROWS and fetched.nbytes <= BROADCAST_BYTES:
+        lookup = F.broadcast(rows.sparkSession.createDataFrame(fetched, lookup.schema))
     else:
         rows = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
@@ -64,13 +57,14 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
     return joined.drop("_salt", *twins.values())
 
 
-def narrow_to(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-    """Each table cut down to the rows with one of the ``keys``, if those are few; else as it is.
+def narrow_to(ids: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each table cut down to the rows with one of the ``ids``, if those are few; else as it is.
 
     This only saves work ahead of a join that would ignore the other rows anyway.
     """
-    few = _broadcast_if_small(keys)
-    return [rows if few is None else rows.join(few, keys.columns, "left_semi") for rows in tables]
+    if ids.count() > BROADCAST_ROWS:
+        return list(tables)
+    return [rows.join(F.broadcast(ids), ids.columns, "left_semi") for rows in tables]
 
 
 def skew_join(rows: DataFrame, unique: DataFrame, key: str, how: str) -> DataFrame:

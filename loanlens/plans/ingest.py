@@ -13,13 +13,14 @@ from loanlens.session import checkpoint, in_parallel
 from loanlens.sources import deliveries
 from loanlens.sources.exports import write_table
 from loanlens.sources.source_files import locate_sources, read_sources
+from loanlens.sources.tables import table_path
 
 
 def store_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
     """Write tables side by side as ``<folder>/<name>.parquet`` and return them as stored."""
-    writes = [partial(write_table, tables[name], f"{folder}/{name}.parquet") for name in tables]
+    writes = [partial(write_table, tables[name], table_path(folder, name)) for name in tables]
     return dict(zip(tables, in_parallel(spark, *writes), strict=True))
 
 

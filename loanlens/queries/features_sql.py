@@ -6,12 +6,14 @@ from loanlens.queries.marts_sql import APPLICATIONS, MATRIX_FEATURES, WIDE_MATRI
 
 CATEGORICAL = [name for name, kind in MATRIX_FEATURES.items() if kind in ("string", "boolean")]
 NUMERIC = [name for name in MATRIX_FEATURES if name not in CATEGORICAL]
+_LARGEST_FLOAT = "3.4028234663852886e38"
 
 
 def cleaned_number(name: str) -> str:
     """A numeric feature as a 32-bit float, or null where it is unusable."""
     usable = "days_employed != 365243" if name == "days_employed" else f"isfinite({name}::DOUBLE)"
-    return f"(CASE WHEN {usable} THEN {name} END)::FLOAT"
+    within_range = f"greatest(least({name}::DOUBLE, {_LARGEST_FLOAT}), -{_LARGEST_FLOAT})"
+    return f"(CASE WHEN {usable} THEN {within_range} END)::FLOAT"
 
 
 def _level(name: str) -> str:

@@ -10,8 +10,8 @@ from loanlens.operators.model_input import clean_features
 from loanlens.plans.ingest import store_tables
 from loanlens.plans.scoring import Scorer
 from loanlens.session import scratch_folder
-from loanlens.sources import schemas
-from loanlens.sources.tables import TableFolder, read_table
+from loanlens.sources.schemas import TABLE_SCHEMAS
+from loanlens.sources.tables import TableFolder, read_table, table_path
 from loanlens.streaming.arrears import BureauArrearsStream
 from loanlens.streaming.batches import replay
 from loanlens.streaming.deliveries import DeliveryStream
@@ -20,35 +20,36 @@ from loanlens.streaming.monitor import ThresholdMonitor
 from loanlens.streaming.scoring import ApplicationScoringStream
 
 
+def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
+
+
 def stream_installment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's repayment features, kept current as the payment records arrive."""
-    payments = read_table(spark, data_dir, "installments_payments")
     job = InstallmentFeatureStream(spark, scratch_folder(spark, "installment-features"))
-    job.start(replay(payments, schemas.INSTALLMENTS_PAYMENTS)).awaitTermination()
+    job.start(_arriving(spark, data_dir, "installments_payments")).awaitTermination()
     return job.result()
 
 
 def stream_bureau_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's external arrears, kept current as the monthly statuses arrive."""
-    tables = TableFolder(spark, data_dir)
-    job = BureauArrearsStream(spark, scratch_folder(spark, "arrears"), tables["bureau"])
-    job.start(replay(tables["bureau_balance"], schemas.BUREAU_BALANCE)).awaitTermination()
+    bureau = read_table(spark, data_dir, "bureau")
+    job = BureauArrearsStream(spark, scratch_folder(spark, "arrears"), bureau)
+    job.start(_arriving(spark, data_dir, "bureau_balance")).awaitTermination()
     return job.result()
 
 
 def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load or quarantine delivered lines as they arrive; returns the daily load statistics."""
-    lines = read_table(spark, data_dir, "bureau_delivery_lines")
     job = DeliveryStream(spark, scratch_folder(spark, "deliveries"))
-    job.start(replay(lines, schemas.DELIVERY_LINES)).awaitTermination()
+    job.start(_arriving(spark, data_dir, "bureau_delivery_lines")).awaitTermination()
     return job.result()
 
 
 def stream_threshold_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each probability cut-off, kept current as labelled scores arrive."""
-    scores = read_table(spark, data_dir, "model_scores")
     job = ThresholdMonitor(spark, scratch_folder(spark, "monitor"))
-    job.start(replay(scores, schemas.MODEL_SCORES)).awaitTermination()
+    job.start(_arriving(spark, data_dir, "model_scores")).awaitTermination()
     return job.result()
 
 
@@ -61,5 +62,5 @@ def stream_application_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scorer = Scorer(LogisticModel.load(spark, f"{folder}/model"), marts)
     job = ApplicationScoringStream(spark, f"{folder}/decisions", scorer)
-    job.start(replay(tables["application_test"], schemas.APPLICATION_TEST)).awaitTermination()
+    job.start(_arriving(spark, data_dir, "application_test")).awaitTermination()
     return job.result()

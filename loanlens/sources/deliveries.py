@@ -84,15 +84,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(reduce(operator.or_, malformed), "bad_number")
         .when((field[ACCOUNT] == "") | (field[APPLICANT] == ""), "missing_key")
     )
-    is_accepted = F.isnull("reject_reason")
-    typed = [
-        F.when(is_accepted, empty_as_null(field[name]).try_cast(kind)).alias(name)
-        for name, kind in kinds.items()
-    ]
+    accepted_fields = F.when(F.isnull("reject_reason"), F.transform("fields", empty_as_null))
+    typed = [field[name].cast(kind).alias(name) for name, kind in kinds.items()]
     return (
         lines.where(_IS_RECORD)
         .withColumn("fields", csv_fields(F.col("line_text")))
         .withColumn("reject_reason", reason)
+        .withColumn("fields", accepted_fields)
         .select(*ORIGIN, "line_text", "reject_reason", *typed)
     )
 

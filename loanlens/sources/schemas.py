@@ -134,6 +134,11 @@ DELIVERY_LINES = _schema(
     (TimestampType(), "sent_at"),
     (_STRING, "line_text"),
 )
+TABLE_SCHEMAS = {
+    **SOURCE_SCHEMAS,
+    "model_scores": MODEL_SCORES,
+    "bureau_delivery_lines": DELIVERY_LINES,
+}
 
 RUN_METRICS = _schema(
     (_DOUBLE, "roc_auc pr_auc ks ks_threshold brier_score log_loss"),

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table of a folder lies, be it a file or a folder of files."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table stored as ``<folder>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """One table of a folder."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 class TableFolder(dict):

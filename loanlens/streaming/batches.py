@@ -22,13 +22,18 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, schema: StructType, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of about so many batches, to backfill a job."""
-    spark, folder = table.sparkSession, scratch_folder(table.sparkSession, "replay")
-    rows_per_file = max(1, math.ceil(table.count() / batches))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, schema, max(1, round(files / batches)))
+def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
+    """All rows of a stored Parquet table as a stream of about so many batches, to backfill a job.
+
+    A batch is made of whole files, so a table with too few of them is first copied into more.
+    """
+    reader = spark.read.schema(schema)
+    table = reader.parquet(path)
+    if len(table.inputFiles()) < batches:
+        path, rows_per_file = scratch_folder(spark, "replay"), math.ceil(table.count() / batches)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = reader.parquet(path)
+    return watch_folder(spark, path, schema, max(1, round(len(table.inputFiles()) / batches)))
 
 
 @contextmanager

@@ -17,7 +17,7 @@ TABLES = (
 
 _ODD_VALUES = {
     "double": [None, None, math.nan, math.inf, -math.inf, 0.0, -1.5],
-    "int64": [None, 0, -7, 365243],
+    "int64": [None, 0, -7, 63, 64, 128, 365243],
     "string": [None, "", " ", "__MISSING__", 'a,"b"', "Ünï", "\U0001f600", "～", "+3", " 4 ", "1.5"],
     "bool": [None],
 }

@@ -69,4 +69,5 @@ def assert_same_table(actual, expected):
     assert actual.num_rows == expected.num_rows
     for mine, theirs in zip(_in_order(actual), _in_order(expected)):
         fields = zip(actual.column_names, mine, theirs)
-        assert not [(name, a, b) for name, a, b in fields if not _same(a, b)], mine[:3]
+        differences = [(name, a, b) for name, a, b in fields if not _same(a, b)]
+        assert not differences, f"row {mine[:3]}: {differences}"

@@ -134,6 +134,11 @@ def test_the_other_commands(copy, tiny_dir, tmp_path, capsys):
         assert cli.main(command) == 0 and word in capsys.readouterr().out
 
 
+def test_outside_scores_are_calibrated_once(tiny_dir, tmp_path):
+    command = ["calibrate", f"{tiny_dir}/model_scores.parquet", str(tmp_path), "--margin", "0.1"]
+    assert [cli.main(command), cli.main(command)] == [0, 1]
+
+
 def test_candidates_and_the_winner():
     candidates = Search().candidates()
     assert candidates[0] == SUBSAMPLED and len(set(candidates)) == 10

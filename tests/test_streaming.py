@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanlens.queries import loading_sql, marts_sql, streams_sql
-from loanlens.sources import schemas
+from loanlens.sources.schemas import MODEL_SCORES, TABLE_SCHEMAS
 from loanlens.sources.tables import read_table
 from loanlens.sources.versions import VersionedFolder
 from loanlens.streaming.arrears import BureauArrearsStream
@@ -15,10 +15,6 @@ from loanlens.streaming.installments import InstallmentFeatureStream
 from loanlens.streaming.monitor import ThresholdMonitor
 from tests.helpers import assert_same_table, run_sql
 
-SCHEMAS = schemas.SOURCE_SCHEMAS | {
-    "bureau_delivery_lines": schemas.DELIVERY_LINES,
-    "model_scores": schemas.MODEL_SCORES,
-}
 STREAMS = {
     "installments_payments": (InstallmentFeatureStream, marts_sql.INSTALLMENT_FEATURES),
     "bureau_balance": (BureauArrearsStream, streams_sql.BUREAU_ARREARS, "bureau"),
@@ -54,7 +50,7 @@ def test_a_resumed_stream_equals_the_batch_result(spark, awkward_dir, tmp_path,
         pq.write_table(rows[part::3], tmp_path / f"in/{part}.parquet")
 
     def run():
-        job.start(watch_folder(spark, f"{tmp_path}/in", SCHEMAS[table], 1)).awaitTermination()
+        job.start(watch_folder(spark, f"{tmp_path}/in", TABLE_SCHEMAS[table], 1)).awaitTermination()
 
     arrive(0)
     arrive(1)
@@ -72,10 +68,11 @@ def test_a_resumed_stream_equals_the_batch_result(spark, awkward_dir, tmp_path,
         assert_same_table(fates.select(expected.column_names).toArrow(), expected)
 
 
-@pytest.mark.parametrize(("rows", "batches"), [("true", 3), ("false", 1)])
-def test_a_replay_comes_in_several_batches(spark, tiny_dir, tmp_path, rows, batches):
-    scores = read_table(spark, tiny_dir, "model_scores").where(rows)
-    monitor = ThresholdMonitor(spark, str(tmp_path))
-    monitor.start(replay(scores, schemas.MODEL_SCORES)).awaitTermination()
-    assert VersionedFolder(spark, str(tmp_path)).count() == batches
-    assert monitor.result().isEmpty() == scores.isEmpty()
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_comes_in_several_batches(spark, tiny_dir, tmp_path, files):
+    read_table(spark, tiny_dir, "model_scores").repartition(files).write.parquet(f"{tmp_path}/in")
+    monitor = ThresholdMonitor(spark, f"{tmp_path}/out")
+    monitor.start(replay(spark, f"{tmp_path}/in", MODEL_SCORES)).awaitTermination()
+    assert VersionedFolder(spark, f"{tmp_path}/out").count() == 3
+    expected = run_sql(streams_sql.FIXED_THRESHOLD_POLICY, tiny_dir)
+    assert_same_table(monitor.result().toArrow(), expected)
