@@ -13,6 +13,10 @@ class AlreadyPublishedError(LoanlensError):
     """The output exists and the caller did not ask to replace it."""
 
 
+class ForeignOutputError(LoanlensError):
+    """The output was not left by this stream, so the stream cannot tell where to go on."""
+
+
 class DataCheckError(LoanlensError):
     """The data breaks a rule that later steps depend on."""
 

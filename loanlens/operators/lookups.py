@@ -57,6 +57,11 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
     return joined.drop("_salt", *twins.values())
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """A table of a few fixed-width columns, marked for broadcast if it has few enough rows."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def narrow_to(ids: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     """Each table cut down to the rows with one of the ``ids``, if those are few; else as it is.
 

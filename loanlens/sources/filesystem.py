@@ -1,10 +1,9 @@
-"""Small files and listings on any Hadoop-compatible file system. Nothing here deletes."""
+"""Small files on any Hadoop-compatible file system. Nothing here deletes."""
 
 from __future__ import annotations
 
 import json
 import posixpath
-import re
 import uuid
 from typing import Any
 
@@ -30,13 +29,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def count_files(spark: SparkSession, folder: str, suffix: str) -> int:
-    """How many names in a folder have the suffix; 0 if there is no such folder."""
-    literal = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
-    files, pattern = _locate(spark, f"{literal}/*{suffix}")
-    return len(files.globStatus(pattern) or ())
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears complete or not at all. An existing file is never replaced."""
     files, target = _locate(spark, path)
@@ -55,13 +47,18 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, json.dumps(document).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Load a document stored by :func:`write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     files, location = _locate(spark, path)
     if not files.exists(location):
         raise MissingInputError(f"{path} does not exist")
     stream = files.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Load a document stored by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens.sources.versions import VersionedFolder
+from loanlens.sources.versions import Version, VersionedFolder
 
 VERSION = "table_version"
 _DELETED = "is_deleted"
@@ -29,17 +29,24 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, delete_if: Column | None = None, **notes) -> None:
         """Publish ``rows`` (one per key) as a new version; those meeting ``delete_if`` leave."""
-        current = self.versions.current()
         with self.versions.publishing(overwrite=True) as draft:
-            deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-            changes = rows.withColumns({VERSION: F.lit(draft.number), _DELETED: deleted})
-            changes.write.parquet(f"{draft.path}/changes")
-            layers = [*(current.notes["layers"] if current else []), f"{draft.name}/changes"]
-            schema = changes.schema.jsonValue()
-            if len(layers) > self._max_layers:
-                self._resolve(layers, schema).write.parquet(f"{draft.path}/base")
-                layers = [f"{draft.name}/base"]
-            draft.notes.update(notes, layers=layers, schema=schema)
+            draft.notes.update(notes)
+            self.write_changes(rows, draft, delete_if)
+
+    def write_changes(
+        self, rows: DataFrame, draft: Version, delete_if: Column | None = None
+    ) -> None:
+        """Prepare an upsert in ``draft``, which the caller publishes."""
+        current = self.versions.current()
+        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
+        changes = rows.withColumns({VERSION: F.lit(draft.number), _DELETED: deleted})
+        changes.write.parquet(f"{draft.path}/changes")
+        layers = [*(current.notes["layers"] if current else []), f"{draft.name}/changes"]
+        schema = changes.schema.jsonValue()
+        if len(layers) > self._max_layers:
+            self._resolve(layers, schema).write.parquet(f"{draft.path}/base")
+            layers = [f"{draft.name}/base"]
+        draft.notes.update(layers=layers, schema=schema)
 
     def read(self) -> DataFrame:
         """The rows of the current version."""

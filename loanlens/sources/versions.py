@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -46,8 +47,18 @@ class VersionedFolder:
         return f"{self.root}/_published/{number:08d}.json"
 
     def count(self) -> int:
-        """How many versions have been published; also the number of the current one."""
-        return filesystem.count_files(self.spark, f"{self.root}/_published", ".json")
+        """How many versions have been published; also the number of the current one.
+
+        Numbers have no gaps, so a few probes find the last without listing them all.
+        """
+
+        def is_free(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._pointer(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
 
     def version(self, number: int) -> Version:
         """A published version, current or replaced."""

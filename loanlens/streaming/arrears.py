@@ -10,6 +10,7 @@ from loanlens.columns import ACCOUNT, APPLICANT
 from loanlens.operators.lookups import narrow_to
 from loanlens.operators.marts import bureau_balance_rollup
 from loanlens.sources.keyed_table import VERSION, KeyedTable
+from loanlens.sources.versions import Version
 from loanlens.streaming.batches import publish_batches
 
 # Each measure, the account-level measure that it comes from, and how two parts of it combine.
@@ -38,7 +39,7 @@ class BureauArrearsStream:
         """Start or resume the job. Months of an unknown account count for nobody."""
         return publish_batches(months, self._table.versions, self._add, every=every)
 
-    def _add(self, months: DataFrame) -> None:
+    def _add(self, months: DataFrame, draft: Version) -> None:
         (owners,) = narrow_to(months.select(ACCOUNT).distinct(), self._owners)
         accounts = bureau_balance_rollup(months).join(owners.distinct(), ACCOUNT)
         parts = accounts.select(APPLICANT, *[F.col(s).alias(m) for m, (s, _) in _MEASURES.items()])
@@ -46,7 +47,7 @@ class BureauArrearsStream:
             (stored,) = narrow_to(owners.select(APPLICANT), self.result())
             parts = parts.unionByName(stored.join(parts, APPLICANT, "left_semi"))
         combined = [combine(name).alias(name) for name, (_, combine) in _MEASURES.items()]
-        self._table.upsert(parts.groupBy(APPLICANT).agg(*combined))
+        self._table.write_changes(parts.groupBy(APPLICANT).agg(*combined), draft)
 
     def result(self) -> DataFrame:
         """The counts as of the latest batch."""

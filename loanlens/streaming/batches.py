@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loanlens.session import scratch_folder
-from loanlens.sources.versions import VersionedFolder
+from loanlens.errors import ForeignOutputError
+from loanlens.session import overridden, scratch_folder
+from loanlens.sources import filesystem
+from loanlens.sources.versions import Version, VersionedFolder
+
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def watch_folder(
@@ -36,44 +47,49 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3)
     return watch_folder(spark, path, schema, max(1, round(len(table.inputFiles()) / batches)))
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a query that first starts inside this block so many partitions of state, for good.
+def state_on_disk(spark: SparkSession, partitions: int) -> AbstractContextManager:
+    """Give a query that first starts inside this block so many RocksDB state stores, for good.
 
-    Each partition writes files on every batch, and adaptive execution cannot merge them, so the
+    Each store writes files on every batch, and adaptive execution cannot merge them, so the
     session's setting for large batch shuffles is rarely right.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    return overridden(spark, _ROCKSDB_STATE | {"spark.sql.shuffle.partitions": partitions})
 
 
 def publish_batches(
     stream: DataFrame,
     versions: VersionedFolder,
-    publish: Callable[[DataFrame], None],
+    write: Callable[[DataFrame, Version], None],
     output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that calls ``publish`` for each batch, which must publish one version.
+    """Start a query that has ``write`` fill a draft from each batch, and then publishes it.
 
-    Batch n then is version n + 1, so a batch that Spark replays after a stop is recognised and has
-    no second effect. The query runs at the interval ``every``, or else ends once it has caught up.
+    A version records the stream and the batch that made it. A batch that Spark replays after a
+    stop is thus recognised and has no second effect, while a stream that does not continue the
+    current version, for example after its checkpoint was lost, fails. The query runs at the
+    interval ``every``, or else ends once it has caught up.
     """
+    progress = f"{versions.root}/_stream"
 
     def once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < versions.count():
+        stream_id = filesystem.read_json(versions.spark, f"{progress}/metadata")["id"]
+        current = versions.current()
+        latest = current.notes.get("stream_batch") if current else [stream_id, -1]
+        if latest == [stream_id, batch_id]:
             batch.write.format("noop").mode("append").save()  # its state must still be committed
+        elif latest == [stream_id, batch_id - 1]:
+            with versions.publishing(overwrite=True) as draft:
+                draft.notes["stream_batch"] = [stream_id, batch_id]
+                write(batch, draft)
         else:
-            publish(batch)
+            raise ForeignOutputError(
+                f"batch {batch_id} of stream {stream_id} does not continue {versions.root}"
+            )
 
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{versions.root}/_stream")
+        .option("checkpointLocation", progress)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(once)
         .start()

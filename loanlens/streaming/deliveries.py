@@ -12,7 +12,7 @@ from loanlens.session import cached, in_parallel
 from loanlens.sources.deliveries import REJECT_REASONS, judge_lines
 from loanlens.sources.exports import write_table
 from loanlens.sources.tables import read_table
-from loanlens.sources.versions import VersionedFolder
+from loanlens.sources.versions import Version, VersionedFolder
 from loanlens.streaming.batches import appended_table, publish_batches
 
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))"
@@ -40,13 +40,13 @@ class DeliveryStream:
         """Start or resume the job."""
         return publish_batches(judge_lines(lines), self._versions, self._load, every=every)
 
-    def _load(self, judged: DataFrame) -> None:
+    def _load(self, judged: DataFrame, draft: Version) -> None:
         counts = daily_counts(judged)
         if self._versions.count():
             counts = counts.unionByName(self.result().drop("reject_rate"))
         totals = counts.groupBy("sent_day").agg(*[F.sum(c).alias(c) for c in counts.columns[1:]])
         totals = totals.selectExpr("*", "(line_count - accepted_count) / line_count AS reject_rate")
-        with cached(judged), self._versions.publishing(overwrite=True) as draft:
+        with cached(judged):
             in_parallel(
                 judged.sparkSession,
                 lambda: store_judged_lines(judged, draft.path),

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlens.columns import APPLICANT, LOAN
 from loanlens.operators.marts import installment_measures
 from loanlens.sources.keyed_table import VERSION, KeyedTable
-from loanlens.streaming.batches import publish_batches, state_partitions
+from loanlens.streaming.batches import publish_batches, state_on_disk
 
 _NUMBER = "num_instalment_number"
 _BITMAPS = 2  # of 64 instalment numbers each, counted from 0
@@ -49,7 +49,7 @@ def running_installment_features(payments: DataFrame) -> DataFrame:
 class InstallmentFeatureStream:
     """Upserts the applicants whose features a batch changed into a stored table.
 
-    The state grows with the number of loans, so large deployments should keep it in RocksDB. It is
+    The state grows with the number of loans, so it is kept in RocksDB, off the heap. It is
     cut into ``partitions`` at the first start, by default one for each core.
     """
 
@@ -60,8 +60,8 @@ class InstallmentFeatureStream:
     def start(self, payments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
         features, table = running_installment_features(payments), self._table
-        with state_partitions(payments.sparkSession, self._partitions):
-            return publish_batches(features, table.versions, table.upsert, "update", every)
+        with state_on_disk(payments.sparkSession, self._partitions):
+            return publish_batches(features, table.versions, table.write_changes, "update", every)
 
     def result(self) -> DataFrame:
         """The features as of the latest batch."""

@@ -13,8 +13,8 @@ from loanlens.operators.policy import THRESHOLDS, Economics, threshold_pools, th
 from loanlens.operators.scores import labelled_scores
 from loanlens.sources.exports import write_table
 from loanlens.sources.tables import read_table
-from loanlens.sources.versions import VersionedFolder
-from loanlens.streaming.batches import publish_batches, state_partitions
+from loanlens.sources.versions import Version, VersionedFolder
+from loanlens.streaming.batches import publish_batches, state_on_disk
 
 _STATE_PARTITIONS = 4
 
@@ -40,14 +40,13 @@ class ThresholdMonitor:
     def start(self, scores: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
         pools = threshold_pools(labelled_scores(scores), SCORE_SET, self._thresholds)
-        with state_partitions(scores.sparkSession, _STATE_PARTITIONS):
-            return publish_batches(pools, self._versions, self._publish, "complete", every)
+        with state_on_disk(scores.sparkSession, _STATE_PARTITIONS):
+            return publish_batches(pools, self._versions, self._write, "complete", every)
 
-    def _publish(self, pools: DataFrame) -> None:
+    def _write(self, pools: DataFrame, draft: Version) -> None:
         grid = array_literal(self._thresholds, "double")
-        with self._versions.publishing(overwrite=True) as draft:
-            table = threshold_table(pools, grid, SCORE_SET, self._economics)
-            write_table(table, f"{draft.path}/threshold_policy.parquet")
+        table = threshold_table(pools, grid, SCORE_SET, self._economics)
+        write_table(table, f"{draft.path}/threshold_policy.parquet")
 
     def result(self) -> DataFrame:
         """The policy table as of the latest batch."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.plans.scoring import Scorer
 from loanlens.sources.exports import write_table
-from loanlens.sources.versions import VersionedFolder
+from loanlens.sources.versions import Version, VersionedFolder
 from loanlens.streaming.batches import appended_table, publish_batches
 
 
@@ -22,9 +22,8 @@ class ApplicationScoringStream:
         """Start or resume the job. A batch with a score outside [0, 1] stops it, unpublished."""
         return publish_batches(applications, self._versions, self._decide, every=every)
 
-    def _decide(self, applications: DataFrame) -> None:
-        with self._versions.publishing(overwrite=True) as draft:
-            write_table(self._scorer.decide(applications), f"{draft.path}/decisions.parquet")
+    def _decide(self, applications: DataFrame, draft: Version) -> None:
+        write_table(self._scorer.decide(applications), f"{draft.path}/decisions.parquet")
 
     def result(self) -> DataFrame:
         """All scores and decisions so far."""
