@@ -9,10 +9,13 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
+MAX_PARTS = 3  # a gap is filled exactly by a single piece, a pair or a triple
+
 
 class Slots(NamedTuple):
     """Room for ``per_sequence`` pieces of one length, from ``offset`` on, in a run of sequences."""
@@ -33,7 +36,7 @@ class SumIndex:
         singles[list(self.counts)] = 1
         # _ways[k][total] is the number of ordered choices of k lengths with that total.
         self._ways = [np.eye(1, capacity + 1, dtype=np.int64)[0]]
-        for _ in range(3):
+        for _ in range(MAX_PARTS):
             self._ways.append(np.convolve(self._ways[-1], singles)[: capacity + 1])
 
     def consume(self, length: int, pieces: int) -> None:
@@ -50,9 +53,9 @@ class SumIndex:
             pairs -= 2 * shifted(singles, 1) + shifted(none, 2)
             triples -= 3 * shifted(pairs, 1) + 3 * shifted(singles, 2) + shifted(none, 3)
 
-    def complete(self, length: int, gap: int) -> Counter | None:
-        """A piece and up to three available ones that fill its gap: the fewest, the most even."""
-        for parts in range(len(self._ways)):
+    def complete(self, length: int, gap: int, max_parts: int = MAX_PARTS) -> Counter | None:
+        """A piece and available ones that fill its gap exactly: the fewest, and the most even."""
+        for parts in range(max_parts + 1):
             for others in self._choices(gap, parts, shortest=1):
                 needed = Counter([length, *others])
                 if all(self.counts[each] >= pieces for each, pieces in needed.items()):
@@ -76,19 +79,19 @@ class _Planner:
     def __init__(self, capacity: int):
         self.capacity = capacity
         self.slots: list[Slots] = []
-        self._sequences = 0
+        self.sequences = 0
         self._gaps: list[tuple[int, int, int]] = []  # gap, first sequence, sequences; ascending
 
     def _open(self, sequences: int) -> int:
-        self._sequences += sequences
-        return self._sequences - sequences
+        self.sequences += sequences
+        return self.sequences - sequences
 
-    def fill_exactly(self, counts: Counter, shortest_first_piece: int) -> Counter:
+    def fill_exactly(self, counts: Counter, shortest_first_piece: int, max_parts: int) -> Counter:
         """Make full sequences, starting from the longest pieces. Returns the pieces left over."""
         index, residual = SumIndex(counts, self.capacity), Counter()
         for length in range(self.capacity, shortest_first_piece - 1, -1):
             while index.counts[length]:
-                needed = index.complete(length, self.capacity - length)
+                needed = index.complete(length, self.capacity - length, max_parts)
                 if needed is None:
                     residual[length] = index.counts[length]
                     index.consume(length, residual[length])
@@ -128,10 +131,17 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Slots]:
     """Slots for all pieces, given their number by length: exact fills, then best fit for the rest.
 
     Pieces over half the capacity go through both steps first. Each needs a sequence of its own
-    anyway, so their gaps should be used up before shorter pieces open more.
+    anyway, so their gaps should be used up before shorter pieces open more. Where pieces are
+    scarce, pairs and triples can use up short ones that best fit later misses, so the plan is also
+    tried with smaller combinations, and the first of those with the fewest sequences is taken.
     """
-    planner, left = _Planner(capacity), Counter(counts)
-    for shortest_first_piece in (capacity // 2 + 1, 1):
-        left = planner.fill_exactly(left, shortest_first_piece)
-        left = planner.fit_best(left, shortest_first_piece)
-    return planner.slots
+
+    def planned(part_limits: tuple[int, int]) -> _Planner:
+        planner, left = _Planner(capacity), Counter(counts)
+        for shortest_first_piece, max_parts in zip((capacity // 2 + 1, 1), part_limits):
+            left = planner.fill_exactly(left, shortest_first_piece, max_parts)
+            left = planner.fit_best(left, shortest_first_piece)
+        return planner
+
+    plans = map(planned, product(range(MAX_PARTS, 0, -1), repeat=2))
+    return min(plans, key=lambda plan: plan.sequences).slots
