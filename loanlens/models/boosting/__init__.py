@@ -1,13 +1,6 @@
-"""Gradient-boosted trees as a series of Spark jobs, for any number of models at once.
+"""Gradient-boosted trees, grown and applied by MLlib's ``GBTClassifier``.
 
-MLlib's ``GBTClassifier`` has no leaf penalties, rejects missing values, cannot stop on AUC and
-cannot resume, and it runs one job per tree level and model. Here the rows are binned once
-(``binning``) and stay partitioned on the executors. Each pass (``passes``) is one map-reduce job:
-
-1. every block of rows emits histograms of its gradients (``row_blocks``);
-2. a shuffle adds those up by model and feature group and finds the best splits (``summaries``);
-3. only the splits come back, and extend the trees (``growth``).
-
-All models of a search or of a set of folds share the same passes. ``fitting`` is the entry point,
-and its results are the models of ``trees``.
+This package adds what credit models need around it: inputs with missing numbers and any number of
+levels (``inputs``), settings in their customary terms (``settings``), early stopping on the exact
+validation AUC (``fitting``), and a model that is saved together with its encoding (``trees``).
 """

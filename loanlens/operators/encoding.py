@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -23,7 +24,7 @@ INLINE_LEVELS = 256  # features with more levels than this are encoded by a join
 class Vocabulary:
     """The levels seen in training. ``levels`` stays a table, so there may be any number of them.
 
-    Within a feature, levels are sorted by code point and their ``code`` counts from 0.
+    Within a feature, a level's ``code`` counts from 0.
     """
 
     features: list[str]
@@ -31,10 +32,13 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, train: ModelInput) -> Vocabulary:
-        """Learn every level of every categorical feature; none is dropped, however rare."""
-        features = train.roles.categorical
-        seen = train.levels().distinct()
-        ranked = with_rank(seen, ["level"], by=["feature_index"], size="level_count")
+        """Learn every level, however rare, of every categorical feature, in code point order."""
+        return cls.ranked(train.roles.categorical, train.levels().distinct(), ["level"])
+
+    @classmethod
+    def ranked(cls, features: list[str], seen: DataFrame, order: Sequence[str]) -> Vocabulary:
+        """Number the levels along ``order``, given one row per ``feature_index`` and ``level``."""
+        ranked = with_rank(seen, order, by=["feature_index"], size="level_count")
         code = F.expr("int(rank - 1) AS code")
         columns = ["feature_index", feature_name(features), "level", code, "level_count"]
         return cls(features, ranked.select(columns))
@@ -79,13 +83,17 @@ class Vocabulary:
                 rows, codes[name] = rows.drop("_level"), F.coalesce(quoted(name), F.lit(UNSEEN))
         return rows.withColumns(codes)
 
-    def active_slots(self) -> Column:
-        """After :meth:`with_codes`: the row's slots, ascending. An unseen level has none."""
+    def feature_slots(self) -> Column:
+        """After :meth:`with_codes`: the slot of each feature's level, or null for an unseen one."""
         slots = [
             f"if({quoted(name)} = {UNSEEN}, NULL, {quoted(name)} + {first})"
             for name, first in zip(self.features, self._first_slots)
         ]
-        return F.array_compact(array_of(slots, "int"))
+        return array_of(slots, "int")
+
+    def active_slots(self) -> Column:
+        """After :meth:`with_codes`: the row's slots, ascending. An unseen level has none."""
+        return F.array_compact(self.feature_slots())
 
     def save(self, folder: str) -> None:
         """Store the levels, with their codes and slots, in a folder."""

@@ -64,35 +64,26 @@ def deciles(ids, scores):
     return np.maximum(-(-10 * rank // max(len(rank) - 1, 1)), 1)
 
 
-def boosted_log_odds(values, labels, settings):
-    """Classic greedy boosting on all rows and distinct values; NaN may go to either side."""
-
-    def shrunk(gradient):
-        return np.sign(gradient) * max(abs(gradient) - settings.l1_penalty, 0)
-
-    def merit(rows):
-        if weight[rows].sum() < settings.min_child_weight or rows.sum() < settings.min_leaf_rows:
-            return -np.inf
-        return shrunk(gradient[rows].sum()) ** 2 / (weight[rows].sum() + settings.l2_penalty)
+def boosted_log_odds(values, labels, rounds, parameters):
+    """Friedman's gradient boosting with greedy regression trees, on all rows and all values."""
 
     def leaves(rows, depth):
-        gains = [merit(rows & side) + merit(rows & ~side) for side in sides] if depth else [-np.inf]
-        if max(gains) - max(merit(rows), 0) <= settings.min_split_gain:
+        def gain(side):
+            parts = [rows & side, rows & ~side]
+            if min(part.sum() for part in parts) < parameters["minInstancesPerNode"]:
+                return -1
+            within = sum(part.sum() * residuals[part].var() for part in parts)
+            return residuals[rows].var() - within / rows.sum()
+
+        best = max(sides, key=gain)
+        if not depth or gain(best) <= parameters["minInfoGain"]:
             return [rows]
-        best = sides[int(np.argmax(gains))]
         return leaves(rows & best, depth - 1) + leaves(rows & ~best, depth - 1)
 
-    sides = [
-        (column <= cut) | (np.isnan(column) & with_missing)
-        for column in values.T
-        for cut in np.unique(column)
-        for with_missing in (True, False)
-    ]
-    log_odds = np.full(len(labels), logit(labels.mean()))
-    for _ in range(settings.max_rounds):
-        chance = sigmoid(log_odds)
-        gradient, weight = chance - labels, chance * (1 - chance)
-        for rows in leaves(np.ones(len(labels), bool), settings.max_depth):
-            step = shrunk(gradient[rows].sum()) / (weight[rows].sum() + settings.l2_penalty)
-            log_odds[rows] -= settings.learning_rate * step
+    sides = [column <= cut for column in values.T for cut in np.unique(column)]
+    log_odds, residuals, step = np.zeros(len(labels)), 2.0 * labels - 1, 1
+    for _ in range(rounds):
+        for rows in leaves(np.ones(len(labels), bool), parameters["maxDepth"]):
+            log_odds[rows] += 2 * step * residuals[rows].mean()
+        residuals, step = 4 * (labels - sigmoid(log_odds)), parameters["stepSize"]
     return log_odds
