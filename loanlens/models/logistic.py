@@ -2,37 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.columns import LABEL, SCORE
 from loanlens.errors import DataCheckError, TooLargeError
+from loanlens.functions.aggregates import named, or_zero
 from loanlens.functions.literals import array_literal
-from loanlens.functions.numeric import clipped_logit, sigmoid
-from loanlens.models.newton import NewtonSearch
+from loanlens.functions.numeric import sigmoid
+from loanlens.models.ridge import fit_ridge_logistic
 from loanlens.operators.encoding import Vocabulary
 from loanlens.operators.lookups import collect_bounded, small_frame
-from loanlens.operators.model_input import NUMERIC, FeatureRoles, ModelInput
+from loanlens.operators.model_input import FeatureRoles, ModelInput
 from loanlens.operators.numeric_preparation import NumericPreparation
-from loanlens.session import in_parallel, ship_package
+from loanlens.session import in_parallel
 from loanlens.sources import filesystem
 
 MAX_INPUTS = 1_000_000  # every input has a coefficient, and all of those go to every task
-# Up to this many inputs, tasks can afford to sum the curvature matrix. The fit then takes about
-# seven passes, where L-BFGS needs hundreds because credit features are so strongly correlated.
-MAX_NEWTON_INPUTS = 1_500
-_NEWTON_TOLERANCE = 1e-6
-_DENSE_ROWS = 1_000
-_LBFGS_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
@@ -67,71 +55,10 @@ class LogisticDesign:
         levels = sorted(collect_bounded(slots, MAX_INPUTS, "levels"))
         return self.numeric.names + [name for _, name in levels]
 
-    def with_slots(self, data: ModelInput) -> DataFrame:
-        """The rows with the ``slots`` of their levels in place of their categories."""
-        data.require_roles(self.roles)
-        slots = self.vocabulary.active_slots().alias("slots")
-        return self.vocabulary.with_codes(data).select(*data.other_columns, NUMERIC, slots)
-
-
-def _batch_sums(batch: pa.RecordBatch, numeric: NumericPreparation, weights: np.ndarray):
-    """A batch's log loss (line 0), gradient (line 1) and curvature (the other lines)."""
-    values = batch[NUMERIC].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-    slots, first_slot, labels = batch["slots"], len(numeric.columns), batch[LABEL].to_numpy()
-    inputs = np.zeros((len(batch), len(weights)))
-    inputs[:, :first_slot] = numeric.scale(values)
-    inputs[slots.value_parent_indices(), first_slot + slots.flatten().to_numpy()] = 1
-    inputs[:, -1] = 1
-    log_odds = inputs @ weights
-    softplus = np.logaddexp(0, log_odds)
-    chance = np.exp(log_odds - softplus)
-    loss, gradient = (softplus - labels * log_odds).sum(), (chance - labels) @ inputs
-    inputs *= np.sqrt(chance * (1 - chance))[:, None]
-    return np.vstack([np.full(len(weights), loss), gradient, inputs.T @ inputs])
-
-
-def _newton_sums(rows: DataFrame, numeric: NumericPreparation, weights: np.ndarray) -> tuple:
-    """Loss, gradient and curvature of all rows. The shuffle adds them up line by line."""
-    lines = np.arange(len(weights) + 2)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(lines), len(weights)))
-        for batch in batches:
-            for start in range(0, len(batch), _DENSE_ROWS):
-                sums += _batch_sums(batch.slice(start, _DENSE_ROWS), numeric, weights)
-        yield pa.record_batch({"line": lines, "sums": list(sums)})
-
-    parts = rows.mapInArrow(sum_partition, "line bigint, sums array<double>")
-    added = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
-    totals = parts.groupBy("line").agg(added).toArrow().sort_by("line")
-    loss, gradient, *curvature = totals["sums"].to_numpy()
-    return loss[0], gradient, np.array(curvature)
-
-
-def _fit_by_newton(rows: DataFrame, design: LogisticDesign, penalty: float) -> np.ndarray:
-    ship_package(rows.sparkSession)
-    start = np.r_[np.zeros(design.width), rows.agg(clipped_logit(F.avg(LABEL))).first()[0]]
-    search = NewtonSearch(start, np.r_[np.full(design.width, penalty), 0], _NEWTON_TOLERANCE)
-    while not search.done:
-        search.update(*_newton_sums(rows, design.numeric, search.weights))
-    return search.weights
-
-
-def _fit_by_lbfgs(rows: DataFrame, design: LogisticDesign, penalty: float) -> np.ndarray:
-    slot_names = [str(slot) for slot in range(design.vocabulary.slot_count)]
-    numbers = array_to_vector(design.numeric.scaled_values()).alias("numbers")
-    vectors = rows.select(LABEL, numbers, F.col("slots").cast("array<string>"))
-    if slot_names:
-        one_hot = CountVectorizerModel.from_vocabulary(slot_names, "slots", "hot")
-        vectors = one_hot.transform(vectors)
-    parts = ["numbers", "hot"] if slot_names else ["numbers"]
-    classifier = LogisticRegression(
-        labelCol=LABEL,
-        regParam=penalty / rows.count(),  # MLlib averages the loss
-        standardization=False,
-        maxIter=_LBFGS_ITERATIONS,
-    ).fit(VectorAssembler(inputCols=parts, outputCol="features").transform(vectors))
-    return np.r_[classifier.coefficients.toArray(), classifier.intercept]
+    def inputs(self, train: ModelInput) -> DataFrame:
+        """Each row's label, its scaled ``numbers`` and the ``slots`` of its levels."""
+        inputs = named(numbers=self.numeric.scaled_values(), slots=self.vocabulary.active_slots())
+        return self.vocabulary.with_codes(train).select(LABEL, *inputs)
 
 
 @dataclass(frozen=True)
@@ -152,24 +79,29 @@ class LogisticModel:
         if train.rows.isEmpty():
             raise DataCheckError("there are no labelled rows to fit on")
         design = LogisticDesign.fit(train)
-        rows = design.with_slots(train).select(LABEL, NUMERIC, "slots")
-        minimise = _fit_by_newton if design.width <= MAX_NEWTON_INPUTS else _fit_by_lbfgs
-        *weights, intercept = minimise(rows, design, penalty).tolist()
-        return cls(design, weights, intercept)
+        fitted = fit_ridge_logistic(design.inputs(train), design.vocabulary.slot_count, penalty)
+        return cls(design, *fitted)
 
     @property
     def roles(self) -> FeatureRoles:
         """The features that rows must have to be scored."""
         return self.design.roles
 
+    def feature_terms(self, data: ModelInput) -> DataFrame:
+        """The rows with ``terms``, what each feature adds to the log odds, in their place."""
+        data.require_roles(self.roles)
+        numeric, vocabulary = self.design.numeric, self.design.vocabulary
+        of_slots = array_literal(self.weights[len(numeric.columns) :], "double")
+        terms = F.concat(
+            numeric.weighted_terms(self.weights[: len(numeric.columns)]),
+            F.transform(vocabulary.feature_slots(), lambda slot: or_zero(of_slots[slot])),
+        )
+        return vocabulary.with_codes(data).select(*data.other_columns, terms.alias("terms"))
+
     def score(self, data: ModelInput) -> DataFrame:
         """The rows with ``predicted_probability`` in place of their features."""
-        first_slot = len(self.design.numeric.columns)
-        of_numbers = self.design.numeric.weighted_sum(self.weights[:first_slot]) + self.intercept
-        of_slots = array_literal(self.weights[first_slot:], "double")
-        log_odds = F.aggregate("slots", of_numbers, lambda so_far, slot: so_far + of_slots[slot])
-        rows = self.design.with_slots(data)
-        return rows.select(*data.other_columns, sigmoid(log_odds).alias(SCORE))
+        log_odds = F.aggregate("terms", F.lit(self.intercept), lambda so_far, term: so_far + term)
+        return self.feature_terms(data).withColumn(SCORE, sigmoid(log_odds)).drop("terms")
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per input, ranked by the size of its coefficient; the intercept has none."""

@@ -7,7 +7,6 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,30 +73,20 @@ class NumericPreparation:
 
         return F.transform(steps, scale)
 
-    def scale(self, values: np.ndarray) -> np.ndarray:
-        """:meth:`scaled_values` for a (rows, features) array in a task, with NaN for null."""
-        fills, means, scales = np.array(
-            [(c.fill_value, c.mean_value, c.scale_value) for c in self.columns], float
-        ).reshape(-1, 3).T
-        values = values[:, [column.source_index for column in self.columns]]
-        missing = np.isnan(values)
-        prepared = np.where(np.isnan(fills), missing, np.where(missing, fills, values))
-        return (prepared - means) / scales
-
-    def weighted_sum(self, weights: Sequence[float]) -> Column:
-        """The product of :meth:`scaled_values` with weights, folded into one term per feature."""
-        terms, constant = defaultdict(lambda: {"slope": 0.0, "if_missing": 0.0}), 0.0
+    def weighted_terms(self, weights: Sequence[float]) -> Column:
+        """The products of :meth:`scaled_values` with weights, folded into one term per feature."""
+        terms = defaultdict(lambda: {"slope": 0.0, "if_missing": 0.0, "mean": 0.0})
         for column, weight in zip(self.columns, weights, strict=True):
             term, slope = terms[column.source_index], weight / column.scale_value
-            constant -= slope * column.mean_value
+            term["mean"] += slope * column.mean_value
             term["if_missing"] += slope * (1 if column.fill_value is None else column.fill_value)
             term["slope"] += 0 if column.fill_value is None else slope
-        products = F.zip_with(
-            NUMERIC,
-            array_literal(terms.values(), "struct<slope: double, if_missing: double>"),
-            lambda value, term: F.coalesce(value * term["slope"], term["if_missing"]),
-        )
-        return F.aggregate(products, F.lit(constant), lambda so_far, product: so_far + product)
+
+        def weighted(value: Column, term: Column) -> Column:
+            return F.coalesce(value * term["slope"], term["if_missing"]) - term["mean"]
+
+        kind = "struct<slope: double, if_missing: double, mean: double>"
+        return F.zip_with(NUMERIC, array_literal(terms.values(), kind), weighted)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The learned values, one row per prepared column."""
