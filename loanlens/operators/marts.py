@@ -8,16 +8,17 @@ a very large applicant, such as a pooled dealer account.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.columns import ACCOUNT, APPLICANT, LOAN
 from loanlens.functions import repayment
 from loanlens.functions.aggregates import named, or_zero, share, total
 from loanlens.functions.numeric import safe_ratio
-from loanlens.operators.key_rules import distinct_keys
 from loanlens.operators.lookups import skew_join
 
+INSTALMENT = "num_instalment_number"
+
 
 def _rows_with(column: str, value: str) -> Column:
     return F.count_if(F.col(column) == value)
@@ -108,26 +109,48 @@ def bureau_features(accounts: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def previous_application_features(applications: DataFrame) -> DataFrame:
-    """Decisions, products, amounts and terms of earlier applications to this lender."""
+    """Decisions, products, amounts and terms of earlier applications to this lender.
+
+    A second ``count_distinct`` would make Spark triple the rows. They are summed by contract type
+    and portfolio first instead, and each portfolio is then counted at its first such sum.
+    """
+    amounts = {
+        "days": "days_decision",
+        "asked": "amt_application",
+        "credit": "amt_credit",
+        "annuity": "amt_annuity",
+        "term": "cnt_payment",
+        "ratio": safe_ratio("amt_credit", "amt_application"),
+    }
+    statuses = ("Approved", "Refused", "Canceled")
+    sums = applications.groupBy(APPLICANT, "name_contract_type", "name_portfolio").agg(
+        *named(rows=F.count("*"), latest=F.max("days_decision")),
+        *[_rows_with("name_contract_status", status).alias(status) for status in statuses],
+        *named("sum_", **{name: F.sum(value) for name, value in amounts.items()}),
+        *named("count_", **{name: F.count(value) for name, value in amounts.items()}),
+    )
+
+    def mean(name: str) -> Column:
+        return safe_ratio(F.sum(f"sum_{name}"), F.sum(f"count_{name}"))
+
     features = named(
         "previous_",
-        application_count=F.count("*"),
-        approved_count=_rows_with("name_contract_status", "Approved"),
-        refused_count=_rows_with("name_contract_status", "Refused"),
-        canceled_count=_rows_with("name_contract_status", "Canceled"),
+        application_count=F.sum("rows"),
+        **{f"{status.lower()}_count": F.sum(status) for status in statuses},
         contract_type_count=F.count_distinct("name_contract_type"),
-        portfolio_count=F.count_distinct("name_portfolio"),
-        avg_decision_days=F.avg("days_decision"),
-        most_recent_decision_days=F.max("days_decision"),
-        avg_application_amount=F.avg("amt_application"),
-        total_application_amount=total("amt_application"),
-        avg_credit_amount=F.avg("amt_credit"),
-        total_credit_amount=total("amt_credit"),
-        avg_annuity=F.avg("amt_annuity"),
-        avg_payment_count=F.avg("cnt_payment"),
-        avg_credit_to_application=F.avg(safe_ratio("amt_credit", "amt_application")),
+        portfolio_count=F.count(F.nullif("name_portfolio", "portfolio_before")),
+        avg_decision_days=mean("days"),
+        most_recent_decision_days=F.max("latest"),
+        avg_application_amount=mean("asked"),
+        total_application_amount=total("sum_asked"),
+        avg_credit_amount=mean("credit"),
+        total_credit_amount=total("sum_credit"),
+        avg_annuity=mean("annuity"),
+        avg_payment_count=mean("term"),
+        avg_credit_to_application=mean("ratio"),
     )
-    return applications.groupBy(APPLICANT).agg(*features)
+    before = F.lag("name_portfolio").over(Window.partitionBy(APPLICANT).orderBy("name_portfolio"))
+    return sums.withColumn("portfolio_before", before).groupBy(APPLICANT).agg(*features)
 
 
 def pos_cash_features(months: DataFrame) -> DataFrame:
@@ -169,16 +192,23 @@ def payment_gaps(payments: DataFrame) -> DataFrame:
         is_late=repayment.is_late(),
         is_short=repayment.is_short(),
     )
-    judged = payments.select(APPLICANT, LOAN, "num_instalment_number", *gaps)
+    judged = payments.select(APPLICANT, LOAN, INSTALMENT, *gaps)
     return judged.where("is_late OR shortfall > 0")
 
 
-def installment_measures(records: Column, contracts: Column, numbers: Column) -> list[Column]:
-    """The instalment features, given aggregates that count records, loans and instalment numbers.
+def instalment_numbers(word: Column) -> Column:
+    """An aggregate that counts the distinct instalment numbers among the 64 of a bitmap word."""
+    bit = F.expr(f"shiftleft(1L, int({INSTALMENT} & 63))")
+    return F.bit_count(F.bit_or(F.when(F.shiftright(INSTALMENT, 6) == word, bit).otherwise(0)))
+
+
+def installment_measures(contracts: Column, numbers: Column) -> list[Column]:
+    """The instalment features, given aggregates that count the loans and the instalment numbers.
 
     The batch job and the stream count distinct values differently and share everything else. An
     unpaid instalment adds to the shortfall but is neither late nor short.
     """
+    records = F.count("*")
     return named(
         "installment_",
         record_count=records,
@@ -198,13 +228,13 @@ def installment_features(payments: DataFrame) -> DataFrame:
     """Scheduled against actual payments: shortfall, payment ratio and lateness.
 
     A second ``count_distinct`` would make Spark triple the rows of the largest table. Instalment
-    numbers are counted apart instead, from two columns, and both results share one partitioning.
+    numbers are bits of a bitmap instead. Every record counts in word 0, which holds the usual
+    numbers; the rare record beyond it is repeated to set its bit in its own word.
     """
-    measures = installment_measures(F.count("*"), F.count_distinct(LOAN), numbers=F.lit(None))
-    return (
-        payments.groupBy(APPLICANT)
-        .agg(*measures)
-        .join(distinct_keys(payments, ["num_instalment_number"], [APPLICANT]), APPLICANT, "left")
-        .withColumn("installment_number_count", F.col("distinct_keys"))
-        .drop("distinct_keys")
-    )
+    word, own_word = F.col("word"), F.shiftright(INSTALMENT, 6)
+    words = F.when(own_word != 0, F.array(F.lit(0), own_word)).otherwise(F.array(F.lit(0)))
+    measures = installment_measures(F.count_distinct(LOAN), instalment_numbers(word))
+    per_word = payments.withColumn("word", F.explode(words)).groupBy(APPLICANT, word).agg(*measures)
+    features = {name: F.max(F.when(word == 0, F.col(name))) for name in per_word.columns[2:]}
+    features["installment_number_count"] = F.sum("installment_number_count")
+    return per_word.groupBy(APPLICANT).agg(*named(**features))

@@ -2,55 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.columns import APPLICANT, LOAN
-from loanlens.operators.marts import installment_measures
+from loanlens.functions.aggregates import named, total
+from loanlens.operators.lookups import narrow_to
+from loanlens.operators.marts import INSTALMENT, installment_measures, instalment_numbers
+from loanlens.session import cached
 from loanlens.sources.keyed_table import VERSION, KeyedTable
+from loanlens.sources.versions import Version
 from loanlens.streaming.batches import publish_batches, state_on_disk
 
-_NUMBER = "num_instalment_number"
 _BITMAPS = 2  # of 64 instalment numbers each, counted from 0
+_LOANS, _NUMBERS = "installment_contract_count", "installment_number_count"
+_RARE_NUMBERS = "rare_number_count"
 
 
-def running_installment_features(payments: DataFrame) -> DataFrame:
-    """The instalment features of a stream, equal to those of all its rows taken as a batch.
+def running_state(payments: DataFrame) -> DataFrame:
+    """The state of the stream: by ``kind``, each applicant's 'totals', 'loan's and 'rare number's.
 
     Streams cannot count distinct values, and a set per applicant would grow without bound for a
     large one. So the usual instalment numbers are bits of fixed bitmaps, while each loan and each
-    other number is a state row of its own, of which only the first sighting is counted. Payments
-    may be years late, so no watermark expires anything.
+    other number is a state row of its own, which ``is_new`` in the batch that first brings it.
+    Payments may be years late, so no watermark expires anything.
     """
-
-    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    values = payments.unpivot(APPLICANT, [LOAN, _NUMBER], "kind", "value").dropna(subset="value")
-    values = values.where(f"kind = '{LOAN}' OR value NOT BETWEEN 0 AND {64 * _BITMAPS - 1}")
-    # Deduplication has no map-side step of its own; this one keeps repeats out of its shuffle.
-    first_sightings = values.mapInArrow(distinct_in_batch, values.schema).dropDuplicates()
-    events = payments.withColumn("kind", F.lit("record")).unionByName(
-        first_sightings.drop("value"), allowMissingColumns=True
+    usual = f"{INSTALMENT} BETWEEN 0 AND {64 * _BITMAPS - 1}"
+    kinds = f"if(NOT {usual}, array('totals', 'loan', 'rare number'), array('totals', 'loan'))"
+    value = f"CASE kind WHEN 'loan' THEN {LOAN} WHEN 'rare number' THEN {INSTALMENT} ELSE 0 END"
+    numbers = sum(instalment_numbers(F.lit(word)) for word in range(_BITMAPS))
+    return (
+        payments.selectExpr("*", "current_timestamp() AS batch_time", f"explode({kinds}) AS kind")
+        .groupBy(APPLICANT, "kind", F.expr(value).alias("value"))
+        .agg(
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.struct(*installment_measures(F.lit(0), numbers)).alias("totals"),
+        )
     )
-    records, loans, numbers = (F.count_if(F.col("kind") == k) for k in ("record", LOAN, _NUMBER))
-    for word in range(_BITMAPS):
-        bit = f"if(shiftright({_NUMBER}, 6) = {word}, shiftleft(1L, int({_NUMBER} & 63)), 0)"
-        numbers += F.expr(f"bit_count(bit_or({bit}))")
-    return events.groupBy(APPLICANT).agg(*installment_measures(records, loans, numbers))
 
 
 class InstallmentFeatureStream:
     """Upserts the applicants whose features a batch changed into a stored table.
 
-    The state grows with the number of loans, so it is kept in RocksDB, off the heap. It is
-    cut into ``partitions`` at the first start, by default one for each core.
+    The state grows with the number of loans, so it is kept in RocksDB, off the heap. It is cut
+    into ``partitions`` at the first start, by default one for each core.
     """
 
     def __init__(self, spark: SparkSession, root: str, partitions: int | None = None):
@@ -59,10 +55,31 @@ class InstallmentFeatureStream:
 
     def start(self, payments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        features, table = running_installment_features(payments), self._table
+        state = running_state(payments)
         with state_on_disk(payments.sparkSession, self._partitions):
-            return publish_batches(features, table.versions, table.write_changes, "update", every)
+            return publish_batches(state, self._table.versions, self._upsert, "update", every)
+
+    def _upsert(self, changed: DataFrame, draft: Version) -> None:
+        """Take the running totals as they are, and add the new values to the stored counts."""
+        with cached(changed):
+            parts = changed.selectExpr(
+                APPLICANT,
+                "if(kind = 'totals', totals, NULL) AS totals",
+                f"bigint(is_new AND kind = 'loan' AND value IS NOT NULL) AS {_LOANS}",
+                f"bigint(is_new AND kind = 'rare number') AS {_RARE_NUMBERS}",
+            )
+            if self._table.versions.count():
+                applicants = changed.where("kind = 'totals'").select(APPLICANT)
+                (stored,) = narrow_to(applicants, self._table.read())
+                stored = stored.join(applicants, APPLICANT, "left_semi")
+                counts = stored.select(APPLICANT, _LOANS, _RARE_NUMBERS)
+                parts = parts.unionByName(counts, allowMissingColumns=True)
+            names = changed.schema["totals"].dataType.names
+            features = {name: F.max(f"totals.{name}") for name in names}
+            features |= {name: total(name) for name in (_LOANS, _RARE_NUMBERS)}
+            features[_NUMBERS] += features[_RARE_NUMBERS]
+            self._table.write_changes(parts.groupBy(APPLICANT).agg(*named(**features)), draft)
 
     def result(self) -> DataFrame:
         """The features as of the latest batch."""
-        return self._table.read().drop(VERSION)
+        return self._table.read().drop(VERSION, _RARE_NUMBERS)
