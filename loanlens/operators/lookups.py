@@ -37,19 +37,28 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _hot_values(rows: DataFrame, key: Column) -> list:
+    """The values that a sample shows to have very many rows. Joins are exact whatever it says."""
+    sampled = rows.select(key.alias("key")).dropna().sample(_HOT_SIGHTINGS / HOT_KEY_ROWS, seed=0)
+    frequent = sampled.groupBy("key").count().where(F.col("count") >= _HOT_SIGHTINGS)
+    return [row.key for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+
+
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` to ``rows`` on keys that may all be hot, such as model names or categories.
 
-    A lookup that proves small is broadcast. A larger one is joined on a salted key, which spreads
-    the rows of any one key over many tasks. Null keys match each other. ``how`` is ``inner`` or
-    ``left``.
+    A lookup that proves small is broadcast. With a larger one, the rows of the hot keys are spread
+    over many tasks by a salt, and only their partners are copied. Null keys match each other.
+    ``how`` is ``inner`` or ``left``.
     """
     fetched = lookup.limit(BROADCAST_ROWS + 1).toArrow()
     if fetched.num_rows <= BROADCAST_ROWS and fetched.nbytes <= BROADCAST_BYTES:
         lookup = F.broadcast(rows.sparkSession.createDataFrame(fetched, lookup.schema))
     else:
-        rows = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        key = F.xxhash64(F.lit(0), *[F.col(name).cast("string") for name in on])
+        salts = F.when(key.isin(_hot_values(rows, key)), SALTS).otherwise(1)
+        rows = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         on = [*on, "_salt"]
     twins = {key: f"_lookup_{key}" for key in on}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
@@ -79,9 +88,7 @@ def skew_join(rows: DataFrame, unique: DataFrame, key: str, how: str) -> DataFra
     one per key, by broadcast. All other rows take the usual join, so the result is exact whatever
     the sample says. ``how`` is ``inner``, ``left`` or ``left_semi``.
     """
-    sampled = rows.select(key).dropna().sample(_HOT_SIGHTINGS / HOT_KEY_ROWS, seed=0)
-    frequent = sampled.groupBy(key).count().where(F.col("count") >= _HOT_SIGHTINGS)
-    hot_keys = [row[key] for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    hot_keys = _hot_values(rows, F.col(key))
     if not hot_keys:
         return rows.join(unique, key, how)
     is_hot = F.col(key).isin(hot_keys)

@@ -18,7 +18,7 @@ from loanlens.columns import LABEL, SCORE
 from loanlens.functions.aggregates import named, or_zero
 from loanlens.functions.numeric import clip, safe_ratio
 from loanlens.operators.ordering import with_running_totals
-from loanlens.operators.scores import ranked_outcomes, risk_decile
+from loanlens.operators.scores import Ranked, ranked_outcomes, risk_decile
 from loanlens.session import in_parallel
 
 
@@ -158,7 +158,7 @@ def confusion_metrics(
     )
 
 
-def risk_deciles(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def risk_deciles(scores: DataFrame | Ranked, by: Sequence[str] = ()) -> DataFrame:
     """Predicted and observed risk in ten groups of equal size; decile 1 is the riskiest."""
     deciles = (
         ranked_outcomes(scores, by)

@@ -21,7 +21,7 @@ from loanlens.functions.literals import array_literal
 from loanlens.functions.numeric import safe_ratio
 from loanlens.operators.lookups import attach
 from loanlens.operators.metrics import score_metrics
-from loanlens.operators.scores import POPULATION, RANK, ranked_outcomes
+from loanlens.operators.scores import POPULATION, RANK, Ranked, ranked_outcomes
 
 # The probability cut-offs and rejection shares that are back-tested by default.
 THRESHOLDS = (0.02, 0.03, 0.04, 0.05, 0.06, 0.07, 0.08, 0.10, 0.12, 0.15, 0.20, 0.25, 0.30, 0.50)
@@ -130,17 +130,24 @@ def threshold_policy(
     thresholds: Sequence[float] = THRESHOLDS,
     economics: Economics = Economics(),
     add_ks_threshold: bool = True,
+    measured: DataFrame | None = None,
 ) -> DataFrame:
-    """Back-test rejecting scores from each threshold up, and by default from the KS threshold."""
+    """Back-test rejecting scores from each threshold up, and by default from the KS threshold.
+
+    A caller that has the groups' score metrics can pass them as ``measured`` to save a sort.
+    """
     grid, keys = array_literal(thresholds, "double"), list(by)
     if add_ks_threshold:
-        scores = attach(scores, score_metrics(scores, by).select(*by, "ks_threshold"), by)
+        measured = score_metrics(scores, by) if measured is None else measured
+        scores = attach(scores, measured.select(*by, "ks_threshold"), by)
         grid = F.array_append(grid, F.col("ks_threshold"))
         keys += ["ks_threshold", (F.col(SCORE) >= F.col("ks_threshold")).alias("reaches_ks")]
     return threshold_table(threshold_pools(scores, keys, thresholds), grid, by, economics)
 
 
-def _capacity_pools(scores: DataFrame, by: Sequence[str], shares: Sequence[float]) -> DataFrame:
+def _capacity_pools(
+    scores: DataFrame | Ranked, by: Sequence[str], shares: Sequence[float]
+) -> DataFrame:
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError("rejection shares must lie within [0, 1]")
     stretch = _stretch([f"{RANK} <= ceil({POPULATION} * double('{share}'))" for share in shares])
@@ -148,7 +155,7 @@ def _capacity_pools(scores: DataFrame, by: Sequence[str], shares: Sequence[float
 
 
 def capacity_policy(
-    scores: DataFrame,
+    scores: DataFrame | Ranked,
     by: Sequence[str] = (),
     shares: Sequence[float] = REJECTION_SHARES,
     economics: Economics = Economics(),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,8 +61,17 @@ def with_risk_rank(scores: DataFrame, by: Sequence[str] = (), score: str = SCORE
     return with_rank(scores, [F.desc(score), APPLICANT], by, rank=RANK, size=POPULATION)
 
 
-def ranked_outcomes(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+@dataclass(frozen=True)
+class Ranked:
+    """Whole groups of scores that already have their ranks, so that reports can share one sort."""
+
+    rows: DataFrame
+
+
+def ranked_outcomes(scores: DataFrame | Ranked, by: Sequence[str] = ()) -> DataFrame:
     """:func:`with_risk_rank` on just the id, label and score, so that nothing else is sorted."""
+    if isinstance(scores, Ranked):
+        return scores.rows.select(*by, APPLICANT, LABEL, SCORE, RANK, POPULATION)
     return with_risk_rank(scores.select(*by, APPLICANT, LABEL, SCORE), by)
 
 

@@ -15,13 +15,21 @@ from loanlens.functions.aggregates import named
 from loanlens.models.calibration import Calibration, by_method, choose_calibration
 from loanlens.operators import bands, metrics, policy
 from loanlens.operators.policy import Economics
-from loanlens.operators.scores import in_cohort, labelled_scores, valid_scores
+from loanlens.operators.scores import (
+    Ranked,
+    in_cohort,
+    labelled_scores,
+    ranked_outcomes,
+    valid_scores,
+)
 from loanlens.operators.splits import SEED
-from loanlens.session import in_parallel
+from loanlens.session import checkpoint, in_parallel
 from loanlens.sources.exports import write_report, write_table
 from loanlens.sources.versions import VersionedFolder
 
 _PER_MODEL = [MODEL]
+_PER_METHOD = [MODEL, "selected_method", "method"]
+_IS_CHOSEN = "method = selected_method"
 
 
 def usable_cohort(scores: DataFrame, cohort: str) -> DataFrame:
@@ -42,14 +50,12 @@ def calibrate_test_scores(calibration: Calibration, scores: DataFrame) -> DataFr
 
 
 def _run_records(
-    calibration: Calibration, selection: DataFrame, holdout: DataFrame, assumptions: dict
+    calibration: Calibration, selection: DataFrame, measured: DataFrame, assumptions: dict
 ) -> DataFrame:
     def nested(table: DataFrame, name: str) -> DataFrame:
         three_methods = F.collect_list(F.struct(*table.drop(MODEL).columns))
         return table.groupBy(MODEL).agg(F.sort_array(three_methods).alias(name))
 
-    variants = valid_scores(by_method(holdout, _PER_MODEL))
-    measured = metrics.validation_metrics(variants, [MODEL, "method"])
     stated = F.struct(*named(**{name: F.lit(value) for name, value in assumptions.items()}))
     return (
         nested(measured, "holdout_metrics")
@@ -77,7 +83,14 @@ def calibrate_and_back_test(
         calibration, selection = choose_calibration(development, _PER_MODEL, seed)
         holdout = calibration.apply(usable_cohort(scores, "holdout"))
         holdout = write_table(holdout, f"{draft.path}/holdout_scores.parquet")
-        chosen = holdout.withColumnRenamed("selected_probability", SCORE)
+        # All reports share one ranking of the applicants and one of the distinct scores.
+        variants = valid_scores(by_method(holdout, _PER_METHOD[:-1]))
+        ranked, measured = in_parallel(
+            output.spark,
+            lambda: ranked_outcomes(variants, _PER_METHOD),
+            lambda: checkpoint(metrics.score_metrics(variants, _PER_METHOD)),
+        )
+        chosen = Ranked(ranked.where(_IS_CHOSEN))
 
         def back_test(name: str, build: Callable[..., DataFrame], order: str) -> None:
             table = write_table(build(chosen, _PER_MODEL), f"{draft.path}/{name}.parquet")
@@ -89,10 +102,16 @@ def calibrate_and_back_test(
 
         def record() -> None:
             assumptions = {**asdict(economics), "exposure": 1.0, "seed": seed}
-            records = _run_records(calibration, selection, holdout, assumptions)
+            deciles = metrics.risk_deciles(Ranked(ranked), _PER_METHOD)
+            both = measured.join(metrics.decile_summary(deciles, _PER_METHOD), _PER_METHOD)
+            both = both.drop("selected_method")
+            records = _run_records(calibration, selection, both, assumptions)
             records.write.json(f"{draft.path}/run.json")
 
-        thresholds = partial(policy.threshold_policy, economics=economics)
+        def thresholds(scores: Ranked, by: list[str]) -> DataFrame:
+            known = measured.where(_IS_CHOSEN)
+            return policy.threshold_policy(scores.rows, by, economics=economics, measured=known)
+
         capacities = partial(policy.capacity_policy, economics=economics)
         in_parallel(
             output.spark,

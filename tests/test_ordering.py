@@ -25,6 +25,7 @@ def either_join(request, monkeypatch):
     monkeypatch.setattr(ordering, "BLOCK_BITS", 4)
     if request.param == "salted":
         monkeypatch.setattr(lookups, "BROADCAST_ROWS", 1)
+        monkeypatch.setattr(lookups, "HOT_KEY_ROWS", 60)
 
 
 @pytest.mark.usefixtures("either_join")
