@@ -78,10 +78,10 @@ def orphan_history_keys(tables: Tables) -> DataFrame:
     return violating_keys(tables, rules).toDF("child_table", "parent_key", "orphan_rows")
 
 
-def repeated_applicants(rows: DataFrame) -> list[int | None]:
-    """The first few ids that occur more than once, for an error or a log message."""
+def repeated_applicants(rows: DataFrame) -> DataFrame:
+    """Every id that occurs more than once, with its number of ``surplus_rows``."""
     repeated = violating_keys({"rows": rows}, [_no_repeated_applicant("rows")])
-    return [row.key_value for row in repeated.orderBy("key_value").take(_FAILURES_SHOWN)]
+    return repeated.drop("check_name").toDF(APPLICANT, "surplus_rows")
 
 
 def build_gate_checks(
@@ -169,4 +169,5 @@ def failures(checks: DataFrame) -> list[dict]:
 def require_passed(checks: DataFrame, subject: str) -> None:
     """Fail unless every row of a check table has ``passed``."""
     if failed := failures(checks):
-        raise DataCheckError(f"{subject} failed: {failed}")
+        count = checks.where("NOT passed").count()
+        raise DataCheckError(f"{subject} failed in {count:,} case(s), first: {failed}")

@@ -100,12 +100,27 @@ def test_only_sound_models_get_a_submission(spark, tmp_path):
     failures = export_submissions(scores, 2, f"{tmp_path}/some")
 
     assert sorted(failure["model_name"] for failure in failures) == ["broken", "short", "twice"]
-    assert [path.name for path in tmp_path.glob("some/model=*")] == ["model=sound"]
-    assert {"SK_ID_CURR": "1", "TARGET": str(1 / 3)} in csv_rows(tmp_path / "some/model=sound")
+    (only_folder,) = tmp_path.glob("some/files/model=*")
+    assert {"SK_ID_CURR": "1", "TARGET": str(1 / 3)} in csv_rows(only_folder)
     assert len(export_submissions(scores, 3, f"{tmp_path}/none")) == 4
     assert read_submissions(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_any_model_name_survives_the_export(spark, tmp_path):
+    names = ["", " ", "a", "A", "../x=%2F", "信用评分模型" * 20, "m" * 5_000]
+    scores = small_frame(spark, [(1, name, "test", None, 0.5) for name in names], MODEL_SCORES)
+    assert export_submissions(scores, 1, str(tmp_path)) == []
+    found = read_submissions(spark, str(tmp_path)).collect()
+    assert sorted(found) == [(name, 1, 0.5) for name in sorted(names)]
+
+
+def test_versions_are_counted_at_any_length(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for published in range(10):
+        assert folder.count() == published
+        folder.publish(folder.draft(overwrite=True))
+
+
 def test_reports_are_sorted_and_empty_ones_are_not_written(spark, tmp_path):
     table = small_frame(spark, [(1, ' "é", '), (3, None), (2, "x")], "n int, text string")
     write_report(table, f"{tmp_path}/full", [F.desc("n")])
