@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from loanlens.columns import APPLICANT, SCORE
 from loanlens.models.boosting.trees import BoostedModel
 from loanlens.models.logistic import LogisticModel
 from loanlens.operators.lookups import narrow_to
-from loanlens.operators.matrix import HISTORY_MARTS, with_history_features
+from loanlens.operators.matrix import HISTORY_MARTS, Tables, with_history_features
 from loanlens.operators.model_input import clean_features
 from loanlens.operators.policy import DECISION_THRESHOLD, decision
 from loanlens.operators.scores import is_probability
@@ -21,23 +21,27 @@ from loanlens.plans.workspace import Workspace
 
 @dataclass(frozen=True)
 class Scorer:
-    """A model, the applicant-level marts that feed it, and the score from which to reject."""
+    """A model, the applicant-level marts that feed it, and the score from which to reject.
+
+    The marts are looked up for every set of applications, so a long-running job sees new versions.
+    """
 
     model: LogisticModel | BoostedModel
-    marts: Sequence[DataFrame]
+    current_marts: Callable[[], Tables]
     threshold: float = DECISION_THRESHOLD
 
     @classmethod
     def from_workspace(cls, workspace: Workspace, model: str) -> Scorer:
-        """A workspace's current version of a model, with its current warehouse's marts."""
+        """A workspace's current version of a model, with its marts as of the latest delivery."""
         kind = LogisticModel if model == "logistic" else BoostedModel
-        marts = workspace.layer("mart")
         loaded = kind.load(workspace.spark, workspace.model_folder(model))
-        return cls(loaded, [marts[name] for name in HISTORY_MARTS])
+        return cls(loaded, lambda: workspace.current("mart"))
 
     def decide(self, applications: DataFrame) -> DataFrame:
         """Each application's score and ``decision``. A score outside [0, 1] fails the job."""
-        relevant = narrow_to(applications.select(APPLICANT), *self.marts)
+        marts = self.current_marts()
+        histories = [marts[name] for name in HISTORY_MARTS]
+        relevant = narrow_to(applications.select(APPLICANT), *histories)
         features = with_history_features(applications, relevant)
         checked = F.when(is_probability(), F.col(SCORE)).otherwise(F.raise_error("invalid score"))
         return self.model.score(clean_features(features, self.model.roles)).select(

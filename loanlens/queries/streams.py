@@ -56,11 +56,11 @@ def stream_threshold_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_application_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts and a logistic model, then decide the new applications as they arrive."""
     tables, folder = TableFolder(spark, data_dir), scratch_folder(spark, "scoring")
-    marts = list(store_tables(spark, matrix.history_marts(tables), folder).values())
-    labelled = matrix.with_history_features(tables["application_train"], marts)
+    marts = store_tables(spark, matrix.history_marts(tables), folder)
+    labelled = matrix.with_history_features(tables["application_train"], marts.values())
     LogisticModel.fit(clean_features(labelled).checkpointed()).save(spark, f"{folder}/model")
 
-    scorer = Scorer(LogisticModel.load(spark, f"{folder}/model"), marts)
+    scorer = Scorer(LogisticModel.load(spark, f"{folder}/model"), lambda: marts)
     job = ApplicationScoringStream(spark, f"{folder}/decisions", scorer)
     job.start(_arriving(spark, data_dir, "application_test")).awaitTermination()
     return job.result()

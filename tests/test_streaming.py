@@ -1,18 +1,26 @@
 """Streams that are stopped at the worst moments lose nothing and count nothing twice."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loanlens.models.logistic import LogisticModel
+from loanlens.operators import matrix
+from loanlens.operators.model_input import clean_features
+from loanlens.plans.ingest import store_tables
+from loanlens.plans.scoring import Scorer
 from loanlens.queries import loading_sql, marts_sql, streams_sql
 from loanlens.sources.schemas import MODEL_SCORES, TABLE_SCHEMAS
-from loanlens.sources.tables import read_table
+from loanlens.sources.tables import TableFolder, read_table
 from loanlens.sources.versions import VersionedFolder
 from loanlens.streaming.arrears import BureauArrearsStream
 from loanlens.streaming.batches import replay, watch_folder
 from loanlens.streaming.deliveries import DeliveryStream
 from loanlens.streaming.installments import InstallmentFeatureStream
 from loanlens.streaming.monitor import ThresholdMonitor
+from loanlens.streaming.scoring import ApplicationScoringStream
 from tests.helpers import assert_same_table, run_sql
 
 STREAMS = {
@@ -38,12 +46,8 @@ def two_stops(monkeypatch):
     monkeypatch.setattr(VersionedFolder, "publish", publish_or_stop)
 
 
-@pytest.mark.usefixtures("two_stops")
-@pytest.mark.parametrize("table", STREAMS)
-def test_a_resumed_stream_equals_the_batch_result(spark, awkward_dir, tmp_path, table):
-    kind, sql, *lookups = STREAMS[table]
-    job = kind(spark, f"{tmp_path}/out", *[read_table(spark, awkward_dir, t) for t in lookups])
-    rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
+def run_with_two_stops(spark, job, table, data_dir, tmp_path):
+    rows = pq.read_table(f"{data_dir}/{table}.parquet")
     (tmp_path / "in").mkdir()
 
     def arrive(part):
@@ -59,8 +63,15 @@ def test_a_resumed_stream_equals_the_batch_result(spark, awkward_dir, tmp_path,
             run()
     arrive(2)
     run()
-
     assert VersionedFolder(spark, f"{tmp_path}/out").count() == 3
+
+
+@pytest.mark.usefixtures("two_stops")
+@pytest.mark.parametrize("table", STREAMS)
+def test_a_resumed_stream_equals_the_batch_result(spark, awkward_dir, tmp_path, table):
+    kind, sql, *lookups = STREAMS[table]
+    job = kind(spark, f"{tmp_path}/out", *[read_table(spark, awkward_dir, t) for t in lookups])
+    run_with_two_stops(spark, job, table, awkward_dir, tmp_path)
     assert_same_table(job.result().toArrow(), run_sql(sql, awkward_dir))
     if kind is DeliveryStream:
         expected = run_sql(loading_sql.DELIVERY_TYPED_LOAD, awkward_dir)
@@ -68,6 +79,27 @@ def test_a_resumed_stream_equals_the_batch_result(spark, awkward_dir, tmp_path,
         assert_same_table(fates.select(expected.column_names).toArrow(), expected)
 
 
+@pytest.mark.usefixtures("two_stops")
+def test_resumed_scoring_decides_each_application_once(spark, tiny_dir, tmp_path):
+    tables = TableFolder(spark, tiny_dir)
+    marts = store_tables(spark, matrix.history_marts(tables), f"{tmp_path}/marts")
+    labelled = matrix.with_history_features(tables["application_train"], marts.values())
+    few_features = labelled.select("target", "ext_source_2", "bureau_credit_count")
+    scorer = Scorer(LogisticModel.fit(clean_features(few_features)), lambda: marts)
+    job = ApplicationScoringStream(spark, f"{tmp_path}/out", scorer)
+    run_with_two_stops(spark, job, "application_test", tiny_dir, tmp_path)
+    assert_same_table(job.result().toArrow(), scorer.decide(tables["application_test"]).toArrow())
+
+
+def test_a_fresh_checkpoint_over_a_used_output_fails(spark, tiny_dir, tmp_path):
+    scores = replay(spark, f"{tiny_dir}/model_scores.parquet", MODEL_SCORES, batches=2)
+    ThresholdMonitor(spark, f"{tmp_path}/out").start(scores).awaitTermination()
+    without_checkpoint = shutil.ignore_patterns("_stream")
+    shutil.copytree(tmp_path / "out", tmp_path / "restored", ignore=without_checkpoint)
+    with pytest.raises(StreamingQueryException, match="does not continue"):
+        ThresholdMonitor(spark, f"{tmp_path}/restored").start(scores).awaitTermination()
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_comes_in_several_batches(spark, tiny_dir, tmp_path, files):
     read_table(spark, tiny_dir, "model_scores").repartition(files).write.parquet(f"{tmp_path}/in")
