@@ -9,11 +9,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.columns import APPLICANT
 from loanlens.errors import LoanlensError, MissingInputError
 from loanlens.operators.policy import Economics
-from loanlens.plans.bureau_updates import BureauStore
+from loanlens.plans.blending_run import blend_models
 from loanlens.plans.calibration_run import calibrate_and_back_test
 from loanlens.plans.full_run import STAGES, FullRun
+from loanlens.plans.rescoring import LiveScores
 from loanlens.plans.scoring import Scorer
 from loanlens.plans.warehouse import Sources
 from loanlens.plans.workspace import MODELS, Workspace
@@ -34,6 +36,7 @@ from loanlens.queries import (
 from loanlens.session import build_session
 from loanlens.sources import schemas
 from loanlens.sources.exports import write_table
+from loanlens.sources.keyed_table import KeyedTable
 from loanlens.sources.source_files import read_source
 from loanlens.sources.versions import VersionedFolder
 from loanlens.streaming.arrears import BureauArrearsStream
@@ -110,6 +113,12 @@ def _calibrate(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("published %s", output.require().path)
 
 
+def _blend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn one blend of any models' stored scores, and score holdout and test applicants."""
+    scores = read_source(spark, options.scores, schemas.MODEL_SCORES)
+    _deliver(blend_models(scores, VersionedFolder(spark, options.output), options.overwrite))
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score and decide a file of applications with a workspace's model and history features."""
     scorer = Scorer.from_workspace(Workspace(spark, options.workspace), options.model)
@@ -119,14 +128,28 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge delivered bureau reports into a workspace's accounts and refresh their mart."""
-    raw = Workspace(spark, options.workspace).layer("raw")
-    store = BureauStore(spark, f"{options.workspace}/bureau")
+    workspace = Workspace(spark, options.workspace)
+    raw, store = workspace.layer("raw"), workspace.bureau_store()
     store.load_accounts(raw["bureau"])
     store.merge(read_source(spark, options.lines, schemas.DELIVERY_LINES))
     store.refresh_features(raw["bureau_balance"])
     _deliver(store.accounts().groupBy("change_type").count())
 
 
+def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge deliveries, and update the stored decisions on a workspace's unlabelled applicants."""
+    workspace = Workspace(spark, options.workspace)
+    raw, store = workspace.layer("raw"), workspace.bureau_store()
+    version = workspace.stage(options.model).require().name
+    stored = KeyedTable(spark, f"{workspace.updates_folder()}/scores/{version}", APPLICANT)
+    scorer = Scorer.from_workspace(workspace, options.model)
+    live = LiveScores(stored, raw["application_test"], scorer, store, raw["bureau_balance"])
+    store.load_accounts(raw["bureau"])
+    live.catch_up()
+    live.take_deliveries(read_source(spark, options.lines, schemas.DELIVERY_LINES))
+    _deliver(live.current(), options.output)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start or resume a streaming job on the Parquet files that arrive in a folder."""
 
@@ -138,7 +161,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     where = (spark, options.output)
     jobs = {
         "installments": lambda: InstallmentFeatureStream(*where),
-        "arrears": lambda: BureauArrearsStream(*where, workspace().layer("raw")["bureau"]),
+        "arrears": lambda: BureauArrearsStream(*where, workspace().current("raw")["bureau"]),
         "deliveries": lambda: DeliveryStream(*where),
         "scoring": lambda: ApplicationScoringStream(
             *where, Scorer.from_workspace(workspace(), options.model)
@@ -159,7 +182,14 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of Parquet tables."""
-    _deliver(ready_made_jobs()[options.name](spark, options.data), options.output)
+    job = ready_made_jobs()[options.name]
+    given = {name: value for name, value in vars(options).items() if value is not None}
+    arguments = {"applicant": given["applicant"]} if "applicant" in given else {}
+    if rates := {name: given[name] for name in ("margin", "loss_given_default") if name in given}:
+        arguments["economics"] = Economics(**rates)
+    if unused := sorted(arguments.keys() - inspect.signature(job).parameters.keys()):
+        raise LoanlensError(f"{options.name} has no use for {' or '.join(unused)}")
+    _deliver(job(spark, options.data, **arguments), options.output)
 
 
 def _rate(text: str) -> float:
@@ -193,13 +223,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--expected-bads", type=int, metavar="N")
     run.add_argument("--multi-line", action="store_true", help="CSV fields may hold line ends")
 
-    for sub in (run, command("calibrate", _calibrate, "scores", "output")):
+    calibrate = command("calibrate", _calibrate, "scores", "output")
+    for sub in (run, calibrate, command("blend", _blend, "scores", "output")):
         sub.add_argument("--overwrite", action="store_true", help="replace what is published")
+    for sub in (run, calibrate):
         sub.add_argument("--margin", type=_rate, default=Economics.margin)
         sub.add_argument("--loss-given-default", type=_rate, default=Economics.loss_given_default)
 
     score = command("score", _score, "applications", "workspace")
     command("merge-deliveries", _merge, "lines", "workspace")
+    rescore = command("rescore", _rescore, "lines", "workspace")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAM_SCHEMAS)
@@ -207,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output")
     stream.add_argument("--workspace", help="supplies the lookups of 'arrears' and 'scoring'")
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
-    for sub in (score, stream):
+    for sub in (score, rescore, stream):
         sub.add_argument("--model", choices=MODELS, default=MODELS[-1])
 
     jobs, query = ready_made_jobs(), command("query", _query)
@@ -215,7 +248,10 @@ def _parser() -> argparse.ArgumentParser:
     query.epilog = "jobs:\n" + "\n".join(f"  {name}\n      {jobs[name].__doc__}" for name in jobs)
     query.add_argument("name", choices=jobs, metavar="name")
     query.add_argument("data")
-    for sub in (score, query, command("sql", _sql, "workspace", "statement")):
+    query.add_argument("--applicant", type=int, metavar="ID", help="for the applicant_* lookups")
+    query.add_argument("--margin", type=_rate, help="for the policy tables and curves")
+    query.add_argument("--loss-given-default", type=_rate, help="likewise")
+    for sub in (score, rescore, query, command("sql", _sql, "workspace", "statement")):
         sub.add_argument("--output", help="also write the result to this new Parquet folder")
     return parser
 

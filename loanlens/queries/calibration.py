@@ -11,6 +11,7 @@ from loanlens.models.isotonic import apply_isotonic, fit_isotonic
 from loanlens.models.platt import describe_platt, fit_platt
 from loanlens.operators import metrics, policy
 from loanlens.operators.lookups import attach
+from loanlens.operators.policy import Economics
 from loanlens.plans import calibration_run
 from loanlens.queries.inputs import all_scores
 from loanlens.session import checkpoint, scratch_folder
@@ -56,6 +57,19 @@ def cross_fit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.cross_fit(_development(spark, data_dir), [MODEL])[0]
 
 
+def cross_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All metrics of the cross-fitted development scores by method, also as a JSON run record."""
+    calibrated, _ = calibration.cross_fit(_development(spark, data_dir), [MODEL])
+    scores = calibration.by_method(calibrated, [MODEL])
+    measured = checkpoint(
+        metrics.validation_metrics(scores, _PER_METHOD)
+        .drop("top_decile_bad_rate", "top_decile_lift")
+        .join(metrics.confusion_metrics(scores, _PER_METHOD), list(_PER_METHOD))
+    )
+    measured.write.json(f"{scratch_folder(spark, 'cross-fit')}/run.json")
+    return measured
+
+
 def calibration_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's cross-fitted losses by method, and the method that they select."""
     return calibration.choose_calibration(_development(spark, data_dir), [MODEL])[1]
@@ -74,17 +88,24 @@ def reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return deciles.select(*_PER_METHOD, "risk_decile", "applicant_count", "bad_count", *rates)
 
 
-def capacity_curve_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_curve_by_method(
+    spark: SparkSession, data_dir: str, economics: Economics = Economics()
+) -> DataFrame:
     """Holdout policy measures from 0 to 50% rejection in steps of 1%, by model and method."""
     shares = [percent / 100 for percent in range(51)]
-    return policy.capacity_policy(_holdout_by_method(spark, data_dir), _PER_METHOD, shares)
+    scores = _holdout_by_method(spark, data_dir)
+    return policy.capacity_policy(scores, _PER_METHOD, shares, economics)
 
 
-def threshold_curve_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_curve_by_method(
+    spark: SparkSession, data_dir: str, economics: Economics = Economics()
+) -> DataFrame:
     """What the same cut-offs, 0.01 to 0.50, do on the holdout before and after calibration."""
     thresholds = [percent / 100 for percent in range(1, 51)]
     scores = _holdout_by_method(spark, data_dir)
-    return policy.threshold_policy(scores, _PER_METHOD, thresholds, add_ks_threshold=False)
+    return policy.threshold_policy(
+        scores, _PER_METHOD, thresholds, economics, add_ks_threshold=False
+    )
 
 
 def calibrated_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:

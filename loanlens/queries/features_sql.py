@@ -106,3 +106,30 @@ SELECT feature, level, count(*) AS applicant_count, count(*) FILTER (target = 1)
        applicant_count / (SELECT count(*) FROM application_train) AS population_share,
        bad_rate / (SELECT nullif(avg((target = 1)::INT), 0) FROM application_train) AS bad_rate_lift
 FROM levels WHERE dataset_split = 'train' GROUP BY feature, level"""
+
+FEATURE_STABILITY = f"""
+WITH cleaned AS MATERIALIZED ({CLEAN_FEATURES}),
+numbers AS (
+    SELECT dataset_split, unnest({NUMERIC}) AS feature, unnest(numeric_values) AS value
+    FROM cleaned),
+counted AS (
+    SELECT *, count(known) OVER (PARTITION BY feature, value) AS equal,
+           count(known) OVER (PARTITION BY feature ORDER BY value) - equal AS below,
+           count(known) OVER (PARTITION BY feature) AS everyone
+    FROM (SELECT *, if(dataset_split = 'train', value, NULL) AS known FROM numbers)),
+placed AS (
+    SELECT dataset_split, feature,
+           if(value IS NULL, -1, least((10 * below + 5 * equal) // greatest(everyone, 1), 9))::TEXT
+               AS bin
+    FROM counted
+    UNION ALL
+    SELECT dataset_split, unnest({CATEGORICAL}), unnest(categorical_values) FROM cleaned),
+bins AS (
+    SELECT feature, count(*) FILTER (dataset_split = 'train') AS train,
+           count(*) FILTER (dataset_split = 'test') AS test,
+           greatest(train / sum(train) OVER (PARTITION BY feature), 1e-4) AS v,
+           greatest(test / sum(test) OVER (PARTITION BY feature), 1e-4) AS u
+    FROM placed GROUP BY feature, bin)
+SELECT feature, count(*) AS bin_count, sum(if(train = 0, test, 0))::BIGINT AS unseen_count,
+       if(sum(train) * sum(test) > 0, sum((u - v) * ln(u / v)), NULL) AS stability_index
+FROM bins GROUP BY feature"""

@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.columns import APPLICANT, LABEL, SPLIT
-from loanlens.operators import checks, marts, matrix
+from loanlens.operators import marts, matrix, timelines
 from loanlens.operators.reshape import pack_by_type
-from loanlens.plans.warehouse import store_matrix
+from loanlens.plans.warehouse import report_repeats, store_matrix
 from loanlens.queries.inputs import built_matrix
 from loanlens.session import scratch_folder
 from loanlens.sources.exports import write_table
@@ -69,10 +69,16 @@ def payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.payment_gaps(read_table(spark, data_dir, "installments_payments"))
 
 
+def arrears_timeline_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recently, how often and how long each applicant was in arrears, by product."""
+    return timelines.timeline_features(timelines.arrears_calendar(TableFolder(spark, data_dir)))
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the modelling table, with train and test views; returns it packed by type."""
-    stored = store_matrix(built_matrix(spark, data_dir), scratch_folder(spark, "matrix"))
+    folder = scratch_folder(spark, "matrix")
+    stored = store_matrix(built_matrix(spark, data_dir), folder)
     matrix.register_views(stored)
-    if repeats := checks.repeated_applicants(stored):
-        log.warning("the feature matrix repeats applicants, such as %s", repeats)
+    if repeats := report_repeats(stored, folder):
+        log.warning("%s", repeats)
     return pack_by_type(stored, _UNPACKED)

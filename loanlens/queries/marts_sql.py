@@ -213,3 +213,27 @@ def _packed(table: str, features: dict[str, str]) -> str:
 
 APPLICATIONS_UNION = _packed(APPLICATIONS, APPLICATION_FEATURES)
 FEATURE_MATRIX = _packed(WIDE_MATRIX, MATRIX_FEATURES)
+
+ARREARS_TIMELINE_FEATURES = f"""
+WITH reports AS (
+    SELECT sk_id_curr, 'bureau' AS product, months_balance, {STATUS_LEVEL} >= 1 AS late
+    FROM bureau_balance JOIN bureau USING (sk_id_bureau)
+    UNION ALL SELECT sk_id_curr, 'pos', months_balance, sk_dpd > 0 FROM pos_cash_balance
+    UNION ALL SELECT sk_id_curr, 'card', months_balance, sk_dpd > 0 FROM credit_card_balance),
+calendar AS (
+    SELECT sk_id_curr, product, months_balance AS m, coalesce(bool_or(late), false) AS late
+    FROM reports WHERE months_balance <= 0 GROUP BY ALL),
+islands AS (
+    SELECT *, m - row_number() OVER (PARTITION BY sk_id_curr, product, late ORDER BY m) AS spell
+    FROM calendar),
+sized AS (
+    SELECT *, count(*) OVER (PARTITION BY sk_id_curr, product, late, spell) AS size FROM islands)
+SELECT sk_id_curr, product, count(*) AS observed_months, count(*) FILTER (late) AS late_months,
+       count(*) FILTER (m >= -3) AS observed_months_3m,
+       count(*) FILTER (late AND m >= -3) AS late_months_3m,
+       count(*) FILTER (m >= -12) AS observed_months_12m,
+       count(*) FILTER (late AND m >= -12) AS late_months_12m,
+       max(m) FILTER (late) AS latest_late_month,
+       count(DISTINCT spell) FILTER (late) AS spell_count,
+       coalesce(max(size) FILTER (late), 0) AS longest_spell_months
+FROM sized GROUP BY sk_id_curr, product"""

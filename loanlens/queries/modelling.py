@@ -7,19 +7,29 @@ from pyspark.sql import functions as F
 
 from loanlens.columns import APPLICANT, FOLD, LABEL, ROLE, SCORE, SPLIT
 from loanlens.models import importance
-from loanlens.models.boosting.fitting import BoostingTask, boost_one
+from loanlens.models.boosting.fitting import Stopped, TrainingSet
 from loanlens.models.boosting.settings import LEAFWISE, OUT_OF_FOLD, SUBSAMPLED
+from loanlens.models.explanations import explain_scores
 from loanlens.models.logistic import LogisticModel
+from loanlens.operators import matrix
 from loanlens.operators.lookups import small_frame
-from loanlens.operators.model_input import clean_features
+from loanlens.operators.model_input import ModelInput, clean_features
 from loanlens.operators.reshape import stack, top_rows
 from loanlens.plans import model_search, training
+from loanlens.plans.blending_run import blend_models
+from loanlens.plans.bureau_updates import BureauStore
 from loanlens.plans.full_run import FullRun
+from loanlens.plans.ingest import store_tables
+from loanlens.plans.rescoring import LiveScores
+from loanlens.plans.scoring import Scorer
 from loanlens.plans.warehouse import Sources
 from loanlens.plans.workspace import Workspace
-from loanlens.queries.inputs import built_matrix, labelled_input, split_input
+from loanlens.queries.inputs import all_scores, built_matrix, labelled_input, split_input
 from loanlens.session import scratch_folder
 from loanlens.sources.exports import write_report, write_table
+from loanlens.sources.keyed_table import KeyedTable
+from loanlens.sources.tables import TableFolder
+from loanlens.sources.versions import VersionedFolder
 
 
 def _new_workspace(spark: SparkSession) -> Workspace:
@@ -32,6 +42,11 @@ def _new_run(spark: SparkSession, data_dir: str, model: str) -> training.ModelRu
     return training.ModelRun(model, data, workspace)
 
 
+def _stopped(data: ModelInput) -> Stopped:
+    train = TrainingSet.of(data.where(F.col(ROLE) == "fit"))
+    return train.grow_until_stopped(SUBSAMPLED, data.where(F.col(ROLE) == "early_stopping"))
+
+
 def logistic_baseline_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the logistic baseline on the holdout, refit it and score the unlabelled."""
     rows = training.train_logistic(_new_run(spark, data_dir, "logistic"))
@@ -95,10 +110,45 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scores, f"{workspace.root}/scores.parquet")
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to each unlabelled applicant's logistic score, strongest first."""
+    data = clean_features(built_matrix(spark, data_dir)).checkpointed()
+    train, test = (data.where(F.col(SPLIT) == split) for split in ("train", "test"))
+    return explain_scores(LogisticModel.fit(train), test, train)
+
+
+def delivery_rescoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlabelled applicants' debts, scores and decisions before and after the deliveries."""
+    tables, folder = TableFolder(spark, data_dir), scratch_folder(spark, "rescoring")
+    marts = store_tables(spark, matrix.history_marts(tables), folder)
+    labelled = matrix.with_history_features(tables["application_train"], marts.values())
+    LogisticModel.fit(clean_features(labelled).checkpointed()).save(spark, f"{folder}/model")
+
+    bureau = BureauStore(spark, f"{folder}/bureau")
+    bureau.load_accounts(tables["bureau"])
+    scorer = Scorer(LogisticModel.load(spark, f"{folder}/model"), lambda: marts | bureau.tables())
+    stored = KeyedTable(spark, f"{folder}/scores", APPLICANT)
+    live = LiveScores(stored, tables["application_test"], scorer, bureau, tables["bureau_balance"])
+    shown = {"debt": "bureau_total_debt_amount", "probability": SCORE, "decision": "decision"}
+
+    live.catch_up()
+    before = live.current().join(bureau.features(), APPLICANT, "left").alias("before")
+    live.take_deliveries(tables["bureau_delivery_lines"])
+    after = live.current().join(bureau.features(), APPLICANT, "left").alias("after")
+    pairs = [f"{at}.{shown[name]} AS {name}_{at}" for name in shown for at in ("before", "after")]
+    return before.join(after, APPLICANT).selectExpr(APPLICANT, "after.rescored", *pairs)
+
+
+def score_blending_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn one blend of the stored models out of fold; returns its holdout and test scores."""
+    output = VersionedFolder(spark, scratch_folder(spark, "blend"))
+    blended = blend_models(all_scores(spark, data_dir), output)
+    return blended.drop(LABEL).withColumnRenamed(SCORE, "blended_probability")
+
+
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation AUC after each boosted tree, up to where more trees stop helping."""
-    task = BoostingTask(SUBSAMPLED, training.stopping_rows())
-    result = boost_one(split_input(spark, data_dir), task)
+    result = _stopped(split_input(spark, data_dir))
     curve = [(n, auc, n == result.best_round) for n, auc in enumerate(result.validation_auc, 1)]
     return small_frame(spark, curve, "round_number int, validation_auc double, is_best boolean")
 
@@ -106,8 +156,8 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout AUC that the boosted model loses when each feature is shuffled, also as CSV."""
     data = split_input(spark, data_dir)
-    model = boost_one(data, BoostingTask(SUBSAMPLED, training.stopping_rows())).model
-    losses = importance.permutation_importance(model, data.where(F.col(ROLE) == "holdout"))
+    holdout = data.where(F.col(ROLE) == "holdout")
+    losses = importance.permutation_importance(_stopped(data).trees, holdout)
     order = [F.desc("importance_mean"), "feature"]
     return write_report(losses, scratch_folder(spark, "importance"), order)
 
@@ -120,3 +170,11 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(APPLICANT, LABEL, FOLD, F.col(SCORE).alias("oof_probability"), "best_iterations")
     holdout = data.rows.where(is_holdout).select(APPLICANT, LABEL)
     return scores.unionByName(holdout, allowMissingColumns=True)
+
+
+def out_of_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the out-of-fold scores; returns each fold's sizes, best round, AUC and fit time."""
+    development = split_input(spark, data_dir).where(F.col(ROLE) != "holdout")
+    workspace = _new_workspace(spark)
+    model_search.score_out_of_fold(development, OUT_OF_FOLD, workspace, "tuned")
+    return model_search.stored_fold_report(workspace)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.columns import APPLICANT, MODEL, SCORE_SET
-from loanlens.operators import bands, comparison, marts, matrix, policy, sketches
+from loanlens.operators import bands, comparison, fairness, marts, matrix, policy, sketches
 from loanlens.operators.policy import SHARE, Economics
 from loanlens.operators.scores import in_cohort, valid_scores
 from loanlens.queries.inputs import all_scores, usable_scores
 from loanlens.session import scratch_folder
 from loanlens.sources.exports import write_csv, write_report
-from loanlens.sources.tables import TableFolder
+from loanlens.sources.tables import TableFolder, read_table
 
 
 def threshold_policy(
@@ -86,3 +86,9 @@ def policy_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who changes sides when a challenger replaces the first model at equal capacity."""
     holdout = in_cohort(usable_scores(spark, data_dir), "holdout")
     return comparison.swap_sets(holdout, baseline=holdout.agg(F.min(MODEL)).first()[0])
+
+
+def fairness_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approvals, errors, calibration and ranking quality by gender and by age."""
+    applications = read_table(spark, data_dir, "application_train")
+    return fairness.fairness_review(usable_scores(spark, data_dir), applications, SCORE_SET)

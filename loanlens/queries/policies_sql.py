@@ -123,3 +123,25 @@ SELECT model_name, if(old_rank <= capacity, 'reject', 'approve') AS baseline_dec
        count(*) AS applicant_count, sum(target)::BIGINT AS bad_count,
        avg(target) AS observed_bad_rate
 FROM placed GROUP BY ALL"""
+
+FAIRNESS_REVIEW = f"""
+WITH people AS (
+    SELECT sk_id_curr, unnest(['gender', 'age_decade']) AS attribute,
+           unnest([code_gender, (10 * floor(-days_birth / 3652.5))::BIGINT::TEXT]) AS given
+    FROM application_train),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY model_name, cohort, attribute, level ORDER BY p)
+           + (count(*) OVER (PARTITION BY model_name, cohort, attribute, level, p) - 1) / 2 AS r
+    FROM (SELECT *, coalesce(given, '__MISSING__') AS level FROM people)
+    JOIN ({USABLE_SCORES}) USING (sk_id_curr))
+SELECT model_name, cohort, attribute, level, count(*) AS applicant_count,
+       avg(target) AS observed_bad_rate, avg(p) AS average_predicted_probability,
+       (sum(r * target) - sum(target) * (sum(target) + 1) / 2)
+       / nullif(sum(target) * sum(1 - target), 0) AS roc_auc,
+       avg((p < 0.15)::INT) AS approval_rate,
+       approval_rate
+       / nullif(max(approval_rate) OVER (PARTITION BY model_name, cohort, attribute), 0)
+           AS approval_ratio,
+       avg((p >= 0.15)::INT) FILTER (target = 1) AS bad_capture_rate,
+       avg((p >= 0.15)::INT) FILTER (target = 0) AS good_rejection_rate
+FROM ranked GROUP BY model_name, cohort, attribute, level"""

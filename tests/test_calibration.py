@@ -129,6 +129,20 @@ def test_selection_is_made_on_the_cross_fitted_losses(cross_fitted, selection):
             assert row.log_loss == approx(brute_force.log_loss(rows.target, scores))
 
 
+def test_full_metrics_of_the_cross_fitted_scores(spark, awkward_dir, cross_fitted, selection):
+    measured = by_key(calibration.cross_fit_metrics(spark, awkward_dir), "model_name", "method")
+    assert measured.keys() == selection.keys()
+    for (model, method), found in measured.items():
+        rows = cross_fitted[cross_fitted.model_name == model]
+        rows = rows.assign(p=rows[f"{method}_probability"])
+        deciles = rows.groupby(brute_force.deciles(rows.sk_id_curr, rows.p))
+        gaps = (deciles.target.sum() - deciles.p.sum()).abs()
+        assert found.roc_auc == approx(brute_force.auc(rows.target, rows.p))
+        assert found.brier_score == approx(selection[model, method].brier_score)
+        assert found.decile_calibration_error == approx(gaps.sum() / len(rows))
+        assert found.true_positive == rows.target[rows.p >= 0.5].sum()
+
+
 def test_calibration_must_earn_its_place(spark):
     cases = {
         "negligible gain": ("raw", (0.0663995, 0.239299), (0.066390, 0.2395)),

@@ -16,16 +16,24 @@ from loanlens.plans import model_search, training
 from loanlens.plans.full_run import STAGES, FullRun
 from loanlens.plans.warehouse import Sources
 from loanlens.plans.workspace import MODELS, Workspace
+from loanlens.queries import modelling
 from loanlens.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import csv_rows
 
 
 @pytest.fixture(scope="module")
-def finished(spark, tiny_dir, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("workspace"))
-    assert cli.main(["run", tiny_dir, root]) == 0
-    return Workspace(spark, root)
+def whole_run(spark, tiny_dir, tmp_path_factory):
+    """The workspace of the ready-made run, and the table that it returns."""
+    workspace = Workspace(spark, str(tmp_path_factory.mktemp("workspace")))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(modelling, "_new_workspace", lambda spark: workspace)
+        return workspace, modelling.raw_to_policy_run(spark, tiny_dir).toPandas()
+
+
+@pytest.fixture(scope="module")
+def finished(whole_run):
+    return whole_run[0]
 
 
 @pytest.fixture
@@ -61,8 +69,8 @@ def test_every_model_publishes_its_results_on_one_holdout(finished):
     assert len(csv_rows(f"{finished.stage('out_of_fold').require().path}/folds.csv")) == 3
 
 
-def test_the_capacity_table(spark, finished, tiny_dir):
-    table = FullRun(finished, Sources(tiny_dir)).capacity_table().toPandas()
+def test_the_capacity_table(spark, whole_run, tiny_dir):
+    _, table = whole_run
     labelled = read_table(spark, tiny_dir, "application_train").count()
     assert len(table) == 8 and set(table.applicant_count) == {-(-labelled // 5)}
     assert table.threshold.is_monotonic_decreasing
@@ -72,16 +80,42 @@ def test_the_capacity_table(spark, finished, tiny_dir):
 def test_a_restart_redoes_only_what_is_unfinished(copy, tiny_dir):
     Path(f"{copy.root}/calibration/_published/00000001.json").unlink()
     before = {stage: copy.stage(stage).current() for stage in STAGES}
-    FullRun(copy, Sources(tiny_dir)).run_all()
+    assert cli.main(["run", tiny_dir, copy.root]) == 0
     assert [s for s in STAGES if copy.stage(s).current() != before[s]] == ["calibration"]
 
 
+def test_a_changed_margin_redoes_the_policy_tables(copy, whole_run, tiny_dir):
+    assert cli.main(["run", tiny_dir, copy.root, "--margin", "0.2"]) == 0
+    assert versions(copy) == dict.fromkeys(STAGES, 1) | {"calibration": 2}
+    run = FullRun(copy, Sources(tiny_dir))
+    value = run.capacity_table().toPandas().normalized_value_per_applicant
+    assert (value > whole_run[1].normalized_value_per_applicant).all()
+    assert run.is_finished("tuned") and not run.is_finished("calibration")
+
+
+def test_merged_deliveries_reach_scoring_until_the_warehouse_is_rebuilt(spark, copy, tiny_dir):
+    def scores(*command):
+        output = f"{copy.root}/{command[0]}.parquet"
+        assert cli.main([*command, copy.root, "--model", "logistic", "--output", output]) == 0
+        return dict(spark.read.parquet(output).select(*columns).collect())
+
+    columns = ("sk_id_curr", "predicted_probability")
+    lines = f"{tiny_dir}/bureau_delivery_lines.parquet"
+    assert cli.main(["merge-deliveries", lines, copy.root]) == 0
+    before = dict(copy.scores("logistic", "test").select(*columns).collect())
+    after = scores("score", f"{tiny_dir}/application_test.parquet")
+    assert after.keys() == before.keys() and after != approx(before, rel=1e-3)
+    assert scores("rescore", lines) == approx(after)
+    FullRun(copy, Sources(tiny_dir)).run_stage("warehouse", overwrite=True)
+    assert not copy.bureau_store().tables()
+
+
 def test_stored_trials_and_out_of_fold_scores_are_reused(copy, tiny_dir, monkeypatch):
     run, asked, run_trials = FullRun(copy, Sources(tiny_dir)), [], model_search.run_trials
 
-    def noting_run_trials(sample, candidates, search):
+    def noting_run_trials(sample, candidates, *rest):
         asked.extend(candidates)
-        return run_trials(sample, candidates, search)
+        run_trials(sample, candidates, *rest)
 
     monkeypatch.setattr(model_search, "run_trials", noting_run_trials)
     monkeypatch.delattr(model_search, "out_of_fold_scores")
@@ -127,6 +161,8 @@ def test_the_other_commands(copy, tiny_dir, tmp_path, capsys):
     shown = {
         "difficulty_rate": ["query", "label_balance", tiny_dir],
         "feature_matrix": ["sql", copy.root, "SELECT table_name FROM inventory"],
+        "100007": ["query", "applicant_pos_history", tiny_dir, "--applicant", "100007"],
+        "member_count": ["blend", f"{tiny_dir}/model_scores.parquet", f"{tmp_path}/blend"],
         "inserted": ["merge-deliveries", f"{tiny_dir}/bureau_delivery_lines.parquet", copy.root],
         "approve": ["stream", "scoring", inbox, f"{tmp_path}/out", "--workspace", copy.root],
     }
@@ -134,6 +170,15 @@ def test_the_other_commands(copy, tiny_dir, tmp_path, capsys):
         assert cli.main(command) == 0 and word in capsys.readouterr().out
 
 
+def test_a_query_takes_the_economics_that_it_can_use(spark, tiny_dir, tmp_path):
+    rates = ["--margin", "1", "--loss-given-default", "0"]
+    command = ["query", "capacity_curve_by_method", tiny_dir, "--output", f"{tmp_path}/curve"]
+    assert cli.main([*command, *rates]) == 0
+    for row in spark.read.parquet(f"{tmp_path}/curve").collect():
+        assert row.normalized_value_per_approved == approx(1 - row.approved_bad_rate)
+    assert cli.main(["query", "label_balance", tiny_dir, *rates]) == 1
+
+
 def test_outside_scores_are_calibrated_once(tiny_dir, tmp_path):
     command = ["calibrate", f"{tiny_dir}/model_scores.parquet", str(tmp_path), "--margin", "0.1"]
     assert [cli.main(command), cli.main(command)] == [0, 1]

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from loanlens.operators import matrix
-from loanlens.queries import evaluation, exploration, marts, policies, quality
+from loanlens.queries import calibration, evaluation, exploration, marts, policies, quality
 from loanlens.sources.tables import TableFolder
+from loanlens.streaming.installments import running_state
 
 
 @pytest.fixture(autouse=True)
@@ -31,9 +32,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The tables that are computed ahead of a result, and so do not show in its plan."""
+    kind, frames = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda frame: frames.append(frame) or checkpoint(frame))
+    return frames
+
+
 @pytest.mark.parametrize(
     "job",
     [
+        marts.arrears_timeline_features,
+        policies.fairness_review,
         marts.bureau_features,
         marts.installment_features,
         evaluation.risk_ranking,
@@ -44,8 +56,8 @@ def plan_of(capsys):
         quality.orphan_history_keys,
     ],
 )
-def test_no_single_task_cross_join_or_python_step(spark, tiny_dir, plan_of, job):
-    plan = plan_of(job(spark, tiny_dir))
+def test_no_single_task_cross_join_or_python_step(spark, tiny_dir, plan_of, checkpointed, job):
+    plan = "".join(map(plan_of, [job(spark, tiny_dir), *checkpointed]))
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Pandas|Arrow", plan)
 
 
@@ -56,8 +68,24 @@ def test_the_matrix_joins_reuse_the_partitioning_of_the_marts(spark, tiny_dir, p
     assert plan_of(matrix.feature_matrix(tables)).count("Exchange") == in_marts + 1
 
 
-def test_the_largest_table_is_not_multiplied(spark, tiny_dir, plan_of):
-    assert not re.search("Expand|collect_", plan_of(marts.installment_features(spark, tiny_dir)))
+@pytest.mark.parametrize("job", [marts.installment_features, marts.previous_application_features])
+def test_a_history_is_read_once_and_reduced_before_it_is_shuffled(spark, tiny_dir, plan_of, job):
+    plan = plan_of(job(spark, tiny_dir))
+    assert plan.count("FileScan") == 1 and not re.search("Expand|collect_", plan)
+    first_shuffle, its_input, *_ = plan[plan.rindex("Exchange") :].splitlines()
+    assert first_shuffle.count("#") == 3 and "partial_" in its_input
+
+
+def test_the_policy_run_ranks_the_holdout_once(spark, tiny_dir, plan_of, checkpointed):
+    holdout = calibration.calibration_policy_run(spark, tiny_dir)
+    by_risk = r"rangepartitioning\(.*predicted_probability#\d+ DESC NULLS LAST, sk_id_curr"
+    assert sum(bool(re.search(by_risk, plan_of(frame))) for frame in checkpointed) == 1
+    assert holdout.where("selected_probability BETWEEN 0 AND 1").count() == holdout.count() > 0
+
+
+def test_the_instalment_stream_has_no_python_step(spark, tiny_dir, plan_of):
+    state = running_state(TableFolder(spark, tiny_dir)["installments_payments"])
+    assert not re.search("Python|Pandas|Arrow", plan_of(state))
 
 
 def test_key_checks_need_no_join_and_read_only_keys(spark, tiny_dir, plan_of):

@@ -53,6 +53,7 @@ STATED_RESULTS = {
     marts.credit_card_features: marts_sql.CREDIT_CARD_FEATURES,
     marts.installment_features: marts_sql.INSTALLMENT_FEATURES,
     marts.payment_gaps: marts_sql.PAYMENT_GAPS,
+    marts.arrears_timeline_features: marts_sql.ARREARS_TIMELINE_FEATURES,
     marts.feature_matrix: marts_sql.FEATURE_MATRIX,
     features.clean_features: features_sql.CLEAN_FEATURES,
     features.numeric_preparation_fit: features_sql.NUMERIC_PREPARATION_FIT,
@@ -61,6 +62,7 @@ STATED_RESULTS = {
     features.ordinal_encoding: features_sql.ORDINAL_ENCODING,
     features.segment_bad_rates: features_sql.SEGMENT_BAD_RATES,
     features.feature_auc_screen: features_sql.FEATURE_AUC_SCREEN,
+    features.feature_stability_report: features_sql.FEATURE_STABILITY,
     evaluation.risk_ranking: evaluation_sql.RISK_RANKING,
     evaluation.score_metrics: evaluation_sql.SCORE_METRICS,
     evaluation.confusion_metrics: evaluation_sql.CONFUSION_METRICS,
@@ -78,6 +80,7 @@ STATED_RESULTS = {
     policies.applicant_decisions: policies_sql.APPLICANT_DECISIONS,
     policies.arrears_rule_policy: policies_sql.ARREARS_RULE_POLICY,
     policies.policy_swap_sets: policies_sql.POLICY_SWAP_SETS,
+    policies.fairness_review: policies_sql.FAIRNESS_REVIEW,
     exploration.worst_pos_arrears: exploration_sql.WORST_POS_ARREARS,
     exploration.training_preview: exploration_sql.TRAINING_PREVIEW,
     exploration.applicant_lookup: exploration_sql.APPLICANT_LOOKUP,
