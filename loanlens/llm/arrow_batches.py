@@ -34,10 +34,10 @@ def bounded_ranges(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]
         first = end
 
 
-def text_slices(batches: Batches, max_bytes: int) -> Batches:
-    """The same rows in batches with at most so many bytes of ``text``, or with a single row."""
+def text_slices(batches: Batches, max_bytes: int, column: str = "text") -> Batches:
+    """The same rows in batches with at most so many bytes in ``column``, or with a single row."""
     for batch in batches:
-        offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
+        offsets = offsets_of(pc.binary_length(batch[column]).to_numpy())
         for first, end in bounded_ranges(offsets, max_bytes):
             yield batch.slice(first, end - first)
 
@@ -50,8 +50,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def as_uint32_bytes(ids: pa.ListArray) -> Iterator[memoryview]:
-    """Each list of token ids as little-endian unsigned 32-bit integers."""
-    values, offsets = ids.values.to_numpy(), ids.offsets.to_pylist()
-    for first, end in zip(offsets, offsets[1:]):
-        yield values[first:end].astype("<u4").data
+def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of consecutive runs of ``values``, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())

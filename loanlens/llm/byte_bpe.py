@@ -19,17 +19,17 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loanlens.errors import DataCheckError
 from loanlens.llm.arrow_batches import (
     Batches,
+    binary_array,
     bounded_ranges,
     map_batches,
     offsets_of,
@@ -42,7 +42,7 @@ from loanlens.llm.tokenization import share_vocabulary
 # The GPT-2 split into contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 * 1024 * 1024
-_WORDS_PER_OUTPUT = 500_000
+_WORDS_AT_ONCE = 250_000
 
 _BLOCKS = (
     "block binary, doc_ids array<long>, word_counts array<long>, positions binary, "
@@ -140,16 +140,35 @@ def _reassemble(blocks: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]
         word_ids = pa.concat_arrays(lists)
         listed_at, positions = np.split(_unpack(block["positions"]), [len(word_ids)])
         word_ids, offsets = word_ids.take(listed_at), offsets_of(block["word_counts"])
-        for first, end in bounded_ranges(offsets, _WORDS_PER_OUTPUT):
+        for first, end in bounded_ranges(offsets, _WORDS_AT_ONCE):
             words = word_ids.take(positions[offsets[first] : offsets[end]])
             bounds = words.offsets.take(offsets[first : end + 1] - offsets[first])
             doc_ids = pa.array(block["doc_ids"][first:end], pa.int64())
-            ids = pa.ListArray.from_arrays(bounds, words.values)
+            ids = binary_array(words.values.to_numpy().astype("<u4"), bounds.to_numpy())
             yield pa.record_batch({"doc_id": doc_ids, "ids": ids})
 
 
+@lru_cache(maxsize=1)
+def _token_table(vocabulary: bytes) -> pa.RecordBatch:
+    ranks = _ranks(vocabulary)
+    return pa.record_batch({"id": pa.array(ranks.values(), pa.uint32()), "bytes": list(ranks)})
+
+
+def _join_token_bytes(packed_ids: pa.Array, tokens: pa.RecordBatch) -> pa.Array:
+    """A hash join of each row's ids with the token table, and the matches end to end."""
+    data, offsets = utf8_bytes(packed_ids)
+    matches = pc.index_in(data.view("<u4"), tokens["id"])
+    text, token_offsets = utf8_bytes(tokens["bytes"].take(matches).fill_null(b""))
+    unmatched = offsets_of(matches.is_null().to_numpy(zero_copy_only=False))[offsets // 4]
+    decoded = binary_array(text, token_offsets[offsets // 4])
+    return pc.if_else(np.diff(unmatched) == 0, decoded, None)
+
+
 class BytePairCodec:
-    """Encodes and decodes by a ``.tiktoken`` file of ranks, without special tokens."""
+    """Encodes and decodes by a ``.tiktoken`` file of ranks, without special tokens.
+
+    A document's ``ids`` are one binary value of little-endian unsigned 32-bit integers.
+    """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
         self._spark = spark
@@ -192,56 +211,20 @@ class BytePairCodec:
         words = words.repartition("bucket").sortWithinPartitions("bucket")
         answers = map_batches(words, encode_words, "block binary, bucket long, ids binary")
         joined = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return joined.applyInArrow(reassemble, "doc_id long, ids array<int>")
-
-    def token_table(self) -> DataFrame:
-        """``token_id`` and ``token_bytes``. Its size is bounded by that of the vocabulary file."""
-        ranks = _ranks(self._vocabulary.value)
-        columns = {"token_id": pa.array(ranks.values(), pa.int32()), "token_bytes": list(ranks)}
-        return self._spark.createDataFrame(pa.table(columns))
+        return joined.applyInArrow(reassemble, "doc_id long, ids binary")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id``, ``ids`` and the bytes they stand for, ``decoded``, for each row.
 
-        Null ids count as none. ``decoded`` is null if an id is null or not in the vocabulary. A
-        broadcast join leaves a document's tokens together and in order, so nothing is shuffled.
+        Null ids count as none, and ``decoded`` is null if an id is not in the vocabulary. The
+        token table is broadcast and joined a batch at a time, so nothing is shuffled.
         """
-        tokens = encoded.select(
-            F.col("doc_id").cast("long"),
-            F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "token_id"),
-        )
-        joined = tokens.join(F.broadcast(self.token_table()), "token_id", "left")
-        return map_batches(joined, _join_runs, "doc_id long, ids array<int>, decoded binary")
+        vocabulary = self._vocabulary
 
+        def join_bytes(batches: Batches) -> Batches:
+            tokens = _token_table(vocabulary.value)
+            for batch in text_slices(batches, 4 * _WORDS_AT_ONCE, "ids"):
+                yield batch.append_column("decoded", _join_token_bytes(batch["ids"], tokens))
 
-def _join_runs(batches: Batches) -> Batches:
-    """One row for each run of token rows, which begins at position 0 or, if empty, at none."""
-    unfinished: list[pa.RecordBatch] = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["position"].fill_null(0).to_numpy() == 0)
-        if len(starts) and (unfinished or starts[-1]):
-            yield _documents(pa.concat_batches([*unfinished, batch.slice(0, starts[-1])]))
-            unfinished, batch = [], batch.slice(starts[-1])
-        unfinished.append(batch)
-    if unfinished:
-        yield _documents(pa.concat_batches(unfinished))
-
-
-def _documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    positions = tokens["position"].fill_null(-1).to_numpy()
-    starts = np.flatnonzero(positions <= 0)
-    bounds = np.append(starts, len(tokens))
-    sizes = positions[bounds[1:] - 1] + 1
-    if not np.array_equal(np.maximum(sizes, 1), np.diff(bounds)):
-        raise DataCheckError("the tokens of a document did not arrive together")
-    data, offsets = utf8_bytes(tokens["token_bytes"].fill_null(b""))
-    is_unknown = tokens["token_bytes"].is_null().to_numpy(zero_copy_only=False) & (positions >= 0)
-    texts = [part.tobytes() for part in np.split(data, offsets[starts[1:]])]
-    columns = {
-        "doc_id": tokens["doc_id"].take(starts),
-        "ids": pa.ListArray.from_arrays(
-            offsets_of(sizes), tokens["token_id"].filter(positions >= 0)
-        ),
-        "decoded": pa.array(texts, pa.binary(), mask=np.logical_or.reduceat(is_unknown, starts)),
-    }
-    return pa.record_batch(columns)
+        rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, X'') AS ids")
+        return map_batches(rows, join_bytes, "doc_id long, ids binary, decoded binary")

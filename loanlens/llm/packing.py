@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.arrow_batches import Batches, map_batches, offsets_of, text_slices
+from loanlens.llm.arrow_batches import Batches, binary_array, map_batches, offsets_of, text_slices
 from loanlens.llm.corpus import id_and_text, unused_name
 from loanlens.llm.packing_plan import plan_sequences
 from loanlens.llm.tokenization import SLICE_BYTES, share_vocabulary, worker_tokenizer
@@ -40,13 +40,12 @@ def cut_pieces(
             piece = np.arange(len(owners)) - offsets_of(counts)[owners]
             ends = offsets[owners + 1] - (counts[owners] - 1 - piece) * capacity
             bounds = np.append(0, ends)
-            buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4"))]
             columns = {
                 "doc_id": batch["doc_id"].take(owners),
                 "piece": piece.astype(np.int32),
                 "start": bounds[:-1] - offsets[owners],
                 "length": np.diff(bounds),
-                "ids": pa.Array.from_buffers(pa.large_binary(), len(ends), buffers).cast("binary"),
+                "ids": binary_array(ids.astype("<u4"), bounds),
             }
             yield pa.record_batch(columns)
 

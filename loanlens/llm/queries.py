@@ -6,14 +6,13 @@ token ids, the job reports counts and digests of it, which are enough to compare
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.arrow_batches import Batches, as_uint32_bytes, map_batches
+from loanlens.llm.arrow_batches import Batches, map_batches
 from loanlens.llm.byte_bpe import BytePairCodec
 from loanlens.llm.exact_dedup import ExactDeduplicator
 from loanlens.llm.language_id import LanguageModel
@@ -50,25 +49,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
-def _round_trip_digests(batches: Batches) -> Batches:
-    for batch in batches:
-        id_lists = as_uint32_bytes(batch["ids"])
-        texts = [text.as_buffer() for text in batch["decoded"]]
-        columns = {
-            "doc_id": batch["doc_id"],
-            "n_tokens": batch["ids"].value_lengths().cast("int64"),
-            "ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in id_lists],
-            "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in texts],
-        }
-        yield pa.record_batch(columns)
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document; returns its token count and digests of ids and bytes."""
     codec = BytePairCodec(spark, tokenizer_file(TOKEN_RANKS))
-    decoded = codec.decode(codec.encode(_documents(spark, data_dir)))
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_batches(decoded, _round_trip_digests, schema)
+    return codec.decode(codec.encode(_documents(spark, data_dir))).selectExpr(
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +117,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_checksums(batches: Batches) -> Batches:
     for batch in batches:
-        checksums = pa.array(map(zlib.crc32, as_uint32_bytes(batch["ids"])), pa.int64())
+        id_lists = (ids.values.to_numpy().astype("<u4") for ids in batch["ids"])
+        checksums = pa.array(map(zlib.crc32, id_lists), pa.int64())
         yield batch.drop_columns("ids").append_column("ids_crc32", checksums)
 
 

@@ -22,7 +22,7 @@ def codec(spark):
 
 def round_trip(codec, docs, **options):
     rows = codec.decode(codec.encode(docs, **options)).collect()
-    return Counter((row.doc_id, tuple(row.ids), bytes(row.decoded)) for row in rows)
+    return Counter((row.doc_id, tuple(np.frombuffer(row.ids, "<u4")), row.decoded) for row in rows)
 
 
 def expected_for(rows):
@@ -41,9 +41,10 @@ def test_no_rows_no_words_and_identical_blocks(spark, codec, rows):
     assert round_trip(codec, documents(spark, rows), block_bytes=1) == expected_for(rows)
 
 
-def test_unknown_ids_decode_to_null_and_null_lists_to_nothing(spark, codec):
-    rows = [(1, [64, 99_999]), (2, None), (3, [None]), (4, [64, 65])]
-    encoded = small_frame(spark, rows, "doc_id long, ids array<int>")
+def test_unknown_ids_decode_to_null_and_null_to_nothing(spark, codec):
+    lists = {1: [64, 99_999], 3: [2**32 - 1], 4: [64, 65]}
+    rows = [(2, None), *[(doc_id, np.array(ids, "<u4").tobytes()) for doc_id, ids in lists.items()]]
+    encoded = small_frame(spark, rows, "doc_id long, ids binary").coalesce(1)
     decoded = by_key(codec.decode(encoded), "doc_id")
     assert [decoded[i].decoded for i in (1, 2, 3, 4)] == [None, b"", None, b"ab"]
 
