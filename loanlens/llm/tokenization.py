@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from array import array
 from functools import lru_cache
 from pathlib import Path
@@ -24,11 +25,7 @@ MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 _CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 32
 
-_ASCII_SPACES = list(b" \t\n\v\f\r")
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]  # first UTF-8 bytes of all other white space
-_IS_SPACE = np.isin(np.arange(256), _ASCII_SPACES)
-_ENDS_NO_SPACE = ~_IS_SPACE & (np.arange(256) < 128)
-_BEGINS_NO_SPACE = ~np.isin(np.arange(256), _ASCII_SPACES + _WIDE_SPACE_LEADS)
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"  # first UTF-8 bytes of all white space beyond ASCII
 
 
 def tokenizer_file(name: str) -> str:
@@ -46,9 +43,16 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks bytes before which the byte-level split pattern cuts, whatever else surrounds them."""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = _ENDS_NO_SPACE[data[:-1]] & _IS_SPACE[data[1:]]
-    starts[:-2] |= (data[:-1] == ord(" ")) & _BEGINS_NO_SPACE[data[1:]]
+
+    def among(signs: bytes) -> np.ndarray:
+        return np.isin(np.arange(256), list(signs)).take(data)
+
+    starts, spaces = np.zeros(len(data) + 1, bool), string.whitespace.encode()
+    # The last white space before a word starts a pre-token, and only a blank joins the word.
+    before_word = among(spaces)[:-1] & ~among(spaces + _WIDE_SPACE_LEADS)[1:]
+    starts[:-2] = before_word
+    starts[1:-1] |= before_word & (data[:-1] != ord(" "))
+    starts[1:-1] |= among(string.ascii_letters.encode())[:-1] & (data[1:] < ord("A"))
     return starts
 
 
