@@ -25,7 +25,7 @@ from loanlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled rows; drop texts in which none has a majority."""
+    """Learn the languages from the labelled rows; drop texts in which none is recognised."""
     return LanguageModel.fit(docs.where(~is_held_out())).keep_recognised(docs)
 
 

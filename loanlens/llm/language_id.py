@@ -24,6 +24,7 @@ from loanlens.session import ship_package
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+MIN_SCORE = 0.4  # a text that is half one known language and half another still reaches this
 _LETTER = r"\p{L}"
 _WINDOWS_AT_ONCE = 32  # few enough for their responses to stay in the processor's cache
 _LETTER_BYTES = np.array([bytes([b]).isalpha() or b >= 128 for b in range(PADDING)] + [False])
@@ -121,7 +122,7 @@ class LanguageModel:
         guessed = docs.select("doc_id", self._guess(docs).alias("guess"))
         return guessed.select("doc_id", "guess.lang_pred", "guess.score")
 
-    def keep_recognised(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+    def keep_recognised(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The rows, with all their columns, that reach a positive ``min_score`` in some language.
 
         A model that knows no language only rejects the texts without a letter.

@@ -6,7 +6,8 @@ Stricter cutoffs reject all that looser ones do, so a ladder is one fixed sequen
 needs no correction, while a Bonferroni correction covers all strata and rules. With the chosen
 confidence, no stratum then loses more of its good documents than the sum of the rules' risks.
 
-The labelled documents are a holdout: neither the signals nor the ladders are fitted to them.
+The labelled documents are a holdout: neither the signals nor the ladders are fitted to them. The
+guarantee holds as far as they are a random sample of their stratum.
 """
 
 from __future__ import annotations

@@ -64,7 +64,7 @@ def test_odd_rows(spark, model):
     undetermined = {row.doc_id: row.score for row in rows if row.lang_pred == "und"}
     assert undetermined == dict.fromkeys([1001, 1002, 1003, 1004, None], 0.0)
     kept = model.keep_recognised(docs)
-    assert kept.columns == docs.columns and kept.count() == sum(row.score >= 0.5 for row in rows)
+    assert kept.columns == docs.columns and kept.count() == sum(row.score >= 0.4 for row in rows)
     assert model.identify(docs.limit(0)).count() == 0
 
 
