@@ -126,6 +126,14 @@ def test_stored_trials_and_out_of_fold_scores_are_reused(copy, tiny_dir, monkeyp
     assert run.is_finished("out_of_fold") and not run.is_finished("calibration")
 
 
+def test_only_the_winner_of_a_search_sees_the_holdout(finished, tiny_dir, tmp_path, monkeypatch):
+    shutil.copytree(f"{finished.root}/trials", tmp_path / "trials")
+    monkeypatch.setattr(modelling, "_new_workspace", lambda spark: Workspace(spark, str(tmp_path)))
+    trials = modelling.boosting_tuning_run(finished.spark, tiny_dir).toPandas()
+    assert list(trials.cv_auc_mean[trials.selected]) == [trials.cv_auc_mean.max()]
+    assert (trials.holdout_roc_auc.notna() == trials.selected).all()
+
+
 def test_a_model_with_another_holdout_is_refused(copy):
     matrix = copy.layer("mart")["feature_matrix"]
     with pytest.raises(DataCheckError, match="another holdout"):
