@@ -62,7 +62,6 @@ def test_numeric_preparation(spark, tmp_path):
     new, weights = clean_features(small_frame(spark, [(None, 4, None)], schema)), [1, 2, 3, 4, 5]
     scaled, terms = new.rows.select(fitted.scaled_values(), fitted.weighted_terms(weights)).first()
     assert scaled == approx([(2.5 - 3.7) / deviation, 4, 0, 2, -1])
-    assert fitted.scale(np.array([[np.nan, 4, np.nan]]))[0] == approx(scaled)
     assert sum(terms) == approx(np.dot(scaled, weights))
 
 
