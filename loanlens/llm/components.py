@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm.corpus import join_groups
 from loanlens.session import stored
 
 
@@ -13,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every round moves links towards lower nodes without changing what is connected, until each
     component is a star. Even a long chain needs few rounds. Neighbours are only ever reduced to
-    their minimum, never collected, and each round is stored in the shared folder.
+    their minimum, never collected, and the links of a hub are dealt over many tasks. Each round is
+    stored in the shared folder. Links with a null end, or from a node to itself, are ignored.
     """
     edges = links.selectExpr("greatest(left, right) AS high", "least(left, right) AS low")
     while True:
@@ -24,8 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         if nodes.where("root < node AND degree > 1").isEmpty():
             return nodes.drop("degree")
         # Large star: a node hands its higher neighbours to the lowest node it knows.
-        lifted = edges.join(nodes, F.col("low") == F.col("node")).select("high", "root")
+        lows = nodes.selectExpr("node AS low", "root", "degree AS group_size")
+        lifted = stored(join_groups(edges, lows, "low").select("high", "root"), "lifted")
         # Small star: a node and its lower neighbours all link to the lowest among them.
-        lowest = lifted.groupBy("high").agg(F.min("root").alias("low"))
+        lowest = lifted.groupBy("high").agg(
+            F.min("root").alias("low"), F.count("*").alias("group_size")
+        )
         ends = F.explode(F.array("high", "root")).alias("high")
-        edges = lifted.join(lowest, "high").select(ends, "low")
+        edges = join_groups(lifted, stored(lowest, "lowest"), "high").select(ends, "low")

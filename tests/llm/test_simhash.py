@@ -62,6 +62,13 @@ def test_a_long_chain_is_one_component(spark):
     assert dict(connected_components(links).collect()) == dict.fromkeys(nodes, min(nodes))
 
 
+def test_hubs_at_either_end_of_the_order(spark):
+    spokes = [(0, node) for node in range(1, 600)] + [(node, 5000) for node in range(1000, 1600)]
+    links = small_frame(spark, [*spokes, (7000, 7000), (None, 7001)], "left long, right long")
+    expected = dict.fromkeys(range(600), 0) | dict.fromkeys([*range(1000, 1600), 5000], 1000)
+    assert dict(connected_components(links).collect()) == expected
+
+
 def test_odd_rows_and_a_hot_group(spark):
     rows = [*ODD_ROWS, *[(i, "the very same words") for i in range(1, 400)]]
     docs, expected = documents(spark, rows), brute_force(rows)
