@@ -11,6 +11,7 @@ import hashlib
 import re
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from loanlens.sources.versions import Version, VersionedFolder
 from loanlens.streaming.batches import appended_table, publish_batches, state_on_disk, watch_folder
 
 _MAX_NAMED_FILES = 10_000
+_LOCAL_ROOTS = ("/", "file:/", "file:///")
 
 
 def sha256(content: bytes) -> bytes:
@@ -165,10 +167,32 @@ class ExactDeduplicator:
         return files.withColumn(key, _locator(files)).join(surplus, key, "left_anti").drop(key)
 
 
+def _scanned_path(docs: DataFrame) -> str | None:
+    """The Parquet file or folder of which ``docs`` is a plain, complete read, if there is one."""
+    files = set(docs.inputFiles())
+    if not files:
+        return None
+    file = unquote(min(files))
+    places = [file.rpartition("/")[0], *([file] if len(files) == 1 else [])]
+    # Two reads only count as the same if their paths are also spelled the same.
+    spellings = [re.sub("^file:/+", root, place) for place in places for root in _LOCAL_ROOTS]
+    for path in dict.fromkeys(spellings):
+        plain = docs.sparkSession.read.schema(docs.schema).parquet(path)
+        if docs.sameSemantics(plain) and set(plain.inputFiles()) == files:
+            return path
+    return None
+
+
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """One row for each distinct text of any DataFrame. It is stored first, to give it locators."""
-    folder = scratch_folder(docs.sparkSession, "exact-dedup")
-    docs.write.parquet(f"{folder}/documents")
-    deduplicator = ExactDeduplicator(docs.sparkSession, f"{folder}/documents", f"{folder}/index")
+    """One row, with all its columns, for each distinct text of any DataFrame.
+
+    A plain read of Parquet files is streamed from where it lies. Anything else is stored first, to
+    give its rows locators.
+    """
+    folder, source = scratch_folder(docs.sparkSession, "exact-dedup"), _scanned_path(docs)
+    if source is None:
+        source = f"{folder}/documents"
+        docs.write.parquet(source, compression="zstd")
+    deduplicator = ExactDeduplicator(docs.sparkSession, source, f"{folder}/index")
     deduplicator.start().awaitTermination()
     return deduplicator.survivors()

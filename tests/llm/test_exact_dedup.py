@@ -56,6 +56,22 @@ def test_survivors_keep_their_columns(spark):
     assert Counter(row.doc_id for row in survivors.collect()) == expected
 
 
+def test_only_a_plain_read_is_deduplicated_without_a_copy(spark, tmp_path):
+    documents(spark, [(1, "a"), (2, "A"), (3, "b")]).write.parquet(f"{tmp_path}/in")
+    docs = spark.read.parquet(f"{tmp_path}/in")
+    for given, kept, in_place in ((docs, [2, 3], True), (docs.where("doc_id != 2"), [1, 3], False)):
+        survivors = drop_exact_copies(given)
+        assert sorted(row.doc_id for row in survivors.collect()) == kept
+        assert set(docs.inputFiles()).issubset(survivors.inputFiles()) == in_place
+
+
+def test_files_that_came_after_a_read_are_not_part_of_it(spark, tmp_path):
+    documents(spark, [(1, "a"), (2, "b")]).write.parquet(f"{tmp_path}/in")
+    docs = spark.read.parquet(f"{tmp_path}/in")
+    documents(spark, [(3, "a")]).write.parquet(f"{tmp_path}/in", mode="append")
+    assert sorted(row.doc_id for row in drop_exact_copies(docs).collect()) == [1, 2]
+
+
 def test_the_job_matches_its_sql(spark, small_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")
