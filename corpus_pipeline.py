@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
 Each stage takes all that the one before it kept. All but the last return the columns they were
-given. Null and empty texts have no language, so they leave in the first stage.
+given. Null and empty texts have no language, so they leave in the first stage. The stages share
+their executors and Python workers, so those that use Python ask the session for small batches.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.arrow_batches import prefer_small_batches
 from loanlens.llm.exact_dedup import drop_exact_copies
 from loanlens.llm.language_id import LanguageModel
 from loanlens.llm.packing import cut_pieces, pack
@@ -26,16 +28,19 @@ from loanlens.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows; drop texts in which none is recognised."""
+    prefer_small_batches(spark)
     return LanguageModel.fit(docs.where(~is_held_out())).keep_recognised(docs)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in the case of A to Z, keep the one with the largest id."""
+    prefer_small_batches(spark)
     return drop_exact_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the one with the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -49,6 +54,7 @@ def mask_private_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document: its place in a sequence, and its token ids."""
+    prefer_small_batches(spark)
     pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), PACKING_END_ID)
     packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
     return packed.select(*packed.drop("ids").columns, "ids")

@@ -7,12 +7,25 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.session import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 2 * 1024 * 1024
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python in small batches, unless the session names its own size.
+
+    A task holds several copies of a batch outside the heap, in the JVM and in its Python worker,
+    and allocators keep that memory afterwards. At Spark's default size, texts take hundreds of MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SMALL_BATCH_BYTES)
+
 
 def map_batches(frame: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with a step that may use this package, installed on the executors or not."""

@@ -43,9 +43,10 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Marks bytes before which the byte-level split pattern cuts, whatever else surrounds them."""
+    content = data.tobytes()
 
     def among(signs: bytes) -> np.ndarray:
-        return np.isin(np.arange(256), list(signs)).take(data)
+        return np.frombuffer(content.translate(bytes(b in signs for b in range(256))), bool)
 
     starts, spaces = np.zeros(len(data) + 1, bool), string.whitespace.encode()
     # The last white space before a word starts a pre-token, and only a blank joins the word.
