@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from loanlens.errors import TooLargeError
+from loanlens.functions.literals import quoted
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 64
 HOT_KEY_ROWS = 100_000
+_SHORT_ROW_BYTES = 256
 _HOT_SIGHTINGS = 50
 _MAX_HOT_KEYS = 1_000  # a key that is not among these has under a thousandth of the rows
 
@@ -44,15 +47,36 @@ def _hot_values(rows: DataFrame, key: Column) -> list:
     return [row.key for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
+def _fetch_if_small(lookup: DataFrame) -> pa.Table | None:
+    """The whole table, or None if it is too large to broadcast.
+
+    Of a long row only the size is fetched at first; its values follow once they are known to fit.
+    """
+    open_ended = [quoted(f.name) for f in lookup.schema if not isinstance(f.dataType, NumericType)]
+    size = " + ".join(["0", *[f"zeroifnull(octet_length(string({name})))" for name in open_ended]])
+    values = [
+        f"if({size} <= {_SHORT_ROW_BYTES}, {name}, NULL) AS {name}" if name in open_ended else name
+        for name in map(quoted, lookup.columns)
+    ]
+    head = lookup.selectExpr(*values, f"{size} AS _bytes").limit(BROADCAST_ROWS + 1).toArrow()
+    sizes, head = head["_bytes"], head.drop_columns("_bytes")
+    withheld = pc.sum(sizes.filter(pc.greater(sizes, _SHORT_ROW_BYTES)), min_count=0).as_py()
+    if head.num_rows > BROADCAST_ROWS or head.nbytes + withheld > BROADCAST_BYTES:
+        return None
+    return lookup.toArrow() if withheld else head
+
+
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` to ``rows`` on keys that may all be hot, such as model names or categories.
 
     A lookup that proves small is broadcast. With a larger one, the rows of the hot keys are spread
     over many tasks by a salt, and only their partners are copied. Null keys match each other.
-    ``how`` is ``inner`` or ``left``.
+    Without keys the lookup may have one row at most. ``how`` is ``inner`` or ``left``.
     """
-    fetched = lookup.limit(BROADCAST_ROWS + 1).toArrow()
-    if fetched.num_rows <= BROADCAST_ROWS and fetched.nbytes <= BROADCAST_BYTES:
+    fetched = _fetch_if_small(lookup)
+    if not on and (fetched is None or fetched.num_rows > 1):
+        raise TooLargeError("a lookup without keys must be a single, small row")
+    if fetched is not None:
         lookup = F.broadcast(rows.sparkSession.createDataFrame(fetched, lookup.schema))
     else:
         key = F.xxhash64(F.lit(0), *[F.col(name).cast("string") for name in on])

@@ -62,6 +62,28 @@ def test_attach_equals_a_null_safe_join(spark, rows, how):
     )
 
 
+@pytest.mark.parametrize("allowed", [10_000, 100_000])
+def test_long_values_are_fetched_only_if_they_fit(spark, rows, monkeypatch, allowed):
+    fetched, to_arrow = [], type(rows).toArrow
+
+    def recorded(frame):
+        fetched.append(to_arrow(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", allowed)
+    monkeypatch.setattr(type(rows), "toArrow", recorded)
+    notes = {"a": "long " * 10_000, "b": "short", None: None}
+    joined = attach(rows, small_frame(spark, notes.items(), "g string, note string"), ["g"])
+    assert {row.g: row.note for row in joined.collect()} == notes
+    assert max(table.nbytes for table in fetched) <= allowed
+
+
+def test_without_keys_only_a_single_row_is_attached(spark, rows):
+    assert attach(rows, spark.range(1).toDF("only"), []).count() == rows.count()
+    with pytest.raises(TooLargeError, match="without keys"):
+        attach(rows, spark.range(2).toDF("several"), [])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_hot_keys_are_joined_in_place_with_the_same_result(spark, rows, monkeypatch, how):
     monkeypatch.setattr(lookups, "HOT_KEY_ROWS", 300)
