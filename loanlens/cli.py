@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.columns import APPLICANT
 from loanlens.errors import LoanlensError, MissingInputError
+from loanlens.operators import case_file
+from loanlens.operators.model_input import clean_features
 from loanlens.operators.policy import Economics
+from loanlens.operators.reshape import fields_as_rows
 from loanlens.plans.blending_run import blend_models
 from loanlens.plans.calibration_run import calibrate_and_back_test
 from loanlens.plans.full_run import STAGES, FullRun
+from loanlens.plans.model_export import export_nodes, export_pipeline
 from loanlens.plans.rescoring import LiveScores
 from loanlens.plans.scoring import Scorer
+from loanlens.plans.shift_validation import validate_under_shift
 from loanlens.plans.warehouse import Sources
 from loanlens.plans.workspace import MODELS, Workspace
 from loanlens.queries import (
@@ -35,6 +40,7 @@ from loanlens.queries import (
 )
 from loanlens.session import build_session
 from loanlens.sources import schemas
+from loanlens.sources.catalog import ViewSchema
 from loanlens.sources.exports import write_table
 from loanlens.sources.keyed_table import KeyedTable
 from loanlens.sources.source_files import read_source
@@ -96,7 +102,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         multi_line=options.multi_line,
     )
     economics = Economics(options.margin, options.loss_given_default)
-    run = FullRun(Workspace(spark, options.workspace), sources, economics)
+    views = ViewSchema(spark, options.schema) if options.schema else None
+    run = FullRun(Workspace(spark, options.workspace), sources, economics, views=views)
     if options.stage:
         run.run_stage(options.stage, options.overwrite)
     else:
@@ -126,6 +133,38 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(scorer.decide(applications), options.output)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export a workspace's model as an MLlib pipeline, or its trees as a table of nodes."""
+    if options.nodes and options.model == "logistic":
+        raise LoanlensError("the logistic model has no nodes")
+    workspace, output = Workspace(spark, options.workspace), VersionedFolder(spark, options.output)
+    export = export_nodes if options.nodes else export_pipeline
+    stored_matrix = workspace.layer("mart")["feature_matrix"]
+    _deliver(export(workspace.model(options.model), stored_matrix, output, options.overwrite))
+    log.info("published %s", output.require().path)
+
+
+def _validate_shift(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Weight any models' holdout scores to resemble a workspace's unlabelled applicants."""
+    data = clean_features(Workspace(spark, options.workspace).layer("mart")["feature_matrix"])
+    scores = read_source(spark, options.scores, schemas.MODEL_SCORES)
+    output = VersionedFolder(spark, options.output)
+    _deliver(validate_under_shift(data.checkpointed(), scores, output, options.overwrite))
+
+
+def _applicant(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Look up one applicant in a workspace: their timeline, their features or one history."""
+    workspace = Workspace(spark, options.workspace)
+    if options.show == "features":
+        row = case_file.records_of(workspace.layer("mart"), "feature_matrix", options.id)
+        found = fields_as_rows(row, keep=[APPLICANT])
+    elif options.show == "timeline":
+        found = case_file.timeline(workspace.current("raw"), options.id)
+    else:
+        found = case_file.ordered_history(workspace.current("raw"), options.show, options.id)
+    _deliver(found, options.output)
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge delivered bureau reports into a workspace's accounts and refresh their mart."""
     workspace = Workspace(spark, options.workspace)
@@ -222,9 +261,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--expected-rows", type=_table_count, nargs="+", default=[], metavar="TABLE=N")
     run.add_argument("--expected-bads", type=int, metavar="N")
     run.add_argument("--multi-line", action="store_true", help="CSV fields may hold line ends")
+    run.add_argument("--schema", help="a catalog schema whose views are to show the warehouse")
 
     calibrate = command("calibrate", _calibrate, "scores", "output")
-    for sub in (run, calibrate, command("blend", _blend, "scores", "output")):
+    blend = command("blend", _blend, "scores", "output")
+    shift = command("validate-shift", _validate_shift, "scores", "workspace", "output")
+    export = command("export", _export, "workspace", "output")
+    export.add_argument("--nodes", action="store_true", help="a table instead of a pipeline")
+    for sub in (run, calibrate, blend, shift, export):
         sub.add_argument("--overwrite", action="store_true", help="replace what is published")
     for sub in (run, calibrate):
         sub.add_argument("--margin", type=_rate, default=Economics.margin)
@@ -234,13 +278,18 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-deliveries", _merge, "lines", "workspace")
     rescore = command("rescore", _rescore, "lines", "workspace")
 
+    applicant = command("applicant", _applicant, "workspace")
+    applicant.add_argument("id", type=int)
+    shown = ("timeline", "features", *case_file.HISTORIES)
+    applicant.add_argument("--show", choices=shown, default=shown[0])
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAM_SCHEMAS)
     stream.add_argument("inbox")
     stream.add_argument("output")
     stream.add_argument("--workspace", help="supplies the lookups of 'arrears' and 'scoring'")
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
-    for sub in (score, rescore, stream):
+    for sub in (score, rescore, stream, export):
         sub.add_argument("--model", choices=MODELS, default=MODELS[-1])
 
     jobs, query = ready_made_jobs(), command("query", _query)
@@ -251,7 +300,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--applicant", type=int, metavar="ID", help="for the applicant_* lookups")
     query.add_argument("--margin", type=_rate, help="for the policy tables and curves")
     query.add_argument("--loss-given-default", type=_rate, help="likewise")
-    for sub in (score, rescore, query, command("sql", _sql, "workspace", "statement")):
+    for sub in (score, rescore, applicant, query, command("sql", _sql, "workspace", "statement")):
         sub.add_argument("--output", help="also write the result to this new Parquet folder")
     return parser
 

@@ -19,6 +19,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A text that is safe inside SQL, for the clauses that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def array_of(expressions: Sequence[str], element_type: str) -> Column:
     """An array of SQL expressions, typed even when there are none."""
     return F.expr(f"CAST(array({', '.join(expressions)}) AS array<{element_type}>)")

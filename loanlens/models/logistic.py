@@ -98,10 +98,14 @@ class LogisticModel:
         )
         return vocabulary.with_codes(data).select(*data.other_columns, terms.alias("terms"))
 
+    def log_odds(self, data: ModelInput) -> DataFrame:
+        """The rows with ``log_odds`` in place of their features."""
+        log_odds = F.aggregate("terms", F.lit(self.intercept), lambda so_far, term: so_far + term)
+        return self.feature_terms(data).withColumn("log_odds", log_odds).drop("terms")
+
     def score(self, data: ModelInput) -> DataFrame:
         """The rows with ``predicted_probability`` in place of their features."""
-        log_odds = F.aggregate("terms", F.lit(self.intercept), lambda so_far, term: so_far + term)
-        return self.feature_terms(data).withColumn(SCORE, sigmoid(log_odds)).drop("terms")
+        return self.log_odds(data).withColumn(SCORE, sigmoid(F.col("log_odds"))).drop("log_odds")
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per input, ranked by the size of its coefficient; the intercept has none."""

@@ -1,13 +1,24 @@
-"""Logistic regression with an L2 penalty by MLlib's L-BFGS, checked to have reached the minimum."""
+"""Logistic regression with an L2 penalty by MLlib's L-BFGS, checked to have reached the minimum.
+
+Credit features come in families that nearly repeat each other, and L-BFGS needs hundreds of passes
+over such inputs. Two steps make the objective about equally curved in all directions without
+moving its minimum: the inputs are turned to their principal axes, which leaves an L2 penalty as it
+is, and MLlib is led to scale each axis by its whole curvature.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, PCAModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.ml.stat import Summarizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +28,10 @@ from loanlens.session import checkpoint
 
 MAX_ITERATIONS = 2_000
 MAX_MEAN_GRADIENT = 1e-3  # per row, for inputs of about unit size
+MAX_ROTATED_INPUTS = 1_000  # the axes are a square matrix of this side, which goes to every task
 _TOLERANCE = 1e-8
 _MIN_PARTITION_ROWS = 5_000  # an iteration over fewer rows is all overhead
+_FAR_OUT = 1e9
 
 
 def _vectors(rows: DataFrame, slot_count: int) -> DataFrame:
@@ -32,11 +45,50 @@ def _vectors(rows: DataFrame, slot_count: int) -> DataFrame:
     return assembled.select(LABEL, "features")
 
 
+def _principal_axes(vectors: DataFrame) -> PCAModel:
+    """Turns ``features`` to their principal axes, as ``turned``.
+
+    ``PCA.fit`` would do the same, but its decomposition can fail or hang when two fits run side by
+    side. So only the covariances come from MLlib, and the axes from NumPy.
+    """
+    inputs = MLUtils.convertVectorColumnsFromML(vectors.select("features"))
+    variances, axes = np.linalg.eigh(RowMatrix(inputs).computeCovariance().toArray())
+    parts = DenseMatrix(*axes.shape, axes.ravel("F")), DenseVector(variances)
+    model = PCAModel._create_from_java_class("org.apache.spark.ml.feature.PCAModel", "axes", *parts)
+    model.set(model.k, len(axes))
+    return model.setInputCol("features").setOutputCol("turned")
+
+
+def _with_ballast(vectors: DataFrame, width: int, squares: float) -> DataFrame:
+    """The rows with the ``weight`` 1, and one more that adds ``squares`` to each input's scatter.
+
+    MLlib divides each input by its deviation, which suits the loss but blows up the penalty on an
+    input that hardly varies. The added row lies so far out that it widens the deviations with a
+    weight too small to have any other effect.
+    """
+    far_out = array_to_vector(F.array_repeat(F.lit(_FAR_OUT), width))
+    one_row = vectors.sparkSession.range(1, numPartitions=1)
+    ballast = one_row.select(F.lit(0), far_out, F.lit(squares / _FAR_OUT**2))
+    return vectors.select(LABEL, "features", F.lit(1.0).alias("weight")).union(ballast)
+
+
+def logistic_stage(weights: Sequence[float], intercept: float) -> LogisticRegressionModel:
+    """An MLlib model with the given weights, which only the JVM can construct."""
+    return LogisticRegressionModel._create_from_java_class(
+        "org.apache.spark.ml.classification.LogisticRegressionModel",
+        "chance_of_bad",
+        DenseVector(weights),
+        float(intercept),
+    )
+
+
 def _require_minimum(model: LogisticRegressionModel, rows: DataFrame, count: int, penalty: float):
     """MLlib returns whatever it has reached, also after a failed line search."""
     error = F.abs(vector_to_array(F.col("probability"))[1] - F.col(LABEL))
     pull = Summarizer.sum(F.col("features"), F.greatest(error, F.lit(1e-300)))
-    pulls = dict(model.transform(rows).groupBy(LABEL).agg(pull).collect())
+    # A fitted model holds on to its session, and so cannot always be sent to the tasks.
+    bare = logistic_stage(model.coefficients.toArray(), model.intercept)
+    pulls = dict(bare.transform(rows).groupBy(LABEL).agg(pull).collect())
     gradient = pulls[0].toArray() - pulls[1].toArray() + penalty * model.coefficients.toArray()
     iterations = model.summary.totalIterations
     if iterations >= MAX_ITERATIONS or not abs(gradient).max() <= MAX_MEAN_GRADIENT * count:
@@ -52,17 +104,26 @@ def fit_ridge_logistic(
     ``slots`` that are 1. The weights of the numbers come first. The penalty must be positive.
     """
     vectors = checkpoint(_vectors(rows, slot_count))
-    count, prior, has_one_class = vectors.agg(
-        F.count("*"), clipped_logit(F.avg(LABEL)), F.min(LABEL) == F.max(LABEL)
+    inputs = F.size(vector_to_array(F.first("features")))
+    count, width, bad_rate, prior = vectors.agg(
+        F.count("*"), inputs, F.avg(LABEL), clipped_logit(F.avg(LABEL))
     ).first()
+    if bad_rate in (0, 1):
+        return [0.0] * width, prior
+
+    partitions, rotation = math.ceil(count / _MIN_PARTITION_ROWS), None
+    if width <= MAX_ROTATED_INPUTS:
+        rotation = _principal_axes(vectors.coalesce(partitions))
+        vectors = checkpoint(rotation.transform(vectors).selectExpr(LABEL, "turned AS features"))
+    weighted = _with_ballast(vectors, width, penalty / (bad_rate * (1 - bad_rate)))
     model = LogisticRegression(
         labelCol=LABEL,
+        weightCol="weight",
         regParam=penalty / count,  # MLlib averages the loss
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=_TOLERANCE,
-    ).fit(vectors.coalesce(math.ceil(count / _MIN_PARTITION_ROWS)))
-    if has_one_class:
-        return model.coefficients.toArray().tolist(), prior
+    ).fit(weighted.coalesce(partitions))
     _require_minimum(model, vectors, count, penalty)
-    return model.coefficients.toArray().tolist(), model.intercept
+    weights = model.coefficients.toArray()
+    return (rotation.pc.toArray() @ weights if rotation else weights).tolist(), model.intercept

@@ -43,6 +43,14 @@ HEADLINE_FEATURES = (
     "installment_late_payment_share",
 )
 
+# The two views of the matrix as SQL, with the name of the stored table left open.
+SPLIT_VIEWS = {
+    f"feature_matrix_{split}": (
+        f"SELECT * EXCEPT ({hidden}) FROM {{feature_matrix}} WHERE {SPLIT} = '{split}'"
+    )
+    for split, hidden in (("train", SPLIT), ("test", f"{SPLIT}, {LABEL}"))
+}
+
 
 def stack_applications(train: DataFrame, test: DataFrame) -> DataFrame:
     """Labelled and unlabelled applications in one table, told apart by ``dataset_split``."""
@@ -58,16 +66,19 @@ def history_marts(tables: Tables) -> dict[str, DataFrame]:
     }
 
 
-def with_history_features(applications: DataFrame, features: Iterable[DataFrame]) -> DataFrame:
+def with_history_features(
+    applications: DataFrame, features: Iterable[DataFrame], bucketed: bool = False
+) -> DataFrame:
     """Left-join applicant-level tables. Without a history all its features are null, counts too.
 
-    All joins use the key on which the marts were grouped, so only the applications are shuffled.
-    Their many columns cross the joins as one struct, which is copied as a block and not field by
-    field; the optimizer still prunes the fields that are not used.
+    All joins use the key on which the marts were grouped, so only the applications are shuffled,
+    and not even they if they are stored ``bucketed`` like the marts. Their many columns cross the
+    joins as one struct, which is copied as a block and not field by field; the optimizer still
+    prunes the fields that are not used.
     """
     fields = ", ".join(quoted(column) for column in applications.columns if column != APPLICANT)
     rows = applications.selectExpr(APPLICANT, f"struct({fields}) AS application")
-    rows = rows.repartition(APPLICANT)
+    rows = rows if bucketed else rows.repartition(APPLICANT)
     for mart in features:
         rows = rows.join(mart, APPLICANT, "left")
     return rows.selectExpr(APPLICANT, "application.*", *map(quoted, rows.columns[2:]))

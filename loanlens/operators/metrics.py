@@ -39,10 +39,12 @@ def class_counts(scores: DataFrame, by: Sequence[str] = (), score: str = SCORE)
     )
 
 
-def cumulative_counts(scores: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> DataFrame:
+def cumulative_counts(
+    scores: DataFrame, by: Sequence[str] = (), score: str = SCORE, at_most: float = math.inf
+) -> DataFrame:
     """:func:`class_counts` with running totals from the highest score down, and group totals."""
     counts = class_counts(scores, by, score)
-    return with_running_totals(counts, ["bad_count", "good_count"], [F.desc(score)], by)
+    return with_running_totals(counts, ["bad_count", "good_count"], [F.desc(score)], by, at_most)
 
 
 def area_under_roc() -> Column:
@@ -83,9 +85,14 @@ def _class_sizes() -> list[Column]:
     return named(row_count=bads + F.sum("good_count"), bad_count=bads)
 
 
-def roc_auc(scores: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> DataFrame:
-    """The exact ROC AUC of any numeric column, with ``row_count`` and ``bad_count``."""
-    counts = cumulative_counts(scores, by, score)
+def roc_auc(
+    scores: DataFrame, by: Sequence[str] = (), score: str = SCORE, at_most: float = math.inf
+) -> DataFrame:
+    """The exact ROC AUC of any numeric column, with ``row_count`` and ``bad_count``.
+
+    ``at_most`` is a bound on the rows of a group, if one is known. A small one saves jobs.
+    """
+    counts = cumulative_counts(scores, by, score, at_most)
     return counts.groupBy(*by).agg(*_class_sizes(), area_under_roc().alias("roc_auc"))
 
 
@@ -109,6 +116,26 @@ def score_metrics(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cumulative_counts(scores, by).groupBy(*by).agg(*_class_sizes(), *ranking, *losses)
 
 
+def weighted_metrics(scores: DataFrame, weight: str, by: Sequence[str] = ()) -> DataFrame:
+    """ROC AUC, Brier score and bad rate of weighted rows, and the ``effective_rows`` behind them.
+
+    A pair of a bad and a good counts by the product of their weights.
+    """
+    own, label = F.col(weight), F.col(LABEL)
+    masses = scores.groupBy(*by, SCORE).agg(
+        *named(bads=F.sum(own * label), goods=F.sum(own * (1 - label)), squares=F.sum(own * own))
+    )
+    bads, goods = F.col("bads"), F.col("goods")
+    rightly_ordered = F.sum(goods * (F.col("running_bads") - bads / 2))
+    measures = named(
+        weighted_roc_auc=safe_ratio(rightly_ordered, F.sum(bads) * F.sum(goods)),
+        weighted_brier_score=_losses(bads, goods)[0],
+        weighted_bad_rate=safe_ratio(F.sum(bads), F.sum(bads + goods)),
+        effective_rows=safe_ratio(F.sum(bads + goods) ** 2, F.sum("squares")),
+    )
+    return with_running_totals(masses, ["bads"], [F.desc(SCORE)], by).groupBy(*by).agg(*measures)
+
+
 def score_curves(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every point of the ROC and precision-recall curves, starting at an infinite threshold."""
     counts = {

@@ -135,6 +135,20 @@ def _nearest_float(number: Column) -> Column:
     return F.when(is_finite(number), clip(number, -_LARGEST_FLOAT, _LARGEST_FLOAT).cast("float"))
 
 
+def cleaning_sql(roles: FeatureRoles, sentinels: Mapping[str, float] = SENTINELS) -> list[str]:
+    """What :func:`clean_features` does to each feature, as SQL for a column of any type."""
+    numbers = [as_number(name, "string", sentinels) for name in roles.numeric]
+    return [
+        f"if(abs({number}) < double('inf'), "
+        f"float(least(greatest({number}, {-_LARGEST_FLOAT}D), {_LARGEST_FLOAT}D)), NULL)"
+        for number in numbers
+    ] + [
+        f"if(typeof({quoted(name)}) = 'boolean', {category_text(name, 'boolean')}, "
+        f"{category_text(name, 'string')})"
+        for name in roles.categorical
+    ]
+
+
 def category_text(name: str, kind: str) -> str:
     """SQL for a category's level: its exact text, 'True' or 'False', or the missing marker."""
     text = f"string({quoted(name)})"

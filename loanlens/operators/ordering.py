@@ -4,13 +4,17 @@ A window ordered over a whole group would sort that group in one task. Here Spar
 the rows on the full ordering instead, so a group, or a run of tied values, spreads over as many
 tasks as it needs. The sorted rows are cut into blocks of bounded size; only one summary row per
 block goes through a per-group window, and comes back as the block's offset.
+
+That takes several jobs. A caller who knows that no group has more than ``at_most`` rows can say so:
+groups that fit in one block need only a plain window.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanlens.operators.lookups import attach
@@ -34,10 +38,17 @@ def _in_earlier_blocks(name: str, by: Sequence[str]) -> Column:
     return F.sum(name).over(Window.partitionBy(*by).orderBy("_block")) - F.col(name)
 
 
+def _so_far(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole_group(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return _so_far(by, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _in_all_blocks(name: str, by: Sequence[str]) -> Column:
-    blocks = Window.partitionBy(*by).orderBy("_block")
-    whole_group = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.sum(name).over(whole_group)
+    return F.sum(name).over(_whole_group(by, ["_block"]))
 
 
 def with_rank(
@@ -46,11 +57,15 @@ def with_rank(
     by: Sequence[str] = (),
     rank: str = "rank",
     size: str = "group_size",
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Number the rows of each group from 1 along ``order``, and add the group's row count.
 
     ``order`` must be unique within a group for the ranks to be repeatable.
     """
+    if at_most <= 2**BLOCK_BITS:
+        place = F.row_number().over(_so_far(by, order)).cast("bigint")
+        return frame.withColumns({rank: place, size: F.count("*").over(_whole_group(by, order))})
     rows = _sorted_blocks(frame, [*by, *order])
     blocks = rows.groupBy(*by, "_block").agg(
         F.count("*").alias("_rows"), F.min("_position").alias("_first")
@@ -67,12 +82,21 @@ def with_rank(
 
 
 def with_running_totals(
-    frame: DataFrame, measures: Sequence[str], order: Sequence[Column | str], by: Sequence[str] = ()
+    frame: DataFrame,
+    measures: Sequence[str],
+    order: Sequence[Column | str],
+    by: Sequence[str] = (),
+    at_most: float = math.inf,
 ) -> DataFrame:
     """Add ``running_<m>`` (up to and including the row) and ``total_<m>`` for each measure.
 
     Measures must not be null, and ``order`` must be unique within a group.
     """
+    if at_most <= 2**BLOCK_BITS:
+        spans = {"running": _so_far(by, order), "total": _whole_group(by, order)}
+        return frame.withColumns(
+            {f"{kind}_{name}": F.sum(name).over(spans[kind]) for kind in spans for name in measures}
+        )
     rows = _sorted_blocks(frame, [*by, *order])
     blocks = rows.groupBy(*by, "_block").agg(*[F.sum(name).alias(name) for name in measures])
     offsets = blocks.select(
@@ -81,11 +105,7 @@ def with_running_totals(
         *[_in_earlier_blocks(name, by).alias(f"_before_{name}") for name in measures],
         *[_in_all_blocks(name, by).alias(f"total_{name}") for name in measures],
     )
-    so_far = (
-        Window.partitionBy(*by, "_block")
-        .orderBy("_position")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = _so_far([*by, "_block"], ["_position"])
     local = rows.withColumns({f"_local_{name}": F.sum(name).over(so_far) for name in measures})
     return attach(local, offsets, [*by, "_block"]).select(
         *frame.columns,

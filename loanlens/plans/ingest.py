@@ -7,11 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.columns import ACCOUNT, APPLICANT
 from loanlens.errors import DataCheckError
-from loanlens.operators.profiling import row_counts
+from loanlens.operators.lookups import small_frame
 from loanlens.session import checkpoint, in_parallel
 from loanlens.sources import deliveries
 from loanlens.sources.exports import write_table
+from loanlens.sources.layouts import Layout, StoredTable, store_table
 from loanlens.sources.source_files import locate_sources, read_sources
 from loanlens.sources.tables import table_path
 
@@ -24,29 +26,55 @@ def store_tables(
     return dict(zip(tables, in_parallel(spark, *writes), strict=True))
 
 
+def store_by_key(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, buckets: int | None = None
+) -> dict[str, StoredTable]:
+    """Like :func:`store_tables`, but counted, and laid out by applicant, or else by account."""
+
+    def store(name: str) -> StoredTable:
+        key = next((key for key in (APPLICANT, ACCOUNT) if key in tables[name].columns), None)
+        return store_table(tables[name], table_path(folder, name), Layout(key, buckets))
+
+    return dict(zip(tables, in_parallel(spark, *[partial(store, name) for name in tables])))
+
+
+def load_report(spark: SparkSession, stored: Mapping[str, StoredTable]) -> DataFrame:
+    """What was seen of each table as it was written, to reconcile a load without reading it."""
+    rows = [
+        (name, t.row_count, len(t.rows.columns), t.null_keys, t.lowest_key, t.highest_key)
+        for name, t in stored.items()
+    ]
+    measures = ("row_count", "column_count", "null_keys", "lowest_key", "highest_key")
+    schema = ", ".join(["table_name string", *[f"{measure} bigint" for measure in measures]])
+    return small_frame(spark, rows, schema)
+
+
+def rows_of(stored: Mapping[str, StoredTable]) -> dict[str, DataFrame]:
+    """The tables themselves, by name."""
+    return {name: table.rows for name, table in stored.items()}
+
+
 def ingest_sources(
     spark: SparkSession,
     source_folder: str,
     raw_folder: str,
     expected_rows: Mapping[str, int] | None = None,
     multi_line: bool = False,
-) -> dict[str, DataFrame]:
-    """Store the nine sources unchanged, as typed Parquet tables.
+) -> dict[str, StoredTable]:
+    """Store the rows of the nine sources unchanged, as typed Parquet tables, reading each once.
 
     Fails on a missing source, a wrong header or a malformed line. A file cut off between two
     lines looks sound, which is what ``expected_rows`` is for.
     """
     sources = read_sources(spark, locate_sources(spark, source_folder), multi_line)
-    raw = store_tables(spark, sources, raw_folder)
-    if expected_rows:
-        loaded = row_counts({name: raw[name] for name in expected_rows})
-        wrong = [
-            f"{name} has {loaded[name]:,} rows instead of {expected:,}"
-            for name, expected in expected_rows.items()
-            if loaded[name] != expected
-        ]
-        if wrong:
-            raise DataCheckError("; ".join(wrong))
+    raw = store_by_key(spark, sources, raw_folder)
+    wrong = [
+        f"{name} has {raw[name].row_count:,} rows instead of {expected:,}"
+        for name, expected in (expected_rows or {}).items()
+        if raw[name].row_count != expected
+    ]
+    if wrong:
+        raise DataCheckError("; ".join(wrong))
     return raw
 
 

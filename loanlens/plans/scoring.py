@@ -33,9 +33,7 @@ class Scorer:
     @classmethod
     def from_workspace(cls, workspace: Workspace, model: str) -> Scorer:
         """A workspace's current version of a model, with its marts as of the latest delivery."""
-        kind = LogisticModel if model == "logistic" else BoostedModel
-        loaded = kind.load(workspace.spark, workspace.model_folder(model))
-        return cls(loaded, lambda: workspace.current("mart"))
+        return cls(workspace.model(model), lambda: workspace.current("mart"))
 
     def decide(self, applications: DataFrame) -> DataFrame:
         """Each application's score and ``decision``. A score outside [0, 1] fails the job."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.columns import SCORE_SET
-from loanlens.operators import comparison, metrics, scores, sketches
+from loanlens.operators import comparison, metrics, scores, significance, sketches
 from loanlens.queries.inputs import all_scores, usable_scores
 from loanlens.session import in_parallel
 
@@ -68,3 +68,9 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: comparison.report_cohort_mismatches(holdout, models),
     )
     return leaderboard
+
+
+def auc_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two models, the gain in holdout AUC and whether it exceeds sampling noise."""
+    holdout = scores.in_cohort(usable_scores(spark, data_dir), "holdout")
+    return significance.auc_gain_intervals(holdout)

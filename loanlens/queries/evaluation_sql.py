@@ -126,3 +126,29 @@ SELECT *, metric_value - first_value(metric_value) OVER (PARTITION BY metric ORD
            ORDER BY if(metric IN {tuple(_METRICS[5:])}, 1, -1) * round(metric_value, 13) NULLS LAST,
                     model_name) = 1 AS is_winner
 FROM measured"""
+
+AUC_GAIN_INTERVALS = f"""
+WITH holdout AS (FROM ({USABLE_SCORES}) WHERE cohort = 'holdout'),
+models AS (SELECT DISTINCT model_name FROM holdout),
+pairs AS (
+    SELECT a.model_name AS first_model, b.model_name AS second_model
+    FROM models a JOIN models b ON a.model_name < b.model_name),
+covered AS (
+    SELECT a.model_name AS first_model, b.model_name AS second_model, sk_id_curr, target,
+           a.p AS first_p, b.p AS second_p
+    FROM holdout a JOIN holdout b USING (sk_id_curr, target) WHERE a.model_name < b.model_name),
+placed AS (
+    SELECT own.first_model, own.second_model, own.target,
+           avg(sign(own.first_p - other.first_p) * (2 * own.target - 1) + 1) / 2 AS one,
+           avg(sign(own.second_p - other.second_p) * (2 * own.target - 1) + 1) / 2 AS two
+    FROM covered own LEFT JOIN covered other ON own.target = 1 - other.target
+     AND own.first_model = other.first_model AND own.second_model = other.second_model
+    GROUP BY own.first_model, own.second_model, own.sk_id_curr, own.target)
+SELECT first_model, second_model,
+       count(*) FILTER (target = 1) AS bad_count, count(*) FILTER (target = 0) AS good_count,
+       avg(one) FILTER (target = 1) AS first_auc, avg(two) FILTER (target = 1) AS second_auc,
+       second_auc - first_auc AS auc_gain,
+       sqrt(var_samp(two - one) FILTER (target = 1) / bad_count
+            + var_samp(two - one) FILTER (target = 0) / good_count) AS standard_error,
+       auc_gain - 1.96 * standard_error AS gain_low, auc_gain + 1.96 * standard_error AS gain_high
+FROM pairs LEFT JOIN placed USING (first_model, second_model) GROUP BY first_model, second_model"""

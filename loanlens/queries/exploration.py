@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.columns import APPLICANT, LABEL
-from loanlens.operators import marts, matrix
+from loanlens.operators import case_file, marts, matrix
 from loanlens.operators.lookups import attach
 from loanlens.operators.ordering import with_rank
 from loanlens.operators.reshape import fields_as_rows, top_rows
+from loanlens.plans.ingest import rows_of, store_by_key
+from loanlens.session import scratch_folder
 from loanlens.sources.tables import TableFolder, read_table
 
 EXAMPLE_APPLICANT = 100002
@@ -55,3 +57,12 @@ def applicant_pos_history(
     months = with_rank(rows.select("months_balance").distinct(), ["months_balance"])
     months = months.selectExpr("months_balance", "int(rank) AS month_rank")
     return attach(rows, months, ["months_balance"]).orderBy("month_rank", *rows.columns)
+
+
+def applicant_timeline(
+    spark: SparkSession, data_dir: str, applicant: int = EXAMPLE_APPLICANT
+) -> DataFrame:
+    """Store all histories sorted for lookups, and list one applicant's records, oldest first."""
+    histories = {name: read_table(spark, data_dir, name) for name in case_file.HISTORIES}
+    stored = store_by_key(spark, histories, scratch_folder(spark, "raw"))
+    return case_file.timeline(rows_of(stored), applicant)

@@ -34,3 +34,33 @@ FROM ({WIDE_MATRIX}) WHERE dataset_split = 'train' AND sk_id_curr = 100002"""
 APPLICANT_POS_HISTORY = """
 SELECT *, dense_rank() OVER (ORDER BY months_balance)::INT AS month_rank
 FROM pos_cash_balance WHERE sk_id_curr = 100002"""
+
+APPLICANT_TIMELINE = """
+SELECT source, contract_id, day::DOUBLE AS day, status, amount, overdue::DOUBLE AS days_overdue
+FROM (
+    SELECT sk_id_curr, 'bureau', sk_id_bureau, days_credit, credit_active, amt_credit_sum,
+           credit_day_overdue
+    FROM bureau
+    UNION ALL
+    SELECT sk_id_curr, 'bureau_balance', sk_id_bureau, 30 * months_balance, status, NULL, NULL
+    FROM bureau_balance
+    JOIN (SELECT DISTINCT sk_id_bureau, sk_id_curr FROM bureau) USING (sk_id_bureau)
+    UNION ALL
+    SELECT sk_id_curr, 'previous_application', sk_id_prev, days_decision, name_contract_status,
+           amt_credit, NULL
+    FROM previous_application
+    UNION ALL
+    SELECT sk_id_curr, 'pos_cash_balance', sk_id_prev, 30 * months_balance, name_contract_status,
+           NULL, sk_dpd
+    FROM pos_cash_balance
+    UNION ALL
+    SELECT sk_id_curr, 'credit_card_balance', sk_id_prev, 30 * months_balance,
+           name_contract_status, amt_balance, sk_dpd
+    FROM credit_card_balance
+    UNION ALL
+    SELECT sk_id_curr, 'installments_payments', sk_id_prev, days_instalment,
+           if(amt_payment IS NULL, 'Unpaid', 'Paid'), amt_payment,
+           days_entry_payment - days_instalment
+    FROM installments_payments
+) AS events(sk_id_curr, source, contract_id, day, status, amount, overdue)
+WHERE sk_id_curr = 100002"""

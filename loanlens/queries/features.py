@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.columns import APPLICANT, SPLIT
-from loanlens.operators import matrix, model_input, profiling, sketches, stability
+from loanlens.operators import correlations, matrix, model_input, profiling, sketches, stability
 from loanlens.operators.encoding import Vocabulary
 from loanlens.operators.numeric_preparation import NumericPreparation
 from loanlens.queries.inputs import built_matrix, labelled_input
@@ -72,6 +72,11 @@ def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.feature_auc_screen(labelled_input(spark, data_dir))
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which numeric features stand in for each other, by the correlation of every two."""
+    return correlations.feature_correlations(labelled_input(spark, data_dir))
+
+
 def feature_stability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the unlabelled applicants have drifted from the labelled ones, feature by feature."""
     data = model_input.clean_features(built_matrix(spark, data_dir))

@@ -77,6 +77,16 @@ SELECT feature, value_count, bad_count,
        greatest(roc_auc, 1 - roc_auc) AS directed_auc
 FROM summed"""
 
+FEATURE_CORRELATIONS = f"""
+WITH numbers AS MATERIALIZED (FROM ({NUMBERS}) WHERE dataset_split = 'train')
+SELECT a.feature AS first_feature, b.feature AS second_feature,
+       count(a.value + b.value) AS pair_count,
+       CASE WHEN min(a.value + 0 * b.value) < max(a.value + 0 * b.value)
+             AND min(b.value + 0 * a.value) < max(b.value + 0 * a.value)
+            THEN corr(a.value, b.value) END AS correlation
+FROM numbers a JOIN numbers b ON a.sk_id_curr = b.sk_id_curr AND a.feature < b.feature
+GROUP BY a.feature, b.feature"""
+
 _LEVELS = f"""
 WITH levels AS (
     SELECT sk_id_curr, target, dataset_split, unnest(range({len(CATEGORICAL)})) AS place,

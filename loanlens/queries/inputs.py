@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.columns import LABEL
 from loanlens.operators import matrix, splits
 from loanlens.operators.model_input import ModelInput, clean_features
 from loanlens.operators.scores import labelled_scores
+from loanlens.sources.catalog import ViewSchema
 from loanlens.sources.tables import TableFolder, read_table
 
 
@@ -35,3 +38,8 @@ def split_input(spark: SparkSession, data_dir: str) -> ModelInput:
     """:func:`labelled_input` with the roles 'fit', 'early_stopping' and 'holdout'."""
     roles = splits.early_stopping_split(read_table(spark, data_dir, "application_train"))
     return labelled_input(spark, data_dir).joined(roles.drop(LABEL)).checkpointed()
+
+
+def new_views(spark: SparkSession) -> ViewSchema:
+    """A catalog schema that nothing has used before."""
+    return ViewSchema(spark, f"lending_{uuid.uuid4().hex[:12]}")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import profiling
 from loanlens.plans.bureau_updates import BureauStore
-from loanlens.plans.ingest import load_deliveries
+from loanlens.plans.ingest import ingest_sources, load_deliveries, load_report
 from loanlens.plans.warehouse import Sources, build_warehouse
+from loanlens.queries.inputs import new_views
 from loanlens.session import scratch_folder
 from loanlens.sources import deliveries
 from loanlens.sources.dictionary import column_descriptions
@@ -26,10 +27,16 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
         expected_rows=profiling.row_counts(tables),
         expected_bads=profiling.label_balance(tables["application_train"]).first().difficulties,
     )
-    build = build_warehouse(spark, sources, scratch_folder(spark, "warehouse"))
+    root = scratch_folder(spark, "warehouse")
+    build = build_warehouse(spark, sources, root, views=new_views(spark))
     return build.inventory.withColumn("published", F.lit(build.published))
 
 
+def raw_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the nine sources; returns the rows and the key range that were seen while writing."""
+    return load_report(spark, ingest_sources(spark, data_dir, scratch_folder(spark, "raw")))
+
+
 def dictionary_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Windows-1252 column dictionary as the table ``column_descriptions``."""
     descriptions = column_descriptions(read_table(spark, data_dir, "dictionary_lines"))

@@ -1,9 +1,9 @@
-"""Parsing and merging deliveries in DuckDB SQL."""
+"""Loading sources, and parsing and merging deliveries, in DuckDB SQL."""
 
 from __future__ import annotations
 
 from loanlens.queries.marts_sql import bureau_features_of
-from loanlens.sources.schemas import BUREAU
+from loanlens.sources.schemas import BUREAU, SOURCE_SCHEMAS
 
 _SYNTAX = {"bigint": "-?[0-9]{1,18}", "double": r"-?[0-9]{1,18}(\.[0-9]+)?"}
 _KINDS = list(enumerate((field.dataType.simpleString() for field in BUREAU), start=1))
@@ -87,3 +87,15 @@ SELECT *, sk_id_curr IN (
     SELECT sk_id_curr FROM changed
     UNION SELECT sk_id_curr FROM bureau SEMI JOIN changed USING (sk_id_bureau)) AS refreshed
 FROM ({bureau_features_of("merged")})"""
+
+
+def _as_loaded(table: str) -> str:
+    key = "sk_id_bureau" if table == "bureau_balance" else "sk_id_curr"
+    return f"""
+    SELECT '{table}' AS table_name, count(*) AS row_count,
+           (SELECT count(*) FROM (DESCRIBE {table})) AS column_count,
+           count(*) - count({key}) AS null_keys, min({key}) AS lowest_key, max({key}) AS highest_key
+    FROM {table}"""
+
+
+RAW_LOAD_REPORT = " UNION ALL ".join(map(_as_loaded, SOURCE_SCHEMAS))

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.columns import APPLICANT, LABEL, SPLIT
 from loanlens.operators import marts, matrix, timelines
 from loanlens.operators.reshape import pack_by_type
-from loanlens.plans.warehouse import report_repeats, store_matrix
+from loanlens.plans.warehouse import bucket_count, build_marts, report_repeats, store_matrix
 from loanlens.queries.inputs import built_matrix
 from loanlens.session import scratch_folder
+from loanlens.sources import filesystem
 from loanlens.sources.exports import write_table
-from loanlens.sources.tables import TableFolder, read_table
+from loanlens.sources.tables import TableFolder, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -82,3 +83,12 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     if repeats := report_repeats(stored, folder):
         log.warning("%s", repeats)
     return pack_by_type(stored, _UNPACKED)
+
+
+def bucketed_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the marts in buckets and join them without a shuffle; returns the matrix by type."""
+    sources = (*matrix.APPLICATION_TABLES, *matrix.HISTORY_TABLES)
+    size = sum(filesystem.size_in_bytes(spark, table_path(data_dir, name)) for name in sources)
+    folder, buckets = scratch_folder(spark, "marts"), bucket_count(spark, size)
+    stored = build_marts(spark, TableFolder(spark, data_dir), folder, buckets)
+    return pack_by_type(stored["feature_matrix"].rows, _UNPACKED)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from loanlens.columns import APPLICANT, FOLD, LABEL, ROLE, SCORE, SPLIT
 from loanlens.models import importance
-from loanlens.models.boosting.fitting import Stopped, TrainingSet
 from loanlens.models.boosting.settings import LEAFWISE, OUT_OF_FOLD, SUBSAMPLED
+from loanlens.models.boosting.stopping import EarlyStopping, Stopped
 from loanlens.models.explanations import explain_scores
 from loanlens.models.logistic import LogisticModel
+from loanlens.models.tuning import Search
 from loanlens.operators import matrix
 from loanlens.operators.lookups import small_frame
 from loanlens.operators.model_input import ModelInput, clean_features
@@ -20,12 +21,14 @@ from loanlens.plans.blending_run import blend_models
 from loanlens.plans.bureau_updates import BureauStore
 from loanlens.plans.full_run import FullRun
 from loanlens.plans.ingest import store_tables
+from loanlens.plans.model_export import export_nodes, export_pipeline
 from loanlens.plans.rescoring import LiveScores
 from loanlens.plans.scoring import Scorer
+from loanlens.plans.shift_validation import validate_under_shift
 from loanlens.plans.warehouse import Sources
 from loanlens.plans.workspace import Workspace
 from loanlens.queries.inputs import all_scores, built_matrix, labelled_input, split_input
-from loanlens.session import scratch_folder
+from loanlens.session import scratch_folder, stored
 from loanlens.sources.exports import write_report, write_table
 from loanlens.sources.keyed_table import KeyedTable
 from loanlens.sources.tables import TableFolder
@@ -43,8 +46,8 @@ def _new_run(spark: SparkSession, data_dir: str, model: str) -> training.ModelRu
 
 
 def _stopped(data: ModelInput) -> Stopped:
-    train = TrainingSet.of(data.where(F.col(ROLE) == "fit"))
-    return train.grow_until_stopped(SUBSAMPLED, data.where(F.col(ROLE) == "early_stopping"))
+    train, validation = (data.where(F.col(ROLE) == role) for role in training.DEVELOPMENT_ROLES)
+    return EarlyStopping.of(train, validation).fit(SUBSAMPLED)
 
 
 def logistic_baseline_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +74,13 @@ def boosting_tuning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.withColumn("holdout_roc_auc", F.when(F.col("selected"), auc).cast("double"))
 
 
+def tuning_fold_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the search alone; returns each candidate's result and its cost on each fold."""
+    data = training.TrainingData(split_input(spark, data_dir))
+    fits = model_search.searched_fits(data, Search(), _new_workspace(spark))
+    return model_search.fit_report(spark, fits)
+
+
 def raw_to_policy_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the raw tables on; returns the tuned model's capacity table."""
     run = FullRun(_new_workspace(spark), Sources(data_dir))
@@ -110,6 +120,28 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scores, f"{workspace.root}/scores.parquet")
 
 
+def pipeline_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the logistic model as a plain MLlib pipeline; returns its scores of the unlabelled."""
+    features = stored(built_matrix(spark, data_dir), "matrix")
+    model = LogisticModel.fit(clean_features(matrix.train_view(features)).checkpointed())
+    return export_pipeline(model, features, VersionedFolder(spark, scratch_folder(spark, "export")))
+
+
+def boosted_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the leaf-limited model as a table of nodes, proved by scoring the unlabelled."""
+    features = stored(built_matrix(spark, data_dir), "matrix")
+    data = training.prepare_training_data(features, _new_workspace(spark))
+    model = training.fit_boosted(data, LEAFWISE).refitted
+    return export_nodes(model, features, VersionedFolder(spark, scratch_folder(spark, "export")))
+
+
+def shift_weighted_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model's holdout metrics, also weighted to resemble the unlabelled applicants."""
+    data = clean_features(built_matrix(spark, data_dir)).checkpointed()
+    output = VersionedFolder(spark, scratch_folder(spark, "shift"))
+    return validate_under_shift(data, all_scores(spark, data_dir), output)
+
+
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature adds to each unlabelled applicant's logistic score, strongest first."""
     data = clean_features(built_matrix(spark, data_dir)).checkpointed()
@@ -127,8 +159,8 @@ def delivery_rescoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     bureau = BureauStore(spark, f"{folder}/bureau")
     bureau.load_accounts(tables["bureau"])
     scorer = Scorer(LogisticModel.load(spark, f"{folder}/model"), lambda: marts | bureau.tables())
-    stored = KeyedTable(spark, f"{folder}/scores", APPLICANT)
-    live = LiveScores(stored, tables["application_test"], scorer, bureau, tables["bureau_balance"])
+    scores = KeyedTable(spark, f"{folder}/scores", APPLICANT)
+    live = LiveScores(scores, tables["application_test"], scorer, bureau, tables["bureau_balance"])
     shown = {"debt": "bureau_total_debt_amount", "probability": SCORE, "decision": "decision"}
 
     live.catch_up()
@@ -148,9 +180,9 @@ def score_blending_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation AUC after each boosted tree, up to where more trees stop helping."""
-    result = _stopped(split_input(spark, data_dir))
-    curve = [(n, auc, n == result.best_round) for n, auc in enumerate(result.validation_auc, 1)]
-    return small_frame(spark, curve, "round_number int, validation_auc double, is_best boolean")
+    curve = _stopped(split_input(spark, data_dir)).curve
+    rows = [(number, auc, number == curve.best_round) for number, auc in enumerate(curve.aucs, 1)]
+    return small_frame(spark, rows, "round_number int, validation_auc double, is_best boolean")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +198,7 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each development applicant's score from a boosted model that never saw them."""
     data, is_holdout = split_input(spark, data_dir), F.col(ROLE) == "holdout"
     scores = model_search.score_out_of_fold(
-        data.where(~is_holdout), OUT_OF_FOLD, _new_workspace(spark), "tuned"
+        training.TrainingData(data), OUT_OF_FOLD, _new_workspace(spark), "tuned"
     ).select(APPLICANT, LABEL, FOLD, F.col(SCORE).alias("oof_probability"), "best_iterations")
     holdout = data.rows.where(is_holdout).select(APPLICANT, LABEL)
     return scores.unionByName(holdout, allowMissingColumns=True)
@@ -174,7 +206,6 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the out-of-fold scores; returns each fold's sizes, best round, AUC and fit time."""
-    development = split_input(spark, data_dir).where(F.col(ROLE) != "holdout")
-    workspace = _new_workspace(spark)
-    model_search.score_out_of_fold(development, OUT_OF_FOLD, workspace, "tuned")
+    data, workspace = training.TrainingData(split_input(spark, data_dir)), _new_workspace(spark)
+    model_search.score_out_of_fold(data, OUT_OF_FOLD, workspace, "tuned")
     return model_search.stored_fold_report(workspace)

@@ -7,8 +7,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -102,11 +103,70 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Submit independent Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+def in_parallel(
+    spark: SparkSession, *steps: Callable[[], Any], at_once: int = _MAX_CONCURRENT_JOBS
+) -> list:
+    """Submit independent Spark jobs side by side and return their results in order.
+
+    Steps begin in the order given. Once one has failed, those still waiting do not begin.
+    """
+    stopped = threading.Event()
+
+    def run(step: Callable[[], Any]) -> Any:
+        try:
+            return None if stopped.is_set() else step()
+        except BaseException:
+            stopped.set()
+            raise
+
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
+        try:
+            return [step.result() for step in running]
+        finally:
+            stopped.set()
+
+
+@contextmanager
+def working_ahead(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[None]:
+    """Run steps in the background during a block, and cancel those that outlast it.
+
+    Their results and errors are not reported, so they should only fill a :class:`Once`.
+    """
+    context, tag = spark.sparkContext, f"ahead-{uuid.uuid4().hex}"
+
+    def run(step: Callable[[], Any]) -> None:
+        context.addJobTag(tag)
+        step()
+
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
+        try:
+            yield
+        finally:
+            while wait(running, timeout=0.05).not_done:
+                context.cancelJobsWithTag(tag)
+
+
+class Once:
+    """Results by key, each computed by the first thread that asks while the others wait for it.
+
+    A failure is not remembered, so the next thread to ask tries again.
+    """
+
+    def __init__(self):
+        self._results: dict[Hashable, Any] = {}
+        self._locks: dict[Hashable, threading.Lock] = defaultdict(threading.Lock)
+        self._guard = threading.Lock()
+
+    def get(self, key: Hashable, compute: Callable[[], Any]) -> Any:
+        """The result for ``key``."""
+        with self._guard:
+            lock = self._locks[key]
+        with lock:
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full. A catalog would take a relative one to lie in its own warehouse folder."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The length of a file, or of all files below a folder."""
     files, location = _locate(spark, path)

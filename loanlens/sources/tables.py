@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.sources.layouts import open_table
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table of a folder lies, be it a file or a folder of files."""
@@ -26,3 +28,11 @@ class TableFolder(dict):
     def __missing__(self, name: str) -> DataFrame:
         self[name] = read_table(self._spark, self._folder, name)
         return self[name]
+
+
+class StoredFolder(TableFolder):
+    """A folder of tables that may have buckets."""
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = open_table(self._spark, table_path(self._folder, name))
+        return self[name]

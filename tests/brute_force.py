@@ -65,7 +65,10 @@ def deciles(ids, scores):
 
 
 def boosted_log_odds(values, labels, rounds, parameters):
-    """Friedman's gradient boosting with greedy regression trees, on all rows and all values."""
+    """Friedman's gradient boosting with greedy regression trees, on all rows and all values.
+
+    Every cut is tried with the missing values, which are NaN, on either side.
+    """
 
     def leaves(rows, depth):
         def gain(side):
@@ -80,7 +83,8 @@ def boosted_log_odds(values, labels, rounds, parameters):
             return [rows]
         return leaves(rows & best, depth - 1) + leaves(rows & ~best, depth - 1)
 
-    sides = [column <= cut for column in values.T for cut in np.unique(column)]
+    cuts = [(column, cut) for column in values.T for cut in np.unique(column)]
+    sides = [side for column, cut in cuts for side in (column <= cut, column > cut)]
     log_odds, residuals, step = np.zeros(len(labels)), 2.0 * labels - 1, 1
     for _ in range(rounds):
         for rows in leaves(np.ones(len(labels), bool), parameters["maxDepth"]):

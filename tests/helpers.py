@@ -35,9 +35,11 @@ def csv_rows(folder):
     return rows
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, **more_tables):
     """The result of DuckDB SQL over a folder of tables, as an Arrow table."""
     with duckdb.connect() as connection:
+        for name, table in more_tables.items():
+            connection.register(name, table)
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()

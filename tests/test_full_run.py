@@ -66,9 +66,27 @@ def test_every_model_publishes_its_results_on_one_holdout(finished):
             assert len(csv_rows(folder / "comparison.csv")) == 8 * (position + 1)
     assert len(holdouts) == 1
     assert len(csv_rows(f"{finished.stage('tuned').require().path}/trials.csv")) == 10
+    assert len(csv_rows(f"{finished.stage('tuned').require().path}/fits.csv")) == 30
     assert len(csv_rows(f"{finished.stage('out_of_fold').require().path}/folds.csv")) == 3
 
 
+def test_stages_publish_in_order_and_leave_their_curves_for_the_next_run(finished):
+    times = [finished.stage(stage).require().published_at for stage in STAGES]
+    assert times == sorted(times)
+    needed = [finished.stage(model).require().notes["trees_needed"] for model in MODELS[1:]]
+    assert [len(curve.aucs) for curve in finished.curves()] == needed
+
+
+def test_a_failed_model_stage_keeps_later_fits_from_publishing(copy, tiny_dir, monkeypatch):
+    def refuse(run):
+        raise DataCheckError("refused for the test")
+
+    monkeypatch.setattr(training, "train_logistic", refuse)
+    Path(f"{copy.root}/logistic/_published/00000001.json").unlink()
+    assert cli.main(["run", tiny_dir, copy.root]) == 1
+    assert versions(copy) == dict.fromkeys(STAGES, 1) | {"logistic": 0}
+
+
 def test_the_capacity_table(spark, whole_run, tiny_dir):
     _, table = whole_run
     labelled = read_table(spark, tiny_dir, "application_train").count()
@@ -80,7 +98,8 @@ def test_the_capacity_table(spark, whole_run, tiny_dir):
 def test_a_restart_redoes_only_what_is_unfinished(copy, tiny_dir):
     Path(f"{copy.root}/calibration/_published/00000001.json").unlink()
     before = {stage: copy.stage(stage).current() for stage in STAGES}
-    assert cli.main(["run", tiny_dir, copy.root]) == 0
+    assert cli.main(["run", tiny_dir, copy.root, "--schema", "restarted"]) == 0
+    assert copy.spark.table("restarted.inventory").count() == 17
     assert [s for s in STAGES if copy.stage(s).current() != before[s]] == ["calibration"]
 
 
@@ -111,17 +130,17 @@ def test_merged_deliveries_reach_scoring_until_the_warehouse_is_rebuilt(spark, c
 
 
 def test_stored_trials_and_out_of_fold_scores_are_reused(copy, tiny_dir, monkeypatch):
-    run, asked, run_trials = FullRun(copy, Sources(tiny_dir)), [], model_search.run_trials
+    run, asked, run_fits = FullRun(copy, Sources(tiny_dir)), [], model_search.run_fits
 
-    def noting_run_trials(sample, candidates, *rest):
-        asked.extend(candidates)
-        run_trials(sample, candidates, *rest)
+    def noting_run_fits(sample, pending, *rest):
+        asked.extend(pending)
+        run_fits(sample, pending, *rest)
 
-    monkeypatch.setattr(model_search, "run_trials", noting_run_trials)
+    monkeypatch.setattr(model_search, "run_fits", noting_run_fits)
     monkeypatch.delattr(model_search, "out_of_fold_scores")
-    next(Path(copy.root).glob("trials/*/4.json")).unlink()
+    next(Path(copy.root).glob("trials/*/candidate-4-fold-2.json")).unlink()
     run.run_stage("tuned", overwrite=True)
-    assert asked == [4] and not run.is_finished("out_of_fold")
+    assert asked == [(4, 2)] and not run.is_finished("out_of_fold")
     run.run_stage("out_of_fold", overwrite=True)
     assert run.is_finished("out_of_fold") and not run.is_finished("calibration")
 
@@ -166,11 +185,17 @@ def test_new_applications_get_the_scores_of_the_run(spark, finished, tiny_dir, t
 def test_the_other_commands(copy, tiny_dir, tmp_path, capsys):
     Path(inbox := f"{tmp_path}/inbox").mkdir()
     shutil.copy(f"{tiny_dir}/application_test.parquet", inbox)
+    scores = f"{tiny_dir}/model_scores.parquet"
     shown = {
         "difficulty_rate": ["query", "label_balance", tiny_dir],
         "feature_matrix": ["sql", copy.root, "SELECT table_name FROM inventory"],
         "100007": ["query", "applicant_pos_history", tiny_dir, "--applicant", "100007"],
-        "member_count": ["blend", f"{tiny_dir}/model_scores.parquet", f"{tmp_path}/blend"],
+        "days_overdue": ["applicant", copy.root, "100007"],
+        "amt_credit": ["applicant", copy.root, "100007", "--show", "features"],
+        "months_balance": ["applicant", copy.root, "100007", "--show", "bureau_balance"],
+        "leaf_value": ["export", copy.root, f"{tmp_path}/nodes", "--model", "leafwise", "--nodes"],
+        "effective_rows": ["validate-shift", scores, copy.root, f"{tmp_path}/shift"],
+        "member_count": ["blend", scores, f"{tmp_path}/blend"],
         "inserted": ["merge-deliveries", f"{tiny_dir}/bureau_delivery_lines.parquet", copy.root],
         "approve": ["stream", "scoring", inbox, f"{tmp_path}/out", "--workspace", copy.root],
     }

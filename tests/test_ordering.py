@@ -103,3 +103,14 @@ def test_a_bounded_collect_fails_instead_of_truncating(spark):
     assert len(collect_bounded(spark.range(5), 5, "ids")) == 5
     with pytest.raises(TooLargeError, match="more than 4 ids"):
         collect_bounded(spark.range(5), 4, "ids")
+
+
+def test_groups_that_are_known_to_be_small_get_the_same_results(spark):
+    rows = spark.range(500, numPartitions=3).selectExpr("id % 3 AS g", "hash(id) AS x", "id AS m")
+
+    def results(**bound):
+        ranked = ordering.with_rank(rows, ["x"], ["g"], **bound)
+        totals = ordering.with_running_totals(rows, ["m", "g"], ["x"], ["g"], **bound)
+        return [(table.dtypes, sorted(table.collect())) for table in (ranked, totals)]
+
+    assert results(at_most=500) == results()

@@ -35,6 +35,7 @@ STATED_RESULTS = {
     quality.matrix_missingness: quality_sql.MATRIX_MISSINGNESS,
     quality.model_frame_checks: quality_sql.MODEL_FRAME_CHECKS,
     quality.score_checks: quality_sql.SCORE_CHECKS,
+    loading.raw_load_report: loading_sql.RAW_LOAD_REPORT,
     loading.dictionary_ingest: loading_sql.COLUMN_DESCRIPTIONS,
     loading.delivery_file_summary: loading_sql.DELIVERY_FILE_SUMMARY,
     loading.delivery_type_inference: loading_sql.DELIVERY_TYPE_INFERENCE,
@@ -55,6 +56,7 @@ STATED_RESULTS = {
     marts.payment_gaps: marts_sql.PAYMENT_GAPS,
     marts.arrears_timeline_features: marts_sql.ARREARS_TIMELINE_FEATURES,
     marts.feature_matrix: marts_sql.FEATURE_MATRIX,
+    marts.bucketed_feature_matrix: marts_sql.FEATURE_MATRIX,
     features.clean_features: features_sql.CLEAN_FEATURES,
     features.numeric_preparation_fit: features_sql.NUMERIC_PREPARATION_FIT,
     features.scaled_numeric_features: features_sql.SCALED_NUMERIC_FEATURES,
@@ -62,6 +64,7 @@ STATED_RESULTS = {
     features.ordinal_encoding: features_sql.ORDINAL_ENCODING,
     features.segment_bad_rates: features_sql.SEGMENT_BAD_RATES,
     features.feature_auc_screen: features_sql.FEATURE_AUC_SCREEN,
+    features.feature_correlations: features_sql.FEATURE_CORRELATIONS,
     features.feature_stability_report: features_sql.FEATURE_STABILITY,
     evaluation.risk_ranking: evaluation_sql.RISK_RANKING,
     evaluation.score_metrics: evaluation_sql.SCORE_METRICS,
@@ -71,6 +74,7 @@ STATED_RESULTS = {
     evaluation.shared_cohort_check: evaluation_sql.SHARED_COHORT_CHECK,
     evaluation.aligned_predictions: evaluation_sql.ALIGNED_PREDICTIONS,
     evaluation.model_leaderboard: evaluation_sql.MODEL_LEADERBOARD,
+    evaluation.auc_gain_intervals: evaluation_sql.AUC_GAIN_INTERVALS,
     policies.threshold_policy: policies_sql.THRESHOLD_POLICY,
     policies.capacity_policy: policies_sql.CAPACITY_POLICY,
     policies.best_capacity: policies_sql.BEST_CAPACITY,
@@ -85,6 +89,7 @@ STATED_RESULTS = {
     exploration.training_preview: exploration_sql.TRAINING_PREVIEW,
     exploration.applicant_lookup: exploration_sql.APPLICANT_LOOKUP,
     exploration.applicant_pos_history: exploration_sql.APPLICANT_POS_HISTORY,
+    exploration.applicant_timeline: exploration_sql.APPLICANT_TIMELINE,
     streams.stream_installment_features: marts_sql.INSTALLMENT_FEATURES,
     streams.stream_bureau_arrears: streams_sql.BUREAU_ARREARS,
     streams.stream_delivery_ingest: streams_sql.DAILY_LOAD_STATISTICS,

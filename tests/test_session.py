@@ -1,11 +1,12 @@
-"""Where scratch data goes."""
+"""Where scratch data goes, and how jobs run side by side."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
 
 from loanlens.errors import MissingInputError
-from loanlens.session import in_parallel, scratch_folder, shared_folder
+from loanlens.session import Once, in_parallel, scratch_folder, shared_folder, working_ahead
 
 
 def cluster_session(settings):
@@ -32,3 +33,31 @@ def test_parallel_steps_keep_their_order_and_their_errors(spark):
     assert in_parallel(spark, spark.range(9).count, lambda: "quick") == [9, "quick"]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, spark.range(9).count, lambda: 1 / 0)
+
+
+def test_waiting_steps_do_not_begin_after_a_failure(spark):
+    begun = []
+    steps = [lambda: begun.append(1), lambda: 1 / 0, lambda: begun.append(3)]
+    with pytest.raises(ZeroDivisionError):
+        in_parallel(spark, *steps, at_once=1)
+    assert begun == [1]
+
+
+def test_a_result_is_computed_once_and_a_failure_is_not_kept(spark):
+    once, calls = Once(), []
+
+    def slowly():
+        time.sleep(0.1)
+        calls.append(None)
+        return len(calls)
+
+    with pytest.raises(ZeroDivisionError):
+        once.get("key", lambda: 1 / 0)
+    assert in_parallel(spark, *[lambda: once.get("key", slowly)] * 4) == [1] * 4
+
+
+def test_work_ahead_is_cancelled_when_its_block_fails(spark):
+    endless, started = spark.range(10**15, numPartitions=2).where("hash(id) = 0"), time.monotonic()
+    with pytest.raises(ZeroDivisionError), working_ahead(spark, endless.count):
+        assert 1 / 0
+    assert time.monotonic() - started < 60 and spark.range(9).count() == 9
