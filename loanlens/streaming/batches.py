@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,11 @@ from loanlens.session import overridden, scratch_folder
 from loanlens.sources import filesystem
 from loanlens.sources.versions import Version, VersionedFolder
 
+SEGMENTS_PER_MERGE = 8
+_MERGED_FILE_BYTES = 128 * 1024 * 1024
+_MAX_MERGE_BYTES = 64 * _MERGED_FILE_BYTES
+_ANY_AGE = "365000d"  # by default Spark ignores a file that is a week older than the newest
+
 _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,9 +35,12 @@ _ROCKSDB_STATE = {
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that arrive in a folder, as a stream with a declared schema.
+
+    A file counts however old its date is, since moving or restoring a file keeps its date.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
@@ -64,13 +72,15 @@ def publish_batches(
     write: Callable[[DataFrame, Version], None],
     output_mode: str = "append",
     every: str | None = None,
+    appends: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start a query that has ``write`` fill a draft from each batch, and then publishes it.
 
     A version records the stream and the batch that made it. A batch that Spark replays after a
     stop is thus recognised and has no second effect, while a stream that does not continue the
     current version, for example after its checkpoint was lost, fails. The query runs at the
-    interval ``every``, or else ends once it has caught up.
+    interval ``every``, or else ends once it has caught up. ``appends`` names the tables of which
+    ``write`` stores only the batch's own rows, to be read by :func:`appended_table`.
     """
     progress = f"{versions.root}/_stream"
 
@@ -84,6 +94,8 @@ def publish_batches(
             with versions.publishing(overwrite=True) as draft:
                 draft.notes["stream_batch"] = [stream_id, batch_id]
                 write(batch, draft)
+                if appends:
+                    draft.notes["segments"] = _segments_with(draft, versions, appends)
         else:
             raise ForeignOutputError(
                 f"batch {batch_id} of stream {stream_id} does not continue {versions.root}"
@@ -98,7 +110,43 @@ def publish_batches(
     )
 
 
+def _segments(versions: VersionedFolder) -> list[tuple[str, int]]:
+    """The folders that together hold all appended rows, each with its number of batches."""
+    current = versions.current()
+    listed = current.notes.get("segments") if current else None
+    return listed or [(version.name, 1) for version in versions.history()]
+
+
+def _paths(versions: VersionedFolder, segments: Sequence[tuple[str, int]], name: str) -> list[str]:
+    return [f"{versions.root}/{folder}/{name}.parquet" for folder, _ in segments]
+
+
+def _segments_with(
+    draft: Version, versions: VersionedFolder, names: Sequence[str]
+) -> list[tuple[str, int]]:
+    """Add the draft's segment, and merge equal small ones as a counter carries its digits.
+
+    A row is thus rewritten only a logarithmic number of times. The merged files are part of the
+    draft, so they become visible with it or not at all.
+    """
+    spark, segments = versions.spark, [*_segments(versions), (draft.name, 1)]
+    while len(newest := segments[-SEGMENTS_PER_MERGE:]) == SEGMENTS_PER_MERGE:
+        if len({batches for _, batches in newest}) > 1:
+            break
+        parts = {name: _paths(versions, newest, name) for name in names}
+        sizes = {n: sum(filesystem.size_in_bytes(spark, path) for path in parts[n]) for n in names}
+        if sum(sizes.values()) > _MAX_MERGE_BYTES:
+            break
+        batches = sum(batches for _, batches in newest)
+        merged = f"{draft.name}/last-{batches}"
+        for name in names:
+            rows = spark.read.parquet(*parts[name]).coalesce(1 + sizes[name] // _MERGED_FILE_BYTES)
+            rows.write.parquet(f"{versions.root}/{merged}/{name}.parquet")
+        segments[-SEGMENTS_PER_MERGE:] = [(merged, batches)]
+    return segments
+
+
 def appended_table(versions: VersionedFolder, name: str) -> DataFrame:
-    """A table to which every published batch has added its own rows."""
+    """A table to which every published batch has added its own rows, read from a few segments."""
     versions.require()
-    return versions.spark.read.parquet(*[f"{v.path}/{name}.parquet" for v in versions.history()])
+    return versions.spark.read.parquet(*_paths(versions, _segments(versions), name))

@@ -38,7 +38,8 @@ class DeliveryStream:
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        return publish_batches(judge_lines(lines), self._versions, self._load, every=every)
+        judged, appended = judge_lines(lines), ["accepted", "quarantine"]
+        return publish_batches(judged, self._versions, self._load, every=every, appends=appended)
 
     def _load(self, judged: DataFrame, draft: Version) -> None:
         counts = daily_counts(judged)

@@ -20,7 +20,9 @@ class ApplicationScoringStream:
 
     def start(self, applications: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. A batch with a score outside [0, 1] stops it, unpublished."""
-        return publish_batches(applications, self._versions, self._decide, every=every)
+        return publish_batches(
+            applications, self._versions, self._decide, every=every, appends=["decisions"]
+        )
 
     def _decide(self, applications: DataFrame, draft: Version) -> None:
         write_table(self._scorer.decide(applications), f"{draft.path}/decisions.parquet")

@@ -1,6 +1,8 @@
 """Streams that are stopped at the worst moments lose nothing and count nothing twice."""
 
+import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,8 +17,9 @@ from loanlens.queries import loading_sql, marts_sql, streams_sql
 from loanlens.sources.schemas import MODEL_SCORES, TABLE_SCHEMAS
 from loanlens.sources.tables import TableFolder, read_table
 from loanlens.sources.versions import VersionedFolder
+from loanlens.streaming import batches
 from loanlens.streaming.arrears import BureauArrearsStream
-from loanlens.streaming.batches import replay, watch_folder
+from loanlens.streaming.batches import appended_table, publish_batches, replay, watch_folder
 from loanlens.streaming.deliveries import DeliveryStream
 from loanlens.streaming.installments import InstallmentFeatureStream
 from loanlens.streaming.monitor import ThresholdMonitor
@@ -50,8 +53,9 @@ def run_with_two_stops(spark, job, table, data_dir, tmp_path):
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
     (tmp_path / "in").mkdir()
 
-    def arrive(part):
-        pq.write_table(rows[part::3], tmp_path / f"in/{part}.parquet")
+    def arrive(part, days_old=0):
+        pq.write_table(rows[part::3], path := tmp_path / f"in/{part}.parquet")
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
 
     def run():
         job.start(watch_folder(spark, f"{tmp_path}/in", TABLE_SCHEMAS[table], 1)).awaitTermination()
@@ -61,7 +65,7 @@ def run_with_two_stops(spark, job, table, data_dir, tmp_path):
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             run()
-    arrive(2)
+    arrive(2, days_old=31)
     run()
     assert VersionedFolder(spark, f"{tmp_path}/out").count() == 3
 
@@ -108,3 +112,25 @@ def test_a_replay_comes_in_several_batches(spark, tiny_dir, tmp_path, files):
     assert VersionedFolder(spark, f"{tmp_path}/out").count() == 3
     expected = run_sql(streams_sql.FIXED_THRESHOLD_POLICY, tiny_dir)
     assert_same_table(monitor.result().toArrow(), expected)
+
+
+def test_an_appended_table_is_read_from_a_few_segments(spark, tmp_path, monkeypatch, two_stops):
+    monkeypatch.setattr(batches, "SEGMENTS_PER_MERGE", 2)
+    numbers, versions = spark.range(70, numPartitions=7), VersionedFolder(spark, f"{tmp_path}/out")
+    numbers.write.parquet(f"{tmp_path}/in")
+
+    def write(batch, draft):
+        batch.write.parquet(f"{draft.path}/numbers.parquet")
+
+    def run():
+        arrivals = watch_folder(spark, f"{tmp_path}/in", numbers.schema, 1)
+        publish_batches(arrivals, versions, write, appends=["numbers"]).awaitTermination()
+
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            run()
+    run()
+    table = appended_table(versions, "numbers")
+    assert sorted(table.collect()) == numbers.collect()
+    assert [size for _, size in versions.require().notes["segments"]] == [4, 2, 1]
+    assert len(table.inputFiles()) == 3
