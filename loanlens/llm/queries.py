@@ -1,7 +1,7 @@
 """Ready-made corpus jobs on a folder of Parquet tables, each a function of ``(spark, data_dir)``.
 
-Each applies one operator to all of ``documents``. Where the operator's output is bulky, such as
-token ids, the job reports counts and digests of it, which are enough to compare two runs.
+Each applies one operator to a whole table. Where the operator's output is bulky, such as token
+ids, the job reports counts and digests of it, which are enough to compare two runs.
 """
 
 from __future__ import annotations
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from loanlens.llm.arrow_batches import Batches, map_batches
 from loanlens.llm.byte_bpe import BytePairCodec
 from loanlens.llm.exact_dedup import ExactDeduplicator
+from loanlens.llm.filter_audit import audit_filters
+from loanlens.llm.hard_negatives import mine_hard_negatives
 from loanlens.llm.language_id import LanguageModel
 from loanlens.llm.packing import cut_pieces, pack
 from loanlens.llm.pii import find_personal_data
+from loanlens.llm.pivot_search import top_k_neighbours
 from loanlens.llm.quality_rules import judge_quality
 from loanlens.llm.simhash import near_duplicate_groups
 from loanlens.llm.substring_dedup import remove_repeated_spans
@@ -30,6 +33,7 @@ TOKENIZER = "byte_bpe_50k.json"
 TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 PACKING_END_ID = 2
 STORE_END_ID = 0
+ROWS_PER_QUERY = 100
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -128,3 +132,28 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write(_documents(spark, data_dir), tokenizer_file(TOKENIZER), STORE_END_ID)
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
     return map_batches(store.read(), _stored_checksums, schema)
+
+
+def _is_query() -> Column:
+    return F.col("vec_id") % ROWS_PER_QUERY == 0
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product, exactly."""
+    return top_k_neighbours(read_table(spark, data_dir, "embeddings"), _is_query())
+
+
+def training_triples_of(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding, five positives with five hard negatives each."""
+    return mine_hard_negatives(embeddings, _is_query())
+
+
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`training_triples_of` the stored embeddings."""
+    return training_triples_of(read_table(spark, data_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By language, what each of five common filters removes in each of their 120 orders."""
+    labels = read_table(spark, data_dir, "labels")
+    return audit_filters(_documents(spark, data_dir), labels, F.col("lang"))

@@ -5,6 +5,7 @@ import random
 from functools import cache
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import tiktoken
 from tokenizers import Tokenizer
@@ -88,6 +89,14 @@ def rank_encoding():
     return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def corpus_sql(sql, data_dir):
+    """The result of DuckDB SQL over a folder's corpus tables, as an Arrow table."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings", "labels", "conversations"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(sql).to_arrow_table()
+
+
 def final_plan(frame):
     """The physical plan as it ran."""
     frame.collect()
