@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a single file at ``path``."""
+    files, location = _locate(spark, path)
+    return files.exists(location) and files.getFileStatus(location).isFile()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full. A catalog would take a relative one to lie in its own warehouse folder."""
     files, location = _locate(spark, path)
