@@ -22,6 +22,7 @@ from loanlens.llm.arrow_batches import Batches, map_batches
 from loanlens.llm.corpus import join_groups, or_empty, unused_name
 from loanlens.operators.lookups import broadcast_if_few, narrow_to
 from loanlens.session import scratch_folder, stored
+from loanlens.sources import filesystem
 from loanlens.sources.exports import write_table
 from loanlens.sources.versions import Version, VersionedFolder
 from loanlens.streaming.batches import appended_table, publish_batches, state_on_disk, watch_folder
@@ -47,8 +48,9 @@ def _folded(text: str) -> Column:
 class ExactDeduplicator:
     """Follows the Parquet files at ``source`` and keeps its state and findings at ``root``.
 
-    Texts are equal if they are identical after lower-casing A to Z; null equals empty. Files may
-    be added at any time, but must not change or move, since locators point into them.
+    Texts are equal if they are identical after lower-casing A to Z; null equals empty. Files of any
+    age may be added at any time, also in partition folders, but must not change or move, since
+    locators point into them.
     """
 
     def __init__(
@@ -75,9 +77,7 @@ class ExactDeduplicator:
                 found = [digest(text.as_buffer().to_pybytes().lower()) for text in batch["text"]]
                 yield batch.drop_columns("text").append_column("digest", pa.array(found, "binary"))
 
-        # Unlike a plain path, a pattern may also name a single file.
-        pattern = re.sub(r"(\w)$", r"[\1]", self._source)
-        files = watch_folder(self._spark, pattern, self._schema, files_per_batch)
+        files = watch_folder(self._spark, self._watched_path(), self._schema, files_per_batch)
         docs = self._located(files).withColumn("seen_at", F.unix_micros(F.current_timestamp()))
         schema = "locator struct<file: string, row: long>, doc_id long, seen_at long, digest binary"
         arrivals = map_batches(docs, digests, schema)
@@ -86,7 +86,14 @@ class ExactDeduplicator:
         state = arrivals.groupBy("digest").agg(first, F.count("*").alias("group_size"))
         events = state.unionByName(arrivals.drop("seen_at"), allowMissingColumns=True)
         with state_on_disk(self._spark, partitions or self._spark.sparkContext.defaultParallelism):
-            return publish_batches(events, self._versions, self._record, "update", every)
+            appended = ["members", "collisions"]
+            return publish_batches(events, self._versions, self._record, "update", every, appended)
+
+    def _watched_path(self) -> str:
+        """A stream takes a single file only as a pattern, and finds partitions only without one."""
+        if filesystem.is_file(self._spark, self._source):
+            return re.sub(r"(\w)$", r"[\1]", self._source)
+        return self._source
 
     def _located(self, files: DataFrame) -> DataFrame:
         return files.select(

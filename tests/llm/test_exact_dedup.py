@@ -1,6 +1,8 @@
 """The stream groups equal texts across batches and restarts, even where digests collide."""
 
 import hashlib
+import os
+import time
 from collections import Counter, defaultdict
 
 import duckdb
@@ -39,6 +41,19 @@ def test_state_on_disk_carries_over_a_restart(spark, tmp_path):
     assert "RocksDBStateStoreProvider" in (tmp_path / "index/_stream/offsets/1").read_text()
 
 
+def test_a_month_old_file_in_a_new_partition_still_counts(spark, tmp_path):
+    parts = {"new": [(1, "a"), (2, "b")], "old": [(3, "A"), (4, "c")]}
+    for lang, rows in parts.items():
+        documents(spark, rows, partitions=1).write.parquet(f"{tmp_path}/in/lang={lang}")
+        for file in tmp_path.glob("in/lang=old/part-*"):
+            os.utime(file, (time.time() - 31 * 86_400,) * 2)
+        deduplicator = ExactDeduplicator(spark, f"{tmp_path}/in", f"{tmp_path}/index")
+        deduplicator.start(partitions=2).awaitTermination()
+    assert decided(deduplicator) == brute_force(parts["new"] + parts["old"])
+    survivors = deduplicator.survivors().select("doc_id", "lang")
+    assert sorted(survivors.collect()) == [(2, "new"), (3, "old"), (4, "old")]
+
+
 def test_full_bytes_tell_colliding_texts_apart(spark, tmp_path):
     documents(spark, ODD_ROWS, partitions=2).write.parquet(f"{tmp_path}/in")
     deduplicator = ExactDeduplicator(
