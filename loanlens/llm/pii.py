@@ -15,6 +15,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.aggregates import named
 from loanlens.llm.expressions import let, running
 
 MIN_SCORE = 50  # scores run from 0 to 100
@@ -24,7 +25,8 @@ DOUBT_PENALTY = 20
 # Words that suggest a number or a string is not about a person.
 DOUBT_WORDS = "version|build|serial|order|invoice|isbn|sku|checksum|commit"
 
-_SPANS = "array<struct<kind: string, start: int, end: int, score: int>>"
+_FOUND = "array<struct<kind: string, start: int, end: int>>"
+_SCORED = "array<struct<kind: string, start: int, end: int, score: int>>"
 
 
 def _digits(candidate: Column) -> Column:
@@ -61,6 +63,12 @@ def _is_iban(candidate: Column) -> Column:
     return F.length(compact).between(15, 34) & passes_mod_97(compact)
 
 
+def _leading_groups(match: Column) -> Column:
+    """The match and its beginnings up to each space, in case it ran on into the next word."""
+    counts = F.sequence(F.size(F.split(match, " ")), F.lit(1))
+    return F.transform(counts, lambda n: F.array_join(F.slice(F.split(match, " "), 1, n), " "))
+
+
 def _is_ip(candidate: Column) -> Column:
     return F.forall(F.split(candidate, r"\."), lambda part: part.cast("double") <= 255)
 
@@ -70,7 +78,8 @@ class Recognizer:
     """One kind of personal data.
 
     Matches of ``pattern`` are taken leftmost and without overlap. One that fails ``confirm`` is
-    dropped and not retried. Texts without the character class ``needs`` are not searched.
+    dropped, unless one of its shorter ``readings`` passes. Texts without the character class
+    ``needs`` are not searched.
     """
 
     kind: str
@@ -79,6 +88,7 @@ class Recognizer:
     context_words: str
     confirm: Callable[[Column], Column] = lambda candidate: F.lit(True)
     needs: str = "[0-9]"
+    readings: Callable[[Column], Column] = F.array
 
 
 _PHONE_WORDS = "phone|tel|telefon|téléphone|teléfono|mobile|call|fax"
@@ -113,6 +123,7 @@ RECOGNIZERS = (
         80,
         "iban|account|konto|compte|cuenta",
         _is_iban,
+        readings=_leading_groups,
     ),
     Recognizer(
         "ssn",
@@ -138,10 +149,17 @@ RECOGNIZERS = (
 )
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    reach = F.lit(CONTEXT_CHARS)
-    context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+def _widened(text: Column) -> Column:
+    """With four bytes to each code point, a piece is cut out without counting from the start."""
+    return F.encode(text, "UTF-32")
+
+
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    piece = F.substr(wide, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
+
+def _score(recognizer: Recognizer, context: Column) -> Column:
     def mentions(words: str) -> Column:
         return context.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
 
@@ -149,8 +167,20 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     return F.least(recognizer.score + bonus - DOUBT_PENALTY * mentions(DOUBT_WORDS), F.lit(100))
 
 
-def _or_no_spans(condition: Column, spans: Column) -> Column:
-    return F.when(condition, spans).otherwise(F.array().cast(_SPANS))
+def _scored(wide: Column, span: Column, recognizers: Sequence[Recognizer]) -> Column:
+    """The context is the text on both sides of a span, be it part of other spans or not."""
+
+    def by_kind(context: Column) -> Column:
+        scores = [F.when(span["kind"] == each.kind, _score(each, context)) for each in recognizers]
+        return F.coalesce(*scores)
+
+    before = _between(wide, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
+    after = _between(wide, span["end"], span["end"] + CONTEXT_CHARS)
+    return span.withField("score", let(F.concat_ws(" ", before, after), by_kind))
+
+
+def _or_no_spans(condition: Column, spans: Column, kind: str = _FOUND) -> Column:
+    return F.when(condition, spans).otherwise(F.array().cast(kind))
 
 
 def _spans_of(text: Column, recognizer: Recognizer) -> Column:
@@ -158,13 +188,13 @@ def _spans_of(text: Column, recognizer: Recognizer) -> Column:
 
     def spans(matches: Column, gaps: Column) -> Column:
         def span(end: Column, place: Column) -> Column:
-            found = F.struct(
-                F.lit(recognizer.kind).alias("kind"),
-                (end - F.length(matches[place])).alias("start"),
-                end.alias("end"),
-                _score(recognizer, gaps[place], gaps[place + 1]).alias("score"),
-            )
-            return F.when(recognizer.confirm(matches[place]), found)
+            kind, start = F.lit(recognizer.kind), end - F.length(matches[place])
+
+            def located(reading: Column) -> Column:
+                return F.struct(*named(kind=kind, start=start, end=start + F.length(reading)))
+
+            confirmed = F.filter(recognizer.readings(matches[place]), recognizer.confirm)
+            return F.get(F.transform(confirmed, located), 0)
 
         strides = F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match))
         return F.array_compact(F.transform(running(strides, operator.add), span))
@@ -184,33 +214,36 @@ def personal_spans(
     Places are code points from 0, the end exclusive. Spans of different kinds may overlap. A null
     or empty text has none.
     """
+
+    def if_any(found: Column) -> Column:
+        def score_all(wide: Column) -> Column:
+            return F.transform(found, lambda span: _scored(wide, span, recognizers))
+
+        return _or_no_spans(F.size(found) > 0, let(_widened(text), score_all), _SCORED)
+
     groups = [
         _or_no_spans(text.rlike(needs), F.concat(*[_spans_of(text, each) for each in alike]))
         for needs, alike in groupby(recognizers, operator.attrgetter("needs"))
     ]
-    return F.filter(F.concat(*groups), lambda span: span["score"] >= min_score)
+    return F.filter(let(F.concat(*groups), if_any), lambda span: span["score"] >= min_score)
 
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with ``[KIND]`` in place of each span. Overlapping spans share the first's mark."""
 
     def rewrite(wide: Column, ordered: Column, covered: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            piece = F.substr(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
-
         def up_to_mark(span: Column, place: Column) -> Column:
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            kept = between(covered[place], span["start"])
+            kept = _between(wide, covered[place], span["start"])
             return F.when(span["start"] >= covered[place], F.concat(kept, mark))
 
-        rest = between(F.array_max(covered), F.length(text))
+        rest = _between(wide, F.array_max(covered), F.length(text))
         return F.concat(F.array_join(F.transform(ordered, up_to_mark), ""), rest)
 
     def if_any(ordered: Column) -> Column:
         # With four bytes to each code point, a piece is cut out without counting from the start.
         inputs = F.struct(
-            F.encode(text, "UTF-32").alias("wide"),
+            _widened(text).alias("wide"),
             running(F.array_prepend(ordered["end"], 0), F.greatest).alias("covered"),
         )
         rewritten = let(inputs, lambda given: rewrite(given["wide"], ordered, given["covered"]))

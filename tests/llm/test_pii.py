@@ -18,6 +18,10 @@ MASKED = {
     "call +1 (555) 555-0100﻿ now": "call [PHONE]﻿ now",
     "GB82 WEST 1234 5698 7654 32; GB83WEST12345698765432": "[IBAN]; GB83WEST12345698765432",
     "SSN: 123-45-6789": "SSN: [SSN]",
+    "SSN 123-45-6789 and 234-56-7890": "SSN [SSN] and [SSN]",
+    "phone: 555-555-0100, 555-555-0101": "phone: [LOCAL_PHONE], [LOCAL_PHONE]",
+    "AWS_SECRET_ACCESS_KEY = " + "madeUp0/" * 5: "AWS_SECRET_ACCESS_KEY = [SECRET]",
+    "IBAN BE68 5390 0754 7034 BIC X": "IBAN [IBAN] BIC X",
     "part 123-45-6789": "part 123-45-6789",
     "ssn 666-45-6789": "ssn 666-45-6789",
     "(555) 555-0100 is my phone": "[LOCAL_PHONE] is my phone",
