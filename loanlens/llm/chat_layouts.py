@@ -8,36 +8,39 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm.expressions import let
+
 _PARAGRAPH = "\n\n"
 
 
-def _entries(value: Column) -> Column:
-    return F.coalesce(F.map_entries(value.try_cast("map<string, variant>")), F.array())
+def _entries(value: Column, with_nulls: bool) -> Column:
+    entries = F.coalesce(F.map_entries(value.try_cast("map<string, variant>")), F.array())
+    return entries if with_nulls else F.filter(entries, lambda e: ~F.is_variant_null(e["value"]))
 
 
 def _items(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def field_paths(record: Column, depth: int) -> Column:
+def field_paths(record: Column, depth: int, with_nulls: bool = True) -> Column:
     """The distinct paths of a variant's fields, down to ``depth`` levels of objects."""
     if depth == 1:
-        return F.transform(_entries(record), lambda entry: entry["key"])
+        return F.transform(_entries(record, with_nulls), lambda entry: entry["key"])
 
     def from_entry(entry: Column) -> Column:
         items = _items(entry["value"])
         prefix = F.concat(entry["key"], F.when(items.isNull(), ".").otherwise("[]."))
         children = F.coalesce(items, F.array(entry["value"]))
-        below = F.flatten(F.transform(children, lambda child: field_paths(child, depth - 1)))
-        below = F.transform(F.array_distinct(below), lambda path: F.concat(prefix, path))
+        below = F.transform(children, lambda child: field_paths(child, depth - 1, with_nulls))
+        below = F.transform(F.array_distinct(F.flatten(below)), lambda path: F.concat(prefix, path))
         return F.array_prepend(below, entry["key"])
 
-    return F.flatten(F.transform(_entries(record), from_entry))
+    return F.flatten(F.transform(_entries(record, with_nulls), from_entry))
 
 
 def _values_at(record: Column, path: str) -> Column:
@@ -154,15 +157,24 @@ def canonical_turns(
     columns. Where several rows make one conversation, a column ``turn`` orders them. A null role
     or text is empty. A record that is null, or has the fields of no layout or of several, keeps its
     row, with a null ``layout`` and null ``turns``.
+
+    In a typed table of mixed layouts every row has all fields. So where a record's fields match no
+    layout, those that are not null decide.
     """
     known = sorted({path for layout in layouts.values() for path in _paths_of(layout)})
     order = F.col("turn") if "turn" in rows.columns else F.lit(0)
     records = rows.select("conv_id", order.cast("long").alias("turn"), record.alias("record"))
-    paths = field_paths(F.col("record"), depth=1 + max(path.count(".") for path in known))
-    fingerprint = _fingerprint(F.array_intersect(paths, F.lit(known)))
+    depth = 1 + max(path.count(".") for path in known)
+    of_all, of_filled = (
+        _fingerprint(F.array_intersect(field_paths(F.col("record"), depth, nulls), F.lit(known)))
+        for nulls in (True, False)
+    )
+    declared = {name: list(_fingerprints_of(layout)) for name, layout in layouts.items()}
+    of_any = list(chain.from_iterable(declared.values()))
+    fingerprint = F.coalesce(let(of_all, lambda own: F.when(own.isin(of_any), own)), of_filled)
     names, turns = [], []
     for name, layout in layouts.items():
-        matches = F.col("fingerprint").isin(*_fingerprints_of(layout))
+        matches = F.col("fingerprint").isin(declared[name])
         names.append(F.when(matches, name))
         turns.append(F.when(matches, F.concat(*[part.turns(F.col("record")) for part in layout])))
     return records.withColumn("fingerprint", fingerprint).select(

@@ -50,17 +50,19 @@ def format_conversations(canonical: DataFrame, turns_per_part: int = 256) -> Dat
     gathered in one place; its parts in order are its whole text. A loss span is the range of code
     points (from 0, end exclusive) of one assistant text. Rows without a turn number come first,
     rows that share one are all kept in the order of role and text, and rows without a ``conv_id``
-    form one conversation. Rows of no known layout are left out.
+    form one conversation. Rows of no known layout add no text, and count as ``unmatched_rows``.
     """
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("turn", "turns")))["turns"])
-    parts = canonical.where("layout IS NOT NULL").groupBy("conv_id", part)
-    parts = parts.agg(F.transform(in_order, _rendered).alias("turns"))
+    row = F.when(F.isnotnull("layout"), F.struct("turn", "turns"))
+    in_order = F.flatten(F.sort_array(F.collect_list(row))["turns"])
+    parts = canonical.groupBy("conv_id", part).agg(
+        F.transform(in_order, _rendered).alias("turns"),
+        F.count_if(F.isnull("layout")).alias("unmatched_rows"),
+    )
     ends = running(F.transform("turns.text", lambda text: F.length(text)), operator.add)
     spans = F.filter(F.zip_with("turns", ends, _loss_span), lambda span: span["start"].isNotNull())
-    return parts.select(
-        "conv_id", "part", F.array_join("turns.text", "").alias("text"), spans.alias("loss_spans")
-    )
+    text = F.array_join("turns.text", "").alias("text")
+    return parts.select("conv_id", "part", text, spans.alias("loss_spans"), "unmatched_rows")
 
 
 def parse_turns(text: Column) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.arrow_batches import Batches, map_batches
 from loanlens.llm.byte_bpe import BytePairCodec
+from loanlens.llm.chat_layouts import canonical_turns
+from loanlens.llm.chat_template import format_conversations, transcript_digests
 from loanlens.llm.exact_dedup import ExactDeduplicator
 from loanlens.llm.filter_audit import audit_filters
 from loanlens.llm.hard_negatives import mine_hard_negatives
@@ -85,6 +87,17 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests_of(conversations: DataFrame) -> DataFrame:
+    """Format rows of turns; returns digests of turns and loss masks, read back from the text."""
+    canonical = canonical_turns(conversations, F.to_variant_object(F.struct("role", "text")))
+    return transcript_digests(format_conversations(canonical))
+
+
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`chat_digests_of` the stored conversations."""
+    return chat_digests_of(read_table(spark, data_dir, "conversations"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals and verdict, with cutoffs certified for its language."""
     verdicts = judge_quality(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))

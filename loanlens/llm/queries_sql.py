@@ -17,6 +17,27 @@ WINDOW copies AS (PARTITION BY text)
 """
 
 
+def chat_digests_in(conversations: str) -> str:
+    """What must be read back from any table or subquery of turns, once it is formatted."""
+    return f"""
+    WITH turns AS (
+        SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+        FROM {conversations}),
+    joined AS (
+        SELECT conv_id, count(*) AS n_turns,
+            string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS FIRST, role, text)
+                AS said,
+            string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS FIRST, role, text)
+                AS learned
+        FROM turns GROUP BY conv_id)
+    SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(learned) AS loss_chars,
+        sha256(learned) AS loss_sha256
+    FROM joined"""
+
+
+CHAT_DIGESTS = chat_digests_in("conversations")
+
+
 def _scored(embeddings: str, scale: int) -> str:
     """Every hundredth row against every other row."""
     return f"""

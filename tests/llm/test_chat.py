@@ -1,7 +1,9 @@
 """Records of any layout become canonical turns, and the template is safe and reversible."""
 
+import hashlib
 import json
 import random
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -12,9 +14,12 @@ from loanlens.llm.chat_template import (
     parse_turns,
     transcript_digests,
 )
+from loanlens.llm.queries import chat_digests
+from loanlens.llm.queries_sql import CHAT_DIGESTS
 from loanlens.operators.lookups import small_frame
-from tests.helpers import by_key
-from tests.llm.samples import final_plan
+from loanlens.sources.tables import read_table
+from tests.helpers import assert_same_table, by_key
+from tests.llm.samples import corpus_sql, final_plan
 
 # All conversations in this file are made up for the tests.
 PAIR = [("user", "q"), ("assistant", "a")]
@@ -62,7 +67,24 @@ def test_the_field_paths_choose_the_layout(spark):
     canonical = from_json(spark, lines)
     found = [(row.layout, row.turns) for row in canonical.orderBy("conv_id").collect()]
     assert found == [(layout, turns) for _, layout, turns in RECORDS] + [(None, None)] * 2
-    assert format_conversations(canonical).count() == sum(name is not None for name, _ in found)
+    formatted = format_conversations(canonical).orderBy("conv_id").collect()
+    expected = [(0, True) if layout else (1, False) for layout, _ in found]
+    assert [(row.unmatched_rows, bool(row.text)) for row in formatted] == expected
+
+
+def test_a_typed_table_of_three_layouts_formats_every_row(spark):
+    texts = "prompt string, completion string, instruction string, output string"
+    rows = [
+        (1, "q", "a", None, None, None),
+        (2, None, None, "q", "a", None),
+        (3, None, None, None, None, MESSAGES),
+    ]
+    messages = "messages array<struct<role: string, content: string>>"
+    table = small_frame(spark, rows, f"conv_id long, {texts}, {messages}")
+    canonical = canonical_turns(table, F.to_variant_object(F.struct(*table.columns)))
+    found = [(row.layout, row.turns) for row in canonical.orderBy("conv_id").collect()]
+    assert found == [(layout, PAIR) for layout in ("prompt_completion", "instruction", "messages")]
+    assert format_conversations(canonical).where("unmatched_rows = 0 AND text != ''").count() == 3
 
 
 def test_a_new_layout_needs_only_a_declaration(spark):
@@ -101,3 +123,16 @@ def test_nulls_ties_and_no_rows(spark):
     assert conversation[0].loss_spans == [(22, 23), (56, 57)]
     assert "Python" not in final_plan(formatted)
     assert transcript_digests(format_conversations(from_turns(spark, []))).count() == 0
+
+
+def test_the_job_matches_a_plain_loop_and_its_sql(spark, tiny_dir):
+    job = chat_digests(spark, tiny_dir)
+    assert_same_table(job.drop("formatted_chars").toArrow(), corpus_sql(CHAT_DIGESTS, tiny_dir))
+    found, rows = by_key(job, "conv_id"), read_table(spark, tiny_dir, "conversations").collect()
+    for conv_id, turns in groupby(sorted(rows), lambda row: row.conv_id):
+        turns = [(turn.role, turn.text or "") for turn in turns]
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        learned = "".join(text for role, text in turns if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (said, learned)]
+        length = len(said) + said.count("<|") + len(turns) * len("<|im_start|><|im_end|>")
+        assert found[conv_id] == (conv_id, len(turns), digests[0], len(learned), digests[1], length)
