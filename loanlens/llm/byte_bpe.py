@@ -20,7 +20,6 @@ from itertools import chain, count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +37,7 @@ from loanlens.llm.arrow_batches import (
 )
 from loanlens.llm.corpus import id_and_text
 from loanlens.llm.tokenization import share_vocabulary
+from loanlens.llm.word_splitter import WordSplitter
 
 # The GPT-2 split into contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,7 +84,7 @@ def _word_encoder(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
 
-def _explode(docs: pa.RecordBatch, splitter: regex.Pattern, buckets: int) -> dict:
+def _explode(docs: pa.RecordBatch, splitter: WordSplitter, buckets: int) -> dict:
     """A block's distinct words, listed by hash bucket, and the word at each of its positions."""
     numbers: dict[str, int] = defaultdict(count().__next__)
     # A name made from the content stays the same when a lost task is run again.
@@ -92,7 +92,7 @@ def _explode(docs: pa.RecordBatch, splitter: regex.Pattern, buckets: int) -> dic
     for doc_id, text in zip(doc_ids, docs["text"]):
         content = text.as_buffer().to_pybytes()
         name.update(f"{doc_id},{len(content)}:".encode() + content)
-        found = splitter.findall(content.decode(errors="replace"))
+        found = splitter.split(content.decode(errors="replace"))
         sequences.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
     words = np.array([word.encode() for word in numbers], object)
     homes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words)) % buckets
@@ -173,7 +173,7 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
         self._spark = spark
         self._vocabulary = share_vocabulary(spark, ranks_path)
-        self._pattern = pattern
+        self._splitter = WordSplitter(pattern)
 
     def encode(
         self, docs: DataFrame, buckets: int | None = None, block_bytes: int = BLOCK_BYTES
@@ -184,10 +184,9 @@ class BytePairCodec:
         by default four for each shuffle partition.
         """
         buckets = buckets or 4 * int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        vocabulary, pattern = self._vocabulary, self._pattern
+        vocabulary, splitter = self._vocabulary, self._splitter
 
         def explode(batches: Batches) -> Batches:
-            splitter = regex.compile(pattern)
             for block in text_slices(batches, block_bytes):
                 yield pa.RecordBatch.from_pylist([_explode(block, splitter, buckets)], layout)
 

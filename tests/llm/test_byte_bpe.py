@@ -1,14 +1,18 @@
 """The distinct-word shuffle gives tiktoken's ids, and decoding gives the texts back."""
 
 import hashlib
+import sys
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
+import tiktoken
 
-from loanlens.llm.byte_bpe import BytePairCodec
+from loanlens.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec
 from loanlens.llm.queries import TOKEN_RANKS, bpe_round_trip
 from loanlens.llm.tokenization import tokenizer_file
+from loanlens.llm.word_splitter import WordSplitter
 from loanlens.operators.lookups import small_frame
 from loanlens.sources.tables import read_table
 from tests.helpers import by_key
@@ -32,7 +36,7 @@ def expected_for(rows):
 
 @pytest.mark.parametrize("options", [{}, {"buckets": 3, "block_bytes": 5_000}])
 def test_every_row_makes_the_round_trip(spark, codec, tiny_dir, options):
-    rows = sample_rows(tiny_dir)
+    rows = [*sample_rows(tiny_dir), (2000, "a new letter \u088f's\u088f \U00011de0't")]
     assert round_trip(codec, documents(spark, rows), **options) == expected_for(rows)
 
 
@@ -41,6 +45,19 @@ def test_no_rows_no_words_and_identical_blocks(spark, codec, rows):
     assert round_trip(codec, documents(spark, rows), block_bytes=1) == expected_for(rows)
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    # With every pair of bytes as a token, ids show whether a sign clings to the one before it.
+    tokens = [bytes([a]) for a in range(256)] + [bytes([a, b]) for a in b"a1!" for b in range(256)]
+    ranks = {"mergeable_ranks": {token: n for n, token in enumerate(tokens)}, "special_tokens": {}}
+    own, plain = (tiktoken.Encoding("", pat_str=p, **ranks) for p in (SPLIT_PATTERN, "(?s).+"))
+    signs = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    splitter, encode_word = WordSplitter(SPLIT_PATTERN), cache(plain.encode_ordinary)
+    for before in "a1!":
+        text = before.join(signs)
+        ids = [token for word in splitter.split(text) for token in encode_word(word)]
+        assert np.array_equal(ids, own.encode_ordinary(text))
+
+
 def test_unknown_ids_decode_to_null_and_null_to_nothing(spark, codec):
     lists = {1: [64, 99_999], 3: [2**32 - 1], 4: [64, 65]}
     rows = [(2, None), *[(doc_id, np.array(ids, "<u4").tobytes()) for doc_id, ids in lists.items()]]
