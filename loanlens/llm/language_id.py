@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from loanlens.llm.arrow_batches import offsets_of, utf8_bytes
 from loanlens.llm.byte_cnn import PADDING, ByteCnn
 from loanlens.llm.corpus import or_empty
+from loanlens.llm.familiarity import KnownGrams
 from loanlens.operators.lookups import collect_bounded, small_frame
 from loanlens.session import ship_package
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 MIN_SCORE = 0.4  # a text that is half one known language and half another still reaches this
+MIN_FAMILIARITY = 0.35  # as a share of the familiarity that the training texts have
 _LETTER = r"\p{L}"
 _WINDOWS_AT_ONCE = 32  # few enough for their responses to stay in the processor's cache
 _LETTER_BYTES = np.array([bytes([b]).isalpha() or b >= 128 for b in range(PADDING)] + [False])
@@ -102,6 +104,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: ByteCnn | None
     window_bytes: int
+    known: KnownGrams
 
     @classmethod
     def fit(
@@ -115,21 +118,34 @@ class LanguageModel:
             network = ByteCnn.random(len(excerpts), *shape, rng)
             rates = np.linspace(settings.learning_rate, 0, settings.steps, endpoint=False)
             network.train(_training_batches(list(excerpts.values()), settings, rng), rates)
-        return cls(tuple(excerpts), network, settings.window_bytes)
+        known = KnownGrams.of([text for texts in excerpts.values() for text in texts])
+        return cls(tuple(excerpts), network, settings.window_bytes, known)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and its probability ``score`` for each row."""
         guessed = docs.select("doc_id", self._guess(docs).alias("guess"))
         return guessed.select("doc_id", "guess.lang_pred", "guess.score")
 
-    def keep_recognised(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows, with all their columns, that reach a positive ``min_score`` in some language.
+    def keep_recognised(
+        self, docs: DataFrame, min_score: float = MIN_SCORE, min_familiar: float = MIN_FAMILIARITY
+    ) -> DataFrame:
+        """The rows, with all their columns, that are in a known language.
 
-        A model that knows no language only rejects the texts without a letter.
+        The network only chooses among its languages, and does so even for another script or for
+        encoded data. So besides reaching ``min_score``, a text must look familiar. A model that
+        knows no language only rejects the texts without a letter.
         """
         if self.network is None:
             return docs.where(F.col("text").rlike(_LETTER))
-        return docs.where(self._guess(docs)["score"] >= min_score)
+
+        @F.arrow_udf("boolean")
+        def is_recognised(texts: pa.Array) -> pa.Array:
+            is_familiar = self.known.shares(texts) >= min_familiar * self.known.usual_share
+            is_clear = self._probabilities(texts).max(axis=1) >= min_score
+            return pc.and_(pc.match_substring_regex(texts, _LETTER), is_familiar & is_clear)
+
+        ship_package(docs.sparkSession)
+        return docs.where(is_recognised(or_empty("text")))
 
     def _guess(self, docs: DataFrame) -> Column:
         if self.network is None:

@@ -1,5 +1,7 @@
 """The byte network learns languages, reads whole texts, and has a defined answer for any row."""
 
+import base64
+import zlib
 from collections import Counter
 from dataclasses import replace
 
@@ -47,6 +49,7 @@ def test_held_out_accuracy(spark, small_dir):
     truth = read_table(spark, small_dir, "documents").select("doc_id", "lang")
     rows = document_languages(spark, small_dir).join(truth, "doc_id").collect()
     held_out = [row.lang_pred == row.lang for row in rows if row.held_out]
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert len(rows) == truth.count() and len(held_out) > 200
     assert np.mean(held_out) >= 0.98 and all(0 <= row.score <= 1 for row in rows)
 
@@ -57,13 +60,51 @@ def test_the_whole_text_decides_not_its_beginning(spark, labelled, model):
     assert model.identify(documents(spark, [(1, mixed)])).first().lang_pred == "de"
 
 
+def plain_votes(model, text):
+    """Each window's class probabilities, one position at a time, weighted by its letters."""
+    network, data, votes = model.network, text.encode(), 0
+    for start in range(0, len(data), 128):
+        window = [*data[start : start + 128]]
+        padded = window + [PADDING] * 132
+        patches = [np.concatenate(network.embedding[padded[at : at + 5]]) for at in range(128)]
+        pooled = np.max([patch @ network.kernel for patch in patches], axis=0) + network.kernel_bias
+        odds = np.exp(np.maximum(pooled, 0).astype(float) @ network.output + network.output_bias)
+        votes += odds / odds.sum() * sum(byte > 127 or chr(byte).isalpha() for byte in window)
+    return votes / votes.sum()
+
+
+def test_predictions_equal_those_of_a_plain_loop(spark, labelled, model):
+    texts = [row.text[: 9 + 7 * row.doc_id] for row in labelled.where("doc_id < 60").collect()]
+    texts = [f"é{one} {other}" for one, other in zip(texts, texts[1:])]
+    for doc_id, language, score in model.identify(documents(spark, [*enumerate(texts)])).collect():
+        votes = plain_votes(model, texts[doc_id])
+        assert language == model.languages[votes.argmax()]
+        assert score == pytest.approx(votes.max(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    silent = {name: 0 * getattr(model.network, name) for name in ("output", "output_bias")}
+    undecided = replace(model, network=replace(model.network, **silent))
+    assert undecided.identify(documents(spark, [(1, "words")])).first() == (1, "de", 0.25)
+
+
+def test_unseen_scripts_and_encoded_data_leave_but_mixed_languages_stay(spark, labelled, model):
+    longest = {row.lang: row.text[:1_500] for row in labelled.orderBy("n_chars").collect()}
+    known = [f"{longest['en']} {longest['fr']}", longest["de"], longest["es"][:80]]
+    # Made up for the test: two other scripts, encoded bytes and a stuck key.
+    strange = ["Это текст на другом языке. " * 20, "これは日本語の文章です。" * 20, "a" * 2_000]
+    strange.append(base64.b64encode(np.random.default_rng(0).bytes(900)).decode())
+    kept = model.keep_recognised(documents(spark, [*enumerate(known + strange)]))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, ODD_ROWS)
     rows = model.identify(docs).collect()
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in ODD_ROWS)
     undetermined = {row.doc_id: row.score for row in rows if row.lang_pred == "und"}
     assert undetermined == dict.fromkeys([1001, 1002, 1003, 1004, None], 0.0)
-    kept = model.keep_recognised(docs)
+    kept = model.keep_recognised(docs, min_familiar=0)
     assert kept.columns == docs.columns and kept.count() == sum(row.score >= 0.4 for row in rows)
     assert model.identify(docs.limit(0)).count() == 0
 
