@@ -3,13 +3,17 @@
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
 Each stage takes all that the one before it kept. All but the last return the columns they were
-given. Null and empty texts have no language, so they leave in the first stage. The stages share
-their executors and Python workers, so those that use Python ask the session for small batches.
+given. In every stage, texts of any length are read whole, an empty table gives an empty result, and
+further columns may have any names. The stages share their executors and Python workers, so those
+that use Python ask the session for small batches.
+
+After a stop, the same command goes on behind the last finished stage.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,31 +25,45 @@ from loanlens.llm.packing import cut_pieces, pack
 from loanlens.llm.pii import mask_personal_data
 from loanlens.llm.queries import PACKING_END_ID, TOKENIZER, is_held_out
 from loanlens.llm.simhash import drop_near_copies
+from loanlens.llm.stages import run_stages
 from loanlens.llm.tokenization import tokenizer_file
-from loanlens.session import build_session, stored
-from loanlens.sources.tables import read_table
+from loanlens.session import build_session, scratch_folder
+from loanlens.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled rows; drop texts in which none is recognised."""
+    """Learn the languages from the labelled rows; drop texts in which none is recognised.
+
+    Null and empty texts leave, and so do other scripts and encoded data. Repeated rows and rows
+    without an id are each judged on their own. Without any labels, every text with a letter stays.
+    """
     prefer_small_batches(spark)
     return LanguageModel.fit(docs.where(~is_held_out())).keep_recognised(docs)
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep the one with the largest id."""
+    """Of texts that differ at most in the case of A to Z, keep the one with the largest id.
+
+    A null text equals an empty one, and a null id is the smallest. Of repeated rows, one stays.
+    """
     prefer_small_batches(spark)
     return drop_exact_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the one with the smallest id."""
+    """Of each group of near duplicates, keep the one with the smallest id.
+
+    Null and empty texts form one group. One row stays even where the smallest id is repeated.
+    """
     prefer_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def mask_private_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with marks such as ``[EMAIL]``, and bring ``n_chars`` up to date."""
+    """Replace personal data with marks such as ``[EMAIL]``, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
     masked = mask_personal_data(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -53,7 +71,11 @@ def mask_private_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document: its place in a sequence, and its token ids."""
+    """One row for each piece of a document: its place in a sequence, and its token ids.
+
+    A null or empty text is just the end id, and a long one is cut into pieces. A repeated row is
+    packed as often as it occurs. Other columns than the id and the text are not carried over.
+    """
     prefer_small_batches(spark)
     pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), PACKING_END_ID)
     packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
@@ -69,17 +91,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, publishing each result in ``work_dir``.
+
+    A run with the same ``work_dir`` skips what is finished. By default it is a new folder.
+    """
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    work_dir = work_dir or scratch_folder(spark, "pipeline")
+    return run_stages(spark, table_path(sf_dir, "documents"), stages, work_dir)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--work", help="folder for the stages' results; by default OUTPUT-stages")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    work = arguments.work or f"{arguments.output.rstrip('/')}-stages"
+    run(build_session(), arguments.data, work).write.parquet(arguments.output)
