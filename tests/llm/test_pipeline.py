@@ -63,3 +63,36 @@ def test_personal_data_is_masked_before_it_is_packed(stage_outputs):
 def test_an_empty_corpus_passes_every_stage(spark, tiny_dir, tmp_path):
     read_table(spark, tiny_dir, "documents").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_goes_on_and_changed_input_starts_it_afresh(spark, tmp_path, monkeypatch):
+    called, stops = [], [OSError("stopped for the test")]
+
+    def without(number):
+        def stage(spark, docs, sf_dir):
+            called.append(number)
+            if number == 1 and stops:
+                raise stops.pop()
+            return docs.where(docs.id != number)
+
+        return f"without_{number}", stage
+
+    def run():
+        called.clear()
+        return sorted(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(number) for number in range(3)])
+    spark.range(4).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(OSError, match="stopped for the test"):
+        run()
+    assert (run(), called) == ([(3,)], [1, 2])
+    assert (run(), called) == ([(3,)], [])
+    spark.range(9, 10).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert (run(), called) == ([(3,), (9,)], [0, 1, 2])
+
+
+def test_a_corpus_in_partition_folders_gives_the_same_pieces(spark, tiny_dir, tmp_path):
+    docs = read_table(spark, tiny_dir, "documents")
+    docs.write.partitionBy("lang").parquet(f"{tmp_path}/documents.parquet")
+    flat, partitioned = (corpus_pipeline.run(spark, str(folder)) for folder in (tiny_dir, tmp_path))
+    assert sorted(ids(flat)) == sorted(ids(partitioned)) != []
