@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +19,7 @@ from loanlens.session import stored
 # A sentence ends at a line end, at a full-width stop, or at a stop that white space follows.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["')\]»”]*\s+)""")
 _SLICE_BYTES = 2 * 1024 * 1024
+MIN_CHARS = 100  # a few short stock phrases also follow each other by chance
 
 
 def split_sentences(text: str) -> list[str]:
@@ -29,66 +28,46 @@ def split_sentences(text: str) -> list[str]:
     return [text[first:end] for first, end in pairwise(bounds) if first < end]
 
 
-@dataclass(frozen=True)
-class SpanRule:
-    """How far the span that begins at a sentence reaches.
-
-    A span is ``sentences`` long. It goes on until it has ``min_words``, since a few very short
-    sentences also repeat by chance, and it ends early once it has ``enough_words``, so that a long
-    passage is found even if it has hardly any stops.
-    """
-
-    sentences: int = 3
-    min_words: int = 16
-    enough_words: int = 32
-
-    def spans(self, word_counts: Sequence[int]) -> Iterator[tuple[int, int]]:
-        """The first sentence of each span and the one after its last."""
-        before = [0, *accumulate(word_counts)]
-        for first in range(len(word_counts)):
-            shortest = bisect_left(before, before[first] + self.min_words, first)
-            longest = bisect_left(before, before[first] + self.enough_words, first)
-            end = max(shortest, min(first + self.sentences, longest))
-            if end > len(word_counts):
-                return
-            yield first, end
+def span_hashes(text: str, sentences: int) -> list[bytes]:
+    """A 128-bit hash of the run of so many sentences that begins at each sentence."""
+    plain = [" ".join(sentence.split()).encode() for sentence in split_sentences(text)]
+    runs = zip(*[plain[shift:] for shift in range(sentences)])
+    return [xxhash.xxh3_128_digest(b"\n".join(run)) for run in runs]
 
 
-def hashed_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Every span of every text: a 128-bit hash of its words, its row, and its sentence range."""
+def hashed_spans(docs: DataFrame, sentences: int) -> DataFrame:
+    """Every ``span`` of every text, with its row and its ``first`` sentence, from one pass."""
 
     def hash_spans(batches: Batches) -> Batches:
         for batch in text_slices(batches, _SLICE_BYTES):
-            places, hashes = [], []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                words = [sentence.split() for sentence in split_sentences(text)]
-                plain = [" ".join(sentence).encode() for sentence in words]
-                for first, end in rule.spans(list(map(len, words))):
-                    places.append((row, first, end))
-                    hashes.append(xxhash.xxh3_128_digest(b" ".join(plain[first:end])))
-            rows, firsts, ends = np.array(places, np.int32).reshape(-1, 3).T
-            columns = {
-                "span": pa.array(hashes, pa.binary()),
-                "row_key": batch["row_key"].take(rows),
-                "first": firsts,
-                "end": ends,
-            }
-            yield pa.record_batch(columns)
+            hashes = [span_hashes(text, sentences) for text in batch["text"].to_pylist()]
+            spans = pa.array(hashes, pa.list_(pa.binary()))
+            yield batch.drop_columns("text").append_column("spans", spans)
 
     keyed = id_and_text(docs).select(row_key().alias("row_key"), "text")
-    schema = "span binary, row_key struct<doc_id: long, text_hash: long>, first int, end int"
-    return map_batches(keyed, hash_spans, schema)
+    schema = "row_key struct<doc_id: long, text_hash: long>, spans array<binary>"
+    by_row = stored(map_batches(keyed, hash_spans, schema), "spans")
+    return by_row.select("row_key", F.posexplode("spans").alias("first", "span"))
 
 
-def _cut_out(batches: Batches) -> Batches:
+def _without(text: str, covered: set[int], min_chars: int) -> tuple[str, int]:
+    """The text without its long enough stretches of covered sentences, and how many those are."""
+    sentences, kept = split_sentences(text), []
+    for is_covered, places in groupby(range(len(sentences)), covered.__contains__):
+        stretch = [sentences[place] for place in places]
+        if not is_covered or sum(map(len, stretch)) < min_chars:
+            kept += stretch
+    return "".join(kept), len(sentences) - len(kept)
+
+
+def _cut_out(sentences: int, min_chars: int, batches: Batches) -> Batches:
     for batch in text_slices(batches, _SLICE_BYTES):
         texts, removed = batch["text"].to_pylist(), np.zeros((2, len(batch)), np.int64)
         for row, repeats in enumerate(batch["repeats"].to_pylist()):
             if repeats:
-                covered = {place for first, end in repeats for place in range(first, end)}
-                sentences = split_sentences(texts[row])
-                kept = "".join(s for place, s in enumerate(sentences) if place not in covered)
-                removed[:, row] = len(covered), len(texts[row]) - len(kept)
+                covered = {first + shift for first in repeats for shift in range(sentences)}
+                kept, count = _without(texts[row], covered, min_chars)
+                removed[:, row] = count, len(texts[row]) - len(kept)
                 texts[row] = kept
         columns = {
             "doc_id": batch["doc_id"],
@@ -99,22 +78,27 @@ def _cut_out(batches: Batches) -> Batches:
         yield pa.record_batch(columns)
 
 
-def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, sentences: int = 3, min_chars: int = MIN_CHARS
+) -> DataFrame:
     """Each row's ``doc_id``, remaining ``text``, ``removed_sentences`` and ``removed_chars``.
 
+    Every run of so many ``sentences`` is a span, in any script. Repeated spans that touch
+    form one stretch, and a stretch of fewer than ``min_chars`` characters is spared.
+
     Spans are equal if their words are, whatever the white space. The first occurrence is the one
     with the lowest ``doc_id`` (null before all) and then the earliest place; all sentences of any
     other go, also within one text. Rows that repeat both id and text count as one document and get
     the same result. A text with nothing to remove is returned unchanged.
     """
-    spans = hashed_spans(docs, rule)
+    spans = hashed_spans(docs, sentences)
     place = F.struct("row_key", "first")
     groups = spans.groupBy("span").agg(
         F.min(place).alias("origin"), F.count("*").alias("group_size")
     )
     repeated = stored(groups.where("group_size > 1"), "repeated-spans")
     later = join_groups(spans, repeated, "span").where(place != F.col("origin"))
-    repeats = later.groupBy("row_key").agg(F.collect_set(F.array("first", "end")).alias("repeats"))
+    repeats = later.groupBy("row_key").agg(F.collect_set("first").alias("repeats"))
     marked = id_and_text(docs).withColumn("row_key", row_key()).join(repeats, "row_key", "left")
     schema = "doc_id long, text string, removed_sentences long, removed_chars long"
-    return map_batches(marked.drop("row_key"), _cut_out, schema)
+    return map_batches(marked.drop("row_key"), partial(_cut_out, sentences, min_chars), schema)

@@ -12,18 +12,24 @@ from tests.helpers import by_key
 from tests.llm.samples import ODD_ROWS, documents, prose
 
 
-def brute_force(rows):
+def stretch_length(sentences, covered, place):
+    first = last = place
+    while first - 1 in covered:
+        first -= 1
+    while last + 1 in covered:
+        last += 1
+    return len("".join(sentences[first : last + 1]))
+
+
+def brute_force(rows, min_chars):
     seen, cleaned = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
         sentences, covered = split_sentences(text or ""), set()
-        for first in range(len(sentences)):
-            words = ()
-            for end in range(first + 1, len(sentences) + 1):
-                words += tuple(sentences[end - 1].split())
-                if len(words) >= 32 or (len(words) >= 16 and end - first >= 3):
-                    covered |= set(range(first, end)) if words in seen else set()
-                    seen.add(words)
-                    break
+        for first in range(len(sentences) - 2):
+            run = tuple(tuple(sentence.split()) for sentence in sentences[first : first + 3])
+            covered |= {first, first + 1, first + 2} if run in seen else set()
+            seen.add(run)
+        covered = {n for n in covered if stretch_length(sentences, covered, n) >= min_chars}
         kept = "".join(s for place, s in enumerate(sentences) if place not in covered)
         cleaned[doc_id, text] = doc_id, kept, len(covered), len(text or "") - len(kept)
     return Counter(cleaned[row] for row in rows)
@@ -40,27 +46,31 @@ def test_where_sentences_end():
 
 
 def test_planted_passages(spark):
-    passage, unbroken = prose(10, 60) + "end.\n", prose(11, 55).replace(".", "").replace("\n", " ")
+    passage, notice = prose(10, 60) + "end.\n", "All rights reserved. Do not copy. Thanks.\n"
+    unspaced = "".join(f"这是第{number}个句子。" for number in range(15))
     own = [prose(20 + i, 40) + "done.\n" for i in range(4)]
     rows = [
-        (1, own[0] + passage + unbroken + "\nYes. No. Yes.\n"),
+        (1, own[0] + passage + unspaced + notice),
         (2, own[1] + passage.replace(" ", "  ") + own[2]),
-        (3, unbroken + "\n" + own[3]),
-        (4, "Yes. No. Yes.\n"),
+        (3, unspaced + own[3] + notice),
+        (4, "All rights reserved. Do not copy. Please.\n"),
     ]
-    result = by_key(remove_repeated_spans(documents(spark, rows)), "doc_id")
+    result = by_key(remove_repeated_spans(documents(spark, rows), min_chars=0), "doc_id")
     expected = [rows[0][1], own[1] + own[2], own[3], rows[3][1]]
     assert [result[doc_id].text for doc_id, _ in rows] == expected
+    lenient = by_key(remove_repeated_spans(documents(spark, rows)), "doc_id")
+    assert (lenient[2].text, lenient[3].text) == (expected[1], own[3] + notice)
 
 
 def test_odd_rows_a_hot_passage_and_repeats_inside_one_text(spark):
     passage = prose(12, 40) + "end.\n"
     sharing = [(i, prose(100 + i, 9) + "\n" + passage) for i in range(1, 400)]
     rows = [*ODD_ROWS, (0, passage * 3), *sharing]
-    assert Counter(remove_repeated_spans(documents(spark, rows)).collect()) == brute_force(rows)
+    result = remove_repeated_spans(documents(spark, rows), min_chars=0)
+    assert Counter(result.collect()) == brute_force(rows, 0)
     assert remove_repeated_spans(documents(spark, [])).count() == 0
 
 
 def test_the_job_matches_brute_force(spark, small_dir):
     rows = [doc[:2] for doc in read_table(spark, small_dir, "documents").collect()]
-    assert Counter(texts_without_repeats(spark, small_dir).collect()) == brute_force(rows)
+    assert Counter(texts_without_repeats(spark, small_dir).collect()) == brute_force(rows, 100)
