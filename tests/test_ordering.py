@@ -110,7 +110,7 @@ def test_groups_that_are_known_to_be_small_get_the_same_results(spark):
 
     def results(**bound):
         ranked = ordering.with_rank(rows, ["x"], ["g"], **bound)
-        totals = ordering.with_running_totals(rows, ["m", "g"], ["x"], ["g"], **bound)
+        totals = ordering.with_running_totals(rows, ["m", "x"], ["x"], ["g"], **bound)
         return [(table.dtypes, sorted(table.collect())) for table in (ranked, totals)]
 
     assert results(at_most=500) == results()
