@@ -93,8 +93,8 @@ def test_a_lookup_skips_most_row_groups_and_an_absent_key_all(spark, tmp_path):
     assert rows_scanned(stored["sorted"].where("key = 5000")) <= 3 * 200_000 / groups
     # An odd key lies within the range of some row group, so only a Bloom filter rules it out.
     assert rows_scanned(stored["sorted"].where("key = 5001")) == 0
-    by_range = spark.read.option("parquet.filter.bloom.enabled", False).parquet(f"{tmp_path}/sorted")
-    assert rows_scanned(by_range.where("key = 5001")) > 0
+    by_range = spark.read.option("parquet.filter.bloom.enabled", False)
+    assert rows_scanned(by_range.parquet(f"{tmp_path}/sorted").where("key = 5001")) > 0
 
 
 def test_the_warehouse_reads_no_row_for_an_unknown_applicant(workspace):
@@ -138,7 +138,7 @@ def test_rows_are_counted_in_the_pass_that_writes_them(spark, tmp_path, layout):
         assert open_table(spark, empty.path).columns == ["key"]
 
 
-def test_sql_sees_a_version_only_once_it_has_passed(spark, small_dir, awkward_dir, workspace, views):
+def test_sql_sees_only_versions_that_have_passed(spark, small_dir, awkward_dir, workspace, views):
     versions, reader = workspace.stage("warehouse"), spark.newSession()
     elsewhere = VersionedFolder(spark, f"{workspace.root}/rebuilt")
 
