@@ -11,7 +11,6 @@ from loanlens.models.boosting.settings import LEAFWISE, OUT_OF_FOLD, SUBSAMPLED
 from loanlens.models.boosting.stopping import EarlyStopping, Stopped
 from loanlens.models.explanations import explain_scores
 from loanlens.models.logistic import LogisticModel
-from loanlens.models.tuning import Search
 from loanlens.operators import matrix
 from loanlens.operators.lookups import small_frame
 from loanlens.operators.model_input import ModelInput, clean_features
@@ -74,13 +73,6 @@ def boosting_tuning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.withColumn("holdout_roc_auc", F.when(F.col("selected"), auc).cast("double"))
 
 
-def tuning_fold_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the search alone; returns each candidate's result and its cost on each fold."""
-    data = training.TrainingData(split_input(spark, data_dir))
-    fits = model_search.searched_fits(data, Search(), _new_workspace(spark))
-    return model_search.fit_report(spark, fits)
-
-
 def raw_to_policy_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the raw tables on; returns the tuned model's capacity table."""
     run = FullRun(_new_workspace(spark), Sources(data_dir))
