@@ -202,13 +202,14 @@ def instalment_numbers(word: Column) -> Column:
     return F.bit_count(F.bit_or(F.when(F.shiftright(INSTALMENT, 6) == word, bit).otherwise(0)))
 
 
-def installment_measures(contracts: Column, numbers: Column) -> list[Column]:
+def installment_measures(contracts: Column, numbers: Column, is_record: Column) -> list[Column]:
     """The instalment features, given aggregates that count the loans and the instalment numbers.
 
     The batch job and the stream count distinct values differently and share everything else. An
-    unpaid instalment adds to the shortfall but is neither late nor short.
+    unpaid instalment adds to the shortfall but is neither late nor short. Rows that fail
+    ``is_record`` only serve the two counts, and must have no amounts and no days.
     """
-    records = F.count("*")
+    records = F.count_if(is_record)
     return named(
         "installment_",
         record_count=records,
@@ -233,7 +234,7 @@ def installment_features(payments: DataFrame) -> DataFrame:
     """
     word, own_word = F.col("word"), F.shiftright(INSTALMENT, 6)
     words = F.when(own_word != 0, F.array(F.lit(0), own_word)).otherwise(F.array(F.lit(0)))
-    measures = installment_measures(F.count_distinct(LOAN), instalment_numbers(word))
+    measures = installment_measures(F.count_distinct(LOAN), instalment_numbers(word), F.lit(True))
     per_word = payments.withColumn("word", F.explode(words)).groupBy(APPLICANT, word).agg(*measures)
     features = {name: F.max(F.when(word == 0, F.col(name))) for name in per_word.columns[2:]}
     features["installment_number_count"] = F.sum("installment_number_count")

@@ -7,46 +7,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.columns import APPLICANT, LOAN
-from loanlens.functions.aggregates import named, total
-from loanlens.operators.lookups import narrow_to
 from loanlens.operators.marts import INSTALMENT, installment_measures, instalment_numbers
-from loanlens.session import cached
+from loanlens.session import overridden
 from loanlens.sources.keyed_table import VERSION, KeyedTable
-from loanlens.sources.versions import Version
 from loanlens.streaming.batches import publish_batches, state_on_disk
 
 _BITMAPS = 2  # of 64 instalment numbers each, counted from 0
-_LOANS, _NUMBERS = "installment_contract_count", "installment_number_count"
-_RARE_NUMBERS = "rare_number_count"
+
+# In update mode Spark refuses an aggregate of an aggregate, since the first may emit a key again or
+# behind the watermark. Here a key passes only once, and there is no watermark.
+_CHAINED_AGGREGATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
+
+def _new_values(payments: DataFrame) -> DataFrame:
+    """A row for each loan and each rare instalment number of an applicant, when it first comes.
+
+    ``dropDuplicates`` would shuffle every payment of a stream, and all of a hot loan to one task.
+    An aggregate combines them first. A value is new while all its records are of the same batch.
+    """
+    rare_number = f"if({INSTALMENT} NOT BETWEEN 0 AND {64 * _BITMAPS - 1}, {INSTALMENT}, NULL)"
+    both = f"stack(2, true, {LOAN}, false, {rare_number}) AS (is_loan, value)"
+    return (
+        payments.selectExpr(APPLICANT, "current_timestamp() AS batch_time", both)
+        .where("value IS NOT NULL")
+        .groupBy(APPLICANT, "is_loan", "value")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(APPLICANT, "is_loan")
+    )
 
 
 def running_state(payments: DataFrame) -> DataFrame:
-    """The state of the stream: by ``kind``, each applicant's 'totals', 'loan's and 'rare number's.
+    """The instalment features of a stream of payments, as an aggregate for the update mode.
 
     Streams cannot count distinct values, and a set per applicant would grow without bound for a
     large one. So the usual instalment numbers are bits of fixed bitmaps, while each loan and each
-    other number is a state row of its own, which ``is_new`` in the batch that first brings it.
+    other number has a narrow state row of its own, and joins the payments once, to be counted.
     Payments may be years late, so no watermark expires anything.
     """
-    usual = f"{INSTALMENT} BETWEEN 0 AND {64 * _BITMAPS - 1}"
-    kinds = f"if(NOT {usual}, array('totals', 'loan', 'rare number'), array('totals', 'loan'))"
-    value = f"CASE kind WHEN 'loan' THEN {LOAN} WHEN 'rare number' THEN {INSTALMENT} ELSE 0 END"
-    numbers = sum(instalment_numbers(F.lit(word)) for word in range(_BITMAPS))
-    return (
-        payments.selectExpr("*", "current_timestamp() AS batch_time", f"explode({kinds}) AS kind")
-        .groupBy(APPLICANT, "kind", F.expr(value).alias("value"))
-        .agg(
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            F.struct(*installment_measures(F.lit(0), numbers)).alias("totals"),
-        )
-    )
+    rows = payments.unionByName(_new_values(payments), allowMissingColumns=True)
+    is_loan = F.col("is_loan")
+    usual_numbers = sum(instalment_numbers(F.lit(word)) for word in range(_BITMAPS))
+    distinct_counts = F.count_if(is_loan), usual_numbers + F.count_if(~is_loan)
+    return rows.groupBy(APPLICANT).agg(*installment_measures(*distinct_counts, is_loan.isNull()))
 
 
 class InstallmentFeatureStream:
     """Upserts the applicants whose features a batch changed into a stored table.
 
-    The state grows with the number of loans, so it is kept in RocksDB, off the heap. It is cut
-    into ``partitions`` at the first start, by default one for each core.
+    The state holds everything, so a batch does not read that table and costs the same however large
+    it has become. The state grows with the number of loans, so it is kept in RocksDB, off the heap.
+    It is cut into ``partitions`` at the first start, by default one for each core.
     """
 
     def __init__(self, spark: SparkSession, root: str, partitions: int | None = None):
@@ -55,31 +66,10 @@ class InstallmentFeatureStream:
 
     def start(self, payments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        state = running_state(payments)
-        with state_on_disk(payments.sparkSession, self._partitions):
-            return publish_batches(state, self._table.versions, self._upsert, "update", every)
-
-    def _upsert(self, changed: DataFrame, draft: Version) -> None:
-        """Take the running totals as they are, and add the new values to the stored counts."""
-        with cached(changed):
-            parts = changed.selectExpr(
-                APPLICANT,
-                "if(kind = 'totals', totals, NULL) AS totals",
-                f"bigint(is_new AND kind = 'loan' AND value IS NOT NULL) AS {_LOANS}",
-                f"bigint(is_new AND kind = 'rare number') AS {_RARE_NUMBERS}",
-            )
-            if self._table.versions.count():
-                applicants = changed.where("kind = 'totals'").select(APPLICANT)
-                (stored,) = narrow_to(applicants, self._table.read())
-                stored = stored.join(applicants, APPLICANT, "left_semi")
-                counts = stored.select(APPLICANT, _LOANS, _RARE_NUMBERS)
-                parts = parts.unionByName(counts, allowMissingColumns=True)
-            names = changed.schema["totals"].dataType.names
-            features = {name: F.max(f"totals.{name}") for name in names}
-            features |= {name: total(name) for name in (_LOANS, _RARE_NUMBERS)}
-            features[_NUMBERS] += features[_RARE_NUMBERS]
-            self._table.write_changes(parts.groupBy(APPLICANT).agg(*named(**features)), draft)
+        spark, features, table = payments.sparkSession, running_state(payments), self._table
+        with state_on_disk(spark, self._partitions), overridden(spark, _CHAINED_AGGREGATES):
+            return publish_batches(features, table.versions, table.write_changes, "update", every)
 
     def result(self) -> DataFrame:
         """The features as of the latest batch."""
-        return self._table.read().drop(VERSION, _RARE_NUMBERS)
+        return self._table.read().drop(VERSION)

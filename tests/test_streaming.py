@@ -4,6 +4,7 @@ import os
 import shutil
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from loanlens.operators.model_input import clean_features
 from loanlens.plans.ingest import store_tables
 from loanlens.plans.scoring import Scorer
 from loanlens.queries import loading_sql, marts_sql, streams_sql
+from loanlens.sources.keyed_table import KeyedTable
 from loanlens.sources.schemas import MODEL_SCORES, TABLE_SCHEMAS
 from loanlens.sources.tables import TableFolder, read_table
 from loanlens.sources.versions import VersionedFolder
@@ -95,6 +97,28 @@ def test_resumed_scoring_decides_each_application_once(spark, tiny_dir, tmp_path
     assert_same_table(job.result().toArrow(), scorer.decide(tables["application_test"]).toArrow())
 
 
+def test_loans_and_numbers_count_once_without_reading_stored_features(spark, tmp_path, monkeypatch):
+    arrivals = [
+        [*[(1, 200, 200)] * 5_000, (1, 200, 127), (1, None, -1), (2, 200, None)],
+        [(1, 200, 200), (1, 201, 127), (1, 201, 128), (1, 201, -1), (3, None, None)],
+    ]
+    (tmp_path / "in").mkdir()
+    payments = watch_folder(spark, f"{tmp_path}/in", TABLE_SCHEMAS["installments_payments"])
+    job = InstallmentFeatureStream(spark, f"{tmp_path}/out", partitions=2)
+    with monkeypatch.context() as patch:
+        patch.delattr(KeyedTable, "read")
+        for part, rows in enumerate(arrivals):
+            columns = dict(zip(["sk_id_curr", "sk_id_prev", "num_instalment_number"], zip(*rows)))
+            pq.write_table(pa.table(columns), tmp_path / f"in/{part}.parquet")
+            job.start(payments).awaitTermination()
+
+    counts = [f"installment_{what}_count" for what in ("record", "contract", "number")]
+    found = sorted(job.result().select("sk_id_curr", *counts).collect())
+    assert found == [(1, 5_006, 2, 4), (2, 1, 1, 0), (3, 1, 0, 0)]
+    rewritten = KeyedTable(spark, f"{tmp_path}/out", "sk_id_curr").changes_after(1)
+    assert sorted(row.sk_id_curr for row in rewritten.collect()) == [1, 3]
+
+
 def test_a_fresh_checkpoint_over_a_used_output_fails(spark, tiny_dir, tmp_path):
     scores = replay(spark, f"{tiny_dir}/model_scores.parquet", MODEL_SCORES, batches=2)
     ThresholdMonitor(spark, f"{tmp_path}/out").start(scores).awaitTermination()
