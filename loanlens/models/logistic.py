@@ -34,9 +34,11 @@ class LogisticDesign:
     @classmethod
     def fit(cls, train: ModelInput) -> LogisticDesign:
         """Learn medians, scales and levels from the training rows alone."""
+        if not (rows := train.rows.count()):
+            raise DataCheckError("there are no labelled rows to fit on")
         numeric, vocabulary = in_parallel(
             train.rows.sparkSession,
-            lambda: NumericPreparation.fit(train),
+            lambda: NumericPreparation.fit(train, rows),
             lambda: Vocabulary.fit(train),
         )
         design = cls(train.roles, numeric, vocabulary)
@@ -76,8 +78,6 @@ class LogisticModel:
         Classes are not weighted, so that scores can be read as probabilities. ``train`` is read a
         few times, so it should be stored or checkpointed.
         """
-        if train.rows.isEmpty():
-            raise DataCheckError("there are no labelled rows to fit on")
         design = LogisticDesign.fit(train)
         fitted = fit_ridge_logistic(design.inputs(train), design.vocabulary.slot_count, penalty)
         return cls(design, *fitted)

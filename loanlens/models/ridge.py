@@ -9,22 +9,22 @@ is, and MLlib is led to scale each axis by its whole curvature.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, PCAModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.ml.stat import Summarizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.columns import LABEL
 from loanlens.functions.numeric import clipped_logit
-from loanlens.session import checkpoint
+from loanlens.operators.lookups import collect_bounded
+from loanlens.session import checkpoint, ship_package
 
 MAX_ITERATIONS = 2_000
 MAX_MEAN_GRADIENT = 1e-3  # per row, for inputs of about unit size
@@ -45,14 +45,37 @@ def _vectors(rows: DataFrame, slot_count: int) -> DataFrame:
     return assembled.select(LABEL, "features")
 
 
+def _summed_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's sums of the products of every two inputs, as the rows of a square matrix."""
+    blocks = (b["inputs"].flatten().to_numpy().reshape(len(b), -1) for b in batches if len(b))
+    products = sum(block.T @ block for block in blocks)
+    if np.ndim(products):
+        yield pa.record_batch({"position": np.arange(len(products)), "products": list(products)})
+
+
+def covariances(vectors: DataFrame) -> np.ndarray:
+    """The population covariances of ``features`` of about unit size, over at least one row.
+
+    A constant first input makes the row count and the sums part of the same matrix of products.
+    """
+    ship_package(vectors.sparkSession)
+    inputs = F.array_prepend(vector_to_array(F.col("features")), 1.0).alias("inputs")
+    schema = "position long, products array<double>"
+    by_position = vectors.select(inputs).mapInArrow(_summed_products, schema).groupBy("position")
+    summed = by_position.agg(Summarizer.sum(array_to_vector(F.col("products"))))
+    rows = sorted(collect_bounded(summed, MAX_ROTATED_INPUTS + 1, "inputs"))
+    products = np.array([row.toArray() for _, row in rows])
+    means = products / products[0, 0]
+    return means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
+
+
 def _principal_axes(vectors: DataFrame) -> PCAModel:
     """Turns ``features`` to their principal axes, as ``turned``.
 
     ``PCA.fit`` would do the same, but its decomposition can fail or hang when two fits run side by
-    side. So only the covariances come from MLlib, and the axes from NumPy.
+    side, and it adds up the covariances one row at a time.
     """
-    inputs = MLUtils.convertVectorColumnsFromML(vectors.select("features"))
-    variances, axes = np.linalg.eigh(RowMatrix(inputs).computeCovariance().toArray())
+    variances, axes = np.linalg.eigh(covariances(vectors))
     parts = DenseMatrix(*axes.shape, axes.ravel("F")), DenseVector(variances)
     model = PCAModel._create_from_java_class("org.apache.spark.ml.feature.PCAModel", "axes", *parts)
     model.set(model.k, len(axes))

@@ -40,10 +40,13 @@ class NumericPreparation:
     columns: list[PreparedColumn]
 
     @classmethod
-    def fit(cls, train: ModelInput) -> NumericPreparation:
-        """Learn exact medians, which features have gaps, and population means and deviations."""
+    def fit(cls, train: ModelInput, at_most: float = math.inf) -> NumericPreparation:
+        """Learn exact medians, which features have gaps, and population means and deviations.
+
+        Saying that there are ``at_most`` so many rows can save jobs, but changes no result.
+        """
         names = train.roles.numeric
-        found = collect_bounded(_observed_statistics(train), len(names), "features")
+        found = collect_bounded(_observed_statistics(train, at_most), len(names), "features")
         statistics = {row.feature_index: row for row in found}
         filled, indicators = [], []
         for index, name in enumerate(names):
@@ -108,7 +111,7 @@ class NumericPreparation:
         return cls([PreparedColumn(**column) for column in stored["columns"]])
 
 
-def _observed_statistics(train: ModelInput) -> DataFrame:
+def _observed_statistics(train: ModelInput, at_most: float) -> DataFrame:
     """Per feature, the exact median, mean and squared deviations of the values present.
 
     Spark's own ``median`` gathers all values of a feature in one task. Running totals over the
@@ -120,7 +123,9 @@ def _observed_statistics(train: ModelInput) -> DataFrame:
         .groupBy("feature_index", "value")
         .agg(*named(rows=F.count("*"), present=F.count("value"), amount=total(value)))
     )
-    running = with_running_totals(counts, ["present", "amount"], ["value"], by=["feature_index"])
+    running = with_running_totals(
+        counts, ["present", "amount"], ["value"], by=["feature_index"], at_most=at_most
+    )
     twice_so_far, everyone = 2 * F.col("running_present"), F.col("total_present")
     lower_middle = F.min(F.when(twice_so_far >= everyone, value))
     upper_middle = F.min(F.when(twice_so_far > everyone, value))
