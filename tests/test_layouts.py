@@ -176,3 +176,11 @@ def test_a_view_of_the_matrix_follows_each_audited_version(spark, tmp_path):
     assert views.table("feature_matrix_test").count() == 5
     publish_matrix(rows.limit(2), versions, True, views)
     assert views.table("feature_matrix_test").count() == 2
+    assert spark.catalog.getDatabase("republished").locationUri.endswith(
+        f"{tmp_path}/_schemas/republished"
+    )
+
+
+def test_there_are_never_more_buckets_than_spark_allows(spark):
+    with overridden(spark, {"spark.sql.shuffle.partitions": 400_000}):
+        assert bucket_count(spark, 10**14) == 100_000
