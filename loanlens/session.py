@@ -10,7 +10,8 @@ import zipfile
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator
 from concurrent.futures import ThreadPoolExecutor, wait
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -148,6 +149,29 @@ def working_ahead(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[No
                 context.cancelJobsWithTag(tag)
 
 
+@contextmanager
+def working_on_guess(
+    spark: SparkSession, *steps: Callable[[Any], Any]
+) -> Iterator[Callable[[Any], None]]:
+    """Like :func:`working_ahead`, for steps whose argument is not yet certain.
+
+    Yields a function by which any thread of the block may guess the argument. The steps begin with
+    the first guess. A different one cancels them and begins them again.
+    """
+    lock, latest = threading.Lock(), []
+
+    def guess(value: Any) -> None:
+        with lock:
+            if latest != [value]:
+                running.close()
+                latest[:] = [value]
+                begun = [partial(step, value) for step in steps]
+                running.enter_context(working_ahead(spark, *begun))
+
+    with ExitStack() as running:
+        yield guess
+
+
 class Once:
     """Results by key, each computed by the first thread that asks while the others wait for it.
 

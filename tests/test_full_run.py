@@ -10,7 +10,7 @@ from pytest import approx
 
 from loanlens import cli
 from loanlens.errors import DataCheckError
-from loanlens.models.boosting.settings import SUBSAMPLED
+from loanlens.models.boosting.settings import SUBSAMPLED, BoostingSettings
 from loanlens.models.tuning import SEARCH_SPACE, Search, Trial, best_trial
 from loanlens.plans import model_search, training
 from loanlens.plans.full_run import STAGES, FullRun
@@ -19,7 +19,7 @@ from loanlens.plans.workspace import MODELS, Workspace
 from loanlens.queries import modelling
 from loanlens.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import csv_rows
+from tests.helpers import assert_same_table, csv_rows
 
 
 @pytest.fixture(scope="module")
@@ -153,6 +153,26 @@ def test_only_the_winner_of_a_search_sees_the_holdout(finished, tiny_dir, tmp_pa
     assert (trials.holdout_roc_auc.notna() == trials.selected).all()
 
 
+def test_a_wrong_guess_at_the_winner_changes_no_result(finished, copy, tiny_dir, monkeypatch):
+    trials = csv_rows(f"{finished.stage('tuned').require().path}/trials.csv")
+    loser = next(int(row["candidate_id"]) for row in trials if row["selected"] == "false")
+    guessed = []
+
+    def noting_fit_boosted(data, settings):
+        guessed.append(settings)
+        return training.fit_boosted(data, settings)
+
+    monkeypatch.setattr(model_search, "leading_candidate", lambda fits: loser)
+    monkeypatch.setattr(model_search, "fit_boosted", noting_fit_boosted)
+    for path in list(Path(copy.root).glob("trials/*/candidate-[34]-fold-2.json")):
+        path.unlink()
+    FullRun(copy, Sources(tiny_dir)).run_stage("tuned", overwrite=True)
+    winner = BoostingSettings(**finished.stage("tuned").require().notes["settings"])
+    assert guessed == [Search().candidates()[loser], winner]
+    assert BoostingSettings(**copy.stage("tuned").require().notes["settings"]) == winner
+    assert_same_table(copy.scores("tuned").toArrow(), finished.scores("tuned").toArrow())
+
+
 def test_a_model_with_another_holdout_is_refused(copy):
     matrix = copy.layer("mart")["feature_matrix"]
     with pytest.raises(DataCheckError, match="another holdout"):

@@ -1,12 +1,20 @@
 """Where scratch data goes, and how jobs run side by side."""
 
 import time
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from loanlens.errors import MissingInputError
-from loanlens.session import Once, in_parallel, scratch_folder, shared_folder, working_ahead
+from loanlens.session import (
+    Once,
+    in_parallel,
+    scratch_folder,
+    shared_folder,
+    working_ahead,
+    working_on_guess,
+)
 
 
 def cluster_session(settings):
@@ -61,3 +69,20 @@ def test_work_ahead_is_cancelled_when_its_block_fails(spark):
     with pytest.raises(ZeroDivisionError), working_ahead(spark, endless.count):
         assert 1 / 0
     assert time.monotonic() - started < 60 and spark.range(9).count() == 9
+
+
+def test_a_wrong_guess_is_cancelled_and_a_right_one_is_not_repeated(spark):
+    once, begun = Once(), []
+
+    def count(rows):
+        def compute():
+            begun.append(rows)
+            return spark.range(rows, numPartitions=2).where("hash(id) != 0").count()
+
+        return once.get(rows, compute)
+
+    with working_on_guess(spark, count) as guess:
+        for rows in (10**15, 9, 9):
+            in_parallel(spark, partial(guess, rows))
+        assert count(9) == 9
+    assert begun == [10**15, 9]
