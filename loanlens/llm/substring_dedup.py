@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from loanlens.session import stored
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["')\]»”]*\s+)""")
 _SLICE_BYTES = 2 * 1024 * 1024
 MIN_CHARS = 100  # a few short stock phrases also follow each other by chance
+LONG_RUN_CHARS = 128  # one or two sentences of this length do not recur by chance
+_SPAN = pa.struct({"span": pa.binary(), "first": pa.int32(), "end": pa.int32()})
 
 
 def split_sentences(text: str) -> list[str]:
@@ -28,26 +30,39 @@ def split_sentences(text: str) -> list[str]:
     return [text[first:end] for first, end in pairwise(bounds) if first < end]
 
 
-def span_hashes(text: str, sentences: int) -> list[bytes]:
-    """A 128-bit hash of the run of so many sentences that begins at each sentence."""
-    plain = [" ".join(sentence.split()).encode() for sentence in split_sentences(text)]
-    runs = zip(*[plain[shift:] for shift in range(sentences)])
-    return [xxhash.xxh3_128_digest(b"\n".join(run)) for run in runs]
+def span_hashes(text: str, sentences: int, long_run_chars: int) -> list[tuple[bytes, int, int]]:
+    """Each span's 128-bit hash, its first sentence and the one after its last.
+
+    Every run of so many ``sentences`` is a span. So is a shorter run whose sentences have
+    ``long_run_chars`` characters, with one space counted between their words.
+    """
+    plain = [" ".join(sentence.split()) for sentence in split_sentences(text)]
+    encoded, before = [sentence.encode() for sentence in plain], [0, *accumulate(map(len, plain))]
+    return [
+        (xxhash.xxh3_128_digest(b"\n".join(encoded[first:end])), first, end)
+        for length in range(1, sentences + 1)
+        for first, end in enumerate(range(length, len(plain) + 1))
+        if length == sentences or before[end] - before[first] >= long_run_chars
+    ]
 
 
-def hashed_spans(docs: DataFrame, sentences: int) -> DataFrame:
-    """Every ``span`` of every text, with its row and its ``first`` sentence, from one pass."""
+def hashed_spans(docs: DataFrame, sentences: int, long_run_chars: int) -> DataFrame:
+    """Every ``span`` of every text, with its row and its range of sentences, from one pass."""
 
     def hash_spans(batches: Batches) -> Batches:
         for batch in text_slices(batches, _SLICE_BYTES):
-            hashes = [span_hashes(text, sentences) for text in batch["text"].to_pylist()]
-            spans = pa.array(hashes, pa.list_(pa.binary()))
+            texts = batch["text"].to_pylist()
+            hashes = [span_hashes(text, sentences, long_run_chars) for text in texts]
+            spans = pa.array(hashes, pa.list_(_SPAN))
             yield batch.drop_columns("text").append_column("spans", spans)
 
     keyed = id_and_text(docs).select(row_key().alias("row_key"), "text")
-    schema = "row_key struct<doc_id: long, text_hash: long>, spans array<binary>"
+    schema = (
+        "row_key struct<doc_id: long, text_hash: long>, "
+        "spans array<struct<span: binary, first: int, end: int>>"
+    )
     by_row = stored(map_batches(keyed, hash_spans, schema), "spans")
-    return by_row.select("row_key", F.posexplode("spans").alias("first", "span"))
+    return by_row.select("row_key", F.inline("spans"))
 
 
 def _without(text: str, covered: set[int], min_chars: int) -> tuple[str, int]:
@@ -60,12 +75,12 @@ def _without(text: str, covered: set[int], min_chars: int) -> tuple[str, int]:
     return "".join(kept), len(sentences) - len(kept)
 
 
-def _cut_out(sentences: int, min_chars: int, batches: Batches) -> Batches:
+def _cut_out(min_chars: int, batches: Batches) -> Batches:
     for batch in text_slices(batches, _SLICE_BYTES):
         texts, removed = batch["text"].to_pylist(), np.zeros((2, len(batch)), np.int64)
         for row, repeats in enumerate(batch["repeats"].to_pylist()):
             if repeats:
-                covered = {first + shift for first in repeats for shift in range(sentences)}
+                covered = {place for first, end in repeats for place in range(first, end)}
                 kept, count = _without(texts[row], covered, min_chars)
                 removed[:, row] = count, len(texts[row]) - len(kept)
                 texts[row] = kept
@@ -79,26 +94,31 @@ def _cut_out(sentences: int, min_chars: int, batches: Batches) -> Batches:
 
 
 def remove_repeated_spans(
-    docs: DataFrame, sentences: int = 3, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    sentences: int = 3,
+    min_chars: int = MIN_CHARS,
+    long_run_chars: int = LONG_RUN_CHARS,
 ) -> DataFrame:
     """Each row's ``doc_id``, remaining ``text``, ``removed_sentences`` and ``removed_chars``.
 
-    Every run of so many ``sentences`` is a span, in any script. Repeated spans that touch
-    form one stretch, and a stretch of fewer than ``min_chars`` characters is spared.
+    Every run of so many ``sentences`` is a span, in any script. So is a run of fewer sentences
+    that has ``long_run_chars`` characters, since a long passage may have few stops, and loses its
+    outer sentences where it is pasted into another. Repeated spans that touch form one stretch,
+    and a stretch of fewer than ``min_chars`` characters is spared. No sentence is ever cut apart.
 
     Spans are equal if their words are, whatever the white space. The first occurrence is the one
     with the lowest ``doc_id`` (null before all) and then the earliest place; all sentences of any
     other go, also within one text. Rows that repeat both id and text count as one document and get
     the same result. A text with nothing to remove is returned unchanged.
     """
-    spans = hashed_spans(docs, sentences)
+    spans = hashed_spans(docs, sentences, long_run_chars)
     place = F.struct("row_key", "first")
     groups = spans.groupBy("span").agg(
         F.min(place).alias("origin"), F.count("*").alias("group_size")
     )
     repeated = stored(groups.where("group_size > 1"), "repeated-spans")
     later = join_groups(spans, repeated, "span").where(place != F.col("origin"))
-    repeats = later.groupBy("row_key").agg(F.collect_set("first").alias("repeats"))
+    repeats = later.groupBy("row_key").agg(F.collect_set(F.array("first", "end")).alias("repeats"))
     marked = id_and_text(docs).withColumn("row_key", row_key()).join(repeats, "row_key", "left")
     schema = "doc_id long, text string, removed_sentences long, removed_chars long"
-    return map_batches(marked.drop("row_key"), partial(_cut_out, sentences, min_chars), schema)
+    return map_batches(marked.drop("row_key"), partial(_cut_out, min_chars), schema)

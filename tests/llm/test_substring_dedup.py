@@ -25,10 +25,12 @@ def brute_force(rows, min_chars):
     seen, cleaned = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
         sentences, covered = split_sentences(text or ""), set()
-        for first in range(len(sentences) - 2):
-            run = tuple(tuple(sentence.split()) for sentence in sentences[first : first + 3])
-            covered |= {first, first + 1, first + 2} if run in seen else set()
-            seen.add(run)
+        for first in range(len(sentences)):
+            for end in range(first + 1, min(first + 3, len(sentences)) + 1):
+                run = tuple(" ".join(sentence.split()) for sentence in sentences[first:end])
+                if len(run) == 3 or len("".join(run)) >= 128:
+                    covered |= set(range(first, end)) if run in seen else set()
+                    seen.add(run)
         covered = {n for n in covered if stretch_length(sentences, covered, n) >= min_chars}
         kept = "".join(s for place, s in enumerate(sentences) if place not in covered)
         cleaned[doc_id, text] = doc_id, kept, len(covered), len(text or "") - len(kept)
@@ -62,6 +64,27 @@ def test_planted_passages(spark):
     assert (lenient[2].text, lenient[3].text) == (expected[1], own[3] + notice)
 
 
+def test_long_passages_with_fewer_than_three_whole_sentences(spark):
+    # The sentences are made up for the test.
+    a, b, c, d, e, f = (" ".join(f"{letter}{n}x" for n in range(20)) + ". " for letter in "abcdef")
+    single, unspaced = "word " * 60 + "end. ", "很长的句子" * 30 + "。"
+    rows = [
+        (1, a + b + c + single + d + e + unspaced + f),
+        (2, "Pasted in the middle of " + a + b + c + "a sentence."),
+        (3, "One. " + single + "Two."),
+        (4, "Three. " + d + e + "Four. " + unspaced),
+        (5, "Five. " + f + "Six."),
+    ]
+    result = by_key(remove_repeated_spans(documents(spark, rows)), "doc_id")
+    assert [result[doc_id][1:3] for doc_id, _ in rows] == [
+        (rows[0][1], 0),
+        ("Pasted in the middle of " + a + "a sentence.", 2),
+        ("One. Two.", 1),
+        ("Three. Four. ", 3),
+        (rows[4][1], 0),
+    ]
+
+
 def test_odd_rows_a_hot_passage_and_repeats_inside_one_text(spark):
     passage = prose(12, 40) + "end.\n"
     sharing = [(i, prose(100 + i, 9) + "\n" + passage) for i in range(1, 400)]
