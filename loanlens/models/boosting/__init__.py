@@ -5,6 +5,7 @@ This package adds what credit models need around it:
 - ``inputs``: missing numbers with a learned side, and any number of levels;
 - ``settings``: settings in their customary terms;
 - ``fitting``: training rows that are encoded once for many fits;
+- ``curves``: the AUC after each tree;
 - ``stopping`` and ``sizing``: early stopping on the exact validation AUC, at little waste;
 - ``trees``: a model that is saved together with its encoding;
 - ``nodes``: the same model as a plain table.
