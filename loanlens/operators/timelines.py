Shuffle sets of months in arrears_timeline_features

Symptom: arrears_timeline_features shuffled 154 MB for 0.03 GB of input.
Evidence: A row per month crossed four shuffles for bureau accounts and two for loans and cards; the calendar and its window alone wrote 53 and 51 MB.
Fix: Collect the distinct months per account and per applicant before each shuffle, and take counts and spells from those sets; arrears_calendar now returns one row per applicant and product.
Effect: at 1 GB of input CPU 604 -> 363 s, shuffle 1.65 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 604 -> 68 MB; at 6 GB of input CPU 2416 -> 816 s, shuffle 10.33 -> 2.24 GB, spill 0.36 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 1141 -> 235 MB; with hot keys, at 1 GB of input CPU 498 -> 324 s, shuffle 1.40 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 453 -> 68 MB.

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.columns import ACCOUNT, APPLICANT
 from loanlens.functions import repayment
-from loanlens.functions.aggregates import named
+from loanlens.functions.aggregates import named, or_zero
 from loanlens.operators.reshape import stack
 
 MONTH = "months_balance"
@@ -17,53 +17,67 @@ RECENT_MONTHS = (3, 12)
 _OWN_PRODUCTS = {"pos": "pos_cash_balance", "card": "credit_card_balance"}
 
 
+def _months_by(reports: DataFrame, key: str) -> DataFrame:
+    """One row per key: its distinct ``observed`` months, and the ``late`` ones among them."""
+    month = F.col(MONTH)
+    months = named(
+        observed=F.collect_set(month), late=F.collect_set(F.when(F.col("is_late"), month))
+    )
+    return reports.where(month <= 0).groupBy(key).agg(*months)
+
+
 def arrears_calendar(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each observed month of an applicant's ``product``, and whether any account ``is_late``.
+    """The ``observed`` months of an applicant's ``product``, and those with any account ``late``.
 
-    Months after the application, and months of an unknown external account, are left out.
+    Months after the application, and months of an unknown external account, are left out. A month
+    is listed once however many accounts and rows report it, so the lists stay short for a hot key.
     """
     in_arrears = repayment.status_level() >= repayment.DELINQUENT_LEVEL
+    holders = tables["bureau"].select(ACCOUNT, APPLICANT).distinct()
+    # Spark would size the join's tasks by the short lists, not by the rows that they explode into.
+    tasks = int(holders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     external = (
-        tables["bureau_balance"]
-        .groupBy(ACCOUNT, MONTH)
-        .agg(F.max(in_arrears).alias("is_late"))
-        .join(tables["bureau"].select(ACCOUNT, APPLICANT).distinct(), ACCOUNT)
+        _months_by(tables["bureau_balance"].withColumn("is_late", in_arrears), ACCOUNT)
+        .join(holders.repartition(tasks, ACCOUNT), ACCOUNT)
+        .withColumn(MONTH, F.explode("observed"))
+        .withColumn("is_late", F.array_contains("late", F.col(MONTH)))
     )
     overdue = (F.col("sk_dpd") > 0).eqNullSafe(True)
     own = {
         product: tables[name].withColumn("is_late", overdue)
         for product, name in _OWN_PRODUCTS.items()
     }
-    months = stack(
-        rows.select(APPLICANT, F.lit(product).alias("product"), MONTH, "is_late")
-        for product, rows in {"bureau": external, **own}.items()
+    return stack(
+        _months_by(reports, APPLICANT).withColumn("product", F.lit(product))
+        for product, reports in {"bureau": external, **own}.items()
     )
-    past = months.where(F.col(MONTH) <= 0)
-    return past.groupBy(APPLICANT, "product", MONTH).agg(F.max("is_late").alias("is_late"))
+
+
+def _count(months: Column) -> Column:
+    return F.size(months).cast("bigint")
+
+
+def _since(months: Column, first: int) -> Column:
+    return F.filter(months, lambda month: month >= first)
 
 
 def timeline_features(calendar: DataFrame, recent: Sequence[int] = RECENT_MONTHS) -> DataFrame:
     """Counts of observed and late months, overall and of late, and the spells of arrears.
 
-    A spell is a run of late months, which a punctual or an unobserved month ends. The calendar has
-    one row a month however many accounts an applicant holds, so its windows stay small.
+    A spell is a run of late months, which a punctual or an unobserved month ends. A row of the
+    calendar holds a whole timeline, so this needs no shuffle.
     """
-    month, is_late = F.col(MONTH), F.col("is_late")
-    timeline = Window.partitionBy(APPLICANT, "product").orderBy(MONTH)
-    continues = F.lag(F.when(is_late, month)).over(timeline).eqNullSafe(month - 1)
-    spell_start = F.max(F.when(F.col("begins"), month)).over(timeline)
-    counts = {"observed_months": F.count("*"), "late_months": F.count_if(is_late)}
+    observed, late = F.col("observed"), F.col("late")
+    counts = {"observed_months": _count(observed), "late_months": _count(late)}
     for span in recent:
-        counts[f"observed_months_{span}m"] = F.count_if(month >= -span)
-        counts[f"late_months_{span}m"] = F.count_if(is_late & (month >= -span))
+        counts[f"observed_months_{span}m"] = _count(_since(observed, -span))
+        counts[f"late_months_{span}m"] = _count(_since(late, -span))
+    starts = F.sort_array(F.filter(late, lambda month: ~F.array_contains(late, month - 1)))
+    ends = F.sort_array(F.filter(late, lambda month: ~F.array_contains(late, month + 1)))
+    lengths = F.zip_with(starts, ends, lambda start, end: end - start + 1)
     spells = named(
-        latest_late_month=F.max(F.when(is_late, month)),
-        spell_count=F.count_if("begins"),
-        longest_spell_months=F.max("spell_so_far"),
-    )
-    return (
-        calendar.withColumn("begins", is_late & ~continues)
-        .withColumn("spell_so_far", F.when(is_late, month - spell_start + 1).otherwise(0))
-        .groupBy(APPLICANT, "product")
-        .agg(*named(**counts), *spells)
+        latest_late_month=F.array_max(late),
+        spell_count=_count(starts),
+        longest_spell_months=or_zero(F.array_max(lengths)),
     )
+    return calendar.select(APPLICANT, "product", *named(**counts), *spells)
