Count copies and keys from one shuffle in history_duplicate_keys

Symptom: history_duplicate_keys shuffled 314 MB for 0.08 GB of input.
Evidence: Each table was shuffled by all its columns, which scatters a loan's similar rows and compresses badly (135 MB for instalments, 71 MB for POS), and again for its keys.
Fix: Shuffle once by loan or account, mark copies in sorted order and count keys in the same task; rows of hot keys are set apart and still grouped by all columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 548 s, shuffle 3.57 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.92 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 570 -> 495 MB; at 6 GB of input CPU 2420 -> 1894 s, shuffle 21.41 -> 13.58 GB, spill 3.49 -> 0.00 GB, read 5.87 -> 5.53 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 640 -> 663 s, shuffle 3.46 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.78 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 570 -> 495 MB.

@@ -47,6 +47,16 @@ def _hot_values(rows: DataFrame, key: Column) -> list:
     return [row.key for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
+def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ordinary keys, and those of the hot ones, of which null may be one.
+
+    A sample names the hot keys. Whatever it says, all rows of a key are in exactly one part.
+    """
+    hashed = F.xxhash64(key)
+    is_hot = hashed.isin(_hot_values(rows, hashed))
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def _fetch_if_small(lookup: DataFrame) -> pa.Table | None:
     """The whole table, or None if it is too large to broadcast.
 
